@@ -1,0 +1,43 @@
+"""Literals and arithmetic that behave the same with ANSI mode on or off."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def double(value: float) -> str:
+    """A literal that keeps every bit of a finite Python float."""
+    return f"({float(value)!r}D)"
+
+
+def day(value: date) -> str:
+    """A date literal."""
+    return f"DATE '{value.isoformat()}'"
+
+
+def finite(*values: str) -> str:
+    """True if no value is null, NaN or infinite; never null itself."""
+    tests = " AND ".join(f"abs({value}) < double('infinity')" for value in values)
+    return f"coalesce({tests}, false)"
+
+
+def nan_as_null(column: str) -> str:
+    """A column under its own name and type, with null in place of NaN."""
+    return f"if(isnan({column}), NULL, {column}) AS {column.rpartition('.')[2]}"
+
+
+def floor_div(value: str, divisor: int) -> str:
+    """Integer division towards minus infinity; Spark's ``div`` goes towards zero."""
+    return f"((({value}) - pmod({value}, {divisor})) div {divisor})"
+
+
+def zero_padded(number: str, digits: int) -> str:
+    """A number as text of at least ``digits`` digits; ``lpad`` alone would cut longer ones."""
+    return f"lpad(string({number}), greatest({digits}, length(string({number}))), '0')"
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *expressions: str) -> DataFrame:
+    """Group by the key columns and evaluate SQL aggregates, as ``selectExpr`` does for projections."""
+    return rows.groupBy(*keys).agg(*map(F.expr, expressions))
