@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# One row by column name, with its numeric lists as numpy arrays.
 Record = dict[str, Any]
+# Many rows, as one array per column.
+Columns = dict[str, np.ndarray | pa.Array]
 
 _BATCH_BYTES = 32 << 20
 _BATCH_ROWS = 8192
@@ -21,9 +24,9 @@ def ddl(rows: DataFrame, without: Iterable[str] = ()) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in dropped)
 
 
-def list_columns(kind: str, *names: str) -> str:
-    """The schema of several list columns with values of one type."""
-    return ", ".join(f"{name} array<{kind}>" for name in names)
+def typed(kind: str, *names: str) -> str:
+    """The schema of several columns of one type."""
+    return ", ".join(f"{name} {kind}" for name in names)
 
 
 def as_numpy(column: pa.Array) -> np.ndarray:
@@ -31,9 +34,19 @@ def as_numpy(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def list_lengths(lists: pa.ListArray) -> np.ndarray:
+    """The length of each list, with 0 for a null one."""
+    return as_numpy(lists.value_lengths().fill_null(0))
+
+
 def list_owners(lists: pa.ListArray) -> np.ndarray:
     """For each value of the flattened lists, the number of the row it came from."""
-    return np.repeat(np.arange(len(lists)), as_numpy(lists.value_lengths()))
+    return np.repeat(np.arange(len(lists)), list_lengths(lists))
+
+
+def list_fields(lists: pa.ListArray) -> list[np.ndarray]:
+    """Lists of structs, flattened into one array per field."""
+    return [as_numpy(field) for field in lists.flatten().flatten()]
 
 
 def grouped_lists(owners: np.ndarray, values: np.ndarray | pa.Array, n_lists: int) -> pa.ListArray:
@@ -42,11 +55,27 @@ def grouped_lists(owners: np.ndarray, values: np.ndarray | pa.Array, n_lists: in
     return pa.ListArray.from_arrays(offsets, values.take(np.argsort(owners, kind="stable")))
 
 
+def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Compute new columns for a whole batch of rows at a time.
+
+    Columns of the schema that ``compute`` does not give are taken from the input. NaN in a numpy result
+    becomes null.
+    """
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _columns_to_batch(dict(zip(batch.schema.names, batch.columns)) | compute(batch), arrow_schema)
+
+    return rows.mapInArrow(extend, spark_schema)
+
+
 def map_records(rows: DataFrame, convert: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
     """Turn each bulky row (a file, a patch or a tile) into any number of output rows.
 
-    Rows are dicts whose numeric lists are numpy arrays, so the work on their pixels stays vectorised.
-    Keys that the schema does not name are dropped, and columns that a row lacks are null.
+    Numeric lists arrive as numpy arrays, so the work on their pixels stays vectorised. Keys that the
+    schema does not name are dropped, and columns that a row lacks are null.
     """
     return map_record_stream(rows, lambda records: (out for row in records for out in convert(row)), schema)
 
@@ -60,7 +89,7 @@ def map_record_stream(
     return rows.mapInArrow(lambda batches: _to_batches(convert(_to_records(batches)), arrow_schema), spark_schema)
 
 
-def map_records_to_columns(rows: DataFrame, convert: Callable[[Record], Record], schema: str) -> DataFrame:
+def map_records_to_columns(rows: DataFrame, convert: Callable[[Record], Columns], schema: str) -> DataFrame:
     """Turn each bulky row into many small ones, given as whole columns; other columns repeat the row's value."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -69,12 +98,17 @@ def map_records_to_columns(rows: DataFrame, convert: Callable[[Record], Record],
         for row in _to_records(batches):
             columns = convert(row)
             n_rows = len(next(iter(columns.values())))
-            repeated = {f.name: pa.repeat(row[f.name], n_rows) for f in arrow_schema if f.name not in columns}
-            yield pa.record_batch(columns | repeated).select(arrow_schema.names).cast(arrow_schema)
+            repeated = {name: pa.repeat(row[name], n_rows) for name in arrow_schema.names if name not in columns}
+            yield _columns_to_batch(columns | repeated, arrow_schema)
 
     return rows.mapInArrow(expand, spark_schema)
 
 
+def _columns_to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    arrays = [pa.array(columns[name], from_pandas=True) for name in schema.names]
+    return pa.record_batch(arrays, schema.names).cast(schema)
+
+
 def _to_records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     for batch in batches:
         names = batch.schema.names
@@ -94,16 +128,12 @@ def _python_values(column: pa.Array) -> list:
 def _to_batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Close a batch by bytes as well as by rows, since one full-size patch is over a megabyte."""
     bulky = [field.name for field in schema if pa.types.is_list(field.type) or pa.types.is_binary(field.type)]
-
-    def close(held: list[Record]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist(held, schema)
-
     names, held, size = schema.names, [], 0
     for record in records:
         held.append({name: record.get(name) for name in names})
         size += sum(getattr(value, "nbytes", len(value)) for value in map(record.get, bulky) if value is not None)
         if size >= _BATCH_BYTES or len(held) >= _BATCH_ROWS:
-            yield close(held)
+            yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
     if held:
-        yield close(held)
+        yield pa.RecordBatch.from_pylist(held, schema)

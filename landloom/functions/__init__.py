@@ -1,6 +1 @@
-"""Row-level rules, written once as Spark SQL expressions.
-
-Everything here is text for ``selectExpr``, ``where`` and ``F.expr``. An expression reaches the JVM in
-one call however long it is, which keeps planning quick for jobs that repeat a rule for six bands.
-Arguments are column names or other expressions, never text from the data.
-"""
+"""Row-level rules as column expressions, each stated once and shared by all jobs."""

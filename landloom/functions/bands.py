@@ -1,6 +1,11 @@
 """Spectral bands: the cloud mask, reflectance, the vegetation index and the patch schema."""
 
-from landloom.functions.sql import finite
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from landloom.functions.arithmetic import all_of, any_of, is_finite
 
 # The bands that a model reads, in feature order; the vegetation index follows as the seventh feature.
 BANDS = ("b2", "b3", "b4", "b5", "b6", "b7")
@@ -10,45 +15,85 @@ SHADOW_FLAG = 8
 CLOUD_FLAG = 32
 REFLECTANCE_SCALE = 10000
 
-BAND_LIST = ", ".join(BANDS)
+BLUE, RED, NEAR_INFRARED = "b2", "b4", "b5"
+
+
+def has_flag(flags: int) -> Column:
+    """True if ``pixel_qa`` has any of the flags; null if the quality is unknown."""
+    return F.col("pixel_qa").bitwiseAND(flags) != 0
+
+
+def is_cloudy() -> Column:
+    """True under cloud or cloud shadow; null if the quality is unknown."""
+    return has_flag(SHADOW_FLAG | CLOUD_FLAG)
+
+
+def is_clear() -> Column:
+    """True if the quality is known and shows neither cloud nor shadow; never null."""
+    return is_cloudy().eqNullSafe(False)
+
+
+def has_all_bands() -> Column:
+    """True if none of the six bands is null."""
+    return all_of(map(F.isnotnull, BANDS))
 
 
-def has_flag(flags: int) -> str:
-    """True if ``pixel_qa`` has any of the flags; an unknown quality has none."""
-    return f"(pixel_qa IS NOT NULL AND pixel_qa & {flags} != 0)"
+def has_ndvi() -> Column:
+    """True if the two bands of the vegetation index are there and do not add up to 0."""
+    return F.col(NEAR_INFRARED).cast("double") + F.col(RED) != 0
 
 
-IS_CLOUDY = has_flag(SHADOW_FLAG | CLOUD_FLAG)
-IS_CLEAR = f"(pixel_qa IS NOT NULL AND pixel_qa & {SHADOW_FLAG | CLOUD_FLAG} = 0)"
-HAS_ALL_BANDS = "(" + " AND ".join(f"{band} IS NOT NULL" for band in BANDS) + ")"
-HAS_NDVI = "(double(b5) + b4 != 0)"
-IS_SCORABLE = f"({finite(*BANDS)} AND {HAS_NDVI})"
-IS_FILL = "(" + " AND ".join(f"{band} = 0" for band in BANDS) + ")"
+def is_scorable() -> Column:
+    """True if a model can use the pixel: its bands are finite and it has a vegetation index."""
+    return is_finite(*(F.col(band).cast("double") for band in BANDS)) & has_ndvi()
 
 
-def reflectance(stored: str) -> str:
+def is_fill() -> Column:
+    """True if all six bands are 0, which is what an export writes for unseen ground."""
+    return all_of(F.col(band) == 0 for band in BANDS)
+
+
+def bands_where(used: Column) -> dict[str, Column]:
+    """The six bands, masked with null in the rows that are not ``used``."""
+    return {band: F.when(used, F.col(band)) for band in BANDS}
+
+
+def reflectance(stored: Column) -> Column:
     """A stored band value as reflectance; negative and saturated values are not clamped."""
-    return f"({stored}) / {REFLECTANCE_SCALE}D"
+    return stored / REFLECTANCE_SCALE
+
 
+def reflectances() -> dict[str, Column]:
+    """The six stored bands as reflectances, for ``withColumns``."""
+    return {band: reflectance(F.col(band)) for band in BANDS}
 
-def ndvi(red: str = "b4", near_infrared: str = "b5") -> str:
+
+def float_bands() -> dict[str, Column]:
+    """The six bands as the 32-bit floats of an export, for ``withColumns``."""
+    return {band: F.col(band).cast("float") for band in BANDS}
+
+
+def ndvi(red: str = RED, near_infrared: str = NEAR_INFRARED) -> Column:
     """The vegetation index in double precision, null where the two bands add up to 0."""
-    return f"try_divide(double({near_infrared}) - {red}, double({near_infrared}) + {red})"
+    absorbed, reflected = F.col(red), F.col(near_infrared).cast("double")
+    return F.try_divide(reflected - absorbed, reflected + absorbed)
 
 
-def float_ndvi(red: str = "b4", near_infrared: str = "b5") -> str:
-    """The vegetation index in unguarded 32-bit arithmetic: 0/0 is NaN and x/0 is infinite.
+def float_ndvi(red: Column, near_infrared: Column) -> Column:
+    """The vegetation index of two floats in unguarded 32-bit arithmetic: 0/0 is NaN and x/0 is infinite.
 
     Spark divides in double precision, but casting that quotient gives exactly the 32-bit one.
     """
-    difference, total = f"float({near_infrared} - {red})", f"float({near_infrared} + {red})"
-    return f"float(if({total} = 0, {difference} * double('infinity'), {difference} / {total}))"
-
-
-# Why a patch, a row of six band lists, cannot be scored; null for a sound patch.
-PATCH_FAULT = f"""CASE
-    WHEN NOT {HAS_ALL_BANDS} THEN 'missing_band'
-    WHEN {" OR ".join(f"size({band}) != size(b2)" for band in BANDS[1:])} THEN 'uneven'
-    WHEN size(b2) = 0 THEN 'empty'
-    WHEN {" OR ".join(f"exists({band}, v -> v IS NULL)" for band in BANDS)} THEN 'null_value'
-END"""
+    difference, total = near_infrared - red, near_infrared + red
+    return F.when(total == 0, difference * math.inf).otherwise(difference / total).cast("float")
+
+
+def patch_fault() -> Column:
+    """Why a patch, a row of six band lists, cannot be scored; null for a sound patch."""
+    length, *other_lengths = map(F.size, BANDS)
+    return (
+        F.when(~has_all_bands(), "missing_band")
+        .when(any_of(other != length for other in other_lengths), "uneven")
+        .when(length == 0, "empty")
+        .when(any_of(F.exists(band, F.isnull) for band in BANDS), "null_value")
+    )

@@ -1,27 +1,54 @@
 """Land classes and their probabilities."""
 
-from landloom.functions.sql import finite
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from landloom.functions.arithmetic import add_up, is_finite, nan_as_null
 
 # The land classes, in the order of a model's outputs.
 BARE, VEGETATION, WATER = 0, 1, 2
 CLASS_NAMES = ("bare", "veg", "water")
+
+N_CLASSES = len(CLASS_NAMES)
 PROBABILITIES = tuple(f"{name}_prob" for name in CLASS_NAMES)
 CLASS_COUNTS = tuple(f"n_{name}" for name in CLASS_NAMES)
 
 
-def first_largest(bare: str, vegetation: str, water: str) -> str:
+def first_largest(bare: Column, vegetation: Column, water: Column) -> Column:
     """The class with the largest score; ties go to the lower class."""
-    return (
-        f"CASE WHEN {bare} >= {vegetation} AND {bare} >= {water} THEN {BARE} "
-        f"WHEN {vegetation} >= {water} THEN {VEGETATION} ELSE {WATER} END"
-    )
+    return F.when(bare >= F.greatest(vegetation, water), BARE).when(vegetation >= water, VEGETATION).otherwise(WATER)
+
+
+def likeliest_class() -> Column:
+    """The class of the row's three probabilities."""
+    return first_largest(*map(F.col, PROBABILITIES))
+
+
+def is_classed() -> Column:
+    """True if a map pixel's three probabilities are finite."""
+    return is_finite(*PROBABILITIES)
 
 
-def count_by_class(land_class: str) -> list[str]:
+def map_class() -> Column:
+    """The class of a map pixel, null unless it is classed."""
+    return F.when(is_classed(), likeliest_class())
+
+
+def probabilities_without_nan() -> dict[str, Column]:
+    """The three probabilities with null in place of NaN, for ``withColumns``."""
+    return {name: nan_as_null(F.col(name)) for name in PROBABILITIES}
+
+
+def count_by_class(land_class: str) -> list[Column]:
     """The aggregates ``n_bare``, ``n_veg`` and ``n_water``."""
-    return [f"count_if({land_class} = {code}) AS {name}" for code, name in enumerate(CLASS_COUNTS)]
+    return [F.count_if(F.col(land_class) == code).alias(name) for code, name in enumerate(CLASS_COUNTS)]
+
+
+def commonest_class() -> Column:
+    """The class with the greatest of the row's three counts."""
+    return first_largest(*map(F.col, CLASS_COUNTS))
 
 
-# A map pixel is classed if its three probabilities are finite; otherwise its class is null.
-IS_CLASSED = finite(*PROBABILITIES)
-MAP_CLASS = f"if({IS_CLASSED}, {first_largest(*PROBABILITIES)}, NULL)"
+def total_count() -> Column:
+    """The sum of the row's three counts."""
+    return add_up(map(F.col, CLASS_COUNTS))

@@ -1,40 +1,46 @@
 """Calendar rules. Days are UTC days, whatever the session's time zone."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time, timezone
 
-from landloom.functions.sql import day, floor_div
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
 
-def utc_day(timestamp: str) -> str:
+def utc_day(timestamp: Column | str) -> Column:
     """The UTC day on which a timestamp falls."""
-    return f"date_from_unix_date(int({floor_div(f'unix_micros({timestamp})', MICROS_PER_DAY)}))"
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / MICROS_PER_DAY).cast("int"))
 
 
-def utc_midnight(value: date) -> str:
-    """A literal for the moment at which a UTC day begins."""
-    return f"TIMESTAMP '{value.isoformat()}T00:00:00Z'"
+def utc_midnight(day: date) -> Column:
+    """The moment at which a UTC day begins."""
+    return F.lit(datetime.combine(day, time.min, timezone.utc))
 
 
-def year_earlier(value: str) -> str:
+def year_earlier(day: Column | str) -> Column:
     """The same day one year earlier; 29 February becomes 28 February."""
-    return f"add_months({value}, -12)"
+    return F.add_months(day, -12)
+
+
+def month_start() -> Column:
+    """The column ``month_start``: the first day of the month in which the row was acquired."""
+    return F.trunc("acquired", "month").alias("month_start")
 
 
 @dataclass(frozen=True)
 class Period:
-    """The days from ``start`` up to but excluding ``end``; a missing end is open."""
+    """The days from ``start`` up to but excluding ``end``; a missing bound is open."""
 
     start: date | None = None
     end: date | None = None
 
-    def contains(self, value: str = "acquired") -> str:
+    def contains(self, column: str = "acquired") -> Column:
         """A predicate with plain bounds, which prunes date partitions and row groups."""
-        after = f"{value} >= {day(self.start)}" if self.start else "true"
-        before = f"{value} < {day(self.end)}" if self.end else "true"
-        return f"({after} AND {before})"
+        after = F.col(column) >= F.lit(self.start) if self.start else F.lit(True)
+        before = F.col(column) < F.lit(self.end) if self.end else F.lit(True)
+        return after & before
 
 
 ALL_DATES = Period()

@@ -1,18 +1,21 @@
 """Strict parsing of the JSON documents that describe runs."""
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'fault')"
-)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-def json_object(text: str, members: str) -> str:
-    """The declared members of a JSON object, or null unless the whole text is one well-typed object.
+
+def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
+    """Add the struct ``name`` with the declared members, null unless column ``text`` is one well-typed JSON object.
 
     ``from_json`` stops after the first value and accepts whatever follows it. Placing the text inside
     an envelope makes the parser read through to the end.
     """
-    envelope = f"""concat('{{"values": [', {text}, '], "closed": true}}')"""
-    schema = f"values array<struct<{members}>>, closed boolean, fault string"
-    accepted = "e -> e.closed AND e.fault IS NULL AND size(e.values) = 1"
-    return f"get(get(filter(array(from_json({envelope}, '{schema}', {_STRICT})), {accepted}), 0).values, 0)"
+    wrapped = F.concat(F.lit('{"items": ['), text, F.lit('], "closed": true}'))
+    parsed = F.from_json(wrapped, f"items array<struct<{members}>>, closed boolean, fault string", _STRICT)
+    # A generator keeps the optimizer from repeating the parse in every expression that uses it.
+    enveloped = rows.withColumn(name, F.explode(F.array(parsed)))
+    envelope = F.col(name)
+    is_whole = envelope["closed"] & envelope["fault"].isNull() & (F.size(envelope["items"]) == 1)
+    return enveloped.withColumn(name, F.when(is_whole, F.get(envelope["items"], 0)))

@@ -4,38 +4,56 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from landloom.functions.sql import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 CELL = ("grid_col", "grid_row")
+CELL_SCHEMA = "grid_col bigint, grid_row bigint"
 # A 30 m cell: its side in degrees and the area it counts for.
 CELL_DEGREES = 0.0002695
 CELL_HECTARES = 0.09
-# Names a square of 2048 x 2048 cells, the unit in which tables keyed by cell are rewritten.
-GRID_BLOCK = "concat(shiftright(grid_col, 11), '_', shiftright(grid_row, 11))"
 
+_BLOCK_SIDE = 2048
+_EDGE_FIELDS = ("low_lat", "low_lon", "high_lat", "high_lon")
 
-def hectares(n_cells: str) -> str:
+
+def hectares(n_cells: str) -> Column:
     """The area of a number of cells."""
-    return f"{n_cells} * {double(CELL_HECTARES)}"
+    return F.col(n_cells) * CELL_HECTARES
+
 
+def grid_block() -> Column:
+    """Names the square of 2048 x 2048 cells that holds the row's cell; tables keyed by cell are rewritten by it."""
+    return F.concat_ws("_", *(F.floor(F.col(axis) / _BLOCK_SIDE).cast("string") for axis in CELL))
 
-def ring_edges(ring: str) -> str:
-    """The edges of a ring of ``(lon, lat)`` vertices, each from its ``low`` end to its ``high`` end.
+
+def ring_edges(ring: Column) -> Column:
+    """The edges of a ring of ``(lon, lat)`` vertices, each from its low end to its high end.
 
     Ordering the ends by latitude makes results independent of the ring's direction. Level edges are
     left out, as no parallel crosses them.
     """
-    following = f"{ring}[(i + 1) % size({ring})]"
-    ends = f"named_struct('lat', v.lat, 'lon', v.lon), named_struct('lat', {following}.lat, 'lon', {following}.lon)"
-    edges = f"transform({ring}, (v, i) -> named_struct('low', least({ends}), 'high', greatest({ends})))"
-    return f"filter({edges}, e -> e.low.lat < e.high.lat)"
 
+    def edge(vertex: Column, place: Column) -> Column:
+        following = ring[(place + 1) % F.size(ring)]
+        rises = vertex.lat < following.lat
+        low, high = F.when(rises, vertex).otherwise(following), F.when(rises, following).otherwise(vertex)
+        ends = (low.lat, low.lon, high.lat, high.lon)
+        return F.struct(*(value.alias(name) for name, value in zip(_EDGE_FIELDS, ends)))
+
+    return F.filter(F.transform(ring, edge), lambda found: found.low_lat < found.high_lat)
 
-def encloses(edges: str) -> str:
+
+def encloses(edges: Column) -> Column:
     """True if an odd number of the edges cross the row's ``lat`` east of its ``lon``."""
-    crossing = "e.low.lon + (lat - e.low.lat) * (e.high.lon - e.low.lon) / (e.high.lat - e.low.lat)"
-    crosses = f"e.low.lat <= lat AND lat < e.high.lat AND {crossing} > lon"
-    return f"aggregate({edges}, false, (inside, e) -> inside != ({crosses}))"
+    lon, lat = F.col("lon"), F.col("lat")
+
+    def flip_if_crossed(inside: Column, edge: Column) -> Column:
+        run, rise = edge.high_lon - edge.low_lon, edge.high_lat - edge.low_lat
+        crossing = edge.low_lon + (lat - edge.low_lat) * run / rise
+        return inside != ((edge.low_lat <= lat) & (lat < edge.high_lat) & (crossing > lon))
+
+    return F.aggregate(edges, F.lit(False), flip_if_crossed)
 
 
 @dataclass(frozen=True)
@@ -61,8 +79,9 @@ class Region:
     @classmethod
     def from_polygon(cls, vertices: Sequence[Sequence[float]], cell_size: float = CELL_DEGREES) -> "Region":
         """The region inside a ring of ``(lon, lat)`` vertices."""
-        lons, lats = zip(*vertices)
-        return cls(min(lons), min(lats), max(lons), max(lats), cell_size, tuple(zip(lons, lats)))
+        outline = tuple((float(lon), float(lat)) for lon, lat in vertices)
+        lons, lats = zip(*outline)
+        return cls(min(lons), min(lats), max(lons), max(lats), cell_size, outline)
 
     @property
     def width(self) -> int:
@@ -74,40 +93,33 @@ class Region:
         """The number of grid rows."""
         return math.floor((self.north - self.south) / self.cell_size) + 1
 
-    def contains(self) -> str:
+    def contains(self) -> Column:
         """A predicate on ``lon`` and ``lat`` whose bounds reach the Parquet scan."""
-        box = (
-            f"lon >= {double(self.west)} AND lon <= {double(self.east)} "
-            f"AND lat >= {double(self.south)} AND lat <= {double(self.north)}"
-        )
-        if not self.outline:
-            return f"({box})"
-        ends = [(lat, lon) for lon, lat in self.outline]
-        edges = [sorted(edge) for edge in zip(ends, ends[1:] + ends[:1])]
-        literals = ", ".join(f"named_struct('low', {_vertex(*low)}, 'high', {_vertex(*high)})" for low, high in edges)
-        return f"({box} AND {encloses(f'array({literals})')})"
-
-    def cell(self) -> tuple[str, str]:
-        """The columns ``grid_col`` and ``grid_row`` of the row's ``lon`` and ``lat``."""
-        size = double(self.cell_size)
-        return (
-            f"floor((lon - {double(self.west)}) / {size}) AS grid_col",
-            f"floor(({double(self.north)} - lat) / {size}) AS grid_row",
-        )
-
-    def centre(self) -> tuple[str, str]:
-        """The longitude and latitude of the middle of the row's cell."""
-        size = double(self.cell_size)
-        return (
-            f"({double(self.west)} + (grid_col + 0.5D) * {size})",
-            f"({double(self.north)} - (grid_row + 0.5D) * {size})",
-        )
-
-
-def _vertex(lat: float, lon: float) -> str:
-    return f"named_struct('lat', {double(lat)}, 'lon', {double(lon)})"
-
+        in_box = F.col("lon").between(self.west, self.east) & F.col("lat").between(self.south, self.north)
+        return in_box & encloses(self._edges()) if self.outline else in_box
 
+    def cell(self) -> dict[str, Column]:
+        """The columns ``grid_col`` and ``grid_row`` of the row's ``lon`` and ``lat``."""
+        return {
+            "grid_col": F.floor((F.col("lon") - self.west) / self.cell_size),
+            "grid_row": F.floor((self.north - F.col("lat")) / self.cell_size),
+        }
+
+    def centre(self) -> dict[str, Column]:
+        """The columns ``lon`` and ``lat`` of the middle of the row's cell."""
+        return {
+            "lon": self.west + (F.col("grid_col") + 0.5) * self.cell_size,
+            "lat": self.north - (F.col("grid_row") + 0.5) * self.cell_size,
+        }
+
+    def _edges(self) -> Column:
+        """The outline in the form of :func:`ring_edges`, as a constant."""
+        vertices = [(lat, lon) for lon, lat in self.outline]
+        edges = [(*min(ends), *max(ends)) for ends in zip(vertices, vertices[1:] + vertices[:1])]
+        return F.arrays_zip(*(F.lit(list(values)).alias(name) for name, values in zip(_EDGE_FIELDS, zip(*edges))))
+
+
+EARTH = Region(west=-180.0, south=-90.0, east=180.0, north=90.0)
 # The rectangle that the yearly run maps.
 EXPORT_REGION = Region(
     west=-122.6465380286344, south=37.24966450365536, east=-119.4605028723844, north=39.04658449307978

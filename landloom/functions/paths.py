@@ -5,6 +5,9 @@ imagery and ``predict`` for model output. Any other path is a stray. On a file s
 at ``ROOT/BUCKET/DATE/STAGE/NAME``; that is called its location.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The naming scheme of a run's folders, files and asset.
 SCHEME = "store://"
 INPUT_STAGE, OUTPUT_STAGE = "download", "predict"
@@ -14,99 +17,115 @@ ASSET_PREFIX = "image_predict_"
 SHARD_DIGITS = 5
 
 _LONGEST_FILE_NAME = 255
-_RUN_OBJECT = rf"\A{SCHEME}[^/]+/\d{{4}}-\d\d-\d\d/({INPUT_STAGE}|{OUTPUT_STAGE})/[^/]+\z"
+_RUN_OBJECT = rf"\A{SCHEME}[^/]+/(?!0000)\d{{4}}-\d\d-\d\d/({INPUT_STAGE}|{OUTPUT_STAGE})/[^/]+\z"
+# Applied after URL encoding: slashes stay, and nothing may read as a wildcard or as a hidden name.
+_LOCATION_SPELLINGS = (("%2F", "/"), ("+", "%20"), ("*", "%2A"), ("/.", "/%2E"), ("/_", "/%5F"))
 
 
-def _piece(path: str, place: int) -> str:
-    return f"substring_index(substring_index({path}, '/', {place}), '/', -1)"
+def _piece(path: str, place: int) -> Column:
+    return F.substring_index(F.substring_index(path, "/", place), "/", -1)
 
 
-def bucket(path: str = "path") -> str:
+def bucket(path: str = "path") -> Column:
     """The BUCKET of a run object or run folder."""
     return _piece(path, 3)
 
 
-def run_date(path: str = "path") -> str:
+def run_date(path: str = "path") -> Column:
     """The DATE of a run object or run folder, null if it is no real day."""
-    return f"try_cast({_piece(path, 4)} AS date)"
+    return _piece(path, 4).try_cast("date")
 
 
-def stage(path: str = "path") -> str:
+def stage() -> Column:
     """The STAGE of a run object."""
-    return _piece(path, 5)
+    return _piece("path", 5)
 
 
-def file_name(path: str = "path") -> str:
+def file_name() -> Column:
     """The last piece of any path."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index("path", "/", -1)
 
 
-def run_folder(path: str = "path") -> str:
+def run_folder() -> Column:
     """``store://BUCKET/DATE`` of a run object."""
-    return f"substring_index({path}, '/', 4)"
+    return F.substring_index("path", "/", 4)
 
 
-def shard_key(path: str = "path") -> str:
+def shard_key() -> Column:
     """What follows the last underscore of the file name, up to the first dot; it may be empty."""
-    return f"substring_index(substring_index({file_name(path)}, '_', -1), '.', 1)"
+    return F.substring_index(F.substring_index(file_name(), "_", -1), ".", 1)
+
+
+def run_and_shard() -> dict[str, Column]:
+    """The columns ``run_folder`` and ``shard`` of a shard's path."""
+    return {"run_folder": run_folder(), "shard": shard_key()}
+
+
+def patch_key() -> Column:
+    """``SHARD,END_OFFSET``, the text that restores a record's place within its run."""
+    return F.concat(shard_key(), F.lit(","), F.col("end_offset").cast("string"))
 
 
-def is_run_object(path: str = "path") -> str:
+def is_run_object(path: str = "path") -> Column:
     """True unless the path is a stray."""
-    return f"({path} RLIKE r'{_RUN_OBJECT}' AND coalesce({run_date(path)} >= DATE '0001-01-01', false))"
+    return F.col(path).rlike(_RUN_OBJECT) & run_date(path).isNotNull()
 
 
-def object_kind(path: str = "path") -> str:
-    """One of ``stray``, ``input_shard``, ``json``, ``output_shard`` and ``other``."""
+def _is_named(in_stage: str, suffix: str) -> Column:
+    return F.col("path").endswith(suffix) & (stage() == in_stage)
 
-    def named(folder: str, suffix: str) -> str:
-        return f"endswith({path}, '{suffix}') AND {stage(path)} = '{folder}'"
 
-    return f"""CASE
-        WHEN NOT {is_run_object(path)} THEN 'stray'
-        WHEN {named(INPUT_STAGE, INPUT_SUFFIX)} THEN 'input_shard'
-        WHEN {named(INPUT_STAGE, SIDECAR_SUFFIX)} THEN 'json'
-        WHEN {named(OUTPUT_STAGE, OUTPUT_SUFFIX)} THEN 'output_shard'
-        ELSE 'other'
-    END"""
+def is_input_shard() -> Column:
+    """True for a run's exported record files."""
+    return _is_named(INPUT_STAGE, INPUT_SUFFIX) & is_run_object()
 
 
-IS_INPUT_SHARD = f"({object_kind()} = 'input_shard')"
+def object_kind() -> Column:
+    """One of ``stray``, ``input_shard``, ``json``, ``output_shard`` and ``other``."""
+    return (
+        F.when(~is_run_object(), "stray")
+        .when(_is_named(INPUT_STAGE, INPUT_SUFFIX), "input_shard")
+        .when(_is_named(INPUT_STAGE, SIDECAR_SUFFIX), "json")
+        .when(_is_named(OUTPUT_STAGE, OUTPUT_SUFFIX), "output_shard")
+        .otherwise("other")
+    )
 
 
-def input_shard_path(folder: str, shard: str) -> str:
-    """Where a run keeps the exported patches of a shard."""
-    return f"concat({folder}, '/{INPUT_STAGE}/{INPUT_PREFIX}', {shard}, '{INPUT_SUFFIX}')"
+def input_shard_path(shard: str = "shard") -> Column:
+    """Where the row's ``run_folder`` keeps the exported patches of a shard."""
+    return F.concat("run_folder", F.lit(f"/{INPUT_STAGE}/{INPUT_PREFIX}"), shard, F.lit(INPUT_SUFFIX))
 
 
-def output_shard_path(folder: str = "run_folder", shard: str = "shard") -> str:
-    """Where a run keeps the predictions of a shard."""
-    return f"concat({folder}, '/{OUTPUT_STAGE}/', {shard}, '{OUTPUT_SUFFIX}')"
+def output_shard_path() -> Column:
+    """Where the row's ``run_folder`` keeps the predictions of its ``shard``."""
+    return F.concat("run_folder", F.lit(f"/{OUTPUT_STAGE}/"), "shard", F.lit(OUTPUT_SUFFIX))
 
 
-def asset_id(folder: str = "run_folder") -> str:
-    """The name under which a run is published."""
-    return f"concat({bucket(folder)}, '/{ASSET_PREFIX}', {_piece(folder, 4)})"
+def asset_id() -> Column:
+    """The name under which the row's ``run_folder`` is published."""
+    return F.concat(bucket("run_folder"), F.lit(f"/{ASSET_PREFIX}"), _piece("run_folder", 4))
 
 
-def relative_location(path: str = "path", gzip: bool = False) -> str:
+def relative_location(path: str = "path", gzip: bool = False) -> Column:
     """Where an object lies below a root folder. Different paths never share a place or leave the root.
 
     A run object keeps its four pieces, percent-encoded where a file system would misread or hide them.
     Strays, and names too long for a file system, are filed under a digest of their path. So is an
     object that will hold ``gzip`` although its name does not say so, because readers go by the ending.
     """
-    encoded = f"url_encode(substr({path}, {len(SCHEME) + 1}))"
-    for old, new in (("%2F", "/"), ("+", "%20"), ("*", "%2A")):
-        encoded = f"replace({encoded}, '{old}', '{new}')"
-    visible = f"substr(replace(replace(concat('/', {encoded}), '/.', '/%2E'), '/_', '/%5F'), 2)"
-    fits = f"{visible} NOT RLIKE '[^/]{{{_LONGEST_FILE_NAME + 1}}}'"
-    says_gzip = f"endswith({path}, '.gz')"
-    digest = f"concat('unfiled/by/path/', sha2({path}, 256), if({gzip} OR {says_gzip}, '.gz', ''))"
-    return f"if({is_run_object(path)} AND {fits} AND ({says_gzip} OR NOT {gzip}), {visible}, {digest})"
-
-
-def object_path(location: str = "location") -> str:
+    # The scheme's last slash stays in front for now, so that the bucket is treated like the other pieces.
+    encoded = F.url_encode(F.substr(path, F.lit(len(SCHEME))))
+    for old, new in _LOCATION_SPELLINGS:
+        encoded = F.replace(encoded, F.lit(old), F.lit(new))
+    says_gzip = F.col(path).endswith(".gz")
+    too_long = encoded.rlike(f"/[^/]{{{_LONGEST_FILE_NAME + 1}}}")
+    keeps_name = is_run_object(path) & ~too_long & (says_gzip | (not gzip))
+    digest = F.concat(F.lit("unfiled/by/path/"), F.sha2(path, 256), F.when(says_gzip | gzip, ".gz").otherwise(""))
+    return F.when(keeps_name, F.substr(encoded, F.lit(2))).otherwise(digest)
+
+
+def object_path(location: str = "location") -> Column:
     """The ``store://`` name of a run object, from the last four pieces of its location."""
-    pieces = f"substring_index({location}, '/', -4)"
-    return f"concat('{SCHEME}', coalesce(try_url_decode(replace({pieces}, '+', '%2B')), {pieces}))"
+    pieces = F.substring_index(location, "/", -4)
+    decoded = F.try_url_decode(F.replace(pieces, F.lit("+"), F.lit("%2B")))
+    return F.concat(F.lit(SCHEME), F.coalesce(decoded, pieces))

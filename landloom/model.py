@@ -6,24 +6,30 @@ on its own. The features are the six bands as reflectances, followed by the vege
 
 import hashlib
 import io
-from collections.abc import Callable, Mapping, Sequence
+import json
+import math
+from collections.abc import Callable, Mapping
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.sources.storage import open_file, qualified, read_json, write_json
+from landloom.functions.bands import BANDS, NEAR_INFRARED, RED
+from landloom.functions.classes import N_CLASSES, WATER
+from landloom.sources.storage import qualified, read_bytes, write_json
 from landloom.sources.tables import SCHEMAS
 
 Model = Callable[[np.ndarray], np.ndarray]
 
-N_FEATURES, N_CLASSES = 7, 3
+N_FEATURES = len(BANDS) + 1
 DEPLOYED = "deployed"
 MAX_STORED_MODELS = 1000
 
 _WEIGHTS = ("hidden_weights", "hidden_bias", "output_weights", "output_bias")
+_RED, _NEAR_INFRARED = BANDS.index(RED), BANDS.index(NEAR_INFRARED)
 _PIXELS_PER_CALL = 4096
+_VECTOR_WIDTH = 64
 
 
 class DenseModel:
@@ -43,8 +49,8 @@ class DenseModel:
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         hidden_weights, hidden_bias, output_weights, output_bias = self.weights.values()
-        # Whole vector registers give every pixel the same arithmetic, wherever it falls in a batch.
-        columns = np.zeros((N_FEATURES, -(-len(features) // 64) * 64))
+        # Padding to whole vector registers gives every pixel the same arithmetic, wherever it falls in a batch.
+        columns = np.zeros((N_FEATURES, math.ceil(len(features) / _VECTOR_WIDTH) * _VECTOR_WIDTH))
         columns[:, : len(features)] = features.T
         hidden = np.maximum(hidden_weights.T @ columns + hidden_bias[:, None], 0)
         scores = output_weights.T @ hidden + output_bias[:, None]
@@ -72,10 +78,11 @@ class OnnxModel:
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         self._session = self._session or self._start_session()
-        [port] = self._session.get_inputs()
-        shape = (len(features), *[1] * (len(port.shape) - 2), N_FEATURES)
-        batch = features.astype(np.float64 if port.type == "tensor(double)" else np.float32).reshape(shape)
-        return np.asarray(self._session.run(None, {port.name: batch})[-1], np.float64).reshape(len(features), -1)
+        [declared] = self._session.get_inputs()
+        shape = (len(features), *[1] * (len(declared.shape) - 2), N_FEATURES)
+        batch = features.astype(np.float64 if declared.type == "tensor(double)" else np.float32).reshape(shape)
+        probabilities = self._session.run(None, {declared.name: batch})[-1]
+        return np.asarray(probabilities, np.float64).reshape(len(features), -1)
 
     def _start_session(self) -> Any:
         try:
@@ -84,14 +91,14 @@ class OnnxModel:
             raise RuntimeError("scoring with an ONNX model needs the onnxruntime package") from error
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(_read_bytes(self.location), options, ["CPUExecutionProvider"])
+        return onnxruntime.InferenceSession(read_bytes(self.location), options, ["CPUExecutionProvider"])
 
 
 def stored_model(model_weights: DataFrame, name: str = DEPLOYED) -> DenseModel:
     """One model of a ``model_weights`` table."""
-    rows = model_weights.where(F.col("model_name") == name).collect()
+    rows = model_weights.where(F.col("model_name") == name).take(2)
     if len(rows) != 1:
-        raise ValueError(f"expected one model named {name!r}, found {len(rows)}")
+        raise ValueError(f"expected exactly one model named {name!r}")
     return DenseModel(rows[0].asDict())
 
 
@@ -113,49 +120,41 @@ def load_model(spark: SparkSession, location: str, name: str = DEPLOYED) -> Mode
     if location.endswith(".onnx"):
         model = OnnxModel(location)
     elif location.endswith(".npz"):
-        model = DenseModel(np.load(io.BytesIO(_read_bytes(location))))
+        model = DenseModel(np.load(io.BytesIO(read_bytes(location))))
     elif location.endswith(".json"):
-        weights = read_json(location)
-        if weights is None:
-            raise FileNotFoundError(f"no model at {location}")
-        model = DenseModel(weights)
+        model = DenseModel(json.loads(read_bytes(location)))
     else:
         model = stored_model(spark.read.schema(SCHEMAS["model_weights"]).parquet(location), name)
-    classify(model, np.ones((N_FEATURES - 1, 1)))
+    classify(model, np.ones((len(BANDS), 1)))
     return model
 
 
 def fingerprint(model: Model) -> str:
     """A digest of a model's answers on fixed probe pixels, by which a restarted job notices another model."""
-    probes = np.random.RandomState(0).uniform(0, 0.5, (N_FEATURES - 1, 256))
-    return hashlib.sha256(classify(model, probes)[1].round(4).tobytes()).hexdigest()
+    probes = np.random.RandomState(0).uniform(0, 0.5, (len(BANDS), 256))
+    _, probabilities = classify(model, probes)
+    return hashlib.sha256(probabilities.round(4).tobytes()).hexdigest()
 
 
 def scorable(bands: np.ndarray) -> np.ndarray:
     """Which pixels of a ``(6, n)`` array have finite bands and a vegetation index."""
-    return np.isfinite(bands).all(axis=0) & (bands[2] != -bands[3])
+    return np.isfinite(bands).all(axis=0) & (bands[_RED] != -bands[_NEAR_INFRARED])
 
 
-def classify(model: Model, bands: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The classes ``(n,)`` and probabilities ``(3, n)`` of pixels given as six arrays of reflectances.
+def classify(model: Model, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes ``(n,)`` and probabilities ``(3, n)`` of pixels given as ``(6, n)`` reflectances.
 
     A pixel that is not scorable keeps its place, with class 0 and NaN probabilities.
     """
-    bands = np.array(bands, dtype=np.float64)
     probabilities = np.full((N_CLASSES, bands.shape[1]), np.nan)
     usable = np.flatnonzero(scorable(bands))
     for start in range(0, len(usable), _PIXELS_PER_CALL):
         batch = usable[start : start + _PIXELS_PER_CALL]
-        values = bands.take(batch, axis=1)
-        red, near_infrared = values[2], values[3]
+        values = bands.take(batch, axis=1).astype(np.float64)
+        red, near_infrared = values[_RED], values[_NEAR_INFRARED]
         answer = np.asarray(model(np.vstack([values, (near_infrared - red) / (near_infrared + red)]).T))
         if answer.shape != (len(batch), N_CLASSES):
             raise ValueError(f"a model must give three classes per pixel, not an array of shape {answer.shape}")
         probabilities[:, batch] = answer.T
     bare, vegetation, water = probabilities
-    return np.where(water > np.maximum(bare, vegetation), 2, vegetation > bare), probabilities
-
-
-def _read_bytes(location: str) -> bytes:
-    with open_file(location) as stream:
-        return stream.read()
+    return np.where(water > np.maximum(bare, vegetation), WATER, vegetation > bare), probabilities

@@ -1,17 +1,19 @@
 """Joining positions with polygons of interest, and statistics by polygon."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.bands import IS_CLEAR, ndvi
-from landloom.functions.classes import CLASS_COUNTS, CLASS_NAMES, MAP_CLASS, count_by_class
-from landloom.functions.geometry import CELL, EXPORT_REGION, Region, encloses, hectares, ring_edges
-from landloom.functions.sql import aggregate, double, finite
+from landloom.functions.arithmetic import is_finite
+from landloom.functions.bands import is_clear, ndvi
+from landloom.functions.classes import CLASS_COUNTS, CLASS_NAMES, count_by_class, map_class, total_count
+from landloom.functions.dates import month_start
+from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region, encloses, hectares, ring_edges
 from landloom.operators.observations import SAMPLE_KEY
 
 # The index has at most _STRIPS_PER_EDGE + 2 entries per edge, so this many edges stay under 100 MB.
 MAX_BROADCAST_EDGES = 100_000
 _STRIPS_PER_EDGE = 8
+_MIN_STRIP_DEGREES = 1e-9
 
 
 def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
@@ -21,62 +23,66 @@ def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int
     and is tested against the few edges there, however many vertices its polygon has. The index is
     broadcast if the counted edges allow it, and shuffled otherwise.
     """
-    rings = areas.selectExpr("area_id", "explode(rings) AS ring").where(f"forall(ring, v -> {finite('v.lon', 'v.lat')})")
-    edges = rings.selectExpr("area_id", f"explode({ring_edges('ring')}) AS edge")
-    rise = f"{_clamped('edge.high.lat')} - {_clamped('edge.low.lat')}"
-    n_edges, mean_rise = edges.selectExpr("count(*)", f"avg({rise})").first()
-    height = double(max((mean_rise or 0) / _STRIPS_PER_EDGE, 1e-9))
-
-    def strip(lat: str) -> str:
-        return f"floor({_clamped(lat)} / {height})"
-
-    index = aggregate(
-        edges.selectExpr("*", f"explode(sequence({strip('edge.low.lat')}, {strip('edge.high.lat')})) AS strip"),
-        ["strip", "area_id"],
-        "min(least(edge.low.lon, edge.high.lon)) AS west",
-        "max(greatest(edge.low.lon, edge.high.lon)) AS east",
-        "collect_list(edge) AS edges",
+    edges = _area_edges(areas)
+    low, high = _on_earth("edge.low_lat"), _on_earth("edge.high_lat")
+    n_edges, mean_rise = edges.agg(F.count("*"), F.avg(high - low)).first()
+    height = max((mean_rise or 0) / _STRIPS_PER_EDGE, _MIN_STRIP_DEGREES)
+    index = (
+        edges.withColumn("strip", F.explode(F.sequence(F.floor(low / height), F.floor(high / height))))
+        .groupBy("strip", "area_id")
+        .agg(
+            F.min(F.least("edge.low_lon", "edge.high_lon")).alias("west"),
+            F.max(F.greatest("edge.low_lon", "edge.high_lon")).alias("east"),
+            F.collect_list("edge").alias("edges"),
+        )
     )
     index = F.broadcast(index) if n_edges <= max_broadcast_edges else index.hint("merge")
-    inside = F.expr(f"{strip('lat')} = strip AND lon >= west AND lon <= east AND {encloses('edges')}")
+    in_strip = F.floor(_on_earth("lat") / height) == F.col("strip")
+    inside = in_strip & F.col("lon").between(F.col("west"), F.col("east")) & encloses(F.col("edges"))
     return positions.join(index, inside).drop("strip", "west", "east", "edges")
 
 
-def _clamped(lat: str) -> str:
-    return f"least(greatest({lat}, -90D), 90D)"
+def _area_edges(areas: DataFrame) -> DataFrame:
+    rings = areas.select("area_id", F.explode("rings").alias("ring"))
+    usable = rings.where(F.forall("ring", lambda vertex: is_finite(vertex.lon, vertex.lat)))
+    return usable.select("area_id", F.explode(ring_edges(F.col("ring"))).alias("edge"))
+
+
+def _on_earth(lat: str) -> Column:
+    return F.least(F.greatest(lat, F.lit(EARTH.south)), F.lit(EARTH.north))
 
 
 def clipped_scenes(clipped: DataFrame) -> DataFrame:
     """Per area and scene, the counts and bounds of distinct observations that were joined with areas."""
-    bounds = (f"{end}({axis}) AS {end}_{axis}" for axis in ("lon", "lat") for end in ("min", "max"))
-    counts = ("count(*) AS n_observations", f"count_if({IS_CLEAR}) AS n_clear")
-    return aggregate(clipped, ["area_id", "scene_id"], *counts, *bounds)
+    return clipped.groupBy("area_id", "scene_id").agg(
+        F.count("*").alias("n_observations"),
+        F.count_if(is_clear()).alias("n_clear"),
+        F.min("lon").alias("min_lon"),
+        F.max("lon").alias("max_lon"),
+        F.min("lat").alias("min_lat"),
+        F.max("lat").alias("max_lat"),
+    )
 
 
 def area_ndvi_series(samples: DataFrame, areas: DataFrame) -> DataFrame:
     """Each area's mean vegetation index by month, in which every cell weighs the same however often it was seen."""
     month = ("area_id", "month_start")
-    seen = samples.selectExpr(
-        *SAMPLE_KEY, *CELL, "trunc(acquired, 'month') AS month_start", f"if({IS_CLEAR}, {ndvi()}, NULL) AS ndvi"
+    seen = samples.select(*SAMPLE_KEY, *CELL, month_start(), F.when(is_clear(), ndvi()).alias("ndvi")).distinct()
+    cells = join_areas(seen, areas).groupBy(*month, *CELL).agg(F.count("*").alias("n"), F.avg("ndvi").alias("ndvi"))
+    series = cells.groupBy(*month).agg(
+        F.sum("n").alias("n_observations"), F.count("ndvi").alias("n_cells"), F.avg("ndvi").alias("mean_ndvi")
     )
-    cells = aggregate(join_areas(seen.distinct(), areas), (*month, *CELL), "count(*) AS n", "avg(ndvi) AS ndvi")
-    series = aggregate(cells, month, "sum(n) AS n_observations", "count(ndvi) AS n_cells", "avg(ndvi) AS mean_ndvi")
-    named = series.join(areas.selectExpr("area_id", "area_name"), "area_id")
-    return named.selectExpr(*month, "area_name", "n_observations", "n_cells", "mean_ndvi")
+    with_names = series.join(areas.select("area_id", "area_name"), "area_id")
+    return with_names.select(*month, "area_name", "n_observations", "n_cells", "mean_ndvi")
 
 
 def class_hectares(map_pixels: DataFrame, areas: DataFrame, region: Region = EXPORT_REGION) -> DataFrame:
     """The land cover of each area in each map; a pixel belongs to the areas that contain its centre."""
-    lon, lat = region.centre()
-    centres = map_pixels.selectExpr("time_start", f"{lon} AS lon", f"{lat} AS lat", f"{MAP_CLASS} AS land_class")
-    counts = aggregate(
-        join_areas(centres, areas),
-        ["area_id", "time_start"],
-        *count_by_class("land_class"),
-        "count_if(land_class IS NULL) AS n_unclassed",
-    )
-    return counts.selectExpr(
-        "*",
-        *(f"{hectares(count)} AS {name}_ha" for name, count in zip(CLASS_NAMES, CLASS_COUNTS)),
-        f"try_divide(n_veg, {' + '.join(CLASS_COUNTS)}) AS veg_share",
+    centres = map_pixels.withColumns(region.centre()).select("time_start", "lon", "lat", map_class().alias("class"))
+    return (
+        join_areas(centres, areas)
+        .groupBy("area_id", "time_start")
+        .agg(*count_by_class("class"), F.count_if(F.isnull("class")).alias("n_unclassed"))
+        .withColumns({f"{name}_ha": hectares(count) for name, count in zip(CLASS_NAMES, CLASS_COUNTS)})
+        .withColumn("veg_share", F.try_divide("n_veg", total_count()))
     )

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, grouped_lists, map_records, map_records_to_columns
-from landloom.functions.classes import WATER
+from landloom.batches import Columns, Record, grouped_lists, map_records, map_records_to_columns
+from landloom.functions.classes import N_CLASSES, WATER
 from landloom.functions.geometry import CELL, hectares
-from landloom.functions.sql import aggregate, floor_div
 from landloom.operators.maps import PIXEL, classed_pixels, map_dates
 from landloom.operators.skew import Groups, per_group
 from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, TILE, Tiling, id_col, id_row
@@ -26,7 +26,10 @@ from landloom.sources.storage import materialize
 MAX_LINKS_PER_TASK = 500_000
 
 _PIECE = ["time_start", "piece"]
+_CLUMP = ["time_start", "clump"]
 _TILES_PER_BLOCK_SIDE = 16
+# Blocks this wide exceed the globe, so only the links across the grid's two axes are left between them.
+_WIDEST_BLOCK = 1 << 24
 
 
 def least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -43,12 +46,16 @@ def least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def label_window(window: np.ndarray) -> np.ndarray:
-    """For each cell, the position of the first cell connected to it through sides and equal values."""
+    """For each cell, the position of the first cell connected to it through sides and equal values.
+
+    Runs of equal values along a row are the nodes, and runs that touch vertically are linked.
+    """
     begins = np.ones(window.shape, bool)
     begins[:, 1:] = window[:, 1:] != window[:, :-1]
     run = begins.cumsum().reshape(window.shape) - 1
     touching = (window[1:] == window[:-1]) & (begins[1:] | begins[:-1])
-    return np.flatnonzero(begins)[least_linked(run[-1, -1] + 1, run[1:][touching], run[:-1][touching])][run]
+    first_run = least_linked(run[-1, -1] + 1, run[1:][touching], run[:-1][touching])
+    return np.flatnonzero(begins)[first_run][run]
 
 
 @dataclass(frozen=True)
@@ -61,7 +68,7 @@ class LabelledTile:
     pieces: np.ndarray
     n_pieces: int
 
-    def positions(self) -> Record:
+    def positions(self) -> Columns:
         """The column ``positions``, which lists each piece's cells."""
         position = np.flatnonzero(self.pieces >= 0)
         return {"positions": grouped_lists(self.pieces.take(position), position.astype(np.int32), self.n_pieces)}
@@ -69,7 +76,8 @@ class LabelledTile:
     def seams(self) -> pa.ListArray:
         """For each piece, names for the stretches of border over which it goes on; the next tile finds the same."""
         first, last = self.tiling.margin, self.tiling.margin + self.tiling.side - 1
-        along, classes, owners, names = np.arange(first, last + 1), self.classes.ravel(), [], []
+        along, classes = np.arange(first, last + 1), self.classes.ravel()
+        owners, names = [], []
         for upright, (across, lengthwise) in enumerate([(self.tiling.window, 1), (1, self.tiling.window)]):
             for line, outward in ((first, -across), (last, across)):
                 inner = line * across + along * lengthwise
@@ -83,7 +91,7 @@ class LabelledTile:
 def find_clumps(
     pixels: DataFrame,
     tiling: Tiling,
-    describe: Callable[[LabelledTile], Record],
+    describe: Callable[[LabelledTile], Columns],
     described: str,
     max_links: int = MAX_LINKS_PER_TASK,
 ) -> DataFrame:
@@ -92,7 +100,7 @@ def find_clumps(
     ``describe`` gives further columns for the pieces of a tile, and ``described`` is their schema.
     """
 
-    def label(tile: Record) -> Record:
+    def label(tile: Record) -> Columns:
         classes = tiling.class_window(tile)
         own = np.where(tiling.core_mask(), classes, ABSENT)
         labels = label_window(own)
@@ -107,53 +115,52 @@ def find_clumps(
             "seams": labelled.seams(),
         }
 
+    def with_totals(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.attach(rows, total=F.sum("n_cells")).drop("n_cells")
+
     schema = f"{MAP_TILE_SCHEMA}, piece bigint, land_class int, n_cells bigint, seams array<bigint>, {described}"
     pieces = materialize(map_records_to_columns(tiling.gather_classes(pixels), label, schema))
-    sides = pieces.selectExpr(*_PIECE, "explode(seams) AS seam")
-    links = aggregate(sides, ["time_start", "seam"], "min(piece) AS a", "max(piece) AS b").drop("seam")
-    crossing = pieces.where("size(seams) > 0").selectExpr(*_PIECE, "n_cells")
-    crossing = materialize(crossing.join(_resolve_links(links, tiling.side, max_links), _PIECE))
-
-    def sized(rows: DataFrame, groups: Groups) -> DataFrame:
-        return groups.attach(rows, total="sum(n_cells)").drop("n_cells")
-
-    named = pieces.join(per_group(crossing, ["time_start", "root"], sized), _PIECE, "left")
-    named = named.selectExpr("*", "coalesce(root, piece) AS clump", "coalesce(total, n_cells) AS clump_size")
-    return named.drop("seams", "root", "total")
+    sides = pieces.select(*_PIECE, F.explode("seams").alias("seam"))
+    links = sides.groupBy("time_start", "seam").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).drop("seam")
+    crossing = pieces.where(F.size("seams") > 0).select(*_PIECE, "n_cells")
+    rooted = materialize(crossing.join(_resolve_links(links, tiling.side, max_links), _PIECE))
+    return (
+        pieces.join(per_group(rooted, ["time_start", "root"], with_totals), _PIECE, "left")
+        .withColumns({"clump": F.coalesce("root", "piece"), "clump_size": F.coalesce("total", "n_cells")})
+        .drop("seams", "root", "total")
+    )
 
 
 def _resolve_links(links: DataFrame, side: int, max_links: int) -> DataFrame:
-    """The ``root``, or least connected piece, of every piece that occurs in a link."""
+    """The ``root``, or least connected piece, of every piece that occurs in a link between blocks of ``side`` cells."""
     links, side = materialize(links), side * _TILES_PER_BLOCK_SIDE
-    # Blocks larger than the globe leave only the links across the grid's two axes.
-    if side > 1 << 24 or links.count() <= max_links:
+    if side > _WIDEST_BLOCK or links.count() <= max_links:
         return _roots_within(links, ["time_start"])
 
-    def block(piece: str) -> str:
-        return f"array({floor_div(id_col(piece), side)}, {floor_div(id_row(piece), side)})"
+    def block(piece: str) -> Column:
+        return F.array(F.floor(id_col(piece) / side), F.floor(id_row(piece) / side))
 
-    inner = links.where(f"{block('a')} = {block('b')}")
-    outer = links.where(f"{block('a')} != {block('b')}")
-    loose_ends = outer.selectExpr("time_start", "explode(array(a, b)) AS a").selectExpr("*", "a AS b")
-    local = inner.union(loose_ends).selectExpr("*", f"{block('a')} AS block")
-    local = materialize(_roots_within(local, ["time_start", "block"]))
+    stays_inside = block("a") == block("b")
+    inner, outer = links.where(stays_inside), links.where(~stays_inside)
+    loose_ends = outer.select("time_start", F.explode(F.array("a", "b")).alias("a")).withColumn("b", F.col("a"))
+    local = materialize(_roots_within(inner.unionByName(loose_ends), ["time_start", block("a")]))
     for end in ("a", "b"):
         outer = outer.join(local.withColumnRenamed("piece", end), ["time_start", end])
         outer = outer.drop(end).withColumnRenamed("root", end)
-    wider = _resolve_links(outer.selectExpr("time_start", "a", "b").distinct(), side, max_links)
-    renamed = local.join(wider.toDF("time_start", "root", "wider"), ["time_start", "root"], "left")
-    return renamed.selectExpr(*_PIECE, "coalesce(wider, root) AS root")
+    wider = _resolve_links(outer.distinct(), side, max_links).toDF("time_start", "root", "wider_root")
+    merged = local.join(wider, ["time_start", "root"], "left")
+    return merged.select(*_PIECE, F.coalesce("wider_root", "root").alias("root"))
 
 
-def _roots_within(links: DataFrame, keys: list[str]) -> DataFrame:
+def _roots_within(links: DataFrame, keys: list[Column | str]) -> DataFrame:
     def solve(group: Record) -> Iterator[Record]:
         pieces, ends = np.unique(np.append(group["a"], group["b"]), return_inverse=True)
         yield group | {"piece": pieces, "root": pieces[least_linked(len(pieces), *ends.reshape(2, -1))]}
 
-    groups = aggregate(links, keys, "collect_list(struct(a, b)) AS links")
+    groups = links.groupBy(keys).agg(F.collect_list(F.struct("a", "b")).alias("links"))
     schema = "time_start date, piece array<bigint>, root array<bigint>"
-    solved = map_records(groups.selectExpr("time_start", "links.a", "links.b"), solve, schema)
-    return solved.selectExpr("time_start", "inline(arrays_zip(piece, root))")
+    solved = map_records(groups.select("time_start", "links.a", "links.b"), solve, schema)
+    return solved.select("time_start", F.inline(F.arrays_zip("piece", "root")))
 
 
 def sieve(
@@ -166,7 +173,7 @@ def sieve(
     """
     tiling = Tiling(tile_side, margin=max(1, min_size))
 
-    def describe(labelled: LabelledTile) -> Record:
+    def describe(labelled: LabelledTile) -> Columns:
         labels, pieces = label_window(labelled.classes).ravel(), labelled.pieces.ravel()
         small = (np.bincount(labels)[labels] < min_size) & (labelled.classes.ravel() != ABSENT)
         specks = np.flatnonzero(small)
@@ -176,38 +183,45 @@ def sieve(
         touched = grouped_lists(owners, tiling.cell_ids(labelled.tile, firsts), labelled.n_pieces)
         return labelled.positions() | {"touched": touched}
 
-    described, clump = "positions array<int>, touched array<bigint>", ["time_start", "clump"]
+    described = "positions array<int>, touched array<bigint>"
     pieces = find_clumps(classed_pixels(map_pixels), tiling, describe, described, max_links)
-    offers = pieces.selectExpr("time_start", "explode(touched) AS clump", "clump_size", "land_class")
-    taken = aggregate(offers, clump, "max_by(land_class, clump_size * 4 - land_class) AS taken")
-    cells = pieces.join(taken, clump, "left").selectExpr(
+    offers = pieces.select("time_start", F.explode("touched").alias("clump"), "clump_size", "land_class")
+    larger_then_lower = F.col("clump_size") * N_CLASSES - F.col("land_class")
+    taken = offers.groupBy(_CLUMP).agg(F.max_by("land_class", larger_then_lower).alias("taken"))
+    cells = pieces.join(taken, _CLUMP, "left").select(
         *MAP_TILE,
-        "land_class AS old_class",
+        F.col("land_class").alias("old_class"),
         "clump_size",
-        "coalesce(taken, land_class) AS new_class",
-        "explode(positions) AS position",
+        F.coalesce("taken", "land_class").alias("new_class"),
+        F.explode("positions").alias("position"),
     )
-    return cells.selectExpr("time_start", *tiling.cell_at(), "old_class", "clump_size", "new_class")
+    return cells.select("time_start", *tiling.cell_at_position(), "old_class", "clump_size", "new_class")
 
 
 def track_water_bodies(map_pixels: DataFrame, tile_side: int = 256, max_links: int = MAX_LINKS_PER_TASK) -> DataFrame:
     """Outline the bodies of cells that were ever water, and count each one's seen and wet cells in every map."""
-    tiling, classed = Tiling(tile_side, margin=1), classed_pixels(map_pixels).selectExpr(*PIXEL, "land_class")
+    tiling, is_water = Tiling(tile_side, margin=1), F.col("land_class") == WATER
+    classed = classed_pixels(map_pixels).select(*PIXEL, "land_class")
     # All maps are laid over one another under a single date.
-    wet = classed.where(f"land_class = {WATER}").selectExpr("DATE '1970-01-01' AS time_start", *CELL, "land_class")
-    pieces = find_clumps(wet.distinct(), tiling, LabelledTile.positions, "positions array<int>", max_links)
-    members = pieces.selectExpr(*TILE, "clump", "clump_size", "explode(positions) AS position")
-    seen = members.selectExpr("clump", "clump_size", *tiling.cell_at()).join(classed, list(CELL)).drop(*CELL)
-    every_map = pieces.where("piece = clump").selectExpr(
-        "clump", "clump_size", f"explode({map_dates(map_pixels)}) AS time_start", "int(NULL) AS land_class"
+    wet = classed.where(is_water).withColumn("time_start", F.date_from_unix_date(F.lit(0))).distinct()
+    pieces = find_clumps(wet, tiling, LabelledTile.positions, "positions array<int>", max_links)
+
+    body = ("clump", "clump_size")
+    members = pieces.select(*TILE, *body, F.explode("positions").alias("position"))
+    seen = members.select(*body, *tiling.cell_at_position()).join(classed, list(CELL)).drop(*CELL)
+    bodies = pieces.where(F.col("piece") == F.col("clump"))
+    in_every_map = bodies.select(*body, F.explode(map_dates(map_pixels)).alias("time_start"))
+    counts = (
+        seen.unionByName(in_every_map, allowMissingColumns=True)
+        .groupBy(*body, "time_start")
+        .agg(F.count("land_class").alias("n_seen"), F.count_if(is_water).alias("n_water"))
     )
-    counts = ("count(land_class) AS n_seen", f"count_if(land_class = {WATER}) AS n_water")
-    return aggregate(seen.unionByName(every_map), ["clump", "clump_size", "time_start"], *counts).selectExpr(
-        f"{id_col('clump')} AS body_col",
-        f"{id_row('clump')} AS body_row",
+    return counts.select(
+        id_col("clump").alias("body_col"),
+        id_row("clump").alias("body_row"),
         "time_start",
-        "clump_size AS n_cells",
+        F.col("clump_size").alias("n_cells"),
         "n_seen",
         "n_water",
-        f"{hectares('n_water')} AS water_ha",
+        hectares("n_water").alias("water_ha"),
     )

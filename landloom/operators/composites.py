@@ -3,144 +3,152 @@
 All functions take the result of :func:`landloom.operators.observations.select_samples`.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from landloom.batches import as_numpy, list_owners
+from landloom.batches import Columns, list_fields, list_owners, map_batches, typed
+from landloom.functions.arithmetic import add_up, any_of, named
 from landloom.functions.bands import (
-    BAND_LIST,
     BANDS,
-    HAS_ALL_BANDS,
-    HAS_NDVI,
-    IS_CLEAR,
+    BLUE,
     REFLECTANCE_SCALE,
+    bands_where,
+    has_all_bands,
+    has_ndvi,
+    is_clear,
     ndvi,
     reflectance,
+    reflectances,
 )
 from landloom.functions.dates import trailing_year
-from landloom.functions.geometry import CELL
-from landloom.functions.sql import aggregate, day
+from landloom.functions.geometry import CELL, CELL_SCHEMA
 from landloom.operators.observations import SAMPLE_KEY
 from landloom.operators.skew import Groups, per_group
-from landloom.sources.tables import band_columns
 
-# Struct fields by which the greatest of several equally good observations is the newest one.
-NEWEST = "acquired, scene_id, -lon AS westward, -lat AS southward"
 
-_COMPLETE = f"{IS_CLEAR} AND {HAS_ALL_BANDS}"
-
-
-def median_reflectances(groups: Groups, bands: Sequence[str] = BANDS) -> list[str]:
+def median_reflectances(groups: Groups, bands: Sequence[str] = BANDS) -> list[Column]:
     """Aggregates for each band's exact median. Values are scaled afterwards, so only integers are shuffled."""
-    return [f"{reflectance(groups.median(band))} AS {band}" for band in bands]
+    return [reflectance(median).alias(band) for band, median in groups.medians(*bands).items()]
 
 
 def band_medians(
-    samples: DataFrame, counts: Mapping[str, str], by: Sequence[str] = (), used: str = IS_CLEAR, bands=BANDS
+    samples: DataFrame, counts: Mapping[str, Column], bands: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per cell and ``by``: a count for each condition in ``counts``, and the medians of the ``used`` samples.
+    """Per cell and ``by``: how many distinct samples meet each condition in ``counts``, and the medians of ``bands``.
 
     Dropping repeats and taking the medians share one shuffle.
     """
     keys = (*CELL, *by)
-    rows = samples.selectExpr(
-        *keys,
-        *SAMPLE_KEY,
-        *(f"{condition} AS {name}" for name, condition in counts.items()),
-        *(f"if({used}, {band}, NULL) AS {band}" for band in bands),
-    )
+    totals = [F.count_if(name).alias(name) for name in counts]
 
-    def medians(part: DataFrame, groups: Groups) -> DataFrame:
-        totals = (f"count_if({name}) AS {name}" for name in counts)
-        return aggregate(groups.distinct(part), keys, *totals, *median_reflectances(groups, bands))
+    def medians(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.distinct(rows).groupBy(*keys).agg(*totals, *median_reflectances(groups, list(bands)))
 
-    return per_group(rows, keys, medians)
+    return per_group(samples.select(*keys, *SAMPLE_KEY, *named(counts), *named(bands)), keys, medians)
 
 
 def clear_composite(samples: DataFrame, by: Sequence[str] = (), bands: Sequence[str] = BANDS) -> DataFrame:
     """The median composite of the cells that have a clear observation, with ``n_clear``."""
-    return band_medians(samples.where(IS_CLEAR), {"n_clear": "true"}, by, used="true", bands=bands)
+    return band_medians(samples.where(is_clear()), {"n_clear": F.lit(True)}, {b: F.col(b) for b in bands}, by)
 
 
 def median_composite(samples: DataFrame) -> DataFrame:
     """The median composite with its vegetation index; a cell that is never clear stays, with null bands."""
-    composite = band_medians(samples, {"n_observations": "true", "n_clear": IS_CLEAR})
-    return composite.selectExpr("*", f"{ndvi()} AS ndvi")
+    clear = is_clear()
+    composite = band_medians(samples, {"n_observations": F.lit(True), "n_clear": clear}, bands_where(clear))
+    return composite.withColumn("ndvi", ndvi())
 
 
 def quarterly_composites(samples: DataFrame) -> DataFrame:
     """A median composite for every calendar quarter."""
-    dated = samples.selectExpr("*", "trunc(acquired, 'quarter') AS quarter_start")
-    return clear_composite(dated, by=["quarter_start"]).selectExpr("*", f"{ndvi()} AS ndvi")
+    dated = samples.withColumn("quarter_start", F.trunc("acquired", "quarter"))
+    return clear_composite(dated, by=["quarter_start"]).withColumn("ndvi", ndvi())
 
 
 def trailing_year_composites(samples: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """The composite of each run date. Samples are shuffled once and only then copied to the dates they serve."""
-    windows = {day(run_date): trailing_year(run_date).contains() for run_date in run_dates}
-    served = ", ".join(f"if({window}, {run_date}, NULL)" for run_date, window in windows.items())
+    serves = {run_date: trailing_year(run_date).contains() for run_date in run_dates}
+    served_dates = F.array(*(F.when(inside, F.lit(run_date)) for run_date, inside in serves.items()))
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        dated = groups.distinct(rows).selectExpr("*", f"explode(array({served})) AS run_date")
-        used = dated.where("run_date IS NOT NULL")
-        return aggregate(used, (*CELL, "run_date"), "count(*) AS n_clear", *median_reflectances(groups))
+        dated = groups.distinct(rows).withColumn("run_date", F.explode(served_dates)).where(F.isnotnull("run_date"))
+        return dated.groupBy(*CELL, "run_date").agg(F.count("*").alias("n_clear"), *median_reflectances(groups))
 
-    needed = samples.where(f"{IS_CLEAR} AND ({' OR '.join(windows.values())})")
-    return per_group(needed.selectExpr(*CELL, *SAMPLE_KEY, "acquired", *BANDS), CELL, medians)
+    needed = samples.where(is_clear() & any_of(serves.values()))
+    return per_group(needed.select(*CELL, *SAMPLE_KEY, "acquired", *BANDS), CELL, medians)
 
 
 def approximate_median_composite(samples: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """The composite from quantile sketches, whose size depends on ``rank_error`` and not on the stack's depth."""
-    accuracy = round(1 / rank_error)
-    estimates = [f"{reflectance(f'percentile_approx({band}, 0.5, {accuracy})')} AS {band}" for band in BANDS]
+    estimates = {band: reflectance(F.percentile_approx(band, 0.5, round(1 / rank_error))) for band in BANDS}
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        return aggregate(groups.distinct(rows), CELL, "count(*) AS n_clear", *estimates)
+        return groups.distinct(rows).groupBy(*CELL).agg(F.count("*").alias("n_clear"), *named(estimates))
+
+    return per_group(samples.where(is_clear()).select(*CELL, *SAMPLE_KEY, *BANDS), CELL, medians)
+
+
+def _complete_samples(samples: DataFrame) -> DataFrame:
+    return samples.where(is_clear() & has_all_bands()).select(*CELL, *SAMPLE_KEY, "acquired", *BANDS)
+
 
-    return per_group(samples.where(IS_CLEAR).selectExpr(*CELL, *SAMPLE_KEY, *BANDS), CELL, medians)
+def recency() -> list[Column | str]:
+    """Struct fields by which the greatest of several observations is the newest, with a fixed order for ties."""
+    return ["acquired", "scene_id", F.negative("lon").alias("westward"), F.negative("lat").alias("southward")]
 
 
 def greenest_composite(samples: DataFrame) -> DataFrame:
     """Each cell's clear observation with the greatest vegetation index, with all its bands from that date."""
-    candidates = samples.where(f"{_COMPLETE} AND {HAS_NDVI}").selectExpr(*CELL, *SAMPLE_KEY, "acquired", *BANDS)
-    return per_group(candidates, CELL, lambda rows, groups: _best(groups.distinct(rows), ndvi(), "merit AS ndvi"))
+
+    def greenest(rows: DataFrame, groups: Groups) -> DataFrame:
+        return _best_observation(groups.distinct(rows), merit=ndvi())
+
+    return per_group(_complete_samples(samples).where(has_ndvi()), CELL, greenest).withColumnRenamed("merit", "ndvi")
 
 
 def medoid_composite(samples: DataFrame) -> DataFrame:
     """Each cell's clear observation nearest to its median spectrum, so that every pixel is a real spectrum."""
-    distance = " + ".join(f"pow({band} - median_{band}, 2)" for band in BANDS)
+    medians = {f"median_{band}": F.median(band) for band in BANDS}
+    distance = add_up((F.col(band) - F.col(median)) ** 2 for band, median in zip(BANDS, medians))
 
     def nearest(rows: DataFrame, groups: Groups) -> DataFrame:
-        centred = groups.attach(groups.distinct(rows), **{f"median_{band}": f"median({band})" for band in BANDS})
-        return _best(centred, f"-({distance})", "abs(merit) AS distance")
+        return _best_observation(groups.attach(groups.distinct(rows), **medians), merit=-distance)
 
-    return per_group(samples.where(_COMPLETE).selectExpr(*CELL, *SAMPLE_KEY, "acquired", *BANDS), CELL, nearest)
+    chosen = per_group(_complete_samples(samples), CELL, nearest)
+    return chosen.withColumn("merit", F.abs("merit")).withColumnRenamed("merit", "distance")
 
 
-def _best(candidates: DataFrame, merit: str, reported: str) -> DataFrame:
-    choice = f"max(struct({merit} AS merit, {NEWEST}, {BAND_LIST})) AS best"
-    chosen = aggregate(candidates, CELL, "count(*) AS n_candidates", choice).selectExpr("*", "best.*")
-    scaled = (f"{reflectance(band)} AS {band}" for band in BANDS)
-    return chosen.selectExpr(*CELL, "n_candidates", "scene_id", "acquired", reported, *scaled)
+def _best_observation(candidates: DataFrame, merit: Column) -> DataFrame:
+    """Per cell, the newest of the candidates with the greatest ``merit``."""
+    best = F.max(F.struct(merit.alias("merit"), *recency(), *BANDS))
+    cells = candidates.groupBy(*CELL).agg(F.count("*").alias("n_candidates"), best.alias("best"))
+    fields = (f"best.{name}" for name in ("scene_id", "acquired", "merit", *BANDS))
+    return cells.select(*CELL, "n_candidates", *fields).withColumns(reflectances())
 
 
 def gap_filled_composite(samples: DataFrame, needed: int = 8) -> DataFrame:
     """A median composite that reaches back whole calendar years, per cell, until it has ``needed`` samples."""
+    newest_first = Window.partitionBy(*CELL).orderBy(F.desc("year"))
+
+    def within_reach(rows: DataFrame, groups: Groups) -> DataFrame:
+        if not groups.hot:
+            return rows.withColumn("rank", F.rank().over(newest_first)).where(F.col("rank") <= needed)
+        n_later = F.sum("count").over(newest_first) - F.col("count")
+        years = rows.groupBy(*CELL, "year").count().withColumn("n_later", n_later).where(F.col("n_later") < needed)
+        reach = years.groupBy(*CELL).agg(F.min("year").alias("reach"))
+        return groups.join(rows, reach).where(F.col("year") >= F.col("reach"))
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        rows = groups.distinct(rows)
-        n_later = f"sum(n) OVER (PARTITION BY {', '.join(CELL)} ORDER BY year DESC) - n AS n_later"
-        years = aggregate(rows, (*CELL, "year"), "count(*) AS n").selectExpr("*", n_later)
-        reach = aggregate(years.where(f"n_later < {needed}"), CELL, "min(year) AS first_year")
-        used = groups.join(rows, reach).where("year >= first_year")
-        counts = ("count(*) AS n_used", f"count(*) >= {needed} AS enough")
-        return aggregate(used, (*CELL, "first_year"), *counts, *median_reflectances(groups))
+        figures = {"first_year": F.min("year"), "n_used": F.count("*"), "enough": F.count("*") >= needed}
+        used = within_reach(groups.distinct(rows), groups)
+        return used.groupBy(*CELL).agg(*named(figures), *median_reflectances(groups))
 
-    complete = samples.where(_COMPLETE).selectExpr(*CELL, *SAMPLE_KEY, "year(acquired) AS year", *BANDS)
-    return per_group(complete, CELL, medians)
+    return per_group(_complete_samples(samples).withColumn("year", F.year("acquired")).drop("acquired"), CELL, medians)
 
 
 def sigma_clipped_composite(samples: DataFrame, deviations: float = 2.5) -> DataFrame:
@@ -149,29 +157,28 @@ def sigma_clipped_composite(samples: DataFrame, deviations: float = 2.5) -> Data
     Samples with equal blue values stay or go together, so a cell is first reduced to one tally per
     value. Its size is then bounded by the sensor's range, and the clipping needs no further shuffle.
     """
+    tally = {"n": F.count("*")} | {f"sum_{band}": F.sum(band) for band in BANDS}
 
     def tallies(rows: DataFrame, groups: Groups) -> DataFrame:
-        sums = (f"sum({band}) AS sum_{band}" for band in BANDS)
-        tally = aggregate(groups.distinct(rows), (*CELL, "b2"), "count(*) AS n", *sums)
-        fields = ", ".join(f"sum_{band}" for band in BANDS)
-        return aggregate(tally, CELL, f"collect_list(struct(b2, n, {fields})) AS tallies")
-
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell = list_owners(batch["tallies"])
-            blue, n, *sums = map(as_numpy, batch["tallies"].flatten().flatten())
-            kept, n_rounds = _clip_outliers(cell, blue, n, deviations)
-            n_start, n_kept = (np.bincount(cell, weights).astype(np.int64) for weights in (n, n * kept))
-            means = {band: np.bincount(cell, total * kept) / n_kept / REFLECTANCE_SCALE for band, total in zip(BANDS, sums)}
-            counts = {"n_start": n_start, "n_kept": n_kept, "n_rounds": n_rounds}
-            yield pa.record_batch({name: batch[name] for name in CELL} | counts | means)
-
-    cells = per_group(samples.where(_COMPLETE).selectExpr(*CELL, *SAMPLE_KEY, *BANDS), CELL, tallies)
-    schema = f"grid_col bigint, grid_row bigint, n_start bigint, n_kept bigint, n_rounds int, {band_columns('double')}"
-    return cells.mapInArrow(clip, schema)
-
-
-def _clip_outliers(cell: np.ndarray, values: np.ndarray, n: np.ndarray, deviations: float) -> tuple[np.ndarray, np.ndarray]:
+        by_value = groups.distinct(rows).groupBy(*CELL, BLUE).agg(*named(tally))
+        return by_value.groupBy(*CELL).agg(F.collect_list(F.struct(BLUE, *tally)).alias("tallies"))
+
+    def clip(batch: pa.RecordBatch) -> Columns:
+        cell = list_owners(batch["tallies"])
+        blue, n, *sums = list_fields(batch["tallies"])
+        kept, n_rounds = _clip_outliers(cell, blue, n, deviations)
+        n_kept = np.bincount(cell, n * kept)
+        means = (np.bincount(cell, total * kept) / n_kept / REFLECTANCE_SCALE for total in sums)
+        return {"n_start": np.bincount(cell, n), "n_kept": n_kept, "n_rounds": n_rounds} | dict(zip(BANDS, means))
+
+    cells = per_group(_complete_samples(samples).drop("acquired"), CELL, tallies)
+    schema = f"{CELL_SCHEMA}, n_start bigint, n_kept bigint, n_rounds int, {typed('double', *BANDS)}"
+    return map_batches(cells, clip, schema)
+
+
+def _clip_outliers(
+    cell: np.ndarray, values: np.ndarray, n: np.ndarray, deviations: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Which tallies survive, and how often each cell lost some; all cells of a batch advance together."""
     values, kept = values.astype(np.float64), np.ones(len(cell), bool)
     n_rounds = np.zeros(cell[-1] + 1, np.int32)

@@ -9,16 +9,18 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, list_columns, map_records
+from landloom.batches import Record, map_records, typed
 from landloom.functions.classes import WATER
-from landloom.functions.sql import aggregate, floor_div
 from landloom.operators.maps import PIXEL, classed_pixels
 from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, Tiling, id_col, id_row
 from landloom.sources.storage import materialize
 
 _UNREACHED = np.iinfo(np.int64).max
-_BLOCKED = _NO_WAY = -1
+_BLOCKED = -1
+_NO_WAY = -1
+_WALK = ("position", "steps", "water")
 
 
 def distance_to_water(map_pixels: DataFrame, tile_side: int = 256) -> DataFrame:
@@ -36,19 +38,22 @@ def distance_to_water(map_pixels: DataFrame, tile_side: int = 256) -> DataFrame:
             steps, water = _walks(tile, tiling, window, position)
             yield tile | {"position": position, "steps": steps, "water": water}
 
-    schema = f"{MAP_TILE_SCHEMA}, {list_columns('bigint', 'position', 'steps', 'water')}"
-    solved = map_records(tiles.join(_settled_rims(tiles, tiling), list(MAP_TILE), "left"), report, schema)
-    found = {"steps": "int(steps)", "water_col": id_col("water"), "water_row": id_row("water")}
-    return tiling.scatter(solved, ["steps", "water"], kept=["time_start"]).selectExpr(
-        *PIXEL, *(f"if(steps = {_NO_WAY}, NULL, {value}) AS {name}" for name, value in found.items())
+    settled = tiles.join(_settled_rims(tiles, tiling), list(MAP_TILE), "left")
+    solved = map_records(settled, report, f"{MAP_TILE_SCHEMA}, {typed('array<bigint>', *_WALK)}")
+    reached = F.col("steps") != _NO_WAY
+    return tiling.scatter(solved, ["steps", "water"], kept=["time_start"]).select(
+        *PIXEL,
+        F.when(reached, F.col("steps").cast("int")).alias("steps"),
+        F.when(reached, id_col("water")).alias("water_col"),
+        F.when(reached, id_row("water")).alias("water_row"),
     )
 
 
 def _settled_rims(tiles: DataFrame, tiling: Tiling) -> DataFrame:
     claims = _rim_claims(tiles, tiling)
     while True:
-        best = aggregate(claims, ["time_start", "cell"], "min(struct(steps, water, offered)) AS best")
-        rims = materialize(best.selectExpr("time_start", "cell", "best.*"))
+        best = claims.groupBy("time_start", "cell").agg(F.min(F.struct("steps", "water", "offered")).alias("best"))
+        rims = materialize(best.select("time_start", "cell", "best.*"))
         known = _rims_by_tile(rims, tiling)
         if rims.where("offered").isEmpty():
             return known
@@ -62,23 +67,23 @@ def _rim_claims(tiles: DataFrame, tiling: Tiling) -> DataFrame:
 
     def claim(tile: Record) -> Iterator[Record]:
         window = tiling.class_window(tile)
-        if (window[tiling.core] != ABSENT).any():
+        if (window[tiling.core_mask()] != ABSENT).any():
             position = beside_border[window.take(beside_border) != ABSENT]
             steps, water = _walks(tile, tiling, window, position)
             offered = ~tiling.core_mask().take(position)
             lists = {"cell": tiling.cell_ids(tile, position), "steps": steps, "water": water, "offered": offered}
             yield tile | {name: values[steps > 0] for name, values in lists.items()}
 
-    schema = f"time_start date, {list_columns('bigint', 'cell', 'steps', 'water')}, offered array<boolean>"
-    return map_records(tiles, claim, schema).selectExpr("time_start", "inline(arrays_zip(cell, steps, water, offered))")
+    schema = f"time_start date, {typed('array<bigint>', 'cell', 'steps', 'water')}, offered array<boolean>"
+    claims = map_records(tiles, claim, schema)
+    return claims.select("time_start", F.inline(F.arrays_zip("cell", "steps", "water", "offered")))
 
 
 def _rims_by_tile(rims: DataFrame, tiling: Tiling) -> DataFrame:
-    cells = rims.selectExpr("*", f"{id_col('cell')} AS grid_col", f"{id_row('cell')} AS grid_row")
-    homed = cells.selectExpr("*", *(f"{floor_div(f'grid_{a}', tiling.side)} AS tile_{a}" for a in ("col", "row")))
-    rim = f"collect_list(struct({tiling.position()} AS position, steps, water)) AS rim"
-    tiles = aggregate(homed, MAP_TILE, "bool_or(offered) AS improved", rim)
-    return tiles.selectExpr(*MAP_TILE, "improved", *(f"rim.{n} AS rim_{n}" for n in ("position", "steps", "water")))
+    cells = tiling.assign_home(rims.withColumns({"grid_col": id_col("cell"), "grid_row": id_row("cell")}))
+    rim = F.collect_list(F.struct(*_WALK))
+    lists = (rim[name].alias(f"rim_{name}") for name in _WALK)
+    return cells.groupBy(*MAP_TILE).agg(F.bool_or("offered").alias("improved"), *lists)
 
 
 def _walks(tile: Record, tiling: Tiling, window: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +110,14 @@ def _spread(costs: np.ndarray, step_cost: int) -> np.ndarray:
     """Lower every cell's cost to that of a neighbour plus one step, until no cost can be lowered."""
     framed = np.pad(costs, 1, constant_values=_BLOCKED)
     cost, moves = framed.ravel(), np.array([[-1], [1], [-len(framed)], [len(framed)]])
-    frontier, last_writer = np.flatnonzero((cost != _BLOCKED) & (cost != _UNREACHED)), np.zeros(cost.size, np.int32)
+    frontier = np.flatnonzero((cost != _BLOCKED) & (cost != _UNREACHED))
+    last_writer = np.zeros(cost.size, np.int32)
     while len(frontier):
         targets, offers = (frontier + moves).ravel(), np.tile(cost[frontier] + step_cost, len(moves))
         better = offers < cost[targets]
         targets, writers = targets[better], np.arange(np.count_nonzero(better))
         np.minimum.at(cost, targets, offers[better])
+        # Keeps each lowered cell once, without the sort that np.unique would need.
         last_writer[targets] = writers
         frontier = targets[last_writer[targets] == writers]
     return framed[1:-1, 1:-1]

@@ -8,16 +8,18 @@ later ones, so a run is placed only if it has exactly the stated number.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from landloom.functions import paths
-from landloom.functions.bands import BANDS, IS_FILL
-from landloom.functions.classes import PROBABILITIES
+from landloom.functions.arithmetic import is_finite, named
+from landloom.functions.bands import BANDS, is_fill
+from landloom.functions.classes import PROBABILITIES, is_classed
 from landloom.functions.geometry import CELL, EXPORT_REGION, Region
-from landloom.functions.sql import aggregate, finite
-from landloom.operators.listing import LAYOUT_COLUMNS
-from landloom.operators.patches import PATCH_KEY, explode_pixels, keep_sound, once_each
-from landloom.operators.pixel_scores import SCORE_PATCH, gather_patches
+from landloom.operators.patches import PATCH_KEY, explode_lists, keep_sound, once_each
+from landloom.operators.pixel_scores import SCORE_PATCH, gather_patches, patch_sizes
+from landloom.operators.scoring import PREDICTED
+from landloom.operators.sidecars import LAYOUT_COLUMNS
 from landloom.operators.skew import Groups, per_group
 from landloom.sources.storage import materialize
 
@@ -32,17 +34,100 @@ class Placement(NamedTuple):
     refused: DataFrame
 
 
+def pixels_per_patch() -> Column:
+    """The length of a whole patch in the row's layout."""
+    return F.col("patch_size").cast("bigint") * F.col("patch_size")
+
+
 def georeference(pixels: DataFrame) -> DataFrame:
     """Add ``x``, ``y``, ``lon`` and ``lat`` to rows with ``patch_no``, ``idx`` and the layout columns."""
-    positioned = pixels.selectExpr(
-        "*",
-        "patch_no % patches_per_row * patch_size + idx % patch_size AS x",
-        "(patch_no div patches_per_row) * patch_size + idx div patch_size AS y",
+    patch_no, idx, per_row, side = map(F.col, ("patch_no", "idx", "patches_per_row", "patch_size"))
+    x = patch_no % per_row * side + idx % side
+    y = F.floor(patch_no / per_row) * side + F.floor(idx / side)
+    lon, lat = F.col("west") + (x + 0.5) * F.col("pixel_size"), F.col("north") - (y + 0.5) * F.col("pixel_size")
+    return pixels.withColumns({"x": x, "y": y, "lon": lon, "lat": lat})
+
+
+def mosaic_patches(patches: DataFrame, layouts: DataFrame) -> Placement:
+    """Rebuild exported images as pixels. A spoilt patch keeps its number but, like fill, gives no pixels."""
+    exported = patches.where(paths.is_input_shard())
+    keys = exported.select(*PATCH_KEY, *named(paths.run_and_shard()))
+    numbered = _number_patches(keys, ["shard", *PATCH_KEY], layouts, is_broken=F.lit(False))
+    placed = once_each(keep_sound(exported)).join(_of_accepted_runs(numbered), list(PATCH_KEY))
+    pixels = explode_lists(placed.where(F.size(BANDS[0]) == pixels_per_patch()), BANDS, kept=_PLACE).where(~is_fill())
+    values = {band: F.when(is_finite(band), F.col(band)) for band in BANDS}
+    return _placement(georeference(pixels).select("run_folder", "x", "y", "lon", "lat", *named(values)), numbered)
+
+
+def place_scores(scores: DataFrame, layouts: DataFrame) -> Placement:
+    """The non-blank pixels of runs that were scored completely, as dated and georeferenced rows."""
+    patches = materialize(gather_patches(scores))
+    is_broken = ~F.col("gapless") | (F.col("n_pixels") != pixels_per_patch())
+    numbered = _number_patches(patches.drop("pixels"), ["shard", "end_offset"], layouts, is_broken)
+    pixels = patches.join(_of_accepted_runs(numbered), list(SCORE_PATCH)).select(*_PLACE, F.inline("pixels"))
+    return _placement(_dated_image(pixels.where(F.isnotnull("bare_prob"))), numbered)
+
+
+def place_predictions(records: DataFrame, layouts: DataFrame, patch_numbers: DataFrame) -> Placement:
+    """Like :func:`place_scores` for the decoded records of prediction files; a damaged one refuses its run.
+
+    A run in ``patch_numbers`` holds only the listed patches of its layout, and any other holds all.
+    """
+    patches = materialize(records.drop("reason"))
+    keys = patches.select(*PATCH_KEY, "n_pixels", *named(paths.run_and_shard()))
+    n_written = F.coalesce(F.array_size("patch_numbers"), "total_patches")
+    expected = layouts.join(patch_numbers, "run_folder", "left").withColumn("total_patches", n_written)
+    is_broken = ~F.col("n_pixels").eqNullSafe(pixels_per_patch())
+    numbered = _number_patches(keys, ["shard", *PATCH_KEY], expected.drop("patch_numbers"), is_broken)
+
+    listed = patch_numbers.select("run_folder", F.posexplode("patch_numbers").alias("patch_no", "listed_no"))
+    places = _of_accepted_runs(numbered).join(listed, ["run_folder", "patch_no"], "left")
+    placed = patches.join(places.withColumn("patch_no", F.coalesce("listed_no", "patch_no")), list(PATCH_KEY))
+    return _placement(_dated_image(explode_lists(placed, PREDICTED, kept=_PLACE).where(is_classed())), numbered)
+
+
+def audit_runs(scores: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per run of pixel scores, whether its patches are all there and all whole according to its layout.
+
+    Patches are counted by run and size first, so the join with the layouts sees no run as a hot key.
+    """
+    patches, n_pixels = patch_sizes(scores), F.col("n_pixels")
+    totals = patches.groupBy("run_folder").agg(
+        F.sum(F.when(F.isnull("shard"), n_pixels).otherwise(0)).alias("n_malformed"),
+        F.sum(F.when(F.isnotnull("shard"), n_pixels).otherwise(0)).alias("n_pixels"),
+        F.count_distinct("shard").alias("n_shards"),
+        F.count("shard").alias("n_patches"),
+    )
+    gapless = patches.where("gapless").groupBy("run_folder", n_pixels.alias("length")).count()
+    expected = layouts.select("run_folder", "total_patches", pixels_per_patch().alias("length"))
+    runs = totals.join(expected, "run_folder", "left").join(gapless, ["run_folder", "length"], "left")
+    n_broken = F.when(F.isnotnull("total_patches"), F.col("n_patches") - F.coalesce("count", F.lit(0)))
+    return runs.withColumn("n_broken_patches", n_broken).select(
+        *totals.columns,
+        F.col("total_patches").cast("bigint").alias("expected_patches"),
+        "n_broken_patches",
+        _refusal().otherwise("complete").alias("status"),
     )
-    return positioned.selectExpr("*", "west + (x + 0.5D) * pixel_size AS lon", "north - (y + 0.5D) * pixel_size AS lat")
 
 
-def _number_patches(keys: DataFrame, order: Sequence[str], layouts: DataFrame, broken: str = "false") -> DataFrame:
+def winning_pixels(pixels: DataFrame, region: Region = EXPORT_REGION) -> DataFrame:
+    """One placed pixel per date and grid cell: that of the greatest run folder, and the first in its layout."""
+    rank = ("run_folder", F.negative("y").alias("upward"), F.negative("x").alias("leftward"))
+    cells = pixels.withColumns(region.cell()).groupBy("time_start", *CELL)
+    winners = cells.agg(F.max(F.struct(*rank, *PROBABILITIES)).alias("winner"))
+    return winners.select("time_start", *CELL, *(f"winner.{name}" for name in (*PROBABILITIES, "run_folder")))
+
+
+def _refusal() -> Column:
+    """Why a run cannot be placed, from its layout and its counts; null if it can."""
+    return (
+        F.when(F.isnull("total_patches"), "no_layout")
+        .when(F.col("n_patches") != F.col("total_patches"), "wrong_patch_count")
+        .when(F.col("n_broken_patches") > 0, "broken_patches")
+    )
+
+
+def _number_patches(keys: DataFrame, order: Sequence[str], layouts: DataFrame, is_broken: Column) -> DataFrame:
     """Give patch keys their ``patch_no``, their run's layout and the ``reason`` why the run is refused, if it is.
 
     Only keys are sorted; the pixels join them afterwards. A key without a shard stands for no patch and
@@ -50,49 +135,23 @@ def _number_patches(keys: DataFrame, order: Sequence[str], layouts: DataFrame, b
     """
 
     def number(rows: DataFrame, groups: Groups) -> DataFrame:
-        described = groups.join(groups.distinct(rows), layouts, "left").selectExpr("*", "shard IS NULL AS no_patch")
+        described = groups.join(groups.distinct(rows), layouts, "left").withColumn("no_patch", F.isnull("shard"))
         numbered = groups.number(described, ["no_patch", *order], "patch_no")
-        return groups.attach(numbered, n_patches="count(shard)", n_broken=f"count_if(NOT no_patch AND ({broken}))")
-
-    reason = """CASE
-        WHEN total_patches IS NULL THEN 'no_layout'
-        WHEN n_patches != total_patches THEN 'wrong_patch_count'
-        WHEN n_broken > 0 THEN 'broken_patches'
-    END"""
-    return materialize(per_group(keys, ["run_folder"], number).selectExpr(*_PLACE, *order, f"{reason} AS reason"))
-
+        n_broken = F.count_if(~F.col("no_patch") & is_broken)
+        return groups.attach(numbered, n_patches=F.count("shard"), n_broken_patches=n_broken)
 
-def _placement(pixels: DataFrame, numbered: DataFrame) -> Placement:
-    runs = numbered.where("patch_no = 0").selectExpr("run_folder", "reason")
-    return Placement(pixels, runs.where("reason IS NULL").drop("reason"), runs.where("reason IS NOT NULL"))
+    return materialize(per_group(keys, ["run_folder"], number).select(*_PLACE, *order, _refusal().alias("reason")))
 
 
-def mosaic_patches(patches: DataFrame, layouts: DataFrame) -> Placement:
-    """Rebuild exported images as pixels. A spoilt patch keeps its number but, like fill, gives no pixels."""
-    exported = patches.where(paths.IS_INPUT_SHARD)
-    keys = exported.selectExpr(f"{paths.run_folder()} AS run_folder", f"{paths.shard_key()} AS shard", *PATCH_KEY)
-    numbered = _number_patches(keys, ["shard", *PATCH_KEY], layouts)
-    placed = once_each(keep_sound(exported)).join(numbered.where("reason IS NULL"), list(PATCH_KEY))
-    pixels = explode_pixels(placed.where("size(b2) = bigint(patch_size) * patch_size"), _PLACE).where(f"NOT {IS_FILL}")
-    values = (f"if({finite(band)}, {band}, NULL) AS {band}" for band in BANDS)
-    return _placement(georeference(pixels).selectExpr("run_folder", "x", "y", "lon", "lat", *values), numbered)
+def _of_accepted_runs(numbered: DataFrame) -> DataFrame:
+    return numbered.where(F.isnull("reason")).drop("reason")
 
 
-def place_scores(scores: DataFrame, layouts: DataFrame) -> Placement:
-    """The non-blank pixels of runs that were scored completely, as dated and georeferenced rows."""
-    patches = materialize(gather_patches(scores))
-    broken = "NOT gapless OR n_pixels != bigint(patch_size) * patch_size"
-    numbered = _number_patches(patches.drop("pixels"), SCORE_PATCH[1:], layouts, broken)
-    placed = patches.join(numbered.where("reason IS NULL"), list(SCORE_PATCH))
-    pixels = placed.selectExpr(*_PLACE, f"{paths.run_date('run_folder')} AS time_start", "pixels")
-    located = georeference(pixels.selectExpr(*_PLACE, "time_start", "inline(pixels)").where("bare_prob IS NOT NULL"))
-    columns = ("run_folder", "x", "y", "time_start", "lon", "lat", "prediction", *PROBABILITIES)
-    return _placement(located.selectExpr(*columns), numbered)
+def _placement(pixels: DataFrame, numbered: DataFrame) -> Placement:
+    runs = numbered.where(F.col("patch_no") == 0).select("run_folder", "reason")
+    return Placement(pixels, _of_accepted_runs(runs), runs.where(F.isnotnull("reason")))
 
 
-def winning_pixels(pixels: DataFrame, region: Region = EXPORT_REGION) -> DataFrame:
-    """One placed pixel per date and grid cell: that of the greatest run folder, and the first in its layout."""
-    cells = pixels.selectExpr("*", *region.cell())
-    choice = f"max(struct(run_folder, -y AS upward, -x AS leftward, {', '.join(PROBABILITIES)})) AS winner"
-    winners = aggregate(cells, ("time_start", *CELL), choice)
-    return winners.selectExpr("time_start", *CELL, *(f"winner.{name}" for name in (*PROBABILITIES, "run_folder")))
+def _dated_image(pixels: DataFrame) -> DataFrame:
+    time_start = paths.run_date("run_folder").alias("time_start")
+    return georeference(pixels).select("run_folder", "x", "y", time_start, "lon", "lat", *PREDICTED)

@@ -10,13 +10,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import as_numpy
-from landloom.functions.bands import BANDS, IS_SCORABLE, ndvi
+from landloom.batches import Columns, as_numpy, map_batches
+from landloom.functions.bands import BANDS, is_scorable, ndvi
+from landloom.functions.classes import N_CLASSES
 from landloom.functions.geometry import CELL
-from landloom.functions.sql import aggregate, floor_div
-from landloom.model import N_CLASSES, N_FEATURES, DenseModel, classify
+from landloom.model import N_FEATURES, DenseModel, classify
 from landloom.operators.skew import skew_join
 
 _SHAPE = (N_CLASSES, N_FEATURES + 1)
@@ -30,7 +31,7 @@ _HIDDEN_UNITS = 8
 
 def training_cases(points: DataFrame, composite: DataFrame) -> DataFrame:
     """The labelled points whose cell has a scorable composite, with its six bands."""
-    return skew_join(points, composite.where(IS_SCORABLE), CELL).selectExpr("point_id", *CELL, "land_class", *BANDS)
+    return skew_join(points, composite.where(is_scorable()), CELL).select("point_id", *CELL, "land_class", *BANDS)
 
 
 @dataclass
@@ -56,13 +57,13 @@ class _Fit:
         self.done = gradient @ step / 2 <= _TOLERANCE * self.n_cases
 
 
-def fit_classifiers(cases: DataFrame, subsets: Sequence[str]) -> list[DenseModel | None]:
+def fit_classifiers(cases: DataFrame, subsets: Sequence[Column]) -> list[DenseModel | None]:
     """Fit one classifier on the cases that meet each condition; None where there are no such cases.
 
     The cases are read once per pass, so they should be materialized.
     """
-    members = (f"{subset} AS in_{number}" for number, subset in enumerate(subsets))
-    columns = cases.selectExpr(*BANDS, f"{ndvi()} AS ndvi", "1D AS one", "land_class", *members)
+    members = (subset.alias(f"in_{number}") for number, subset in enumerate(subsets))
+    columns = cases.select(*BANDS, ndvi().alias("ndvi"), F.lit(1.0).alias("intercept"), "land_class", *members)
     fits = [_Fit() for _ in subsets]
     for _ in range(_MAX_PASSES):
         trials = {number: fit.trial for number, fit in enumerate(fits) if not fit.done}
@@ -88,7 +89,7 @@ def _pass_over(columns: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:
         yield pa.record_batch({"place": np.arange(totals.size), "value": totals.ravel()})
 
     partial, sums = columns.mapInArrow(partial_sums, "place bigint, value double"), np.zeros(shape)
-    for place, value in aggregate(partial, ["place"], "sum(value)").collect():
+    for place, value in partial.groupBy("place").sum("value").collect():
         sums.flat[place] = value
     return sums
 
@@ -118,22 +119,20 @@ def linear_model(coefficients: np.ndarray | None = None) -> DenseModel:
 
 def assign_folds(cases: DataFrame, n_folds: int, block_side: int) -> DataFrame:
     """Add ``fold``. Whole blocks of cells share a fold, as neighbouring cells are too alike to test each other."""
-    block_col, block_row = (floor_div(axis, block_side) for axis in CELL)
-    return cases.selectExpr("*", f"int(pmod({block_col} + 2 * {block_row}, {n_folds})) AS fold")
+    block_col, block_row = (F.floor(F.col(axis) / block_side) for axis in CELL)
+    return cases.withColumn("fold", F.pmod(block_col + 2 * block_row, n_folds).cast("int"))
 
 
 def cross_validate(cases: DataFrame, n_folds: int) -> DataFrame:
     """Predict each case's class with a model that learned only from the other folds; null if they are empty."""
-    models = fit_classifiers(cases, [f"fold != {fold}" for fold in range(n_folds)])
+    models = fit_classifiers(cases, [F.col("fold") != fold for fold in range(n_folds)])
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bands, folds = np.stack([as_numpy(batch[band]) for band in BANDS]), as_numpy(batch["fold"])
-            classes = np.full(len(batch), -1)
-            for fold, model in enumerate(models):
-                if model is not None:
-                    classes[folds == fold] = classify(model, bands[:, folds == fold])[0]
-            kept = batch.select(["point_id", "fold", "land_class"])
-            yield kept.append_column("prediction", pa.array(classes, mask=classes < 0))
-
-    return cases.mapInArrow(predict, "point_id bigint, fold int, land_class int, prediction bigint")
+    def predict(batch: pa.RecordBatch) -> Columns:
+        bands, folds = np.stack([as_numpy(batch[band]) for band in BANDS]), as_numpy(batch["fold"])
+        classes = np.full(len(batch), np.nan)
+        for fold, model in enumerate(models):
+            if model is not None:
+                classes[folds == fold], _ = classify(model, bands[:, folds == fold])
+        return {"prediction": classes}
+
+    return map_batches(cases, predict, "point_id bigint, fold int, land_class int, prediction bigint")

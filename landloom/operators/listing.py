@@ -1,29 +1,20 @@
-"""What a listing of stored objects, and the requests for new runs, say about each run."""
+"""What a listing of stored objects says about each run: its files, its progress and what expires."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from landloom.functions import paths
-from landloom.functions.dates import MICROS_PER_DAY, utc_day, utc_midnight, year_earlier
-from landloom.functions.documents import json_object
-from landloom.functions.sql import aggregate, finite, floor_div
+from landloom.functions.dates import MICROS_PER_DAY, utc_midnight
 from landloom.operators.skew import Groups, per_group
 
 RETENTION_DAYS = 365
 
-# The members of a sidecar, with their types and the columns that hold them.
-SIDECAR_MEMBERS = {
-    "originLon": ("double", "west"),
-    "originLat": ("double", "north"),
-    "pixelSize": ("double", "pixel_size"),
-    "patchSize": ("int", "patch_size"),
-    "patchesPerRow": ("int", "patches_per_row"),
-    "totalPatches": ("int", "total_patches"),
-}
-LAYOUT_COLUMNS = tuple(column for _, column in SIDECAR_MEMBERS.values())
 
-_IS_SHARD = "kind IN ('input_shard', 'output_shard')"
+def is_kind(*kinds: str) -> Column:
+    """True if a parsed object is of one of the kinds."""
+    return F.col("kind").isin(*kinds)
 
 
 def parse_paths(listing: DataFrame) -> DataFrame:
@@ -35,136 +26,94 @@ def parse_paths(listing: DataFrame) -> DataFrame:
         "stage": paths.stage(),
         "file_name": paths.file_name(),
     }
-    return listing.selectExpr("*", f"{paths.object_kind()} AS kind").selectExpr(
-        "*",
-        *(f"if(kind = 'stray', NULL, {piece}) AS {name}" for name, piece in pieces.items()),
-        f"if({_IS_SHARD}, {paths.shard_key()}, NULL) AS shard",
-    )
+    belongs_to_run = ~is_kind("stray")
+    parsed = {name: F.when(belongs_to_run, piece) for name, piece in pieces.items()}
+    parsed["shard"] = F.when(is_kind("input_shard", "output_shard"), paths.shard_key())
+    return listing.withColumn("kind", paths.object_kind()).withColumns(parsed)
 
 
-def object_catalog(listing: DataFrame) -> DataFrame:
-    """Each listed object once, with its path parsed and without its body."""
-    return parse_paths(listing.selectExpr("path", "size_bytes", "created_at").distinct())
+def run_objects(listing: DataFrame) -> DataFrame:
+    """The parsed objects that belong to a run. Repeats are still in."""
+    return parse_paths(listing).where(~is_kind("stray"))
 
 
-def _parse_sidecars(runs: DataFrame) -> DataFrame:
-    """Add the layout columns from each run's ``sidecar`` struct; all are null unless it is valid."""
-    members = ", ".join(f"{member}: {kind}" for member, (kind, _) in SIDECAR_MEMBERS.items())
-    positive = " AND ".join(f"stated.{m} > 0" for m in ("pixelSize", "patchSize", "patchesPerRow", "totalPatches"))
-    valid = f"{finite('stated.originLon', 'stated.originLat', 'stated.pixelSize')} AND {positive}"
-    # A generator keeps the optimizer from repeating the parse in every expression that uses it.
-    parsed = runs.selectExpr("*", f"explode(array({json_object('sidecar.body', members)})) AS stated")
-    layout = (f"if({valid}, stated.{member}, NULL) AS {column}" for member, (_, column) in SIDECAR_MEMBERS.items())
-    return parsed.selectExpr(*runs.columns, *layout)
+def distinct_objects(listing: DataFrame) -> DataFrame:
+    """Each listed object once, without its body."""
+    return listing.select("path", "size_bytes", "created_at").distinct()
 
 
-def run_layouts(listing: DataFrame) -> DataFrame:
-    """The layout of each run whose sidecar, its first JSON file by path, is valid."""
-    documents = parse_paths(listing.where(f"endswith(path, '{paths.SIDECAR_SUFFIX}')")).where("kind = 'json'")
-    sidecars = aggregate(documents, ["run_folder"], "min(struct(path, body)) AS sidecar")
-    return _parse_sidecars(sidecars).where("patch_size IS NOT NULL").drop("sidecar")
+def publishable_runs(objects: DataFrame) -> DataFrame:
+    """Per run of distinct run objects: its asset, sidecar and prediction files, and whether it can be published."""
+    is_output = is_kind("output_shard")
+    runs = objects.groupBy("run_folder").agg(
+        paths.asset_id().alias("asset_id"),
+        paths.run_date("run_folder").alias("time_start"),
+        F.min(F.when(is_kind("json"), F.col("path"))).alias("sidecar"),
+        F.count_if(is_output).alias("n_files"),
+        F.sum(F.when(is_output, F.col("size_bytes")).otherwise(0)).alias("n_bytes"),
+    )
+    status = F.when(F.isnull("sidecar"), "no_sidecar").when(F.col("n_files") == 0, "no_predictions")
+    return runs.withColumn("status", status.otherwise("published"))
 
 
-def describe_sidecars(listing: DataFrame) -> DataFrame:
-    """Per run, whether it has a valid sidecar, and the size and ground extent of its image."""
-    objects = parse_paths(listing).where("kind != 'stray'")
-    documents = objects.selectExpr("run_folder", "if(kind = 'json', struct(path, body), NULL) AS document").distinct()
-    runs = aggregate(documents, ["run_folder"], "int(count(document)) AS n_json", "min(document) AS sidecar")
-    sized = _parse_sidecars(runs).selectExpr(
-        "*",
-        "bigint(patches_per_row) * patch_size AS width",
-        "((total_patches - 1) div patches_per_row + 1) * patch_size AS height",
+def reconcile_shards(listing: DataFrame) -> DataFrame:
+    """Per run and shard key, whether its prediction file is done, missing, empty, outdated, orphaned or ambiguous."""
+    is_input, is_output = is_kind("input_shard"), is_kind("output_shard")
+    n_inputs, n_outputs = F.count_if(is_input), F.count_if(is_output)
+    input_time, output_time = (F.max(F.when(side, F.col("created_at"))) for side in (is_input, is_output))
+    status = (
+        F.when(F.col("shard") == "", "no_key")
+        .when(F.greatest(n_inputs, n_outputs) > 1, "collision")
+        .when(n_inputs == 0, "orphan")
+        .when(n_outputs == 0, "missing")
+        .when(F.max(F.when(is_output, F.col("size_bytes"))) <= 0, "empty")
+        .when(output_time < input_time, "outdated")
+        .otherwise("done")
     )
-    return sized.selectExpr(
-        "run_folder",
-        "n_json",
-        "sidecar.path AS sidecar",
-        "CASE WHEN n_json = 0 THEN 'missing' WHEN patch_size IS NULL THEN 'invalid' ELSE 'valid' END AS status",
-        *("patch_size", "patches_per_row", "total_patches", "width", "height", "west", "north"),
-        "west + width * pixel_size AS east",
-        "north - height * pixel_size AS south",
+    shards = parse_paths(distinct_objects(listing)).where(is_kind("input_shard", "output_shard"))
+    return shards.groupBy("run_folder", "shard").agg(
+        n_inputs.cast("int").alias("n_inputs"), n_outputs.cast("int").alias("n_outputs"), status.alias("status")
     )
 
 
-def publishable_runs(objects: DataFrame) -> DataFrame:
-    """Per run of an object catalog: its asset, sidecar and prediction files, and whether it can be published."""
-    runs = aggregate(
-        objects.where("kind != 'stray'"),
-        ["run_folder"],
-        f"{paths.asset_id()} AS asset_id",
-        f"{paths.run_date('run_folder')} AS time_start",
-        "min(if(kind = 'json', path, NULL)) AS sidecar",
-        "count_if(kind = 'output_shard') AS n_files",
-        "sum(if(kind = 'output_shard', size_bytes, 0)) AS n_bytes",
-    )
-    status = "CASE WHEN sidecar IS NULL THEN 'no_sidecar' WHEN n_files = 0 THEN 'no_predictions' ELSE 'published' END"
-    return runs.selectExpr("*", f"{status} AS status")
+def stage_timings(listing: DataFrame) -> DataFrame:
+    """Per run with shards, how long each stage took by the times of its files, and the speed of scoring.
 
+    Export runs from the first input shard to the last, and scoring from there to the last output shard.
+    Scoring has no duration while the last output is missing or not newer than the last input.
+    """
+    is_input, is_output = is_kind("input_shard"), is_kind("output_shard")
+    exported_at, scored_at = (F.when(side, F.col("created_at")) for side in (is_input, is_output))
 
-def reconcile_shards(listing: DataFrame) -> DataFrame:
-    """Per run and shard key, whether its prediction file is done, missing, empty, outdated, orphaned or ambiguous."""
-    shards = aggregate(
-        object_catalog(listing).where(_IS_SHARD).selectExpr("*", "kind = 'input_shard' AS is_input"),
-        ["run_folder", "shard"],
-        "int(count_if(is_input)) AS n_inputs",
-        "int(count_if(NOT is_input)) AS n_outputs",
-        "max(if(is_input, created_at, NULL)) AS input_time",
-        "max(if(is_input, NULL, created_at)) AS output_time",
-        "max(if(is_input, NULL, size_bytes)) AS output_bytes",
+    def seconds(start: Column, end: Column) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
+
+    scoring_seconds = seconds(F.max(exported_at), F.max(scored_at))
+    shards = parse_paths(distinct_objects(listing)).where(is_kind("input_shard", "output_shard"))
+    runs = shards.groupBy("run_folder").agg(
+        F.min(exported_at).alias("started_at"),
+        F.sum(F.when(is_input, F.col("size_bytes")).otherwise(0)).alias("input_bytes"),
+        F.sum(F.when(is_output, F.col("size_bytes")).otherwise(0)).alias("output_bytes"),
+        seconds(F.min(exported_at), F.max(exported_at)).alias("export_seconds"),
+        F.when(scoring_seconds > 0, scoring_seconds).alias("scoring_seconds"),
     )
-    status = """CASE
-        WHEN shard = '' THEN 'no_key'
-        WHEN n_inputs > 1 OR n_outputs > 1 THEN 'collision'
-        WHEN n_inputs = 0 THEN 'orphan'
-        WHEN n_outputs = 0 THEN 'missing'
-        WHEN output_bytes <= 0 THEN 'empty'
-        WHEN output_time < input_time THEN 'outdated'
-        ELSE 'done'
-    END"""
-    return shards.selectExpr("run_folder", "shard", "n_inputs", "n_outputs", f"{status} AS status")
+    return runs.withColumn("bytes_per_second", F.col("input_bytes") / F.col("scoring_seconds"))
 
 
 def age_objects(listing: DataFrame, today: date, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Each object once, with its age at the start of ``today``, whether it expires and whether that breaks its run."""
-    age = f"unix_micros({utc_midnight(today)}) - unix_micros(created_at)"
-    aged = listing.selectExpr(
-        "*",
-        f"if({paths.is_run_object()}, {paths.run_folder()}, '') AS run",
-        f"int({floor_div(age, MICROS_PER_DAY)}) AS age_days",
-    )
-    runs = per_group(aged, ["run"], lambda rows, groups: groups.attach(groups.distinct(rows), youngest="min(age_days)"))
-    return runs.selectExpr(
-        *listing.columns,
-        "nullif(run, '') AS run_folder",
-        "age_days",
-        f"age_days >= {retention_days} AS expired",
-        f"age_days >= {retention_days} AND youngest < {retention_days} AND run != '' AS breaks_run",
-    )
 
+    def with_youngest(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.attach(groups.distinct(rows), youngest=F.min("age_days"))
 
-def read_requests(requests: DataFrame) -> DataFrame:
-    """The ``bucket`` and ``run_date`` of each request; both are null if its body is not acceptable."""
-    bodies = requests.selectExpr("*", f"explode(array({json_object('body', 'input: variant')}.input)) AS stated")
-    acceptable = r"schema_of_variant(stated) = 'STRING' AND try_cast(stated AS string) RLIKE r'\A[a-z0-9._-]+\z'"
-    return bodies.selectExpr(
-        "request_id",
-        f"if({acceptable}, try_cast(stated AS string), NULL) AS bucket",
-        f"if({acceptable}, {utc_day('requested_at')}, NULL) AS run_date",
-    )
-
-
-def plan_runs(requests: DataFrame) -> DataFrame:
-    """Per request: whether it is rejected, repeats an earlier one or is planned, with its window and names."""
-    runs = read_requests(requests).selectExpr("*", f"concat('{paths.SCHEME}', bucket, '/', run_date) AS run_folder")
-    firsts = aggregate(runs, ["run_folder"], "min(request_id) AS first_id")
-    return runs.join(firsts, "run_folder", "left").selectExpr(
-        "request_id",
-        "CASE WHEN bucket IS NULL THEN 'rejected' WHEN request_id > first_id THEN 'repeat' ELSE 'planned' END AS status",
-        "run_date",
-        f"{year_earlier('run_date')} AS window_start",
-        "run_folder",
-        f"concat(run_date, '/{paths.INPUT_STAGE}/{paths.INPUT_PREFIX}') AS file_prefix",
-        f"concat(run_folder, '/{paths.INPUT_STAGE}/*{paths.INPUT_SUFFIX}') AS input_pattern",
-        f"concat(run_folder, '/{paths.OUTPUT_STAGE}/') AS output_dir",
-        f"{paths.asset_id()} AS asset_id",
+    age = F.floor((F.unix_micros(utc_midnight(today)) - F.unix_micros("created_at")) / MICROS_PER_DAY)
+    run_or_blank = F.when(paths.is_run_object(), paths.run_folder()).otherwise("")
+    aged = listing.withColumns({"run": run_or_blank, "age_days": age.cast("int")})
+    in_run, expired = F.col("run") != "", F.col("age_days") >= retention_days
+    return per_group(aged, ["run"], with_youngest).select(
+        *listing.columns,
+        F.when(in_run, F.col("run")).alias("run_folder"),
+        "age_days",
+        expired.alias("expired"),
+        (in_run & expired & (F.col("youngest") < retention_days)).alias("breaks_run"),
     )

@@ -1,72 +1,88 @@
 """Questions about the published maps that need no knowledge of neighbouring cells."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from landloom.functions.classes import CLASS_COUNTS, IS_CLASSED, PROBABILITIES, count_by_class, first_largest
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from landloom.functions.arithmetic import named
+from landloom.functions.classes import (
+    CLASS_COUNTS,
+    PROBABILITIES,
+    commonest_class,
+    count_by_class,
+    first_largest,
+    is_classed,
+    likeliest_class,
+    total_count,
+)
 from landloom.functions.geometry import CELL, EXPORT_REGION, Region, hectares
-from landloom.functions.sql import aggregate, day
 
 PIXEL = ("time_start", *CELL)
 STRATUM = ("time_start", "prediction")
 
-# A cell has one row per map at most, so the calendar bounds this window.
-_HISTORY = f"OVER (PARTITION BY {', '.join(CELL)} ORDER BY time_start)"
 # Up to this limit Spark itself keeps only each task's leading rows before it shuffles for a ranking.
 _PARTIAL_LIMIT = 1000
+_RANKING_SALTS = 4096
 
 
 def classed_pixels(map_pixels: DataFrame) -> DataFrame:
     """The pixels whose three probabilities are finite, with their ``land_class``."""
-    return map_pixels.where(IS_CLASSED).selectExpr("*", f"{first_largest(*PROBABILITIES)} AS land_class")
+    return map_pixels.where(is_classed()).withColumn("land_class", likeliest_class())
 
 
-def map_dates(map_pixels: DataFrame) -> str:
+def map_dates(map_pixels: DataFrame) -> Column:
     """An array literal of the dates that have a map, in order; there is at most one per calendar day."""
-    dates = map_pixels.selectExpr("time_start").distinct().collect()
-    return f"CAST(array({', '.join(day(row.time_start) for row in sorted(dates))}) AS array<date>)"
+    dates = sorted(row.time_start for row in map_pixels.select("time_start").distinct().collect())
+    return F.lit(dates).cast("array<date>")
+
+
+def _history() -> WindowSpec:
+    """A cell's rows in order. It has one per map at most, so the calendar bounds this window."""
+    return Window.partitionBy(*CELL).orderBy("time_start")
 
 
 def class_transitions(map_pixels: DataFrame) -> DataFrame:
     """How many cells went from each class to each class between a map and the next one."""
-    dates = map_dates(map_pixels)
-    steps = classed_pixels(map_pixels).selectExpr(
-        "time_start AS from_date",
-        "land_class AS from_class",
-        f"lead(land_class) {_HISTORY} AS to_class",
-        f"lead(time_start) {_HISTORY} AS to_date",
-    )
-    counts = aggregate(steps, steps.columns, "count(*) AS n_cells")
-    return counts.where(f"to_date = get({dates}, int(array_position({dates}, from_date)))").selectExpr(
-        "*",
-        f"{hectares('n_cells')} AS hectares",
-        "n_cells / sum(n_cells) OVER (PARTITION BY from_date, from_class) AS share",
+    dates, history = map_dates(map_pixels), _history()
+    steps = classed_pixels(map_pixels).select(
+        F.col("time_start").alias("from_date"),
+        F.col("land_class").alias("from_class"),
+        F.lead("land_class").over(history).alias("to_class"),
+        F.lead("time_start").over(history).alias("to_date"),
     )
+    next_map = F.get(dates, F.array_position(dates, F.col("from_date")).cast("int"))
+    counts = steps.groupBy(steps.columns).agg(F.count("*").alias("n_cells")).where(F.col("to_date") == next_map)
+    share = F.col("n_cells") / F.sum("n_cells").over(Window.partitionBy("from_date", "from_class"))
+    return counts.withColumns({"hectares": hectares("n_cells"), "share": share})
 
 
 def lasting_changes(map_pixels: DataFrame, min_maps: int = 2) -> DataFrame:
     """Changes of class between spells that each lasted ``min_maps`` maps; shorter spells are flicker."""
-    entries = classed_pixels(map_pixels).selectExpr(
-        *PIXEL, "land_class", f"land_class != lag(land_class) {_HISTORY} AS changed"
-    )
-    spells = aggregate(
-        entries.selectExpr("*", f"count_if(changed) {_HISTORY} AS spell"),
-        (*CELL, "spell", "land_class"),
-        "min(time_start) AS time_start",
-        "max(time_start) AS last_seen",
-        "int(count(*)) AS n_maps",
+    history = _history()
+    earlier_class = F.lag("land_class").over(history)
+    spells = (
+        classed_pixels(map_pixels)
+        .withColumn("changed", F.col("land_class") != earlier_class)
+        .withColumn("spell", F.count_if("changed").over(history))
+        .groupBy(*CELL, "spell", "land_class")
+        .agg(
+            F.min("time_start").alias("time_start"),
+            F.max("time_start").alias("last_seen"),
+            F.count("*").cast("int").alias("n_maps"),
+        )
     )
-    changes = spells.where(f"n_maps >= {min_maps}").selectExpr(
+    changes = spells.where(F.col("n_maps") >= min_maps).select(
         *CELL,
-        "time_start AS changed_on",
-        f"lag(last_seen) {_HISTORY} AS last_before",
-        f"lag(land_class) {_HISTORY} AS from_class",
-        "land_class AS to_class",
+        F.col("time_start").alias("changed_on"),
+        F.lag("last_seen").over(history).alias("last_before"),
+        earlier_class.alias("from_class"),
+        F.col("land_class").alias("to_class"),
         "n_maps",
     )
-    return changes.where("from_class != to_class")
+    return changes.where(F.col("from_class") != F.col("to_class"))
 
 
 def overview_pyramid(map_pixels: DataFrame, levels: int = 8) -> DataFrame:
@@ -75,63 +91,66 @@ def overview_pyramid(map_pixels: DataFrame, levels: int = 8) -> DataFrame:
     Sums and counts are carried upwards, so every level is exact for the original pixels, which are
     read and aggregated only once.
     """
-    sums = [f"sum({name}) AS {name}" for name in PROBABILITIES]
-    halved = classed_pixels(map_pixels).selectExpr("*", "shiftright(grid_col, 1) AS x", "shiftright(grid_row, 1) AS y")
-    finest = aggregate(halved, ["time_start", "x", "y"], *count_by_class("land_class"), *sums)
-    blocks = finest.selectExpr("*", f"explode(sequence(1, {levels})) AS level").selectExpr(
-        "*", "shiftright(x, level - 1) AS block_col", "shiftright(y, level - 1) AS block_row"
-    )
-    keys, n_pixels = ("time_start", "level", "block_col", "block_row"), " + ".join(CLASS_COUNTS)
-    return aggregate(blocks, keys, *(f"sum({count}) AS {count}" for count in CLASS_COUNTS), *sums).selectExpr(
-        *keys,
-        f"{n_pixels} AS n_pixels",
-        *(f"{name} / ({n_pixels}) AS {name}" for name in PROBABILITIES),
-        f"{first_largest(*CLASS_COUNTS)} AS mode_class",
+    block = ("block_col", "block_row")
+    sums = [F.sum(name).alias(name) for name in PROBABILITIES]
+    halved = (F.shiftright(axis, 1).alias(name) for name, axis in zip(block, CELL))
+    finest = classed_pixels(map_pixels).groupBy("time_start", *halved).agg(*count_by_class("land_class"), *sums)
+    coarser = (F.call_function("shiftright", F.col(name), F.col("level") - 1).alias(name) for name in block)
+    blocks = (
+        finest.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
+        .groupBy("time_start", "level", *coarser)
+        .agg(*(F.sum(count).alias(count) for count in CLASS_COUNTS), *sums)
     )
+    n_pixels = total_count()
+    means = {name: F.col(name) / n_pixels for name in PROBABILITIES}
+    figures = {"n_pixels": n_pixels} | means | {"mode_class": commonest_class()}
+    return blocks.select("time_start", "level", *block, *named(figures))
 
 
 def mosaic_as_of(map_pixels: DataFrame, as_of: date) -> DataFrame:
     """Each cell's newest classed pixel on or before a date; older maps fill the holes of newer ones."""
-    usable = map_pixels.where(f"time_start <= {day(as_of)} AND {IS_CLASSED}")
-    values = (f"max_by({name}, time_start) AS {name}" for name in PROBABILITIES)
-    return aggregate(usable, CELL, *values, "max(time_start) AS time_start").selectExpr(
+    usable = map_pixels.where((F.col("time_start") <= F.lit(as_of)) & is_classed())
+    newest = {"time_start": F.max("time_start")} | {name: F.max_by(name, "time_start") for name in PROBABILITIES}
+    cells = usable.groupBy(*CELL).agg(*named(newest))
+    return cells.select(
         *CELL,
         "time_start",
-        f"bigint({first_largest(*PROBABILITIES)}) AS prediction",
+        likeliest_class().cast("bigint").alias("prediction"),
         *PROBABILITIES,
-        f"datediff({day(as_of)}, time_start) AS age_days",
+        F.datediff(F.lit(as_of), "time_start").alias("age_days"),
     )
 
 
+def _strata(map_pixels: DataFrame) -> DataFrame:
+    return classed_pixels(map_pixels).withColumn("prediction", F.col("land_class").cast("bigint"))
+
+
 def least_confident(map_pixels: DataFrame, per_stratum: int = 100) -> DataFrame:
     """For each map and class, the pixels with the least margin between their two likeliest classes."""
-    others = [f"if(land_class = {code}, double('-infinity'), {name})" for code, name in enumerate(PROBABILITIES)]
-    margins = classed_pixels(map_pixels).selectExpr(
-        *PIXEL,
-        "bigint(land_class) AS prediction",
-        f"double(greatest({', '.join(PROBABILITIES)})) - greatest({', '.join(others)}) AS margin",
-        f"{first_largest(*others)} AS runner_up",
-    )
-    return _leading(margins, "margin", per_stratum).selectExpr(*STRATUM, "place", *CELL, "margin", "runner_up")
+    others = [
+        F.when(F.col("land_class") == code, -math.inf).otherwise(F.col(name)) for code, name in enumerate(PROBABILITIES)
+    ]
+    margin = F.greatest(*PROBABILITIES).cast("double") - F.greatest(*others)
+    pixels = _strata(map_pixels).withColumns({"margin": margin, "runner_up": first_largest(*others)})
+    return _leading(pixels, "margin", per_stratum).select(*STRATUM, "place", *CELL, "margin", "runner_up")
 
 
 def stratified_sample(map_pixels: DataFrame, per_stratum: int = 50, region: Region = EXPORT_REGION) -> DataFrame:
     """A repeatable sample of equal size per map and class, weighted by the pixels that each row stands for."""
-    pixels = classed_pixels(map_pixels).selectExpr(
-        *PIXEL, "bigint(land_class) AS prediction", "md5(concat(time_start, ',', grid_col, ',', grid_row)) AS ticket"
-    )
-    drawn = _leading(pixels, "ticket", per_stratum).join(aggregate(pixels, STRATUM, "count(*) AS n"), list(STRATUM))
-    lon, lat = region.centre()
-    weight = f"n / least(n, {per_stratum}) AS weight"
-    return drawn.selectExpr(*PIXEL, "prediction", f"{lon} AS lon", f"{lat} AS lat", weight)
+    ticket = F.md5(F.concat_ws(",", *(F.col(name).cast("string") for name in PIXEL)))
+    pixels = _strata(map_pixels).withColumn("ticket", ticket)
+    drawn = _leading(pixels, "ticket", per_stratum).join(pixels.groupBy(*STRATUM).count(), list(STRATUM))
+    weight = F.col("count") / F.least("count", F.lit(per_stratum))
+    return drawn.select(*PIXEL, "prediction", *named(region.centre()), weight.alias("weight"))
 
 
 def _leading(pixels: DataFrame, by: str, limit: int) -> DataFrame:
     """The first pixels of each stratum with their ``place``; a stratum never reaches one task whole."""
 
-    def keep(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {by}, grid_row, grid_col) AS place"
-        return rows.selectExpr(*pixels.columns, place).where(f"place <= {limit}")
+    def keep(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(by, "grid_row", "grid_col"))
+        return rows.withColumn("place", place).where(F.col("place") <= limit)
 
-    salted = (*STRATUM, "pmod(hash(grid_col, grid_row), 4096)")
-    return keep(pixels if limit <= _PARTIAL_LIMIT else keep(pixels, salted), STRATUM)
+    if limit > _PARTIAL_LIMIT:
+        pixels = keep(pixels, (*STRATUM, F.pmod(F.hash(*CELL), _RANKING_SALTS)))
+    return keep(pixels, STRATUM)

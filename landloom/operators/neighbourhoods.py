@@ -8,10 +8,10 @@ from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, list_columns, map_records
-from landloom.functions.classes import MAP_CLASS
-from landloom.model import N_CLASSES
+from landloom.batches import Record, map_records, typed
+from landloom.functions.classes import N_CLASSES, map_class
 from landloom.operators.maps import PIXEL, classed_pixels
 from landloom.operators.tiling import ABSENT, HOLE, MAP_TILE_SCHEMA, Tiling
 from landloom.sources.storage import materialize
@@ -27,10 +27,11 @@ def majority_filter(map_pixels: DataFrame, tile_side: int = 256) -> DataFrame:
         window = tiling.class_window(tile)
         position = np.flatnonzero((window != ABSENT) & tiling.core_mask())
         old, votes = window.take(position), _votes(window).reshape(N_CLASSES, -1)[:, position]
+        # Half a vote for the old class settles ties in its favour.
         new = (2 * votes + (old == _CLASSES[:, 0])).argmax(axis=0)
         yield tile | dict(zip(names, np.array([old, new, votes.sum(axis=0)], np.int32)), position=position)
 
-    schema = f"{MAP_TILE_SCHEMA}, position array<bigint>, {list_columns('int', *names)}"
+    schema = f"{MAP_TILE_SCHEMA}, position array<bigint>, {typed('array<int>', *names)}"
     tiles = map_records(tiling.gather_classes(classed_pixels(map_pixels)), smooth, schema)
     return tiling.scatter(tiles, names, kept=["time_start"])
 
@@ -49,16 +50,18 @@ def fill_holes(map_pixels: DataFrame, tile_side: int = 256) -> DataFrame:
     A margin of m cells lets a pass fill m layers exactly. A later pass sees only the holes still open
     and the layer filled last, which are all that can still matter.
     """
-    pixels = map_pixels.selectExpr(*PIXEL, f"coalesce({MAP_CLASS}, {HOLE}) AS land_class")
+    pixels = map_pixels.select(*PIXEL, F.coalesce(map_class(), F.lit(HOLE)).alias("land_class"))
+    # Most holes are shallow, so the pass over the whole maps gets a thin margin and later ones a wide one.
     tiling, depth, finished = Tiling(tile_side, margin=max(1, tile_side // 16)), 0, []
+    layer = F.col("filled_round")
     while True:
         holes = materialize(_fill_pass(pixels, tiling, depth))
         depth += tiling.margin
-        if holes.where(f"filled_round = {depth}").isEmpty():
+        if holes.where(layer == depth).isEmpty():
             return reduce(DataFrame.union, finished, holes)
-        finished.append(holes.where("filled_round IS NOT NULL"))
-        frontier = holes.where(f"coalesce(filled_round, {depth}) = {depth}")
-        pixels = frontier.selectExpr(*PIXEL, f"coalesce(filled_class, {HOLE}) AS land_class")
+        finished.append(holes.where(layer.isNotNull()))
+        frontier = holes.where(layer.isNull() | (layer == depth))
+        pixels = frontier.select(*PIXEL, F.coalesce("filled_class", F.lit(HOLE)).alias("land_class"))
         tiling = Tiling(tile_side, margin=max(1, tile_side // 2))
 
 
@@ -72,8 +75,11 @@ def _fill_pass(pixels: DataFrame, tiling: Tiling, depth: int) -> DataFrame:
 
     schema = f"{MAP_TILE_SCHEMA}, position array<bigint>, filled array<tinyint>, layer array<int>"
     tiles = map_records(tiling.gather_classes(pixels), fill, schema)
-    return tiling.scatter(tiles, ["filled", "layer"], kept=["time_start"]).selectExpr(
-        *PIXEL, f"nullif(int(filled), {HOLE}) AS filled_class", f"nullif(layer, 0) + {depth} AS filled_round"
+    reached = F.col("layer") > 0
+    return tiling.scatter(tiles, ["filled", "layer"], kept=["time_start"]).select(
+        *PIXEL,
+        F.when(reached, F.col("filled").cast("int")).alias("filled_class"),
+        F.when(reached, F.col("layer") + depth).alias("filled_round"),
     )
 
 

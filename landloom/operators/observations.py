@@ -1,107 +1,110 @@
 """Selecting, masking and resampling the samples of satellite scenes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from landloom.functions.arithmetic import add_up, named
 from landloom.functions.bands import (
-    BAND_LIST,
     BANDS,
+    BLUE,
     CLOUD_FLAG,
-    HAS_ALL_BANDS,
-    IS_CLEAR,
-    IS_CLOUDY,
     SHADOW_FLAG,
+    bands_where,
+    has_all_bands,
     has_flag,
-    reflectance,
+    is_clear,
+    is_cloudy,
+    reflectances,
 )
 from landloom.functions.dates import ALL_DATES, Period, utc_day
-from landloom.functions.geometry import CELL, EXPORT_REGION, Region
-from landloom.functions.sql import aggregate, floor_div
+from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region
 from landloom.operators.skew import Groups, per_group, skew_join
+from landloom.operators.tiling import TILE, Tiling
 
 # Rows that agree in these columns are copies, so a projection that keeps them can drop repeats.
 SAMPLE_KEY = ("scene_id", "lon", "lat")
-ON_EARTH = Region(west=-180, south=-90, east=180, north=90).contains()
+SAMPLE_KEY_SCHEMA = "scene_id bigint, lon double, lat double"
 
-# A block of 6 x 6 cells with a margin of one fills the 8 x 8 bits of a bigint.
-_BLOCK = 6
-_THREE_BY_THREE = 0x070707
+# A tile of 6 x 6 cells with a margin of one fills the 8 x 8 bits of a bigint.
+_BITMAP = Tiling(side=6, margin=1)
+# The bits of the first 3 x 3 cells of such a bitmap, and the position of their middle.
+_NINE_CELLS, _THEIR_MIDDLE = 0x070707, 9
 
 
 def select_samples(observations: DataFrame, period: Period = ALL_DATES, region: Region = EXPORT_REGION) -> DataFrame:
     """The observations of a period inside a region, each with its grid cell. Repeats are still in."""
-    return observations.where(f"{period.contains()} AND {region.contains()}").selectExpr("*", *region.cell())
+    return observations.where(period.contains() & region.contains()).withColumns(region.cell())
 
 
 def mask_and_scale(observations: DataFrame, period: Period) -> DataFrame:
     """Each distinct observation of a period as reflectances, which are null under cloud or shadow."""
-    masked = observations.where(period.contains()).selectExpr(
-        *SAMPLE_KEY, "acquired", f"{IS_CLEAR} AS is_clear", *(f"if({IS_CLEAR}, {b}, NULL) AS {b}" for b in BANDS)
-    )
-    scaled = (f"{reflectance(band)} AS {band}" for band in BANDS)
-    return masked.distinct().selectExpr(*SAMPLE_KEY, "acquired", "is_clear", *scaled)
+    clear = is_clear()
+    masked = {"is_clear": clear} | bands_where(clear)
+    selected = observations.where(period.contains()).select(*SAMPLE_KEY, "acquired", *named(masked))
+    return selected.distinct().withColumns(reflectances())
 
 
 def snap_to_grid(observations: DataFrame, region: Region = EXPORT_REGION) -> DataFrame:
     """Resample each scene onto the region's grid, also beyond its edges, by the sample nearest to a centre."""
-    keys = ("scene_id", *CELL)
-    centre_lon, centre_lat = region.centre()
-    distance = f"pow(lon - {centre_lon}, 2) + pow(lat - {centre_lat}, 2)"
+    keys, values = ("scene_id", *CELL), ("lon", "lat", "pixel_qa", *BANDS)
+    distance = add_up((F.col(axis) - centre) ** 2 for axis, centre in region.centre().items())
+    choice = F.min(F.struct(distance.alias("distance"), *values))
 
     def nearest(samples: DataFrame, groups: Groups) -> DataFrame:
-        choice = f"min(struct({distance} AS distance, lon, lat, pixel_qa, {BAND_LIST})) AS chosen"
-        return aggregate(groups.distinct(samples), keys, "count(*) AS n_samples", choice)
+        return groups.distinct(samples).groupBy(*keys).agg(F.count("*").alias("n_samples"), choice.alias("chosen"))
 
-    samples = observations.where(ON_EARTH).selectExpr(*SAMPLE_KEY, *region.cell(), "pixel_qa", *BANDS)
-    return per_group(samples, keys, nearest).selectExpr(*keys, "n_samples", "chosen.*").drop("distance")
+    samples = observations.where(EARTH.contains()).withColumns(region.cell()).select(*keys, *values)
+    return per_group(samples, keys, nearest).select(*keys, "n_samples", "chosen.*").drop("distance")
 
 
 def scene_quality(observations: DataFrame) -> DataFrame:
     """Per scene, how many samples are cloud, shadow, unknown, clear and complete, and how late it arrived."""
-    samples = observations.selectExpr(*SAMPLE_KEY, "acquired", "ingested_at", "pixel_qa", f"{HAS_ALL_BANDS} AS whole")
-    return aggregate(
-        samples.distinct(),
-        ["scene_id"],
-        "min(acquired) AS acquired",
-        "count(*) AS n_observations",
-        f"count_if({has_flag(CLOUD_FLAG)}) AS n_cloud",
-        f"count_if({has_flag(SHADOW_FLAG)}) AS n_shadow",
-        "count_if(pixel_qa IS NULL) AS n_unknown",
-        f"count_if({IS_CLEAR}) AS n_clear",
-        f"count_if({IS_CLEAR} AND whole) AS n_complete",
-        f"count_if({IS_CLEAR}) / count(*) AS clear_share",
-        f"datediff({utc_day('max(ingested_at)')}, min(acquired)) AS delay_days",
+    clear = is_clear()
+    samples = observations.select(*SAMPLE_KEY, "acquired", "ingested_at", "pixel_qa", has_all_bands().alias("whole"))
+    return (
+        samples.distinct()
+        .groupBy("scene_id")
+        .agg(
+            F.min("acquired").alias("acquired"),
+            F.count("*").alias("n_observations"),
+            F.count_if(has_flag(CLOUD_FLAG)).alias("n_cloud"),
+            F.count_if(has_flag(SHADOW_FLAG)).alias("n_shadow"),
+            F.count_if(F.isnull("pixel_qa")).alias("n_unknown"),
+            F.count_if(clear).alias("n_clear"),
+            F.count_if(clear & F.col("whole")).alias("n_complete"),
+            (F.count_if(clear) / F.count("*")).alias("clear_share"),
+            F.datediff(utc_day(F.max("ingested_at")), F.min("acquired")).alias("delay_days"),
+        )
     )
 
 
 def widen_cloud_mask(samples: DataFrame) -> DataFrame:
     """The clear samples within one cell of a cloud or shadow of their own scene.
 
-    The mask is aggregated into one 64-bit bitmap per block of cells, so the nine neighbours of a sample
-    are counted with a shift and a bit count instead of a ninefold join.
+    The mask is aggregated into one 64-bit bitmap per tile, so the nine neighbours of a sample are
+    counted with a shift and a bit count instead of a ninefold join.
     """
-    block = ("scene_id", "block_col", "block_row")
-    bit = f"int((grid_row - block_row * {_BLOCK}) * 8 + grid_col - block_col * {_BLOCK})"
-    cloudy = samples.where(IS_CLOUDY)
-    for axis in ("col", "row"):
-        reach = f"sequence({floor_div(f'grid_{axis} - 1', _BLOCK)}, {floor_div(f'grid_{axis} + 1', _BLOCK)})"
-        cloudy = cloudy.selectExpr("*", f"explode({reach}) AS block_{axis}")
-    bitmaps = aggregate(cloudy, block, f"bit_or(shiftleft(1L, {bit} + 9)) AS bitmap")
-    clear = samples.where(IS_CLEAR).selectExpr(
-        *SAMPLE_KEY, *CELL, *(f"{floor_div(f'grid_{axis}', _BLOCK)} AS block_{axis}" for axis in ("col", "row"))
-    )
-    counted = skew_join(clear, bitmaps, block).selectExpr(
-        *SAMPLE_KEY, *CELL, f"bit_count(bitmap & shiftleft({_THREE_BY_THREE}L, {bit})) AS n_cloudy_cells"
-    )
-    return counted.where("n_cloudy_cells > 0").distinct()
+    tile, position = ("scene_id", *TILE), F.col("position")
+    cloudy = _BITMAP.assign(samples.where(is_cloudy()))
+    bitmaps = cloudy.groupBy(*tile).agg(F.bit_or(_shifted(1, position)).alias("bitmap"))
+    clear = _BITMAP.assign_home(samples.where(is_clear()).select(*SAMPLE_KEY, *CELL))
+    n_cloudy = F.bit_count(F.col("bitmap").bitwiseAND(_shifted(_NINE_CELLS, position - _THEIR_MIDDLE)))
+    hazy = skew_join(clear, bitmaps, tile).where(n_cloudy > 0)
+    return hazy.select(*SAMPLE_KEY, *CELL, n_cloudy.alias("n_cloudy_cells")).distinct()
+
+
+def _shifted(bits: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("bigint"), places)
 
 
 def missed_clouds(samples: DataFrame, min_history: int = 5, deviations: int = 5, min_spread: int = 50) -> DataFrame:
     """Clear samples whose blue band lies far above their cell's median, measured in median deviations."""
+    excess = F.col(BLUE) - F.col("median_b2")
 
     def outliers(rows: DataFrame, groups: Groups) -> DataFrame:
-        history = groups.attach(groups.distinct(rows), n="count(*)", median_b2="median(b2)")
-        spread = groups.attach(history.where(f"n >= {min_history}"), mad_b2="median(abs(b2 - median_b2))")
-        return spread.where(f"b2 - median_b2 > {deviations} * greatest(mad_b2, {min_spread})")
+        centred = groups.attach(groups.distinct(rows), n=F.count("*"), median_b2=F.median(BLUE))
+        spread = groups.attach(centred.where(F.col("n") >= min_history), mad_b2=F.median(F.abs(excess)))
+        return spread.where(excess > deviations * F.greatest("mad_b2", F.lit(min_spread)))
 
-    blue = samples.where(f"{IS_CLEAR} AND b2 IS NOT NULL").selectExpr(*CELL, *SAMPLE_KEY, "acquired", "b2")
-    return per_group(blue, CELL, outliers).selectExpr(*SAMPLE_KEY, "acquired", "b2", "median_b2", "mad_b2")
+    blue = samples.where(is_clear() & F.isnotnull(BLUE)).select(*CELL, *SAMPLE_KEY, "acquired", BLUE)
+    return per_group(blue, CELL, outliers).select(*SAMPLE_KEY, "acquired", BLUE, "median_b2", "mad_b2")

@@ -10,12 +10,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, grouped_lists, map_records
-from landloom.functions.sql import aggregate
+from landloom.batches import Columns, Record, grouped_lists, map_records
 from landloom.operators.clumps import MAX_LINKS_PER_TASK, LabelledTile, find_clumps
 from landloom.operators.maps import classed_pixels
-from landloom.operators.tiling import Tiling, id_col, id_row
+from landloom.operators.tiling import TILE, Tiling, id_col, id_row
 
 # A side heads east, south, west or north (0 to 3) with its cell on the right, rows counted downwards.
 # A chain of sides has its least corner, the corner and heading at each end, and its points but the last.
@@ -28,21 +28,22 @@ def vectorize(map_pixels: DataFrame, tile_side: int = 256, max_links: int = MAX_
     """One row per clump with its size, perimeter and outline as a WKT polygon in grid units."""
     described = f"perimeter bigint, chains array<struct<{_CHAIN}>>"
     pieces = find_clumps(classed_pixels(map_pixels), Tiling(tile_side, margin=1), _trace, described, max_links)
-    keys = ["time_start", "clump", "land_class", "clump_size"]
-    clumps = aggregate(pieces, keys, "sum(perimeter) AS perimeter", "flatten(collect_list(chains)) AS chains")
+    clumps = pieces.groupBy("time_start", "clump", "land_class", "clump_size").agg(
+        F.sum("perimeter").alias("perimeter"), F.flatten(F.collect_list("chains")).alias("chains")
+    )
     schema = "time_start date, clump bigint, land_class bigint, clump_size bigint, perimeter bigint, outline string"
-    return map_records(clumps, _join_chains, schema).selectExpr(
+    return map_records(clumps, _join_chains, schema).select(
         "time_start",
-        f"{id_col('clump')} AS first_col",
-        f"{id_row('clump')} AS first_row",
-        "land_class AS prediction",
-        "clump_size AS n_cells",
+        id_col("clump").alias("first_col"),
+        id_row("clump").alias("first_row"),
+        F.col("land_class").alias("prediction"),
+        F.col("clump_size").alias("n_cells"),
         "perimeter",
         "outline",
     )
 
 
-def _trace(labelled: LabelledTile) -> Record:
+def _trace(labelled: LabelledTile) -> Columns:
     """Each piece's number of outer sides, and those sides strung into chains."""
     tiling, width = labelled.tiling, labelled.tiling.window
     cell, heading, following = _link_sides(labelled)
@@ -54,7 +55,7 @@ def _trace(labelled: LabelledTile) -> Record:
 
     turns = np.diff(heading, prepend=-1) != 0
     turns[starts] = True
-    left, top = (labelled.tile[axis] * tiling.side - tiling.margin for axis in ("tile_col", "tile_row"))
+    left, top = (labelled.tile[axis] * tiling.side - tiling.margin for axis in TILE)
     xs, ys = [f"{left + i} " for i in range(width)], [str(top + i) for i in range(width)]
     points = [xs[at % width] + ys[at // width] for at in corner[turns].tolist()]
     bounds = np.append(0, turns.cumsum()[lasts]).tolist()

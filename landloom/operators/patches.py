@@ -3,16 +3,27 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, map_records
+from landloom.batches import Columns, Record, as_numpy, list_lengths, map_batches, map_records, typed
 from landloom.functions import paths
-from landloom.functions.bands import BAND_LIST, BANDS, IS_SCORABLE, PATCH_FAULT, float_ndvi, ndvi
+from landloom.functions.arithmetic import is_finite
+from landloom.functions.bands import (
+    BANDS,
+    NEAR_INFRARED,
+    RED,
+    float_bands,
+    float_ndvi,
+    is_scorable,
+    ndvi,
+    patch_fault,
+)
 from landloom.functions.geometry import CELL
-from landloom.functions.sql import aggregate, finite
 from landloom.model import scorable
-from landloom.operators.tiling import Tiling
-from landloom.sources.tables import band_columns
+from landloom.operators.tiling import TILE, TILE_SCHEMA, Tiling
+from landloom.sources.record_files import BAND_LISTS
 
 # Rows that agree in these columns are copies of one patch.
 PATCH_KEY = ("path", "end_offset")
@@ -20,6 +31,36 @@ PATCH_KEY_SCHEMA = "path string, end_offset bigint"
 # What an export writes where the ground was never seen.
 FILL = 0.0
 
+_PATCH_PLACE = ("patch_col", "patch_row")
+_MOMENTS = ("mean", "variance", "low", "high")
+
+
+class PatchBatch:
+    """The pixels of a batch of sound patches laid end to end, so that numpy handles all of them at once.
+
+    A row whose lists are all null counts as a patch without pixels.
+    """
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.bands = np.stack([as_numpy(batch[band].flatten()) for band in BANDS])
+        self.lengths = list_lengths(batch[BANDS[0]])
+        self._offsets = np.append(0, self.lengths.cumsum()).astype(np.int32)
+
+    def lists(self, values: np.ndarray) -> pa.ListArray:
+        """One value per pixel, cut into one list per patch."""
+        return pa.ListArray.from_arrays(self._offsets, values)
+
+    def per_patch(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """Values per pixel along the last axis, combined into one per patch; 0 for a patch without pixels."""
+        combined, has_pixels = np.zeros((*values.shape[:-1], len(self.lengths))), self.lengths > 0
+        combined[..., has_pixels] = combine.reduceat(values, self._offsets[:-1][has_pixels], axis=-1, dtype=np.float64)
+        return combined
+
+    def means(self, values: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """Each patch's mean over its ``used`` pixels, NaN if it has none."""
+        counts = self.per_patch(used)
+        return self.per_patch(np.where(used, values, 0)) / np.where(counts > 0, counts, np.nan)
+
 
 def dense_list(tile: Record, column: str, tiling: Tiling, fill: float = FILL) -> np.ndarray:
     """A column of a gathered tile as 32-bit values for every position, with ``fill`` where there is none."""
@@ -39,21 +80,18 @@ def pack_patches(composite: DataFrame, side: int, fill: float = FILL) -> DataFra
         valid = np.zeros(side * side, bool)
         valid[tile["position"]] = ~np.isnan([tile[band] for band in BANDS]).any(axis=0)
         bands = {band: dense_list(tile, band, tiling, fill) for band in BANDS}
-        yield _patch_place(tile) | bands | {"valid": valid, "n_valid": int(valid.sum())}
+        yield tile | bands | {"valid": valid, "n_valid": int(valid.sum())}
 
-    tiles = tiling.gather(composite.selectExpr(*CELL, *(f"float({band}) AS {band}" for band in BANDS)), BANDS)
-    lists = f"{band_columns('array<float>')}, valid array<boolean>"
-    return map_records(tiles, pad, f"patch_col bigint, patch_row bigint, {lists}, n_valid int")
+    tiles = tiling.gather(composite.withColumns(float_bands()), BANDS)
+    patches = map_records(tiles, pad, f"{TILE_SCHEMA}, {BAND_LISTS}, valid array<boolean>, n_valid int")
+    return patches.withColumnsRenamed(dict(zip(TILE, _PATCH_PLACE)))
 
 
 def unpack_patches(patches: DataFrame, side: int) -> DataFrame:
     """The valid pixels of packed patches as cells again."""
-    pixels = patches.selectExpr("patch_col", "patch_row", f"posexplode(arrays_zip(valid, {BAND_LIST})) AS (idx, pixel)")
-    return pixels.where("pixel.valid").selectExpr(
-        f"patch_col * {side} + idx % {side} AS grid_col",
-        f"patch_row * {side} + idx div {side} AS grid_row",
-        *(f"pixel.{band}" for band in BANDS),
-    )
+    tiles = patches.withColumnsRenamed(dict(zip(_PATCH_PLACE, TILE)))
+    pixels = explode_lists(tiles, ("valid", *BANDS), kept=TILE).withColumnRenamed("idx", "position")
+    return pixels.where("valid").select(*Tiling(side).cell_at_position(), *BANDS)
 
 
 def ndvi_patches_with_margin(composite: DataFrame, side: int, margin: int) -> DataFrame:
@@ -64,20 +102,16 @@ def ndvi_patches_with_margin(composite: DataFrame, side: int, margin: int) -> Da
     def pad(tile: Record) -> Iterator[Record]:
         if n_core := int(in_core[tile["position"]].sum()):
             counts = {"n_core": n_core, "n_margin": len(tile["position"]) - n_core}
-            yield _patch_place(tile) | counts | {"ndvi": dense_list(tile, "ndvi", tiling)}
+            yield tile | counts | {"ndvi": dense_list(tile, "ndvi", tiling)}
 
-    values = composite.selectExpr(*CELL, f"float({ndvi()}) AS ndvi").where("ndvi IS NOT NULL")
-    schema = "patch_col bigint, patch_row bigint, ndvi array<float>, n_core int, n_margin int"
-    return map_records(tiling.gather(values, ["ndvi"]), pad, schema)
-
-
-def _patch_place(tile: Record) -> Record:
-    return {"patch_col": tile["tile_col"], "patch_row": tile["tile_row"]}
+    values = composite.select(*CELL, ndvi().cast("float").alias("ndvi")).where(F.isnotnull("ndvi"))
+    schema = f"{TILE_SCHEMA}, ndvi array<float>, n_core int, n_margin int"
+    return map_records(tiling.gather(values, ["ndvi"]), pad, schema).withColumnsRenamed(dict(zip(TILE, _PATCH_PLACE)))
 
 
 def keep_sound(patches: DataFrame) -> DataFrame:
     """The sound patches with their repeats still in, for jobs that shrink a patch before they shuffle it."""
-    return patches.where(f"{PATCH_FAULT} IS NULL")
+    return patches.where(patch_fault().isNull())
 
 
 def once_each(rows: DataFrame) -> DataFrame:
@@ -87,59 +121,57 @@ def once_each(rows: DataFrame) -> DataFrame:
 
 def screen_patches(patches: DataFrame) -> DataFrame:
     """Each patch once, with ``n_copies`` and, if it is not sound, the ``reason``."""
-    distinct = aggregate(patches, PATCH_KEY, "count(*) AS n_copies", *(f"first({b}) AS {b}" for b in BANDS))
-    return distinct.selectExpr("*", f"{PATCH_FAULT} AS reason")
+    bands = (F.first(band).alias(band) for band in BANDS)
+    return patches.groupBy(*PATCH_KEY).agg(F.count("*").alias("n_copies"), *bands).withColumn("reason", patch_fault())
 
 
 def rejected_patches(patches: DataFrame) -> DataFrame:
     """Each patch that is not sound, with the ``reason``."""
-    return screen_patches(patches.where(f"{PATCH_FAULT} IS NOT NULL"))
-
+    return once_each(patches.withColumn("reason", patch_fault()).where(F.isnotnull("reason")))
 
-def band_stack(patch: Record) -> np.ndarray:
-    """The ``(6, n)`` values of a sound patch."""
-    return np.stack([patch[band] for band in BANDS])
 
+def count_pixels(patches: DataFrame, kept: str = PATCH_KEY_SCHEMA) -> DataFrame:
+    """For sound patches, how many pixels are fill, scorable or neither, after the columns of the schema ``kept``."""
 
-def count_pixels(patches: DataFrame) -> DataFrame:
-    """For screened sound patches, how many pixels are fill, scorable or neither."""
+    def count(batch: pa.RecordBatch) -> Columns:
+        pixels = PatchBatch(batch)
+        n_fill, n_scorable = pixels.per_patch((pixels.bands == 0).all(axis=0)), pixels.per_patch(scorable(pixels.bands))
+        n_other = pixels.lengths - n_fill - n_scorable
+        return {"n_pixels": pixels.lengths, "n_fill": n_fill, "n_scorable": n_scorable, "n_other": n_other}
 
-    def count(patch: Record) -> Iterator[Record]:
-        bands = band_stack(patch)
-        n_pixels, n_fill, n_scorable = bands.shape[1], int((bands == 0).all(axis=0).sum()), int(scorable(bands).sum())
-        counts = {"n_pixels": n_pixels, "n_fill": n_fill, "n_scorable": n_scorable}
-        yield patch | counts | {"n_other": n_pixels - n_fill - n_scorable}
-
-    schema = f"{PATCH_KEY_SCHEMA}, n_copies bigint, n_pixels int, n_fill int, n_scorable int, n_other int"
-    return map_records(patches, count, schema)
+    return map_batches(patches, count, f"{kept}, n_pixels int, n_fill int, n_scorable int, n_other int")
 
 
 def add_ndvi_band(patches: DataFrame) -> DataFrame:
     """The vegetation index of each sound patch as a seventh list, with the range of its finite values."""
-    band = f"zip_with(b4, b5, (red, infrared) -> {float_ndvi('red', 'infrared')}) AS ndvi"
-    indexed = once_each(keep_sound(patches).selectExpr(*PATCH_KEY, band))
-    return indexed.selectExpr("*", f"filter(ndvi, v -> {finite('v')}) AS usable").selectExpr(
-        *PATCH_KEY, "ndvi", "size(usable) AS n_finite", "array_min(usable) AS min_ndvi", "array_max(usable) AS max_ndvi"
-    )
+    band = F.zip_with(RED, NEAR_INFRARED, float_ndvi)
+    indexed = once_each(keep_sound(patches).select(*PATCH_KEY, band.alias("ndvi")))
+    figures = {"n_finite": F.size("finite"), "min_ndvi": F.array_min("finite"), "max_ndvi": F.array_max("finite")}
+    return indexed.withColumn("finite", F.filter("ndvi", lambda v: is_finite(v))).withColumns(figures).drop("finite")
 
 
-def explode_pixels(patches: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """One row per pixel of sound patches: the ``kept`` columns, ``idx`` and the six values."""
-    pixels = patches.selectExpr(*kept, f"posexplode(arrays_zip({BAND_LIST})) AS (idx, pixel)")
-    return pixels.selectExpr(*kept, "idx", "pixel.*")
+def explode_lists(patches: DataFrame, lists: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """One row per pixel of parallel lists: the ``kept`` columns, ``idx`` and the pixel's value from each list."""
+    pixels = patches.select(*kept, F.posexplode(F.arrays_zip(*lists)).alias("idx", "pixel"))
+    return pixels.select(*kept, "idx", "pixel.*")
+
+
+def keyed_pixels(patches: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """One row per pixel of patches, with the ``pixel_key`` that restores its place: ``SHARD,END_OFFSET,IDX``."""
+    pixels = explode_lists(patches.withColumn("patch_key", paths.patch_key()), lists, kept=[*PATCH_KEY, "patch_key"])
+    pixel_key = F.concat("patch_key", F.lit(","), F.col("idx").cast("string"))
+    return pixels.select(*PATCH_KEY, "idx", pixel_key.alias("pixel_key"), *lists)
 
 
 def pixel_features(patches: DataFrame) -> DataFrame:
     """Keyed pixel rows with the seven features of a model; they are null where a pixel is not scorable."""
-    keyed = once_each(keep_sound(patches)).selectExpr("*", f"concat({paths.shard_key()}, ',', end_offset) AS key")
-    pixels = explode_pixels(keyed, [*PATCH_KEY, "key"]).selectExpr("*", f"{IS_SCORABLE} AS scorable")
-    return pixels.selectExpr("*", f"if(scorable, {float_ndvi()}, NULL) AS ndvi").selectExpr(
-        *PATCH_KEY,
-        "idx",
-        "concat(key, ',', idx) AS pixel_key",
-        "scorable",
-        "ndvi",
-        f"if(scorable, array({BAND_LIST}, ndvi), NULL) AS features",
+    usable = F.col("scorable")
+    return (
+        keyed_pixels(once_each(keep_sound(patches)), BANDS)
+        .withColumn("scorable", is_scorable())
+        .withColumn("ndvi", F.when(usable, float_ndvi(F.col(RED), F.col(NEAR_INFRARED))))
+        .withColumn("features", F.when(usable, F.array(*BANDS, "ndvi")))
+        .drop(*BANDS)
     )
 
 
@@ -148,36 +180,32 @@ def band_drift(patches: DataFrame) -> DataFrame:
 
     A patch is reduced to its moments where it is read, so no pixel is shuffled.
     """
-
-    def moments(patch: Record) -> Iterator[Record]:
-        bands = band_stack(patch).astype(np.float64)
-        values = bands[:, scorable(bands)]
-        if values.size:
-            spread = {"means": values.mean(axis=1), "variances": values.var(axis=1)}
-            yield patch | spread | {"n": values.shape[1], "lows": values.min(axis=1), "highs": values.max(axis=1)}
-
-    lists = ", ".join(f"{name} array<double>" for name in ("means", "variances", "lows", "highs"))
-    exported = keep_sound(patches.where(paths.IS_INPUT_SHARD))
-    per_patch = once_each(map_records(exported, moments, f"{PATCH_KEY_SCHEMA}, n bigint, {lists}"))
-    names = ", ".join(f"'{band.upper()}'" for band in BANDS)
-    per_band = per_patch.selectExpr(
-        f"{paths.bucket()} AS bucket",
-        f"{paths.run_date()} AS run_date",
-        "n",
-        f"inline(arrays_zip(array({names}), means, variances, lows, highs)) AS (band, mean, variance, low, high)",
-    )
-    mean = "sum(n * mean) / sum(n)"
-    variance = f"greatest(sum(n * (variance + mean * mean)) / sum(n) - pow({mean}, 2), sum(n * variance) / sum(n))"
-    runs = aggregate(
-        per_band,
-        ["bucket", "run_date", "band"],
-        "sum(n) AS n_pixels",
-        f"{mean} AS mean_value",
-        f"if(min(low) = max(high), 0D, sqrt({variance})) AS sd_value",
-    )
-    history = "OVER (PARTITION BY bucket, band ORDER BY run_date)"
-    return runs.selectExpr(
-        "*",
-        f"lag(run_date) {history} AS previous_date",
-        f"try_divide(mean_value - lag(mean_value) {history}, lag(sd_value) {history}) AS shift",
+    exported = keep_sound(patches.where(paths.is_input_shard()))
+    schema = f"{PATCH_KEY_SCHEMA}, n bigint, {typed('array<double>', *_MOMENTS)}"
+    moments = once_each(map_batches(exported, _band_moments, schema).where(F.col("n") > 0))
+    by_band = F.arrays_zip(F.lit([band.upper() for band in BANDS]).alias("band"), *_MOMENTS)
+
+    n, mean = F.col("n"), F.col("mean")
+    overall_mean = F.sum(n * mean) / F.sum(n)
+    within = F.sum(n * F.col("variance")) / F.sum(n)
+    between = F.greatest(F.sum(n * mean**2) / F.sum(n) - overall_mean**2, F.lit(0.0))
+    spread = F.when(F.min("low") == F.max("high"), 0.0).otherwise(F.sqrt(within + between))
+    runs = (
+        moments.select("path", "n", F.inline(by_band))
+        .groupBy(paths.bucket().alias("bucket"), paths.run_date().alias("run_date"), "band")
+        .agg(F.sum(n).alias("n_pixels"), overall_mean.alias("mean_value"), spread.alias("sd_value"))
     )
+    history = Window.partitionBy("bucket", "band").orderBy("run_date")
+    shift = F.try_divide(F.col("mean_value") - F.lag("mean_value").over(history), F.lag("sd_value").over(history))
+    return runs.withColumns({"previous_date": F.lag("run_date").over(history), "shift": shift})
+
+
+def _band_moments(batch: pa.RecordBatch) -> Columns:
+    """Per patch, the number of scorable pixels and, as a list over the bands, each of their moments."""
+    pixels = PatchBatch(batch)
+    used = scorable(pixels.bands)
+    values = np.where(used, pixels.bands, np.nan)
+    means = pixels.means(values, used)
+    variances = pixels.means((values - means.repeat(pixels.lengths, axis=1)) ** 2, used)
+    moments = (means, variances, pixels.per_patch(values, np.fmin), pixels.per_patch(values, np.fmax))
+    return {"n": pixels.per_patch(used)} | {name: pa.array(list(found.T)) for name, found in zip(_MOMENTS, moments)}

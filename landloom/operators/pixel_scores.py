@@ -1,22 +1,35 @@
 """Raw model output: one row per pixel, keyed ``SHARD,END_OFFSET,IDX``, in no order and with repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landloom.functions.classes import BARE, PROBABILITIES, first_largest
-from landloom.functions.sql import aggregate, finite
+from landloom.functions.arithmetic import all_of, is_finite
+from landloom.functions.classes import BARE, N_CLASSES, PROBABILITIES, first_largest
 
 SCORE_PATCH = ("run_folder", "shard", "end_offset")
 
-_VALUES = tuple(f"get(probabilities, {place})" for place in range(len(PROBABILITIES)))
-_GOOD_KEY = r"pixel_key RLIKE r'\A[0-9]+,(?:0|[1-9][0-9]{0,17}),(?:0|[1-9][0-9]{0,8})\z'"
-_THREE_VALUES = f"(size(probabilities) <=> 3 AND {' AND '.join(f'{value} IS NOT NULL' for value in _VALUES)})"
-_STATUS = f"""CASE
-    WHEN NOT {_GOOD_KEY} THEN 'bad_key'
-    WHEN NOT {_THREE_VALUES} THEN 'bad_probabilities'
-    WHEN NOT {finite(*_VALUES)} THEN 'blank'
-    ELSE 'ok'
-END"""
-IS_WELL_FORMED = "status IN ('ok', 'blank')"
+_PIXEL_KEY = r"\A[0-9]+,(?:0|[1-9][0-9]{0,17}),(?:0|[1-9][0-9]{0,8})\z"
+
+
+def _values() -> list[Column]:
+    return [F.get("probabilities", place) for place in range(N_CLASSES)]
+
+
+def _with_status(scores: DataFrame) -> DataFrame:
+    values = _values()
+    has_three_values = F.size("probabilities").eqNullSafe(N_CLASSES) & all_of(map(F.isnotnull, values))
+    status = (
+        F.when(~F.col("pixel_key").rlike(_PIXEL_KEY), "bad_key")
+        .when(~has_three_values, "bad_probabilities")
+        .when(~is_finite(*values), "blank")
+        .otherwise("ok")
+    )
+    return scores.withColumn("status", status)
+
+
+def is_well_formed() -> Column:
+    """True for a labelled row with a proper key and three probabilities."""
+    return F.col("status").isin("ok", "blank")
 
 
 def label_scores(scores: DataFrame) -> DataFrame:
@@ -24,28 +37,33 @@ def label_scores(scores: DataFrame) -> DataFrame:
 
     A blank row was scored from fill: it has class 0 and no probabilities.
     """
-    pieces = {
-        "shard": "substring_index(pixel_key, ',', 1)",
-        "end_offset": "try_cast(substring_index(substring_index(pixel_key, ',', 2), ',', -1) AS bigint)",
-        "idx": "try_cast(substring_index(pixel_key, ',', -1) AS int)",
+    status, values = F.col("status"), _values()
+    has_key, is_ok = status != "bad_key", status == "ok"
+
+    def key_piece(place: int) -> Column:
+        return F.when(has_key, F.substring_index(F.substring_index("pixel_key", ",", place), ",", -1))
+
+    labels = {
+        "shard": key_piece(1),
+        "end_offset": key_piece(2).try_cast("bigint"),
+        "idx": key_piece(3).try_cast("int"),
+        "prediction": F.when(is_ok, first_largest(*values)).when(status == "blank", BARE).cast("bigint"),
     }
-    return scores.selectExpr("*", f"{_STATUS} AS status").selectExpr(
-        "*",
-        *(f"if(status = 'bad_key', NULL, {piece}) AS {name}" for name, piece in pieces.items()),
-        f"bigint(CASE status WHEN 'ok' THEN {first_largest(*_VALUES)} WHEN 'blank' THEN {BARE} END) AS prediction",
-        *(f"if(status = 'ok', float({value}), NULL) AS {name}" for name, value in zip(PROBABILITIES, _VALUES)),
-    )
+    probabilities = {name: F.when(is_ok, value.cast("float")) for name, value in zip(PROBABILITIES, values)}
+    return _with_status(scores).withColumns(labels | probabilities)
 
 
 def malformed_scores(scores: DataFrame) -> DataFrame:
     """Each row that is not well formed, once and unchanged, with the ``reason``."""
-    judged = scores.selectExpr("*", f"{_STATUS} AS status").where(f"NOT {IS_WELL_FORMED}")
-    return judged.dropDuplicates(["run_folder", "pixel_key"]).withColumnRenamed("status", "reason")
+    malformed = _with_status(scores).where(~is_well_formed())
+    return malformed.dropDuplicates(["run_folder", "pixel_key"]).withColumnRenamed("status", "reason")
 
 
-def _patch_key_or_null() -> list[str]:
-    """The malformed rows of a run form one extra group without a shard, so that no run goes unreported."""
-    return ["run_folder", *(f"if({IS_WELL_FORMED}, {name}, NULL) AS {name}" for name in SCORE_PATCH[1:])]
+def _by_patch(scores: DataFrame) -> DataFrame:
+    """Labelled rows in which the malformed ones of a run form one group without a shard, so no run goes unreported."""
+    well_formed = is_well_formed()
+    place = {name: F.when(well_formed, F.col(name)) for name in ("shard", "end_offset", "idx")}
+    return label_scores(scores).withColumns(place)
 
 
 def gather_patches(scores: DataFrame) -> DataFrame:
@@ -53,50 +71,21 @@ def gather_patches(scores: DataFrame) -> DataFrame:
 
     Repeats are dropped and pixels packed into lists before the one shuffle.
     """
-    pixel = f"if({IS_WELL_FORMED}, struct(idx, prediction, {', '.join(PROBABILITIES)}), NULL) AS pixel"
-    pixels = label_scores(scores).selectExpr(*_patch_key_or_null(), pixel)
-    return aggregate(pixels, SCORE_PATCH, "sort_array(collect_set(pixel)) AS pixels").selectExpr(
-        "*", "size(pixels) AS n_pixels", "try_element_at(pixels, -1).idx <=> size(pixels) - 1 AS gapless"
-    )
+    pixel = F.when(is_well_formed(), F.struct("idx", "prediction", *PROBABILITIES))
+    patches = _by_patch(scores).groupBy(*SCORE_PATCH).agg(F.sort_array(F.collect_set(pixel)).alias("pixels"))
+    last_idx = F.try_element_at("pixels", F.lit(-1))["idx"]
+    return patches.withColumns({"n_pixels": F.size("pixels"), "gapless": last_idx.eqNullSafe(F.size("pixels") - 1)})
 
 
 def assemble_patches(scores: DataFrame) -> DataFrame:
     """One row per patch with parallel lists in the original pixel order; lost pixels are not padded."""
-    lists = (f"pixels.{name} AS {name}" for name in ("idx", "prediction", *PROBABILITIES))
-    return gather_patches(scores).where("n_pixels > 0").selectExpr(*SCORE_PATCH, "n_pixels", "gapless", *lists)
+    lists = (f"pixels.{name}" for name in ("idx", "prediction", *PROBABILITIES))
+    return gather_patches(scores).where(F.col("n_pixels") > 0).select(*SCORE_PATCH, "n_pixels", "gapless", *lists)
 
 
 def patch_sizes(scores: DataFrame) -> DataFrame:
     """Like :func:`gather_patches` without the pixels; the row without a shard counts the malformed rows."""
-    place = (f"if({IS_WELL_FORMED}, idx, NULL) AS idx", f"if({IS_WELL_FORMED}, NULL, pixel_key) AS malformed")
-    rows = label_scores(scores).selectExpr(*_patch_key_or_null(), *place).distinct()
-    return aggregate(rows, SCORE_PATCH, "count(*) AS n_pixels", "max(idx) <=> count(*) - 1 AS gapless")
-
-
-def audit_runs(patches: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per run, whether its patches are all there and all whole according to its layout.
-
-    Patches are counted by run and size first, so the join with the layouts sees no run as a hot key.
-    """
-    totals = aggregate(
-        patches,
-        ["run_folder"],
-        "sum(if(shard IS NULL, n_pixels, 0)) AS n_malformed",
-        "sum(if(shard IS NULL, 0, n_pixels)) AS n_pixels",
-        "count(DISTINCT shard) AS n_shards",
-        "count(shard) AS n_patches",
-    )
-    gapless = patches.where("gapless").selectExpr("run_folder", "bigint(n_pixels) AS whole_size")
-    expected = layouts.selectExpr(
-        "run_folder", "bigint(total_patches) AS expected_patches", "bigint(patch_size) * patch_size AS whole_size"
-    )
-    by_size = ["run_folder", "whole_size"]
-    runs = totals.join(expected, "run_folder", "left").join(aggregate(gapless, by_size, "count(*) AS n_whole"), by_size, "left")
-    n_broken = "if(expected_patches IS NULL, NULL, n_patches - coalesce(n_whole, 0))"
-    status = f"""CASE
-        WHEN expected_patches IS NULL THEN 'no_layout'
-        WHEN n_patches != expected_patches THEN 'wrong_patch_count'
-        WHEN {n_broken} > 0 THEN 'broken_patches'
-        ELSE 'complete'
-    END"""
-    return runs.selectExpr(*totals.columns, "expected_patches", f"{n_broken} AS n_broken_patches", f"{status} AS status")
+    malformed_key = F.when(~is_well_formed(), F.col("pixel_key"))
+    rows = _by_patch(scores).select(*SCORE_PATCH, "idx", malformed_key.alias("malformed_key")).distinct()
+    gapless = F.max("idx").eqNullSafe(F.count("*") - 1)
+    return rows.groupBy(*SCORE_PATCH).agg(F.count("*").alias("n_pixels"), gapless.alias("gapless"))

@@ -6,20 +6,25 @@ amount of room left in the shard that is open when it begins. Only the summaries
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, map_records
+from landloom.batches import Record, map_record_stream, map_records, typed
 from landloom.functions import paths
+from landloom.functions.arithmetic import named, zero_padded
 from landloom.functions.bands import BANDS
-from landloom.functions.sql import aggregate, zero_padded
 from landloom.operators.patches import PATCH_KEY, keep_sound
 from landloom.operators.skew import Groups, per_group
+from landloom.sources.storage import materialize
 
 BYTES_PER_PIXEL = 4 * len(BANDS)
 
 _STRETCH = ["run_folder", "stretch"]
+_STRETCH_SCHEMA = "run_folder string, stretch bigint"
 _OUTCOMES = ("room_needed", "n_opened", "last_bytes", "last_records")
 _NOTHING_OPEN = {"open_shard": -1, "open_bytes": 0, "open_records": 0}
 
@@ -29,30 +34,31 @@ def assign_shards(patches: DataFrame, limit_bytes: int, stretch_patches: int = 6
 
     A patch opens a new shard if it would take a non-empty one over the limit.
     """
-    keys = keep_sound(patches.where(paths.IS_INPUT_SHARD)).selectExpr(
-        f"{paths.run_folder()} AS run_folder",
-        f"{paths.shard_key()} AS shard",
-        *PATCH_KEY,
-        f"size(b2) * {BYTES_PER_PIXEL}L AS weight",
-    )
+    numbers = ("end_offset", "patch_no", "shard_no", "record_no")
 
     def fill(rows: DataFrame, groups: Groups) -> DataFrame:
         numbered = groups.number(groups.distinct(rows), ["shard", *PATCH_KEY], "patch_no")
-        cut = numbered.selectExpr("*", f"patch_no div {stretch_patches} AS stretch" if groups.hot else "0L AS stretch")
-        fields = ("patch_no", "weight", *PATCH_KEY)
-        stretches = aggregate(cut, _STRETCH, f"sort_array(collect_list(struct({', '.join(fields)}))) AS patches")
-        stretches = stretches.selectExpr(*_STRETCH, *(f"patches.{field} AS {field}" for field in fields))
         if groups.hot:
+            stretches = _gather(numbered.withColumn("stretch", F.floor(F.col("patch_no") / stretch_patches)))
             stretches = stretches.join(_open_shards(stretches, limit_bytes), _STRETCH)
-        lists = ", ".join(f"{name} array<bigint>" for name in ("end_offset", "patch_no", "shard_no", "record_no"))
-        schema = f"run_folder string, path array<string>, {lists}"
+        else:
+            stretches = _gather(numbered.withColumn("stretch", F.lit(0)))
+        schema = f"run_folder string, path array<string>, {typed('array<bigint>', *numbers)}"
         return map_records(stretches, lambda stretch: _fill(_NOTHING_OPEN | stretch, limit_bytes), schema)
 
-    placed = per_group(keys, ["run_folder"], fill).selectExpr(
-        "run_folder", "inline(arrays_zip(path, end_offset, patch_no, shard_no, record_no))"
-    )
-    new_shard = f"{zero_padded('shard_no', paths.SHARD_DIGITS)} AS new_shard"
-    return placed.selectExpr(*PATCH_KEY, "run_folder", "patch_no", new_shard, "int(record_no) AS record_no")
+    weight = F.size(BANDS[0]).cast("bigint") * BYTES_PER_PIXEL
+    exported = keep_sound(patches.where(paths.is_input_shard()))
+    keys = materialize(exported.select(*PATCH_KEY, *named(paths.run_and_shard()), weight.alias("weight")))
+    placed = per_group(keys, ["run_folder"], fill).select("run_folder", F.inline(F.arrays_zip("path", *numbers)))
+    new_shard = zero_padded(F.col("shard_no"), paths.SHARD_DIGITS).alias("new_shard")
+    return placed.select(*PATCH_KEY, "run_folder", "patch_no", new_shard, F.col("record_no").cast("int"))
+
+
+def _gather(numbered: DataFrame) -> DataFrame:
+    """One row per stretch, with parallel lists of its patches' keys and weights in order."""
+    fields = ("patch_no", "weight", *PATCH_KEY)
+    stretches = numbered.groupBy(_STRETCH).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("patches"))
+    return stretches.select(*_STRETCH, *(f"patches.{field}" for field in fields))
 
 
 def _shard_ends(weights: np.ndarray, limit: int) -> tuple[np.ndarray, list[int]]:
@@ -69,6 +75,7 @@ def _n_joining(room_needed: np.ndarray, state: Record, limit: int) -> int:
 
 
 def _fill(stretch: Record, limit: int) -> Iterator[Record]:
+    """Give the patches of a stretch their shard and record numbers, going on from its open shard."""
     before, ends = _shard_ends(stretch["weight"], limit)
     starts, start = [-stretch["open_records"]], _n_joining(before, stretch, limit)
     while start < len(ends):
@@ -92,21 +99,20 @@ def _open_shards(stretches: DataFrame, limit: int) -> DataFrame:
         outcomes = (before, np.array(n_opened), before[n] - before[last_start], n - np.array(last_start))
         yield stretch | {name: values[before <= limit] for name, values in zip(_OUTCOMES, outcomes)}
 
-    def chain(run: Record) -> Iterator[Record]:
-        state = _NOTHING_OPEN
-        for summary in run["summaries"]:
-            yield run | state | {"stretch": summary["stretch"]}
-            case = _n_joining(summary["room_needed"], state, limit)
-            continued = _NOTHING_OPEN if summary["n_opened"][case] else state
-            state = {
-                "open_shard": state["open_shard"] + summary["n_opened"][case],
-                "open_bytes": continued["open_bytes"] + summary["last_bytes"][case],
-                "open_records": continued["open_records"] + summary["last_records"][case],
-            }
-
-    key = "run_folder string, stretch bigint"
-    lists = ", ".join(f"{name} array<bigint>" for name in _OUTCOMES)
-    summaries = map_records(stretches.selectExpr(*_STRETCH, "weight"), summarise, f"{key}, {lists}")
-    gathered = f"sort_array(collect_list(struct(stretch, {', '.join(_OUTCOMES)}))) AS summaries"
-    state = ", ".join(f"{name} bigint" for name in _NOTHING_OPEN)
-    return map_records(aggregate(summaries, ["run_folder"], gathered), chain, f"{key}, {state}")
+    def chain(summaries: Iterator[Record]) -> Iterator[Record]:
+        for _, run in groupby(summaries, itemgetter("run_folder")):
+            state = _NOTHING_OPEN
+            for summary in run:
+                yield summary | state
+                case = _n_joining(summary["room_needed"], state, limit)
+                continued = _NOTHING_OPEN if summary["n_opened"][case] else state
+                state = {
+                    "open_shard": state["open_shard"] + summary["n_opened"][case],
+                    "open_bytes": continued["open_bytes"] + summary["last_bytes"][case],
+                    "open_records": continued["open_records"] + summary["last_records"][case],
+                }
+
+    schema = f"{_STRETCH_SCHEMA}, {typed('array<bigint>', *_OUTCOMES)}"
+    summaries = map_records(stretches.select(*_STRETCH, "weight"), summarise, schema)
+    in_order = summaries.repartition("run_folder").sortWithinPartitions(_STRETCH)
+    return map_record_stream(in_order, chain, f"{_STRETCH_SCHEMA}, {typed('bigint', *_NOTHING_OPEN)}")

@@ -4,89 +4,97 @@ A patch is scored as it is, thousands of pixels per model call. Its pixels never
 are never shuffled and their order cannot be lost.
 """
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.batches import Record, as_numpy, map_records
-from landloom.functions.bands import BANDS, HAS_ALL_BANDS, HAS_NDVI, IS_CLEAR, IS_SCORABLE, reflectance
-from landloom.functions.classes import CLASS_COUNTS, CLASS_NAMES, PROBABILITIES, count_by_class, first_largest
+from landloom.batches import Columns, Record, as_numpy, map_batches, typed
+from landloom.functions.bands import BANDS, bands_where, is_clear, is_scorable, reflectances
+from landloom.functions.classes import (
+    CLASS_COUNTS,
+    CLASS_NAMES,
+    N_CLASSES,
+    PROBABILITIES,
+    commonest_class,
+    count_by_class,
+    probabilities_without_nan,
+    total_count,
+)
 from landloom.functions.geometry import CELL
-from landloom.functions.paths import shard_key
-from landloom.functions.sql import aggregate, double, nan_as_null
-from landloom.model import N_CLASSES, Model, classify, scorable
+from landloom.model import Model, classify, scorable
 from landloom.operators.observations import SAMPLE_KEY
 from landloom.operators.patches import (
     PATCH_KEY,
     PATCH_KEY_SCHEMA,
-    band_stack,
-    explode_pixels,
+    PatchBatch,
+    count_pixels,
+    explode_lists,
     keep_sound,
+    keyed_pixels,
     once_each,
     screen_patches,
 )
 from landloom.operators.skew import Groups, per_group
+from landloom.sources.record_files import PREDICTION_LISTS
 
-PREDICTION_LISTS = "prediction array<bigint>, " + ", ".join(f"{name} array<float>" for name in PROBABILITIES)
-_MEANS = tuple(f"mean_{name}" for name in (*CLASS_NAMES, "confidence"))
-SCORED_PATCH = (
-    f"{PATCH_KEY_SCHEMA}, {PREDICTION_LISTS}, n_scorable int, "
-    f"{', '.join(f'{name} double' for name in _MEANS)}, reason string"
-)
+PREDICTED = ("prediction", *PROBABILITIES)
 
+_MEANS = tuple(f"mean_{name}" for name in CLASS_NAMES)
 
-def score_pixels(pixels: DataFrame, model: Model, stored_values: bool = False) -> DataFrame:
-    """Add ``prediction``, the three probabilities and ``confidence`` to rows with six bands.
 
-    The bands are reflectances unless ``stored_values`` is set. A pixel that is not scorable gets class
-    0 and null probabilities.
+def score_pixels(pixels: DataFrame, model: Model) -> DataFrame:
+    """Add ``prediction``, the three probabilities and ``confidence`` to rows with six reflectances.
+
+    A pixel that is not scorable gets class 0 and null probabilities.
     """
-    names = ("prediction", *PROBABILITIES, "confidence")
+    names = (*PREDICTED, "confidence")
 
+    @F.arrow_udf(f"prediction bigint, {typed('double', *PROBABILITIES, 'confidence')}")
     def predict(*bands: pa.Array) -> pa.Array:
-        classes, probabilities = classify(model, [as_numpy(band) for band in bands])
+        classes, probabilities = classify(model, np.stack([as_numpy(band) for band in bands]))
         columns = (classes, *probabilities, probabilities.max(axis=0))
         return pa.StructArray.from_arrays([pa.array(column, from_pandas=True) for column in columns], names)
 
-    schema = "prediction bigint, " + ", ".join(f"{name} double" for name in names[1:])
-    bands = (F.expr(reflectance(band) if stored_values else band) for band in BANDS)
-    scored = pixels.withColumn("score", F.arrow_udf(predict, schema)(*bands))
-    return scored.selectExpr(*pixels.columns, "score.*")
+    return pixels.withColumn("score", predict(*BANDS)).select("*", "score.*").drop("score")
 
 
-def predict_patch(model: Model, bands: np.ndarray) -> Record:
-    """A patch's lists of classes and probabilities, with their means over the scorable pixels."""
-    classes, probabilities = classify(model, bands)
-    usable = probabilities[:, ~np.isnan(probabilities[0])]
-    means = dict(zip(_MEANS, (*usable.mean(axis=1), usable.max(axis=0).mean()))) if usable.size else {}
-    lists = dict(zip(PROBABILITIES, probabilities.astype(np.float32)), prediction=classes)
-    return lists | means | {"n_scorable": usable.shape[1]}
+def score_patches(patches: DataFrame, model: Model) -> DataFrame:
+    """Each distinct patch's lists of classes and probabilities, with their means over the scorable pixels.
 
+    A patch that is not sound gets a ``reason`` and empty lists.
+    """
 
-def score_patches(patches: DataFrame, model: Model) -> DataFrame:
-    """One prediction patch for each distinct patch; one that is not sound gets a ``reason`` instead."""
+    def score(batch: pa.RecordBatch) -> Columns:
+        pixels = PatchBatch(batch)
+        classes, probabilities = classify(model, pixels.bands)
+        used = ~np.isnan(probabilities[0])
+        lists = dict(zip(PREDICTED, map(pixels.lists, (classes, *probabilities.astype(np.float32)))))
+        return lists | dict(zip(_MEANS, pixels.means(probabilities, used))) | {"n_scorable": pixels.per_patch(used)}
 
-    def score(patch: Record) -> Iterator[Record]:
-        yield patch if patch["reason"] else patch | predict_patch(model, band_stack(patch))
+    schema = f"{PATCH_KEY_SCHEMA}, {PREDICTION_LISTS}, n_scorable int, {typed('double', *_MEANS)}, reason string"
+    return map_batches(screen_patches(patches).withColumns(bands_where(F.isnull("reason"))), score, schema)
 
-    return map_records(screen_patches(patches), score, SCORED_PATCH)
 
+def predict_patch(model: Model, bands: np.ndarray) -> Record:
+    """The lists of classes and probabilities of one patch, with its scorable pixels and their mean confidence."""
+    classes, probabilities = classify(model, bands)
+    confidences = probabilities.max(axis=0)[~np.isnan(probabilities[0])]
+    lists = dict(zip(PREDICTED, (classes, *probabilities.astype(np.float32))))
+    return lists | {"n_scorable": len(confidences), "mean_confidence": confidences.mean() if len(confidences) else None}
 
-def explode_predictions(patches: DataFrame, kept: list[str]) -> DataFrame:
+
+def explode_predictions(patches: DataFrame, kept: Sequence[str]) -> DataFrame:
     """One row per pixel of prediction patches, with null for the NaN of a pixel that was not scorable."""
-    lists = f"posexplode(arrays_zip(prediction, {', '.join(PROBABILITIES)})) AS (idx, pixel)"
-    probabilities = (nan_as_null(f"pixel.{name}") for name in PROBABILITIES)
-    return patches.selectExpr(*kept, lists).selectExpr(*kept, "idx", "pixel.prediction", *probabilities)
+    return explode_lists(patches, PREDICTED, kept).withColumns(probabilities_without_nan())
 
 
 def keyed_predictions(patches: DataFrame, model: Model) -> DataFrame:
     """One scored row per pixel of the sound patches, with the ``pixel_key`` that restores its place."""
-    pixels = explode_predictions(score_patches(keep_sound(patches), model), list(PATCH_KEY))
-    key = f"concat({shard_key()}, ',', end_offset, ',', idx) AS pixel_key"
-    return pixels.selectExpr(*PATCH_KEY, "idx", key, "prediction", *PROBABILITIES)
+    return keyed_pixels(score_patches(patches, model), PREDICTED).withColumns(probabilities_without_nan())
 
 
 def compare_models(patches: DataFrame, models: Mapping[str, Model], baseline: str) -> DataFrame:
@@ -96,50 +104,53 @@ def compare_models(patches: DataFrame, models: Mapping[str, Model], baseline: st
     """
     if baseline not in models:
         raise ValueError(f"there is no model named {baseline!r}")
-    others = {name: model for name, model in models.items() if name != baseline}
+    others, n_pairs = [name for name in models if name != baseline], N_CLASSES**2
 
-    def compare(patch: Record) -> Iterator[Record]:
-        bands = band_stack(patch)
-        bands = bands[:, scorable(bands)]
+    def compare(batch: pa.RecordBatch) -> Columns:
+        pixels = PatchBatch(batch)
+        used = scorable(pixels.bands)
+        bands, patch = pixels.bands[:, used], np.arange(len(batch)).repeat(pixels.lengths)[used]
         base_classes, base_probabilities = classify(models[baseline], bands)
-        for name, model in others.items():
-            classes, probabilities = classify(model, bands)
-            pairs, gaps = base_classes * N_CLASSES + classes, np.abs(probabilities - base_probabilities).max(axis=0)
-            yield patch | {"model_name": name, "counts": np.bincount(pairs), "gaps": np.bincount(pairs, gaps).astype(float)}
-
-    schema = f"{PATCH_KEY_SCHEMA}, model_name string, counts array<bigint>, gaps array<double>"
-    tables = map_records(keep_sound(patches), compare, schema).dropDuplicates([*PATCH_KEY, "model_name"])
-    cells = tables.selectExpr("model_name", "posexplode(arrays_zip(counts, gaps)) AS (pair, cell)")
-    totals = aggregate(cells, ["model_name", "pair"], "sum(cell.counts) AS n_pixels", "sum(cell.gaps) AS gap")
-    return totals.where("n_pixels > 0").selectExpr(
-        "model_name",
-        f"int(pair div {N_CLASSES}) AS deployed_class",
-        f"pair % {N_CLASSES} AS other_class",
-        "n_pixels",
-        "n_pixels / sum(n_pixels) OVER (PARTITION BY model_name) AS share",
-        "gap / n_pixels AS mean_gap",
-    )
+        counts, gaps = np.zeros((2, len(batch), len(others) * n_pairs))
+        for number, name in enumerate(others):
+            classes, probabilities = classify(models[name], bands)
+            entry = (patch * len(others) + number) * n_pairs + base_classes * N_CLASSES + classes
+            np.add.at(counts.reshape(-1), entry, 1.0)
+            np.add.at(gaps.reshape(-1), entry, np.abs(probabilities - base_probabilities).max(axis=0))
+        return {"n": pa.array(list(counts)), "gap": pa.array(list(gaps))}
+
+    tables = map_batches(keep_sound(patches), compare, f"{PATCH_KEY_SCHEMA}, n array<bigint>, gap array<double>")
+    entries = explode_lists(once_each(tables), ["n", "gap"], kept=[]).where(F.col("n") > 0)
+    entry, n_pixels = F.col("idx"), F.sum("n")
+    totals = entries.groupBy(
+        F.get(F.lit(others).cast("array<string>"), F.floor(entry / n_pairs).cast("int")).alias("model_name"),
+        F.floor(entry % n_pairs / N_CLASSES).cast("int").alias("deployed_class"),
+        (entry % N_CLASSES).alias("other_class"),
+    ).agg(n_pixels.alias("n_pixels"), (F.sum("gap") / n_pixels).alias("mean_gap"))
+    share = F.col("n_pixels") / F.sum("n_pixels").over(Window.partitionBy("model_name"))
+    return totals.select("model_name", "deployed_class", "other_class", "n_pixels", share.alias("share"), "mean_gap")
 
 
 def estimate_class_shares(patches: DataFrame, model: Model, sample_size: int = 25_000) -> DataFrame:
     """The class shares among scorable pixels, from a repeatable simple random sample.
 
     The sample is the pixels with the lowest hashes of their keys. Knowing the population's size, nearly
-    all others can be passed over as they are read.
+    all others can be passed over as they are read; ten standard deviations of slack leave enough.
     """
-
-    def count(patch: Record) -> Iterator[Record]:
-        yield patch | {"n": int(scorable(band_stack(patch)).sum())}
-
     sound = keep_sound(patches)
-    population = map_records(sound, count, f"{PATCH_KEY_SCHEMA}, n bigint").distinct().selectExpr("sum(n)").first()[0] or 0
-    chance = (sample_size + 10 * sample_size**0.5) / max(population, 1)
-    pixels = explode_pixels(sound, PATCH_KEY).selectExpr("*", "xxhash64(path, end_offset, idx) / pow(2, 64) + 0.5D AS lot")
-    candidates = pixels.where(f"lot <= {double(chance)} AND {IS_SCORABLE}").distinct()
-    sample = candidates.orderBy("lot", *PATCH_KEY, "idx").limit(sample_size)
-    totals = score_pixels(sample, model).selectExpr("count(*) AS n_scored", *count_by_class("prediction"))
-    classes = totals.where("n_scored > 0").selectExpr("n_scored", f"posexplode(array({', '.join(CLASS_COUNTS)}))")
-    return classes.selectExpr("bigint(pos) AS prediction", f"{population}L AS n_population", "n_scored", "col / n_scored AS share")
+    population = once_each(count_pixels(sound)).agg(F.sum("n_scorable")).first()[0] or 0
+    chance = (sample_size + 10 * math.sqrt(sample_size)) / max(population, 1)
+    pixels = explode_lists(sound.withColumn("seed", F.xxhash64(*PATCH_KEY)), BANDS, kept=["seed"])
+    lot = F.xxhash64("seed", "idx") / 2.0**64 + 0.5
+    sample = pixels.where((lot <= chance) & is_scorable()).distinct().orderBy(lot, "seed", "idx").limit(sample_size)
+    totals = score_pixels(sample, model).agg(F.count("*").alias("n_scored"), *count_by_class("prediction"))
+    classes = totals.select("n_scored", F.posexplode(F.array(*CLASS_COUNTS)).alias("code", "n"))
+    return classes.where(F.col("n_scored") > 0).select(
+        F.col("code").cast("bigint").alias("prediction"),
+        F.lit(population).cast("bigint").alias("n_population"),
+        "n_scored",
+        (F.col("n") / F.col("n_scored")).alias("share"),
+    )
 
 
 def vote_by_cell(samples: DataFrame, model: Model) -> DataFrame:
@@ -147,33 +158,30 @@ def vote_by_cell(samples: DataFrame, model: Model) -> DataFrame:
 
     Changes are counted within slices of a cell's history and then between the slices' ends.
     """
-    order, part = ["acquired", *SAMPLE_KEY], (*CELL, "slice")
+    order, current = ["acquired", *SAMPLE_KEY], F.col("prediction")
+    in_slice = Window.partitionBy(*CELL, "slice").orderBy(order)
+    over_slices = Window.partitionBy(*CELL).orderBy("slice")
 
     def tally(rows: DataFrame, groups: Groups) -> DataFrame:
-        history = f"OVER (PARTITION BY {', '.join(part)} ORDER BY {', '.join(order)})"
-        steps = groups.slices(groups.distinct(rows), order).selectExpr(
-            "*", f"lag(prediction) {history} AS earlier", f"lead(prediction) {history} AS later"
+        votes = score_pixels(rows.withColumns(reflectances()), model).select(*CELL, *order, "prediction")
+        steps = groups.slices(groups.distinct(votes), order).withColumns(
+            {"earlier": F.lag(current).over(in_slice), "later": F.lead(current).over(in_slice)}
         )
-        slices = aggregate(
-            steps,
-            part,
+        slices = steps.groupBy(*CELL, "slice").agg(
             *count_by_class("prediction"),
-            "count_if(prediction != earlier) AS n_switches",
-            "max(if(earlier IS NULL, prediction, NULL)) AS opening",
-            "max(if(later IS NULL, prediction, NULL)) AS closing",
+            F.count_if(current != F.col("earlier")).alias("n_switches"),
+            F.max(F.when(F.isnull("earlier"), current)).alias("opening"),
+            F.max(F.when(F.isnull("later"), current)).alias("closing"),
         )
-        joined = slices.selectExpr("*", f"lag(closing) OVER (PARTITION BY {', '.join(CELL)} ORDER BY slice) AS earlier")
-        counts = (f"sum({count}) AS {count}" for count in CLASS_COUNTS)
-        return aggregate(joined, CELL, *counts, "sum(n_switches) + count_if(opening != earlier) AS n_switches")
-
-    def classify_and_tally(rows: DataFrame, groups: Groups) -> DataFrame:
-        return tally(score_pixels(rows, model, stored_values=True).selectExpr(*CELL, *order, "prediction"), groups)
+        joints = slices.withColumn("switched", F.col("opening") != F.lag("closing").over(over_slices))
+        n_switches = F.sum("n_switches") + F.count_if("switched")
+        return joints.groupBy(*CELL).agg(*(F.sum(n).alias(n) for n in CLASS_COUNTS), n_switches.alias("n_switches"))
 
-    usable = samples.where(f"{IS_CLEAR} AND {HAS_ALL_BANDS} AND {HAS_NDVI}").selectExpr(*CELL, *order, *BANDS)
-    return per_group(usable, CELL, classify_and_tally).selectExpr(
+    usable = samples.where(is_clear() & is_scorable()).select(*CELL, *order, *BANDS)
+    return per_group(usable, CELL, tally).select(
         *CELL,
         *CLASS_COUNTS,
-        f"{first_largest(*CLASS_COUNTS)} AS majority_class",
-        f"n_water / ({' + '.join(CLASS_COUNTS)}) AS water_share",
+        commonest_class().alias("majority_class"),
+        (F.col("n_water") / total_count()).alias("water_share"),
         "n_switches",
     )

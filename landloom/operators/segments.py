@@ -8,13 +8,14 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, list_columns, map_records
-from landloom.functions.bands import BANDS, HAS_ALL_BANDS
-from landloom.functions.geometry import CELL
+from landloom.batches import Record, map_records, typed
+from landloom.functions.arithmetic import nan_as_null
+from landloom.functions.bands import BANDS, has_all_bands
 from landloom.model import Model, classify
 from landloom.operators.clumps import label_window, least_linked
-from landloom.operators.tiling import Tiling
+from landloom.operators.tiling import TILE_SCHEMA, Tiling
 
 _ITERATIONS = 5
 _PER_SEGMENT = ("segment_id", "n_cells", "prediction")
@@ -49,11 +50,11 @@ def classify_segments(
         found["confidence"] = probabilities.max(axis=0)
         yield tile | {"position": position} | {name: values[members] for name, values in found.items()}
 
-    lists = f"position array<int>, {list_columns('bigint', *_PER_SEGMENT)}, confidence array<double>"
-    tiles = tiling.gather(composite.where(HAS_ALL_BANDS), BANDS)
-    segmented = map_records(tiles, segment, f"tile_col bigint, tile_row bigint, {lists}")
+    lists = f"position array<int>, {typed('array<bigint>', *_PER_SEGMENT)}, confidence array<double>"
+    tiles = tiling.gather(composite.where(has_all_bands()), BANDS)
+    segmented = map_records(tiles, segment, f"{TILE_SCHEMA}, {lists}")
     cells = tiling.scatter(segmented, [*_PER_SEGMENT, "confidence"])
-    return cells.selectExpr(*CELL, *_PER_SEGMENT, "nanvl(confidence, NULL) AS confidence")
+    return cells.withColumn("confidence", nan_as_null(F.col("confidence")))
 
 
 def _means(values: np.ndarray, members: np.ndarray, n_groups: int) -> np.ndarray:

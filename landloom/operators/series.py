@@ -3,88 +3,103 @@
 All functions take the result of :func:`landloom.operators.observations.select_samples`.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from landloom.batches import as_numpy, list_owners
-from landloom.functions.bands import HAS_NDVI, IS_CLEAR, ndvi
-from landloom.functions.dates import Period
-from landloom.functions.geometry import CELL
-from landloom.functions.sql import aggregate, day, double
-from landloom.operators.composites import clear_composite
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from landloom.batches import Columns, list_fields, list_lengths, list_owners, map_batches, typed
+from landloom.functions.arithmetic import any_of, named
+from landloom.functions.bands import NEAR_INFRARED, RED, has_ndvi, is_clear, ndvi
+from landloom.functions.dates import Period, month_start
+from landloom.functions.geometry import CELL, CELL_SCHEMA
+from landloom.operators.composites import band_medians
 from landloom.operators.observations import SAMPLE_KEY
 from landloom.operators.skew import Groups, per_group
 from landloom.sources.storage import materialize
 
 DAYS_PER_YEAR = 365.25
 
-_BY_CELL = f"PARTITION BY {', '.join(CELL)}"
+_HARMONIC_TERMS = ("level", "trend", "cos_term", "sin_term")
+# Approximate quantiles at these levels and this accuracy are certain to enclose the exact median.
+_AROUND_MEDIAN, _SKETCH_ACCURACY = [0.4995, 0.5005], 10_000
 
 
 def clear_view_gaps(samples: DataFrame, period: Period) -> DataFrame:
     """Per cell, its clear days and months within a closed period, and the longest stretch without one."""
-    days = aggregate(samples, CELL, f"sort_array(collect_set(if({IS_CLEAR}, acquired, NULL))) AS days")
-    gaps = f"""zip_with(
-        array_prepend(transform(days, d -> d + 1), {day(period.start)}),
-        array_append(days, {day(period.end)}),
-        (first, after) -> named_struct('minus_length', datediff(first, after), 'first', first))"""
-    return days.selectExpr("*", f"array_min({gaps}) AS gap").selectExpr(
+
+    def gap(first: Column, after: Column) -> Column:
+        return F.struct(F.datediff(first, after).alias("minus_length"), first.alias("first"))
+
+    cells = samples.groupBy(*CELL).agg(F.sort_array(F.collect_set(F.when(is_clear(), F.col("acquired")))).alias("days"))
+    starts = F.array_prepend(F.transform("days", lambda day: day + 1), F.lit(period.start))
+    ends = F.array_append("days", F.lit(period.end))
+    length = -F.col("longest.minus_length")
+    return cells.withColumn("longest", F.array_min(F.zip_with(starts, ends, gap))).select(
         *CELL,
-        "size(days) AS n_clear_days",
-        "size(array_distinct(transform(days, d -> trunc(d, 'month')))) AS n_clear_months",
-        "-gap.minus_length AS longest_gap",
-        "if(gap.minus_length < 0, gap.first, NULL) AS gap_start",
+        F.size("days").alias("n_clear_days"),
+        F.size(F.array_distinct(F.transform("days", lambda day: F.trunc(day, "month")))).alias("n_clear_months"),
+        length.alias("longest_gap"),
+        F.when(length > 0, F.col("longest.first")).alias("gap_start"),
     )
 
 
-def _clear_ndvi(samples: DataFrame, when: str) -> DataFrame:
-    return samples.where(f"{IS_CLEAR} AND {HAS_NDVI}").selectExpr(*CELL, *SAMPLE_KEY, when, f"{ndvi()} AS ndvi")
+def _clear_ndvi(samples: DataFrame, when: Column) -> DataFrame:
+    return samples.where(is_clear() & has_ndvi()).select(*CELL, *SAMPLE_KEY, when, ndvi().alias("ndvi"))
 
 
 def monthly_ndvi(samples: DataFrame) -> DataFrame:
     """Each cell's median vegetation index by month, interpolated over the months without a clear view."""
+    keys = (*CELL, "month_start")
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
         rows = groups.distinct(rows)
         if groups.hot:
             # An index, unlike a band, has no bound on its distinct values. Clamping to a narrow range that
-            # is certain to hold the middle leaves the median as it is and only few values to count.
-            rows = groups.attach(rows, ["month_start"], middle="percentile_approx(ndvi, array(0.4995, 0.5005), 10000)")
-            rows = rows.selectExpr(*CELL, "month_start", "least(greatest(ndvi, middle[0]), middle[1]) AS ndvi")
-        return aggregate(rows, (*CELL, "month_start"), "count(*) AS n_clear", f"{groups.median('ndvi')} AS ndvi")
-
-    seen = per_group(_clear_ndvi(samples, "trunc(acquired, 'month') AS month_start"), CELL, medians)
-    in_order, month_no = f"({_BY_CELL} ORDER BY month_start)", "(year(month_start) * 12 + month(month_start))"
-    spans = seen.selectExpr(
-        "*",
-        f"coalesce(lead({month_no}) OVER {in_order} - {month_no}, 1) AS span",
-        f"lead(ndvi) OVER {in_order} AS next_ndvi",
-    )
-    return spans.selectExpr("*", "explode(sequence(0, span - 1)) AS step").selectExpr(
+            # holds the middle leaves the median as it is and only few values to count.
+            rows = groups.attach(rows, bounds=F.percentile_approx("ndvi", _AROUND_MEDIAN, _SKETCH_ACCURACY))
+            rows = rows.withColumn("ndvi", F.least(F.greatest("ndvi", F.get("bounds", 0)), F.get("bounds", 1)))
+        return rows.groupBy(*keys).agg(F.count("*").alias("n_clear"), *named(groups.medians("ndvi")))
+
+    return _bridge_months(per_group(_clear_ndvi(samples, month_start()), keys, medians))
+
+
+def _bridge_months(months: DataFrame) -> DataFrame:
+    """After each month, add those up to the cell's next one, with values on the straight line between the two."""
+    history = Window.partitionBy(*CELL).orderBy("month_start")
+    span = F.months_between(F.lead("month_start").over(history), "month_start").cast("int")
+    spans = months.withColumns({"span": F.coalesce(span, F.lit(1)), "next_ndvi": F.lead("ndvi").over(history)})
+    step, value = F.col("step"), F.col("ndvi")
+    bridged = step > 0
+    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
         *CELL,
-        "add_months(month_start, step) AS month_start",
-        "if(step = 0, n_clear, 0) AS n_clear",
-        "if(step = 0, ndvi, ndvi + (next_ndvi - ndvi) * step / span) AS ndvi",
-        "step > 0 AS interpolated",
+        F.add_months("month_start", step).alias("month_start"),
+        F.when(bridged, 0).otherwise(F.col("n_clear")).alias("n_clear"),
+        F.when(bridged, value + (F.col("next_ndvi") - value) * step / F.col("span")).otherwise(value).alias("ndvi"),
+        bridged.alias("interpolated"),
     )
 
 
 def ndvi_change(samples: DataFrame, before: Period, after: Period) -> DataFrame:
-    """The change of the vegetation index between two composites, and how unusual it is among all cells."""
+    """The change of the vegetation index between two composites, and how unusual it is among all cells.
+
+    Both composites come from one shuffle, each from its own masked copy of the two bands.
+    """
     periods = {"before": before.contains(), "after": after.contains()}
-    bands = {f"{b}_{name}": f"if({inside}, {b}, NULL)" for name, inside in periods.items() for b in ("b4", "b5")}
-    both = samples.where(" OR ".join(periods.values())).selectExpr("*", *(f"{v} AS {k}" for k, v in bands.items()))
-    indices = clear_composite(both, bands=list(bands)).selectExpr(
-        *CELL, *(f"{ndvi(f'b4_{name}', f'b5_{name}')} AS ndvi_{name}" for name in periods)
-    )
-    changes = materialize(indices.selectExpr("*", "ndvi_after - ndvi_before AS change").where("change IS NOT NULL"))
-    mean, spread, varied = changes.selectExpr("avg(change)", "stddev_pop(change)", "min(change) < max(change)").first()
-    z_score = f"(change - {double(mean)}) / {double(spread)}" if varied else "double(NULL)"
-    return changes.selectExpr("*", f"{z_score} AS z_score")
+    bands = {
+        f"{band}_{name}": F.when(inside, F.col(band))
+        for name, inside in periods.items()
+        for band in (RED, NEAR_INFRARED)
+    }
+    indices = {f"ndvi_{name}": ndvi(f"{RED}_{name}", f"{NEAR_INFRARED}_{name}") for name in periods}
+    composites = band_medians(samples.where(is_clear() & any_of(periods.values())), {}, bands)
+    changes = composites.select(*CELL, *named(indices)).withColumn("change", F.col("ndvi_after") - F.col("ndvi_before"))
+    changes = materialize(changes.where(F.isnotnull("change")))
+    change = F.col("change")
+    mean, spread, varies = changes.agg(F.avg(change), F.stddev_pop(change), F.min(change) < F.max(change)).first()
+    return changes.withColumn("z_score", (change - mean) / spread if varies else F.lit(None).cast("double"))
 
 
 def fit_seasons(samples: DataFrame, epoch: date, min_days: int = 12, min_span: int = 365) -> DataFrame:
@@ -93,30 +108,30 @@ def fit_seasons(samples: DataFrame, epoch: date, min_days: int = 12, min_span: i
     Samples are averaged by day first, so the calendar bounds what is gathered for a cell.
     """
 
-    def series(rows: DataFrame, groups: Groups) -> DataFrame:
-        daily = aggregate(groups.distinct(rows), (*CELL, "day"), "avg(ndvi) AS ndvi")
-        cells = aggregate(daily, CELL, "collect_list(struct(day, ndvi)) AS days", "max(day) - min(day) AS span")
-        return cells.where(f"size(days) >= {min_days} AND span >= {min_span}")
+    def daily_series(rows: DataFrame, groups: Groups) -> DataFrame:
+        daily = groups.distinct(rows).groupBy(*CELL, "day").agg(F.avg("ndvi").alias("ndvi"))
+        span = F.max("day") - F.min("day")
+        return daily.groupBy(*CELL).agg(F.collect_list(F.struct("day", "ndvi")).alias("days"), span.alias("span"))
 
-    cells = per_group(_clear_ndvi(samples, f"datediff(acquired, {day(epoch)}) AS day"), CELL, series)
-    terms = ", ".join(f"{name} double" for name in ("level", "trend", "cos_term", "sin_term", "amplitude", "rmse"))
-    return cells.mapInArrow(_fit_harmonics, f"grid_col bigint, grid_row bigint, n_days int, {terms}")
+    cells = per_group(_clear_ndvi(samples, F.datediff("acquired", F.lit(epoch)).alias("day")), CELL, daily_series)
+    long_enough = cells.where((F.size("days") >= min_days) & (F.col("span") >= min_span))
+    schema = f"{CELL_SCHEMA}, n_days int, {typed('double', *_HARMONIC_TERMS, 'amplitude', 'rmse')}"
+    return map_batches(long_enough, _fit_harmonics, schema)
 
 
-def _fit_harmonics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_harmonics(batch: pa.RecordBatch) -> Columns:
     """Solve the normal equations of all cells of a batch at once."""
-    for batch in batches:
-        cell, n_days = list_owners(batch["days"]), as_numpy(batch["days"].value_lengths())
-        days, values = map(as_numpy, batch["days"].flatten().flatten())
-        years = days / DAYS_PER_YEAR
-        design = np.stack([np.ones_like(years), years, np.cos(2 * np.pi * years), np.sin(2 * np.pi * years)])
-        gram = np.array([[np.bincount(cell, a * b) for a in design] for b in design]).transpose(2, 0, 1)
-        inverse = np.linalg.pinv(gram, hermitian=True)
-        solution, residuals = np.zeros((4, len(batch))), values
-        # Solving again for the residuals wins back the digits lost where a cell's days lie close together.
-        for _ in range(2):
-            solution += np.einsum("cij,jc->ic", inverse, [np.bincount(cell, term * residuals) for term in design])
-            residuals = values - (design * solution[:, cell]).sum(axis=0)
-        fit = dict(zip(("level", "trend", "cos_term", "sin_term"), solution))
-        quality = {"amplitude": np.hypot(*solution[2:]), "rmse": np.sqrt(np.bincount(cell, residuals**2) / n_days)}
-        yield pa.record_batch({name: batch[name] for name in CELL} | {"n_days": n_days} | fit | quality)
+    cell, n_days = list_owners(batch["days"]), list_lengths(batch["days"])
+    days, values = list_fields(batch["days"])
+    years = days / DAYS_PER_YEAR
+    design = np.stack([np.ones_like(years), years, np.cos(2 * np.pi * years), np.sin(2 * np.pi * years)])
+    gram = np.array([[np.bincount(cell, a * b) for a in design] for b in design]).transpose(2, 0, 1)
+    inverse = np.linalg.pinv(gram, hermitian=True)
+    solution, residuals = np.zeros((len(design), len(batch))), values
+    # Solving again for the residuals wins back the digits lost where a cell's days lie close together.
+    for _ in range(2):
+        solution += np.einsum("cij,jc->ic", inverse, [np.bincount(cell, term * residuals) for term in design])
+        residuals = values - (design * solution[:, cell]).sum(axis=0)
+    fit = dict(zip(_HARMONIC_TERMS, solution))
+    rmse = np.sqrt(np.bincount(cell, residuals**2) / n_days)
+    return fit | {"n_days": n_days, "amplitude": np.hypot(fit["cos_term"], fit["sin_term"]), "rmse": rmse}

@@ -1,30 +1,31 @@
 """Collection-wide summaries from mergeable sketches, for planning runs and checking sensors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from landloom.functions.bands import BANDS, IS_CLEAR, reflectance
-from landloom.functions.sql import aggregate
+from landloom.functions.bands import BANDS, is_clear, reflectance
+from landloom.functions.dates import month_start
 from landloom.operators.observations import SAMPLE_KEY
 
 QUANTILES = {"p02": 0.02, "p50": 0.5, "p98": 0.98}
 
-_MONTH = "trunc(acquired, 'month') AS month_start"
 # 2^15 registers give a standard error of about 0.6%.
 _HLL_BITS = 15
 
 
 def band_quantiles(observations: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The low, middle and high reflectance of each band and month among clear observations."""
-    clear = observations.where(IS_CLEAR).selectExpr(*SAMPLE_KEY, _MONTH, *BANDS).distinct()
-    levels = f"array({', '.join(map(str, QUANTILES.values()))}), {round(1 / rank_error)}"
-    summaries = ", ".join(
-        f"struct('{band.upper()}' AS band, count({band}) AS n_values, percentile_approx({band}, {levels}) AS found)"
-        for band in BANDS
-    )
-    months = aggregate(clear, ["month_start"], f"array({summaries}) AS bands")
-    estimates = (f"{reflectance(f'found[{place}]')} AS {name}" for place, name in enumerate(QUANTILES))
-    bands = months.selectExpr("month_start", "inline(bands)").where("n_values > 0")
-    return bands.selectExpr("month_start", "band", "n_values", *estimates)
+    levels = F.lit(list(QUANTILES.values()))
+
+    def summary(band: str) -> Column:
+        estimates = F.percentile_approx(band, levels, round(1 / rank_error))
+        return F.struct(F.lit(band.upper()).alias("band"), F.count(band).alias("n_values"), estimates.alias("stored"))
+
+    clear = observations.where(is_clear()).select(*SAMPLE_KEY, month_start(), *BANDS).distinct()
+    months = clear.groupBy("month_start").agg(F.array(*map(summary, BANDS)).alias("bands"))
+    bands = months.select("month_start", F.inline("bands")).where(F.col("n_values") > 0)
+    quantiles = {name: reflectance(F.get("stored", place)) for place, name in enumerate(QUANTILES)}
+    return bands.withColumns(quantiles).drop("stored")
 
 
 def clear_coverage(samples: DataFrame, months: int = 12) -> DataFrame:
@@ -32,13 +33,14 @@ def clear_coverage(samples: DataFrame, months: int = 12) -> DataFrame:
 
     The samples are read once; the trailing figure merges the monthly sketches.
     """
-    seen = samples.where(IS_CLEAR).selectExpr(_MONTH, "shiftleft(grid_row, 32) + grid_col AS cell")
-    monthly = aggregate(seen, ["month_start"], f"hll_sketch_agg(cell, {_HLL_BITS}) AS cells")
-    aged = monthly.selectExpr("*", f"explode(sequence(0, {months - 1})) AS age")
-    trailing = aggregate(
-        aged.selectExpr("add_months(month_start, age) AS month_start", "age", "cells"),
-        ["month_start"],
-        "max(if(age = 0, hll_sketch_estimate(cells), NULL)) AS month_cells",
-        "hll_sketch_estimate(hll_union_agg(cells)) AS year_cells",
+    cell = F.shiftleft("grid_row", 32) + F.col("grid_col")
+    monthly = samples.where(is_clear()).groupBy(month_start()).agg(F.hll_sketch_agg(cell, _HLL_BITS).alias("cells"))
+    return (
+        monthly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .groupBy(F.add_months("month_start", "age").alias("month_start"))
+        .agg(
+            F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("cells"))).alias("month_cells"),
+            F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("year_cells"),
+        )
+        .where(F.isnotnull("month_cells"))
     )
-    return trailing.where("month_cells IS NOT NULL")

@@ -6,19 +6,20 @@ are set apart first, and the same work is planned for them with partial aggregat
 and bounded broadcasts. Both plans use every row and give the same results.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.functions.sql import aggregate
+from landloom.functions.arithmetic import named
 from landloom.sources.storage import materialize
 
 HOT_ROWS_SETTING = "spark.landloom.hotGroupRows"
 DEFAULT_HOT_ROWS = 200_000
 # Bounds every broadcast below. Should more groups be hot, the lightest are treated as ordinary ones;
-# none of those can hold more than a millionth of the rows.
-MAX_HOT_GROUPS = 1_000_000
+# none of those can hold more than a hundred-thousandth of the rows.
+MAX_HOT_GROUPS = 100_000
 
 _EXPECTED_HITS = 100
 _BYTES_PER_ROW = 64
@@ -31,21 +32,29 @@ class Groups:
 
     def __init__(self, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self._partition = f"PARTITION BY {', '.join(keys)}"
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows; later steps on the same groups need no further shuffle."""
         return rows.repartition(*self.keys).distinct()
 
-    def median(self, column: str) -> str:
-        """An aggregate for the exact median of a column, nulls skipped."""
-        values, n = f"sort_array(collect_list({column}))", f"count({column})"
-        return f"(double(get({values}, int(({n} - 1) div 2))) + get({values}, int({n} div 2))) / 2"
+    def medians(self, *columns: str) -> dict[str, Column]:
+        """Aggregates for the exact median of each column of finite numbers, nulls skipped.
 
-    def attach(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: str) -> DataFrame:
-        """Add to each row aggregates over its group, or over the part of it that agrees in ``within``."""
-        window = ", ".join([self._partition, *within])
-        return rows.selectExpr("*", *(f"{value} OVER ({window}) AS {name}" for name, value in aggregates.items()))
+        All columns share one list per group, which is much cheaper than a ``median`` buffer for each.
+        """
+        nulls_last = F.lit(math.inf)
+        gathered = F.collect_list(F.struct(*(F.coalesce(name, nulls_last).alias(name) for name in columns)))
+
+        def median(name: str) -> Column:
+            values, middle = F.sort_array(gathered[name]), (F.count(name) - 1) / 2
+            return (F.get(values, F.floor(middle).cast("int")) + F.get(values, F.ceil(middle).cast("int"))) / 2
+
+        return {name: median(name) for name in columns}
+
+    def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add to each row some aggregates over its group."""
+        group = Window.partitionBy(*self.keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table that has at most one row per group."""
@@ -53,44 +62,46 @@ class Groups:
 
     def slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``slice``, which cuts each ordered group into consecutive stretches that fit in a task."""
-        return rows.selectExpr("*", "0 AS slice")
+        return rows.withColumn("slice", F.lit(0))
 
     def number(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         """Number the rows of each group from 0."""
-        place = f"row_number() OVER ({self._partition} ORDER BY {', '.join(order)})"
-        return rows.selectExpr("*", f"{place} - 1L AS {name}")
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order))
+        return rows.withColumn(name, place.cast("bigint") - 1)
 
 
 class HotGroups(Groups):
-    """The same operations for at most ``MAX_HOT_GROUPS`` groups of any size."""
+    """The same operations for groups of any size, of which ``members`` lists at most ``MAX_HOT_GROUPS``."""
 
     hot = True
 
+    def __init__(self, members: DataFrame) -> None:
+        super().__init__(members.columns)
+        self._members = members
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
-    def median(self, column: str) -> str:
+    def medians(self, *columns: str) -> dict[str, Column]:
         # Merges per-task counts of each value, so memory follows the sensor's range and not the depth.
-        return f"median({column})"
+        return {name: F.median(name) for name in columns}
 
-    def attach(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: str) -> DataFrame:
-        keys = [*self.keys, *within]
-        totals = aggregate(rows, keys, *(f"{value} AS {name}" for name, value in aggregates.items()))
-        return rows.join(F.broadcast(totals), keys)
+    def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        return rows.join(F.broadcast(rows.groupBy(*self.keys).agg(*named(aggregates))), self.keys)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        needed = per_key.join(F.broadcast(rows.select(self.keys).distinct()), self.keys, "semi")
+        needed = per_key.join(F.broadcast(self._members), self.keys, "semi")
         return rows.join(F.broadcast(needed), self.keys, how)
 
     def slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        return rows.repartitionByRange(*self.keys, *order).selectExpr("*", "spark_partition_id() AS slice")
+        return rows.repartitionByRange(*self.keys, *order).withColumn("slice", F.spark_partition_id())
 
     def number(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-        sliced, part = materialize(self.slices(rows, order)), [*self.keys, "slice"]
-        sizes = aggregate(sliced, part, "count(*) AS n")
-        starts = sizes.selectExpr(*part, f"sum(n) OVER ({self._partition} ORDER BY slice) - n AS slice_start")
-        numbered = Groups(part).number(sliced, order, name).join(starts, part)
-        return numbered.selectExpr(*rows.columns, f"slice_start + {name} AS {name}")
+        sliced, slice_key = materialize(self.slices(rows, order)), [*self.keys, "slice"]
+        rows_before = F.sum("count").over(Window.partitionBy(*self.keys).orderBy("slice")) - F.col("count")
+        starts = sliced.groupBy(*slice_key).count().select(*slice_key, rows_before.alias("slice_start"))
+        numbered = Groups(slice_key).number(sliced, order, name).join(starts, slice_key)
+        return numbered.select(*rows.columns, (F.col("slice_start") + F.col(name)).alias(name))
 
 
 def per_group(
@@ -104,7 +115,7 @@ def per_group(
     if hot_keys is None:
         return work(rows, Groups(keys))
     ordinary, hot = (rows.join(F.broadcast(hot_keys), list(keys), how) for how in ("anti", "semi"))
-    return work(ordinary, Groups(keys)).unionByName(work(hot, HotGroups(keys)))
+    return work(ordinary, Groups(keys)).unionByName(work(hot, HotGroups(hot_keys)))
 
 
 def skew_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -117,18 +128,17 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int) -> DataFrame
 
     A group at the limit is expected 100 times in the sample and is missed once in a hundred million.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     if _input_bytes(rows) <= limit * _BYTES_PER_ROW:
         return None
     limit = max(1, limit // row_cost)
     fraction = min(1.0, _EXPECTED_HITS / limit)
-    hits = aggregate(rows.selectExpr(*keys).sample(fraction, seed=0), keys, "count(*) AS hits")
-    suspects = materialize(hits.where(f"hits >= {limit * fraction / 2}"))
+    hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    suspects = materialize(hits.where(F.col("count") >= limit * fraction / 2))
     n_suspects = suspects.count()
     if n_suspects > MAX_HOT_GROUPS:
-        suspects = materialize(suspects.orderBy(F.desc("hits")).limit(MAX_HOT_GROUPS))
-    return suspects.drop("hits") if n_suspects else None
+        suspects = materialize(suspects.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS))
+    return suspects.drop("count") if n_suspects else None
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -9,16 +9,18 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.bands import BAND_LIST, BANDS
+from landloom.functions.arithmetic import add_up
+from landloom.functions.bands import BANDS
 from landloom.functions.geometry import CELL
-from landloom.functions.sql import aggregate, double
 
 # The 99.9% point of the chi-squared distribution with six degrees of freedom.
 UNFAMILIAR_DISTANCE = 22.46
 
+# A direction with less than this share of the greatest variance holds only numerical noise.
+_LEAST_VARIANCE_SHARE = 1e-13
 _SEED_SPECTRA = 2048
 _SEED_ATTEMPTS = 4
 _MAX_PASSES = 50
@@ -36,16 +38,17 @@ class Moments(NamedTuple):
 
 def band_moments(cells: DataFrame) -> Moments:
     """The moments of complete cells, in one aggregate; all zero if there are none."""
-    pairs = (f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(BANDS, 2))
-    figures = ", ".join([*(f"avg({band})" for band in BANDS), *pairs])
-    n, values = cells.selectExpr("count(*)", f"array({figures})").first()
+    covariances = (F.covar_pop(a, b) for a, b in combinations_with_replacement(BANDS, 2))
+    n, *values = cells.agg(F.count("*"), *map(F.avg, BANDS), *covariances).first()
     values, covariance = np.nan_to_num(np.array(values, float)), np.zeros((len(BANDS), len(BANDS)))
     covariance[np.triu_indices(len(BANDS))] = values[len(BANDS) :]
     return Moments(n, values[: len(BANDS)], covariance + np.triu(covariance, 1).T)
 
 
-def _projection(means: np.ndarray, direction: np.ndarray) -> str:
-    return " + ".join(f"({band} - {double(mean)}) * {double(w)}" for band, mean, w in zip(BANDS, means, direction))
+def _projections(means: np.ndarray, directions: np.ndarray) -> list[Column]:
+    """The row's six bands, less the means, projected on each direction."""
+    centred = [F.col(band) - mean for band, mean in zip(BANDS, means.tolist())]
+    return [add_up(value * weight for value, weight in zip(centred, direction)) for direction in directions.tolist()]
 
 
 class Components(NamedTuple):
@@ -67,36 +70,37 @@ def principal_components(cells: DataFrame) -> Components:
 def project(cells: DataFrame, components: Components, n_kept: int = 3) -> DataFrame:
     """Each cell in the first components, with the share of the variance that they explain."""
     total, kept = components.variances.sum(), components.directions[:n_kept]
-    explained = double(components.variances[:n_kept].sum() / total) if total else "double(NULL)"
-    scores = (f"{_projection(components.means, direction)} AS pc{n}" for n, direction in enumerate(kept, 1))
-    return cells.selectExpr(*CELL, *scores, f"{explained} AS explained")
+    explained = float(components.variances[:n_kept].sum() / total) if total else None
+    scores = (score.alias(f"pc{n}") for n, score in enumerate(_projections(components.means, kept), 1))
+    return cells.select(*CELL, *scores, F.lit(explained).cast("double").alias("explained"))
 
 
 def mark_surveyed(cells: DataFrame, points: DataFrame) -> DataFrame:
     """Add ``surveyed``, true for the cells that hold one of the points."""
-    visited = points.selectExpr(*CELL, "true AS visited").distinct()
-    return cells.join(visited, list(CELL), "left").selectExpr(*cells.columns, "visited IS NOT NULL AS surveyed")
+    visited = points.select(*CELL).distinct().withColumn("surveyed", F.lit(True))
+    return cells.join(visited, list(CELL), "left").fillna({"surveyed": False})
 
 
 def flag_unfamiliar(cells: DataFrame, threshold: float = UNFAMILIAR_DISTANCE) -> DataFrame:
     """Each cell's squared Mahalanobis distance from the surveyed cells; null if they do not span all six bands."""
     n, means, covariance = band_moments(cells.where("surveyed"))
     variances, columns = np.linalg.eigh(covariance)
-    distance = "double(NULL)"
-    if n > len(BANDS) and variances[0] > 1e-13 * variances[-1]:
+    distance = F.lit(None).cast("double")
+    if n > len(BANDS) and variances[0] > _LEAST_VARIANCE_SHARE * variances[-1]:
         whitening = columns / np.sqrt(variances * n / (n - 1))
-        distance = " + ".join(f"pow({_projection(means, direction)}, 2)" for direction in whitening.T)
-    measured = cells.selectExpr(*CELL, "surveyed", f"{distance} AS distance")
-    return measured.selectExpr("*", f"distance > {double(threshold)} AS unfamiliar")
+        distance = add_up(projection**2 for projection in _projections(means, whitening.T))
+    measured = cells.select(*CELL, "surveyed", distance.alias("distance"))
+    return measured.withColumn("unfamiliar", F.col("distance") > threshold)
 
 
-def nearest_centre(centres: np.ndarray) -> str:
-    """An expression for the number of the centre nearest to the row's six bands; null without centres."""
+def nearest_centre(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to the row's six bands; null without centres."""
     if not len(centres):
-        return "int(NULL)"
-    distances = (" + ".join(f"pow({b} - {double(v)}, 2)" for b, v in zip(BANDS, centre)) for centre in centres)
-    options = ", ".join(f"struct({value} AS distance, {number} AS number)" for number, value in enumerate(distances))
-    return f"array_min(array({options})).number"
+        return F.lit(None).cast("int")
+    bands = [F.col(band) for band in BANDS]
+    squares = ([(band - value) ** 2 for band, value in zip(bands, centre)] for centre in centres.tolist())
+    distances = F.array(*map(add_up, squares))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def cluster_centres(cells: DataFrame, k: int = 8, settled: float = 0.01) -> np.ndarray:
@@ -105,15 +109,16 @@ def cluster_centres(cells: DataFrame, k: int = 8, settled: float = 0.01) -> np.n
     The start is chosen by hashing and the sums are exact, so unlike with random seeding the result is
     the same for every partitioning and row order. With fewer than k distinct spectra there are fewer.
     """
-    spectra = cells.selectExpr(*BANDS).distinct().orderBy(F.expr(f"xxhash64({BAND_LIST})"), *BANDS)
+    spectra = cells.select(*BANDS).distinct().orderBy(F.xxhash64(*BANDS), *BANDS)
     seeds = np.array(spectra.take(_SEED_SPECTRA), float).reshape(-1, len(BANDS))
     if len(seeds) <= k:
         return seeds
-    centres, previous = _starting_centres(seeds, k), seeds[:0]
+    no_centres = seeds[:0]
+    centres, previous = _starting_centres(seeds, k), no_centres
     for _ in range(_MAX_PASSES):
         counts, n_moved, sums = _tally_clusters(cells, centres, previous)
         if not counts.all():
-            centres, previous = _extend(seeds, centres[counts > 0], k, np.argmax), seeds[:0]
+            centres, previous = _extend(seeds, centres[counts > 0], k, np.argmax), no_centres
         elif len(previous) and n_moved <= settled * counts.sum():
             return previous
         else:
@@ -123,9 +128,9 @@ def cluster_centres(cells: DataFrame, k: int = 8, settled: float = 0.01) -> np.n
 
 def _tally_clusters(cells: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
     """The cells per centre, how many were nearest to another one before, and their summed bands."""
-    nearest = (f"{nearest_centre(centres)} AS cluster", f"{nearest_centre(previous)} AS before")
-    sums = (f"sum(bigint(rint({band} / {double(_SUM_UNIT)})))" for band in BANDS)
-    totals = aggregate(cells.selectExpr(*BANDS, *nearest), ["cluster"], "count(*)", "count_if(cluster != before)", *sums)
+    assigned = cells.withColumns({"cluster": nearest_centre(centres), "before": nearest_centre(previous)})
+    sums = (F.sum(F.rint(F.col(band) / _SUM_UNIT).cast("bigint")) for band in BANDS)
+    totals = assigned.groupBy("cluster").agg(F.count("*"), F.count_if(F.col("cluster") != F.col("before")), *sums)
     tally = np.zeros((len(centres), 2 + len(BANDS)))
     for cluster, *figures in totals.collect():
         tally[cluster] = figures

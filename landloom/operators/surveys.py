@@ -3,33 +3,28 @@
 from collections.abc import Iterator
 
 import numpy as np
-from numpy.polynomial import chebyshev
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landloom.batches import Record, map_records
-from landloom.functions.bands import BAND_LIST, BANDS, IS_CLEAR, ndvi, reflectance
-from landloom.functions.classes import PROBABILITIES
+from landloom.functions.bands import BANDS, is_clear, ndvi, reflectance
+from landloom.functions.classes import N_CLASSES
 from landloom.functions.dates import year_earlier
-from landloom.functions.geometry import CELL, EXPORT_REGION, Region
-from landloom.functions.sql import aggregate, double
-from landloom.model import N_CLASSES
+from landloom.functions.geometry import CELL, CELL_SCHEMA, EXPORT_REGION, Region
 from landloom.operators.composites import median_reflectances
 from landloom.operators.maps import PIXEL, classed_pixels, map_dates
 from landloom.operators.observations import SAMPLE_KEY
 from landloom.operators.skew import Groups, per_group, skew_join
 
-LEAST_PROBABILITY = 0.000001
-# Calibration exponents range from the inverse of this number up to it.
-GREATEST_EXPONENT = 10.0
-
-# Chebyshev points on [-1, 1], which stands for the range of the exponent on a logarithmic scale.
-_NODES = chebyshev.chebpts2(49)
+_VISIT = (*CELL, "surveyed_on")
+# About how many visits a sample of a much surveyed cell serves.
+_VISITS_PER_SAMPLE = 20
 
 
 def labelled_points(field_points: DataFrame, region: Region = EXPORT_REGION) -> DataFrame:
     """The points inside the region whose class is a known one, each with its grid cell."""
-    known = f"land_class >= 0 AND land_class < {N_CLASSES}"
-    return field_points.where(f"{region.contains()} AND {known}").selectExpr("*", *region.cell())
+    is_labelled = region.contains() & F.col("land_class").between(0, N_CLASSES - 1)
+    return field_points.where(is_labelled).withColumns(region.cell())
 
 
 def match_with_maps(points: DataFrame, map_pixels: DataFrame) -> DataFrame:
@@ -37,129 +32,72 @@ def match_with_maps(points: DataFrame, map_pixels: DataFrame) -> DataFrame:
 
     Points that agree in map, cell and class travel as one row with their count ``n``.
     """
-    current = f"array_max(filter({map_dates(map_pixels)}, d -> d <= surveyed_on)) AS time_start"
-    visits = aggregate(points.selectExpr("*", current), (*PIXEL, "land_class"), "count(*) AS n")
+    current_map = F.array_max(F.filter(map_dates(map_pixels), lambda day: day <= F.col("surveyed_on")))
+    visits = points.groupBy(current_map.alias("time_start"), *CELL, "land_class").agg(F.count("*").alias("n"))
     return visits.join(classed_pixels(map_pixels).withColumnRenamed("land_class", "map_class"), list(PIXEL))
 
 
-def confusion_table(points: DataFrame, map_pixels: DataFrame) -> DataFrame:
-    """Per map, the nine combinations of surveyed and mapped class with the accuracies that follow from them."""
-    cells = ", ".join(
-        f"struct({surveyed} AS land_class, {mapped} AS map_class, "
-        f"sum(if(land_class = {surveyed} AND map_class = {mapped}, n, 0)) AS n_points)"
-        for surveyed in range(N_CLASSES)
-        for mapped in range(N_CLASSES)
-    )
-    maps = aggregate(match_with_maps(points, map_pixels), ["time_start"], f"array({cells}) AS cells")
-
-    def total(condition: str) -> str:
-        return f"aggregate(cells, 0L, (total, c) -> total + if({condition}, c.n_points, 0))"
-
-    return maps.selectExpr("*", "inline(cells)").selectExpr(
-        "time_start",
-        "land_class",
-        "map_class",
-        "n_points",
-        f"try_divide(n_points, {total('c.land_class = land_class')}) AS share_of_surveyed",
-        f"try_divide(n_points, {total('c.map_class = map_class')}) AS share_of_mapped",
-        f"{total('c.land_class = c.map_class')} / {total('true')} AS overall_accuracy",
-    )
-
-
-def calibrate(points: DataFrame, map_pixels: DataFrame) -> DataFrame:
-    """Per map, the exponent for its probabilities that gives the least log loss on the surveyed points.
-
-    The loss is convex and very smooth in the exponent. Its value and slope at 49 Chebyshev points fix
-    the whole curve to about ten digits, so one pass over the points replaces an iterative search.
-    """
-    logs = [f"ln(greatest(double({name}), {double(LEAST_PROBABILITY)}))" for name in PROBABILITIES]
-    gaps = (f"{value} - greatest({', '.join(logs)}) AS gap{code}" for code, value in enumerate(logs))
-    exponents = ", ".join(map(double, GREATEST_EXPONENT**_NODES))
-    cases = (
-        match_with_maps(points, map_pixels)
-        .selectExpr("time_start", "n", "land_class", *gaps)
-        .selectExpr("*", "array(gap0, gap1, gap2)[land_class] AS own", f"posexplode(array({exponents})) AS (node, a)")
-        .selectExpr("*", *(f"exp(a * gap{code}) AS odds{code}" for code in range(N_CLASSES)))
-    )
-    total = "(odds0 + odds1 + odds2)"
-    slope = " + ".join(f"(gap{code} - own) * odds{code}" for code in range(N_CLASSES))
-    at_nodes = aggregate(
-        cases,
-        ["time_start", "node"],
-        "sum(n) AS n_points",
-        f"sum(n * (ln({total}) - a * own)) / sum(n) AS loss",
-        f"sum(n * ({slope}) / {total}) / sum(n) AS slope",
-    )
-    keys = ["time_start", "n_points"]
-    curves = aggregate(at_nodes, keys, "sort_array(collect_list(struct(node, loss, slope))) AS curve")
-    schema = "time_start date, n_points bigint, exponent double, loss_before double, loss_after double"
-    return map_records(curves.selectExpr(*keys, "curve.loss", "curve.slope"), _lowest_point, schema)
-
-
-def _lowest_point(curve: Record) -> Iterator[Record]:
-    loss, slope = (chebyshev.Chebyshev.fit(_NODES, curve[name], len(_NODES) - 1) for name in ("loss", "slope"))
-    low, high = -1.0, 1.0
-    if not curve["slope"].any():
-        low = high = 0.0
-    elif curve["slope"][0] >= 0:
-        high = low
-    elif curve["slope"][-1] <= 0:
-        low = high
-    while high - low > 1e-14:
-        middle = (low + high) / 2
-        low, high = (low, middle) if slope(middle) > 0 else (middle, high)
-    least = max(0.0, min(loss(low), loss(0.0)))
-    yield curve | {"exponent": GREATEST_EXPONENT**low, "loss_before": loss(0.0), "loss_after": least}
-
-
 def composite_at_points(points: DataFrame, samples: DataFrame) -> DataFrame:
     """For each labelled point with a date, the median composite of its cell over the year before that date.
 
     Points of one cell and day share their composite, so a sample serves at most one year of days however
     many points there are. In a deep cell even that is avoided by sliding through its history.
     """
-    points, visit = points.where("surveyed_on IS NOT NULL"), [*CELL, "surveyed_on"]
-    visits = aggregate(points, CELL, "sort_array(collect_set(surveyed_on)) AS days")
+    points = points.where(F.isnotnull("surveyed_on"))
+    visits = points.groupBy(*CELL).agg(F.sort_array(F.collect_set("surveyed_on")).alias("days"))
+    in_year_before = (F.col("acquired") >= year_earlier("surveyed_on")) & (F.col("acquired") < F.col("surveyed_on"))
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
         if groups.hot:
             return _sliding_medians(groups.distinct(rows), visits)
-        paired = groups.join(groups.distinct(rows), visits).selectExpr(*rows.columns, "explode(days) AS surveyed_on")
-        used = paired.where(f"acquired < surveyed_on AND acquired >= {year_earlier('surveyed_on')}")
-        return aggregate(used, visit, "count(*) AS n_clear", *median_reflectances(groups))
-
-    clear = samples.where(IS_CLEAR).selectExpr(*CELL, *SAMPLE_KEY, "acquired", *BANDS)
-    return skew_join(points, per_group(clear, CELL, medians, row_cost=20), visit, "left").selectExpr(
-        "point_id", *CELL, "land_class", "coalesce(n_clear, 0) AS n_clear", *BANDS, f"{ndvi()} AS ndvi"
+        visited = groups.join(groups.distinct(rows), visits)
+        used = visited.select(*rows.columns, F.explode("days").alias("surveyed_on")).where(in_year_before)
+        return used.groupBy(*_VISIT).agg(F.count("*").alias("n_clear"), *median_reflectances(groups))
+
+    clear = samples.where(is_clear()).select(*CELL, *SAMPLE_KEY, "acquired", *BANDS)
+    composites = per_group(clear, CELL, medians, row_cost=_VISITS_PER_SAMPLE)
+    return skew_join(points, composites, _VISIT, "left").select(
+        "point_id", *CELL, "land_class", F.zeroifnull("n_clear").alias("n_clear"), *BANDS, ndvi().alias("ndvi")
     )
 
 
 def _sliding_medians(samples: DataFrame, visits: DataFrame) -> DataFrame:
     """Medians from each band's tally by day and value, whose size the calendar and the sensor's range bound."""
-
-    def slide(band: Record) -> Iterator[Record]:
-        values, codes = np.unique(band["value"].astype(np.float64), return_inverse=True)
-        counts, entered, left = np.zeros(len(values), np.int64), 0, 0
-        for visit, start, end in zip(band["days"], *np.searchsorted(band["day"], [band["starts"], band["ends"]])):
-            np.add.at(counts, codes[entered:end], band["n"][entered:end])
-            np.subtract.at(counts, codes[left:start], band["n"][left:start])
-            entered, left = end, start
-            ranks = np.cumsum(counts * ~np.isnan(values))
-            middle = np.searchsorted(ranks, [(ranks[-1] - 1) // 2, ranks[-1] // 2], side="right")
-            median = values[middle].mean() if ranks[-1] else None
-            yield band | {"surveyed_on": visit, "n_clear": counts.sum(), "median": median}
-
-    values = samples.selectExpr(*CELL, "unix_date(acquired) AS day", f"posexplode(array({BAND_LIST})) AS (band, value)")
-    tally = aggregate(values, values.columns, "count(*) AS n")
-    bands = aggregate(tally, (*CELL, "band"), "sort_array(collect_list(struct(day, value, n))) AS tally")
-    bands = bands.join(visits, list(CELL)).selectExpr(
+    values = samples.select(
+        *CELL, F.unix_date("acquired").alias("day"), F.posexplode(F.array(*BANDS)).alias("band", "value")
+    )
+    tallies = (
+        values.groupBy(values.columns)
+        .count()
+        .groupBy(*CELL, "band")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "value", "count"))).alias("tally"))
+    )
+    histories = tallies.join(visits, list(CELL)).select(
         *CELL,
         "band",
-        *(f"tally.{name}" for name in ("day", "value", "n")),
+        "tally.day",
+        "tally.value",
+        "tally.count",
         "days",
-        f"transform(days, d -> unix_date({year_earlier('d')})) AS starts",
-        "transform(days, d -> unix_date(d)) AS ends",
+        F.transform("days", lambda day: F.unix_date(year_earlier(day))).alias("starts"),
+        F.transform("days", F.unix_date).alias("ends"),
     )
-    schema = "grid_col bigint, grid_row bigint, surveyed_on date, band int, n_clear bigint, median double"
-    medians = (f"{reflectance(f'max(if(band = {place}, median, NULL))')} AS {b}" for place, b in enumerate(BANDS))
-    return aggregate(map_records(bands, slide, schema), (*CELL, "surveyed_on"), "max(n_clear) AS n_clear", *medians)
+    found = map_records(histories, _slide, f"{CELL_SCHEMA}, surveyed_on date, band int, n_clear bigint, median double")
+    medians = (F.max(F.when(F.col("band") == place, F.col("median"))) for place in range(len(BANDS)))
+    bands = (reflectance(median).alias(band) for band, median in zip(BANDS, medians))
+    return found.groupBy(*_VISIT).agg(F.max("n_clear").alias("n_clear"), *bands)
+
+
+def _slide(history: Record) -> Iterator[Record]:
+    """Move a window of one year over a band's history, keeping a count of each value that is inside."""
+    values, codes = np.unique(history["value"].astype(np.float64), return_inverse=True)
+    starts, ends = np.searchsorted(history["day"], [history["starts"], history["ends"]])
+    counts, entered, left = np.zeros(len(values), np.int64), 0, 0
+    for visit, start, end in zip(history["days"], starts, ends):
+        np.add.at(counts, codes[entered:end], history["count"][entered:end])
+        np.subtract.at(counts, codes[left:start], history["count"][left:start])
+        entered, left = end, start
+        ranks = np.cumsum(counts * ~np.isnan(values))
+        middle = np.searchsorted(ranks, [(ranks[-1] - 1) // 2, ranks[-1] // 2], side="right")
+        median = values[middle].mean() if ranks[-1] else None
+        yield history | {"surveyed_on": visit, "n_clear": counts.sum(), "median": median}

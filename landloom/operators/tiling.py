@@ -7,30 +7,33 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from landloom.batches import Record
-from landloom.functions.sql import aggregate, floor_div
+from landloom.functions.geometry import CELL
 
 TILE = ("tile_col", "tile_row")
+TILE_SCHEMA = "tile_col bigint, tile_row bigint"
 MAP_TILE = ("time_start", *TILE)
-MAP_TILE_SCHEMA = "time_start date, tile_col bigint, tile_row bigint"
+MAP_TILE_SCHEMA = f"time_start date, {TILE_SCHEMA}"
 # What a tile of a class map holds besides the classes 0 to 2.
 ABSENT, HOLE = -1, 3
 
+_CLASS_CODES = HOLE + 1
 # A cell id orders cells by row and then column. The whole globe needs 21 of the 30 bits per axis.
 _AXIS_BITS = 30
-_CENTRE = 1 << _AXIS_BITS - 1
+_AXIS_CENTRE = 1 << (_AXIS_BITS - 1)
 
 
-def id_col(cell_id: str) -> str:
+def id_col(cell_id: str) -> Column:
     """The ``grid_col`` of a cell id."""
-    return f"(({cell_id} & {(1 << _AXIS_BITS) - 1}) - {_CENTRE})"
+    return F.pmod(cell_id, 1 << _AXIS_BITS) - _AXIS_CENTRE
 
 
-def id_row(cell_id: str) -> str:
+def id_row(cell_id: str) -> Column:
     """The ``grid_row`` of a cell id."""
-    return f"shiftright({cell_id}, {_AXIS_BITS})"
+    return F.shiftright(cell_id, _AXIS_BITS)
 
 
 @dataclass(frozen=True)
@@ -52,60 +55,60 @@ class Tiling:
         """The side of a tile with its margin."""
         return self.side + 2 * self.margin
 
-    @property
-    def core(self) -> tuple[slice, slice]:
-        """The index that takes the core out of a window."""
-        return (slice(self.margin, self.margin + self.side),) * 2
-
     def core_mask(self) -> np.ndarray:
         """A window that is true on the core."""
         return np.pad(np.ones((self.side, self.side), bool), self.margin)
 
+    def assign_home(self, cells: DataFrame) -> DataFrame:
+        """Add the ``tile_col`` and ``tile_row`` of the core that holds each cell, and its ``position`` there."""
+        homes = {tile: F.floor(F.col(axis) / self.side) for tile, axis in zip(TILE, CELL)}
+        return cells.withColumns(homes).withColumn("position", self._position())
+
     def assign(self, cells: DataFrame) -> DataFrame:
-        """Each cell once per window that shows it, with ``tile_col``, ``tile_row`` and ``position``."""
-        for axis in ("col", "row"):
-            first, last = (floor_div(f"grid_{axis} {sign} {self.margin}", self.side) for sign in "-+")
-            tiles = f"explode(sequence({first}, {last}))" if self.margin else first
-            cells = cells.selectExpr("*", f"{tiles} AS tile_{axis}")
-        return cells.selectExpr("*", f"{self.position()} AS position")
-
-    def position(self) -> str:
-        """The position of the row's cell in the window of the row's tile."""
-        col, row = (f"(grid_{axis} - tile_{axis} * {self.side} + {self.margin})" for axis in ("col", "row"))
-        return f"int({row} * {self.window} + {col})"
+        """Like :meth:`assign_home`, with each cell once per window that shows it."""
+        if not self.margin:
+            return self.assign_home(cells)
+        for tile, axis in zip(TILE, CELL):
+            first, last = (F.floor((F.col(axis) + reach) / self.side) for reach in (-self.margin, self.margin))
+            cells = cells.withColumn(tile, F.explode(F.sequence(first, last)))
+        return cells.withColumn("position", self._position())
+
+    def _position(self) -> Column:
+        col, row = (F.col(axis) - F.col(tile) * self.side + self.margin for tile, axis in zip(TILE, CELL))
+        return (row * self.window + col).cast("int")
+
+    def cell_at_position(self) -> list[Column]:
+        """The columns ``grid_col`` and ``grid_row`` of the row's ``position`` in its tile."""
+        offsets = (F.col("position") % self.window, F.floor(F.col("position") / self.window))
+        corner = (F.col(tile) * self.side - self.margin for tile in TILE)
+        return [(start + offset).alias(axis) for axis, start, offset in zip(CELL, corner, offsets)]
 
     def gather(self, cells: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per tile, with a list of the occupied ``position`` values and a parallel list per column."""
         fields = ("position", *columns)
-        tiles = aggregate(self.assign(cells), TILE, f"collect_list(struct({', '.join(fields)})) AS cells")
-        return tiles.selectExpr(*TILE, *(f"cells.{field} AS {field}" for field in fields))
+        tiles = self.assign(cells).groupBy(*TILE).agg(F.collect_list(F.struct(*fields)).alias("cells"))
+        return tiles.select(*TILE, *(f"cells.{field}" for field in fields))
+
+    def scatter(self, tiles: DataFrame, lists: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+        """The inverse of :meth:`gather`: cell rows from a list of ``position`` values and parallel ``lists``."""
+        cells = tiles.select(*kept, *TILE, F.inline(F.arrays_zip("position", *lists)))
+        return cells.select(*kept, *self.cell_at_position(), *lists)
 
     def gather_classes(self, pixels: DataFrame) -> DataFrame:
         """One row per ``time_start`` and tile from pixels with a ``land_class``, packed into four bytes each."""
-        return aggregate(self.assign(pixels), MAP_TILE, "collect_list(position * 4 + land_class) AS codes")
+        code = F.col("position") * _CLASS_CODES + F.col("land_class")
+        return self.assign(pixels).groupBy(*MAP_TILE).agg(F.collect_list(code).alias("codes"))
 
     def class_window(self, tile: Record) -> np.ndarray:
         """The window of a row from :meth:`gather_classes`."""
-        window = np.full(self.window**2, ABSENT, np.int8)
-        window[tile["codes"] >> 2] = tile["codes"] & 3
-        return window.reshape(self.window, self.window)
+        window = np.full((self.window, self.window), ABSENT, np.int8)
+        window.put(*np.divmod(tile["codes"], _CLASS_CODES))
+        return window
 
     def cell_ids(self, tile: Record, positions: np.ndarray) -> np.ndarray:
         """The ids of the cells at some positions of a tile."""
         rows, cols = np.divmod(positions.astype(np.int64), self.window)
-        top, left = (tile[axis] * self.side - self.margin for axis in ("tile_row", "tile_col"))
-        if max(abs(top), abs(left)) + self.window >= _CENTRE:
+        left, top = (tile[axis] * self.side - self.margin for axis in TILE)
+        if max(abs(top), abs(left)) + self.window >= _AXIS_CENTRE:
             raise ValueError(f"cell ({left}, {top}) lies far outside any grid of the Earth")
-        return ((rows + top) << _AXIS_BITS) + cols + left + _CENTRE
-
-    def cell_at(self, position: str = "position") -> tuple[str, str]:
-        """The columns ``grid_col`` and ``grid_row`` of a position in the row's tile."""
-        return (
-            f"tile_col * {self.side} - {self.margin} + {position} % {self.window} AS grid_col",
-            f"tile_row * {self.side} - {self.margin} + {position} div {self.window} AS grid_row",
-        )
-
-    def scatter(self, tiles: DataFrame, lists: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
-        """Cell rows from tile rows that hold a list of ``position`` values and parallel ``lists``."""
-        cells = tiles.selectExpr(*kept, *TILE, f"inline(arrays_zip(position, {', '.join(lists)}))")
-        return cells.selectExpr(*kept, *self.cell_at(), *lists)
+        return ((rows + top) << _AXIS_BITS) + cols + left + _AXIS_CENTRE

@@ -4,23 +4,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.functions.bands import IS_SCORABLE
-from landloom.functions.geometry import EXPORT_REGION, Region
+from landloom.functions.bands import is_scorable
+from landloom.functions.geometry import CELL_SCHEMA, EXPORT_REGION, Region
 from landloom.model import Model
 from landloom.operators.composites import trailing_year_composites
-from landloom.operators.listing import read_requests
 from landloom.operators.observations import select_samples
 from landloom.operators.scoring import score_pixels
 from landloom.sources.versioned import VersionedTable
 
-_MAP = "run_date date, grid_col bigint, grid_row bigint, n_clear bigint, prediction bigint, confidence double"
-
-
-def requested_dates(requests: DataFrame) -> list[date]:
-    """The distinct run dates of the acceptable requests, in order."""
-    dates = read_requests(requests).selectExpr("run_date").distinct().collect()
-    return sorted(row.run_date for row in dates if row.run_date)
+_MAP_SCHEMA = f"run_date date, {CELL_SCHEMA}, n_clear bigint, prediction bigint, confidence double"
 
 
 def backfill(
@@ -36,11 +30,11 @@ def backfill(
     Neighbouring dates share one scan and one shuffle. Each pass is committed on its own, also for dates
     without imagery, so a restart skips every finished date.
     """
-    maps = VersionedTable(observations.sparkSession, f"{output}/backfilled_maps", _MAP, "run_date")
+    maps = VersionedTable(observations.sparkSession, f"{output}/backfilled_maps", _MAP_SCHEMA, F.col("run_date"))
     finished = maps.versions()
     pending = sorted({run_date for run_date in run_dates if run_date.isoformat() not in finished})
     for start in range(0, len(pending), dates_per_pass):
         dates = pending[start : start + dates_per_pass]
         composites = trailing_year_composites(select_samples(observations, region=region), dates)
-        maps.replace(score_pixels(composites.where(IS_SCORABLE), model), map(date.isoformat, dates))
+        maps.replace(score_pixels(composites.where(is_scorable()), model), map(date.isoformat, dates))
     return maps.read({run_date.isoformat() for run_date in run_dates})

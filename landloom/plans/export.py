@@ -1,5 +1,6 @@
 """Exporting the yearly composite as patches: record files with a sidecar, or a table."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -11,19 +12,20 @@ from pyspark.sql import functions as F
 
 from landloom.batches import Record, map_records
 from landloom.functions import paths
-from landloom.functions.bands import BANDS, IS_CLEAR
+from landloom.functions.arithmetic import zero_padded
+from landloom.functions.bands import BANDS, bands_where, float_bands, is_clear
 from landloom.functions.dates import trailing_year
-from landloom.functions.geometry import CELL, EXPORT_REGION, Region
-from landloom.functions.sql import aggregate, zero_padded
+from landloom.functions.geometry import EXPORT_REGION, Region
 from landloom.operators.composites import band_medians, clear_composite
 from landloom.operators.observations import select_samples
 from landloom.operators.patches import dense_list, pack_patches
+from landloom.operators.sidecars import PATCH_NUMBERS
 from landloom.operators.tiling import Tiling
 from landloom.sources.examples import BAND_FEATURES, decode_example, encode_example
 from landloom.sources.framing import FRAME_OVERHEAD
-from landloom.sources.record_files import read_indexed, write_examples
+from landloom.sources.record_files import BAND_LISTS, read_indexed, write_examples
 from landloom.sources.storage import qualified, read_json, replacing, write_json
-from landloom.sources.tables import band_columns, write_table
+from landloom.sources.tables import write_table
 
 # The limits of an export: the side of a patch, the bytes of a file and the pixels of a region.
 PATCH_SIDE = 256
@@ -31,6 +33,8 @@ MAX_FILE_BYTES = 100_000_000
 MAX_PIXELS = 10**12
 
 SIDECAR_NAME = f"{paths.INPUT_PREFIX}layout{paths.SIDECAR_SUFFIX}"
+# The sidecar names every written patch. At the standard side, the largest region has half this many.
+MAX_LISTED_PATCHES = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -51,14 +55,20 @@ class ExportLayout:
     @property
     def patches_per_row(self) -> int:
         """The patches from west to east."""
-        return -(-self.region.width // self.patch_side)
+        return math.ceil(self.region.width / self.patch_side)
+
+    @property
+    def total_patches(self) -> int:
+        """The patches that cover the region, whether or not they were seen."""
+        return self.patches_per_row * math.ceil(self.region.height / self.patch_side)
 
     @property
     def patches_per_shard(self) -> int:
         """As many patches as stay under the file limit even if gzip cannot shrink them at all."""
         lists = dict.fromkeys(BAND_FEATURES, np.zeros(self.patch_side**2, np.float32))
         framed = len(encode_example(lists)) + FRAME_OVERHEAD
-        return (self.max_file_bytes - 1) // (framed + framed // 1000 + 64)
+        worst_gzip_overhead = framed // 1000 + 64
+        return (self.max_file_bytes - 1) // (framed + worst_gzip_overhead)
 
     def sidecar(self) -> dict[str, Any]:
         """What a reader needs to put the patches back on the ground."""
@@ -69,7 +79,7 @@ class ExportLayout:
             "pixelSize": self.region.cell_size,
             "patchSize": self.patch_side,
             "patchesPerRow": self.patches_per_row,
-            "totalPatches": self.patches_per_row * -(-self.region.height // self.patch_side),
+            "totalPatches": self.total_patches,
         }
 
 
@@ -83,46 +93,51 @@ def export_imagery(
 
     Returns the index of the written records.
     """
-    samples = select_samples(observations, trailing_year(run_date), layout.region).where(IS_CLEAR)
+    samples = select_samples(observations, trailing_year(run_date), layout.region).where(is_clear())
     return write_shards(composite_tiles(samples, layout), f"{output}/{run_date}", layout)
 
 
 def composite_tiles(samples: DataFrame, layout: ExportLayout) -> DataFrame:
     """The composite by ``patch_no``, unpadded: lists of the occupied positions, their ``n_clear`` and bands."""
-    composite = band_medians(samples, {"n_clear": IS_CLEAR})
-    cells = composite.selectExpr(*CELL, "n_clear", *(f"float({band}) AS {band}" for band in BANDS))
-    tiles = Tiling(layout.patch_side).gather(cells, ("n_clear", *BANDS))
-    return tiles.selectExpr(f"tile_row * {layout.patches_per_row} + tile_col AS patch_no", "*")
+    clear = is_clear()
+    composite = band_medians(samples, {"n_clear": clear}, bands_where(clear)).withColumns(float_bands())
+    tiles = Tiling(layout.patch_side).gather(composite, ("n_clear", *BANDS))
+    return tiles.withColumn("patch_no", F.col("tile_row") * layout.patches_per_row + F.col("tile_col"))
 
 
 def write_shards(tiles: DataFrame, run_folder: str, layout: ExportLayout) -> DataFrame:
     """Write the patches that had a clear view as gzip record files, and then the sidecar.
 
     A shard follows from the patch number alone, so nothing is sorted globally. The sidecar comes last
-    and so marks the export as complete; it lists each shard's patches, because empty ones are skipped.
+    and so marks the export as complete; it lists the written patches, because empty ones are skipped.
     """
+    if layout.total_patches > MAX_LISTED_PATCHES:
+        raise ValueError(f"a sidecar cannot list {layout.total_patches:,} patches; choose a larger patch side")
     folder, tiling = f"{qualified(tiles.sparkSession, run_folder)}/{paths.INPUT_STAGE}", Tiling(layout.patch_side)
-    prefix = f"{folder}/{paths.INPUT_PREFIX}"
 
     def pad(tile: Record) -> Iterator[Record]:
         yield tile | {band: dense_list(tile, band, tiling) for band in BANDS}
 
-    seen = tiles.where("array_max(n_clear) > 0").drop("n_clear")
-    patches = map_records(seen, pad, f"patch_no bigint, {band_columns('array<float>')}").selectExpr(
-        "*", f"{zero_padded(f'patch_no div {layout.patches_per_shard}', paths.SHARD_DIGITS)} AS shard"
+    seen = tiles.where(F.array_max("n_clear") > 0).drop("n_clear")
+    patches = (
+        map_records(seen, pad, f"patch_no bigint, {BAND_LISTS}")
+        .withColumn("shard", zero_padded(F.floor(F.col("patch_no") / layout.patches_per_shard), paths.SHARD_DIGITS))
+        .withColumn("location", F.concat(F.lit(f"{folder}/{paths.INPUT_PREFIX}"), "shard", F.lit(paths.INPUT_SUFFIX)))
     )
-    located = patches.withColumn("location", F.concat(F.lit(prefix), F.expr("shard"), F.lit(paths.INPUT_SUFFIX)))
-    index = write_examples(located, BAND_FEATURES, ["patch_no"], compress=True)
+    index = write_examples(patches, BAND_FEATURES, ["patch_no"], compress=True)
+    _write_sidecar(index, folder, layout)
+    return index
 
-    # One number per patch, which the limit on a region's pixels bounds.
-    shards = dict(sorted(aggregate(index, ["shard"], "sort_array(collect_list(patch_no))").collect()))
+
+def _write_sidecar(index: DataFrame, folder: str, layout: ExportLayout) -> None:
+    """Describe the export. A shard of an earlier one that has no patches this time is left without records."""
+    shards = dict(index.groupBy("shard").agg(F.collect_list("patch_no")).collect())
     earlier = read_json(f"{folder}/{SIDECAR_NAME}") or {}
-    for shard in earlier.get("patchNumbers", {}).keys() - shards.keys():
-        # The shard has no patches this time, so its file now holds no records.
-        with replacing(f"{prefix}{int(shard):0{paths.SHARD_DIGITS}d}{paths.INPUT_SUFFIX}"):
+    for shard in set(earlier.get("shards", ())) - shards.keys():
+        with replacing(f"{folder}/{paths.INPUT_PREFIX}{int(shard):0{paths.SHARD_DIGITS}d}{paths.INPUT_SUFFIX}"):
             pass
-    write_json(f"{folder}/{SIDECAR_NAME}", layout.sidecar() | {"patchNumbers": shards})
-    return index
+    numbers = sorted(number for members in shards.values() for number in members)
+    write_json(f"{folder}/{SIDECAR_NAME}", layout.sidecar() | {"shards": sorted(shards), PATCH_NUMBERS: numbers})
 
 
 def describe_export(index: DataFrame) -> DataFrame:

@@ -1,21 +1,17 @@
 """Loading raw scene samples into the collection that all composites read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landloom.functions.bands import BAND_LIST, BANDS
-from landloom.functions.sql import aggregate
-from landloom.operators.observations import ON_EARTH, SAMPLE_KEY
+from landloom.functions.bands import BANDS
+from landloom.functions.geometry import EARTH
+from landloom.operators.observations import SAMPLE_KEY
 from landloom.sources.storage import exists, qualified
-from landloom.sources.tables import SCHEMAS, clustered, read_parquet
+from landloom.sources.tables import SCHEMAS, clustered, read_parquet, require_columns
 
 REQUIRED_COLUMNS = (*BANDS, "pixel_qa")
 
 _ROW_KEY = ["acquired", *SAMPLE_KEY]
-_REASON = f"""CASE
-    WHEN pixel_qa IS NULL THEN 'no_quality_flags'
-    WHEN coalesce({BAND_LIST}) IS NULL THEN 'no_bands'
-    WHEN NOT {ON_EARTH} THEN 'impossible_position'
-END"""
 
 
 def ingest(observations: DataFrame, folder: str) -> DataFrame:
@@ -24,16 +20,16 @@ def ingest(observations: DataFrame, folder: str) -> DataFrame:
     Only rows that are not stored yet are appended, so loading the same rows again adds nothing and a
     load that was stopped is completed by running it again. Returns the counts per acquisition date.
     """
-    absent = [column for column in REQUIRED_COLUMNS if column not in observations.columns]
-    if absent:
-        raise ValueError(f"the observations lack the columns {', '.join(absent)}")
+    require_columns(observations, REQUIRED_COLUMNS)
     folder = qualified(observations.sparkSession, folder)
-    judged = observations.selectExpr("*", f"{_REASON} AS reason")
+    judged = observations.withColumn("reason", _unusable())
 
-    usable = _not_yet_in(f"{folder}/collection", judged.where("reason IS NULL").drop("reason"))
-    by_date = clustered(usable, "acquired").sortWithinPartitions("acquired", "scene_id", "lat", "lon")
-    by_date.write.mode("append").partitionBy("acquired").parquet(f"{folder}/collection")
-    unusable = _not_yet_in(f"{folder}/quarantine", judged.where("reason IS NOT NULL"))
+    usable = _not_yet_in(f"{folder}/collection", judged.where(F.isnull("reason")).drop("reason"))
+    # A folder per month above those per date lets a reader list a month in one task.
+    by_date = clustered(usable, "acquired").withColumn("month", F.date_format("acquired", "yyyy-MM"))
+    in_order = by_date.sortWithinPartitions("month", "acquired", "scene_id")
+    in_order.write.mode("append").partitionBy("month", "acquired").parquet(f"{folder}/collection")
+    unusable = _not_yet_in(f"{folder}/quarantine", judged.where(F.isnotnull("reason")))
     unusable.write.mode("append").parquet(f"{folder}/quarantine")
     return _counts_by_date(judged, read_collection(observations.sparkSession, folder))
 
@@ -43,19 +39,30 @@ def read_collection(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, SCHEMAS["observations"], f"{folder}/collection")
 
 
+def _unusable() -> Column:
+    return (
+        F.when(F.isnull("pixel_qa"), "no_quality_flags")
+        .when(F.coalesce(*BANDS).isNull(), "no_bands")
+        .when(~EARTH.contains(), "impossible_position")
+    )
+
+
 def _not_yet_in(location: str, rows: DataFrame) -> DataFrame:
     if not exists(location):
         return rows.distinct()
-    first, last = rows.selectExpr("min(acquired)", "max(acquired)").first()
-    stored = read_parquet(rows.sparkSession, rows.schema, location)
-    same_days = stored.where(stored.acquired.between(first, last))
-    return rows.distinct().join(same_days, _ROW_KEY, "anti").selectExpr(*rows.columns)
+    first, last = rows.agg(F.min("acquired"), F.max("acquired")).first()
+    same_days = read_parquet(rows.sparkSession, rows.schema, location).where(F.col("acquired").between(first, last))
+    return rows.distinct().join(same_days, _ROW_KEY, "anti").select(rows.columns)
 
 
 def _counts_by_date(judged: DataFrame, collection: DataFrame) -> DataFrame:
-    rows = aggregate(judged.selectExpr(*_ROW_KEY, "reason IS NOT NULL AS bad"), (*_ROW_KEY, "bad"), "count(*) AS n")
-    counts = ("sum(n) AS n_read", "sum(n - 1) AS n_repeats", "count_if(bad) AS n_quarantined")
-    read = aggregate(rows, ["acquired"], *counts)
-    stored = aggregate(collection, ["acquired"], "count(*) AS n", "count(DISTINCT scene_id) AS scenes")
-    report = read.join(stored, "acquired", "left")
-    return report.selectExpr(*read.columns, "coalesce(n, 0) AS n_stored", "coalesce(scenes, 0) AS n_scenes")
+    distinct_rows = judged.groupBy(*_ROW_KEY, F.isnotnull("reason").alias("is_unusable")).count()
+    read = distinct_rows.groupBy("acquired").agg(
+        F.sum("count").alias("n_read"),
+        (F.sum("count") - F.count("*")).alias("n_repeats"),
+        F.count_if("is_unusable").alias("n_quarantined"),
+    )
+    stored = collection.groupBy("acquired").agg(
+        F.count("*").alias("n_stored"), F.count_distinct("scene_id").alias("n_scenes")
+    )
+    return read.join(stored, "acquired", "left").fillna(0)

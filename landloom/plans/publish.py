@@ -4,21 +4,25 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landloom.batches import typed
 from landloom.functions import paths
-from landloom.functions.classes import PROBABILITIES
-from landloom.functions.sql import nan_as_null
-from landloom.operators.layout import place_scores, winning_pixels
-from landloom.operators.listing import object_catalog, publishable_runs, run_layouts
+from landloom.functions.classes import PROBABILITIES, probabilities_without_nan
+from landloom.operators.layout import Placement, place_predictions, place_scores, winning_pixels
+from landloom.operators.listing import distinct_objects, is_kind, publishable_runs, run_objects
 from landloom.operators.maps import PIXEL
+from landloom.operators.sidecars import run_layouts, written_patch_numbers
 from landloom.operators.skew import skew_join
+from landloom.sources.files import list_runs
+from landloom.sources.record_files import decode_predictions
 from landloom.sources.storage import materialize
 from landloom.sources.tables import SCHEMAS, read_parquet, write_table
 from landloom.sources.versioned import VersionedTable
 
-_IMAGE_PIXELS = (
+_IMAGE_SCHEMA = (
     "run_folder string, x bigint, y bigint, time_start date, lon double, lat double, prediction bigint, "
-    "bare_prob float, veg_prob float, water_prob float, upload string"
+    f"{typed('float', *PROBABILITIES)}, upload string"
 )
 
 
@@ -26,10 +30,10 @@ class Catalog:
     """The published assets, one row per ``asset_id``, and the prediction files of each."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        key = "asset_id string, time_start date"
+        key, by_year = "asset_id string, time_start date", F.year("time_start")
         asset = f"{key}, run_folder string, sidecar string, n_files bigint, n_bytes bigint"
-        self.assets = VersionedTable(spark, f"{folder}/assets", asset, "year(time_start)")
-        self.files = VersionedTable(spark, f"{folder}/asset_files", f"{key}, path string", "year(time_start)")
+        self.assets = VersionedTable(spark, f"{folder}/assets", asset, by_year)
+        self.files = VersionedTable(spark, f"{folder}/asset_files", f"{key}, path string", by_year)
 
     def register(self, assets: DataFrame, files: DataFrame) -> None:
         """Add or replace assets. Their files are recorded first, so that a listed asset always has them."""
@@ -42,48 +46,67 @@ def publish_runs(listing: DataFrame, folder: str) -> DataFrame:
 
     Returns the status of every run; those that cannot be published are stored as ``folder/failures``.
     """
-    objects = object_catalog(listing)
+    objects, is_published = run_objects(distinct_objects(listing)), F.col("status") == "published"
     runs = materialize(publishable_runs(objects))
-    published = runs.where("status = 'published'")
-    files = skew_join(objects.where("kind = 'output_shard'"), published, ["run_folder"])
-    Catalog(listing.sparkSession, folder).register(published, files)
-    write_table(runs.where("status != 'published'").selectExpr("run_folder", "status AS reason"), folder, "failures")
+    files = skew_join(objects.where(is_kind("output_shard")), runs.where(is_published), ["run_folder"])
+    Catalog(listing.sparkSession, folder).register(runs.where(is_published), files)
+    write_table(runs.where(~is_published).select("run_folder", F.col("status").alias("reason")), folder, "failures")
     return runs
 
 
-def _images(spark: SparkSession, folder: str) -> VersionedTable:
-    schema = "run_folder string, upload string"
-    return VersionedTable(spark, f"{folder}/images", schema, f"year({paths.run_date('run_folder')})")
+class ImageCollection:
+    """One dated, georeferenced image per run.
 
-
-def upload_predictions(scores: DataFrame, listing: DataFrame, folder: str) -> DataFrame:
-    """Store each completely scored run as one georeferenced image. Returns the refused runs with the reason.
-
-    The pixels go to a new folder, and then each run's entry in ``folder/images`` is pointed at it. So a
-    second upload replaces its own runs in one step and neither reads nor rewrites the pixels of any other.
+    An upload writes its pixels to a new folder and then points each of its runs at it. So a second upload
+    replaces its own runs in one step and neither reads nor rewrites the pixels of any other. Every upload
+    returns the runs that it refused with the reason, and stores them as ``folder/refused``.
     """
-    placement, upload = place_scores(scores, run_layouts(listing)), uuid.uuid4().hex
-    refused = write_table(placement.refused, folder, "refused")
-    placement.pixels.write.parquet(f"{folder}/pixels/upload={upload}")
-    entries = placement.accepted.selectExpr("run_folder", f"'{upload}' AS upload")
-    _images(scores.sparkSession, folder).upsert(entries, ["run_folder"])
-    return refused
 
-
-def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """The pixels of the current image of every uploaded run."""
-    pixels = read_parquet(spark, _IMAGE_PIXELS, f"{folder}/pixels")
-    return skew_join(pixels, _images(spark, folder).read(), ["run_folder", "upload"], "semi").drop("upload")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        by_year = F.year(paths.run_date("run_folder"))
+        self._uploads = VersionedTable(spark, f"{folder}/images", "run_folder string, upload string", by_year)
+
+    def upload_scores(self, scores: DataFrame, listing: DataFrame) -> DataFrame:
+        """Store the runs that a table of pixel scores covers completely."""
+        return self._store(place_scores(scores, run_layouts(listing)))
+
+    def upload_files(self, prediction_files: DataFrame, listing: DataFrame) -> DataFrame:
+        """Store the runs whose prediction files are all there and all intact."""
+        records = decode_predictions(prediction_files)
+        return self._store(place_predictions(records, run_layouts(listing), written_patch_numbers(listing)))
+
+    def read(self) -> DataFrame:
+        """The pixels of the current image of every run."""
+        pixels = read_parquet(self._spark, _IMAGE_SCHEMA, f"{self._folder}/pixels")
+        return skew_join(pixels, self._uploads.read(), ["run_folder", "upload"], "semi").drop("upload")
+
+    def _store(self, placement: Placement) -> DataFrame:
+        upload = uuid.uuid4().hex
+        refused = write_table(placement.refused, self._folder, "refused")
+        placement.pixels.write.parquet(f"{self._folder}/pixels/upload={upload}")
+        self._uploads.upsert(placement.accepted.withColumn("upload", F.lit(upload)), ["run_folder"])
+        return refused
+
+
+def upload_run_folders(spark: SparkSession, run_folders: str, folder: str) -> DataFrame:
+    """Store and register the image of each run folder that matches a pattern; returns the failures with the reason."""
+    listing = list_runs(spark, run_folders)
+    prediction_files = run_objects(listing).where(is_kind("output_shard")).select("path", "location", "size_bytes")
+    refused = ImageCollection(spark, folder).upload_files(prediction_files, listing)
+    not_refused = skew_join(listing.withColumn("run_folder", paths.run_folder()), refused, ["run_folder"], "anti")
+    unpublished = publish_runs(not_refused, folder).where(F.col("status") != "published")
+    return refused.union(unpublished.select("run_folder", "status"))
 
 
 def map_collection(spark: SparkSession, folder: str) -> VersionedTable:
     """The published maps by ``time_start``; a pixel that was merged in names its ``run_folder``."""
-    return VersionedTable(spark, f"{folder}/maps", f"{SCHEMAS['map_pixels']}, run_folder string", "time_start")
+    return VersionedTable(spark, f"{folder}/maps", f"{SCHEMAS['map_pixels']}, run_folder string", F.col("time_start"))
 
 
 def store_maps(map_pixels: DataFrame, folder: str) -> None:
     """Put whole maps into the collection, replacing their dates only. NaN is stored as null."""
-    pixels = map_pixels.selectExpr(*PIXEL, *map(nan_as_null, PROBABILITIES), "string(NULL) AS run_folder")
+    pixels = map_pixels.withColumns(probabilities_without_nan() | {"run_folder": F.lit(None).cast("string")})
     map_collection(map_pixels.sparkSession, folder).replace(pixels)
 
 
@@ -98,9 +121,9 @@ def merge_into_collection(scores: DataFrame, listing: DataFrame, folder: str) ->
     """Upsert completely scored runs by date and cell. All changed maps switch at once; others stay untouched."""
     placement, collection = place_scores(scores, run_layouts(listing)), map_collection(scores.sparkSession, folder)
     refused = write_table(placement.refused, folder, "refused")
-    winners, before = materialize(winning_pixels(placement.pixels)), collection.read()
+    winners = materialize(winning_pixels(placement.pixels))
+    existing = collection.read().select(*PIXEL, F.lit("updated").alias("action"))
     collection.upsert(winners, PIXEL)
-    changes = winners.selectExpr(*PIXEL).join(before.selectExpr(*PIXEL, "true AS existed"), list(PIXEL), "left")
-    actions = changes.selectExpr(*PIXEL, "if(existed, 'updated', 'inserted') AS action")
-    pixels = collection.read().join(actions, list(PIXEL), "left")
-    return Merge(pixels.selectExpr(*PIXEL, *PROBABILITIES, "coalesce(action, 'kept') AS action", "run_folder"), refused)
+    actions = winners.select(*PIXEL).join(existing, list(PIXEL), "left").fillna({"action": "inserted"})
+    pixels = collection.read().join(actions, list(PIXEL), "left").fillna({"action": "kept"})
+    return Merge(pixels.select(*PIXEL, *PROBABILITIES, "action", "run_folder"), refused)

@@ -3,30 +3,30 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landloom.functions.bands import IS_CLEAR
+from landloom.batches import typed
+from landloom.functions.bands import BANDS, is_clear
 from landloom.functions.dates import trailing_year, utc_midnight
-from landloom.functions.geometry import CELL, EXPORT_REGION, GRID_BLOCK, Region
+from landloom.functions.geometry import CELL, EXPORT_REGION, Region
 from landloom.operators.composites import band_medians
 from landloom.operators.observations import select_samples
 from landloom.operators.skew import skew_join
-from landloom.sources.tables import band_columns
-from landloom.sources.versioned import VersionedTable
-
-_SCHEMA = f"grid_col bigint, grid_row bigint, n_early bigint, n_late bigint, {band_columns('double')}"
+from landloom.sources.versioned import grid_table
 
 
 class StoredComposite:
     """The composite of one run date, which counts per cell the samples that came before and after the run."""
 
     def __init__(self, spark: SparkSession, folder: str, run_date: date, region: Region = EXPORT_REGION) -> None:
-        self.table = VersionedTable(spark, f"{folder}/composite-{run_date}", _SCHEMA, GRID_BLOCK)
+        columns = f"n_early bigint, n_late bigint, {typed('double', *BANDS)}"
+        self.table = grid_table(spark, f"{folder}/composite-{run_date}", columns)
         self._run_date, self._region = run_date, region
-        self._late = f"ingested_at >= {utc_midnight(run_date)}"
+        self._is_late = F.col("ingested_at") >= utc_midnight(run_date)
 
     def build(self, observations: DataFrame) -> None:
         """Store the composite of what had arrived before the run date."""
-        early = self._samples(observations).where(f"NOT {self._late}")
+        early = self._samples(observations).where(~self._is_late)
         self.table.replace(self._medians(early), self.table.versions())
 
     def refresh(self, observations: DataFrame) -> None:
@@ -35,13 +35,19 @@ class StoredComposite:
         A median cannot be updated from its old value, so these cells are composited from all their samples.
         """
         samples = self._samples(observations)
-        touched = samples.where(self._late).selectExpr(*CELL).distinct()
+        touched = samples.where(self._is_late).select(*CELL).distinct()
         recomputed = self._medians(skew_join(samples, touched, CELL, "semi"))
-        current = self.table.read().where("n_late > 0")
-        self.table.upsert(recomputed.join(current, [*CELL, "n_early", "n_late"], "anti"), CELL)
+        refreshed_before = self.table.read().where(F.col("n_late") > 0)
+        self.table.upsert(recomputed.join(refreshed_before, [*CELL, "n_early", "n_late"], "anti"), CELL)
+
+    def read(self) -> DataFrame:
+        """The current composite, with what late samples did to each cell: kept, inserted or updated."""
+        action = F.when(F.col("n_late") == 0, "kept").when(F.col("n_early") == 0, "inserted").otherwise("updated")
+        return self.table.read().select(*CELL, "n_early", "n_late", action.alias("action"), *BANDS)
 
     def _samples(self, observations: DataFrame) -> DataFrame:
-        return select_samples(observations, trailing_year(self._run_date), self._region).where(IS_CLEAR)
+        return select_samples(observations, trailing_year(self._run_date), self._region).where(is_clear())
 
     def _medians(self, samples: DataFrame) -> DataFrame:
-        return band_medians(samples, {"n_early": f"NOT {self._late}", "n_late": self._late})
+        counts = {"n_early": ~self._is_late, "n_late": self._is_late}
+        return band_medians(samples, counts, {band: F.col(band) for band in BANDS})

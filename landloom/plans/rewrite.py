@@ -13,7 +13,8 @@ from landloom.functions import paths
 from landloom.operators.patches import PATCH_KEY, PATCH_KEY_SCHEMA, keep_sound, once_each, rejected_patches
 from landloom.operators.pixel_scores import assemble_patches
 from landloom.operators.resharding import assign_shards
-from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_example
+from landloom.operators.scoring import PREDICTED
+from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_patch
 from landloom.sources.files import location_under
 from landloom.sources.record_files import describe_payload, read_indexed, write_examples
 from landloom.sources.tables import write_table
@@ -36,16 +37,18 @@ def describe_patch_records(index: DataFrame) -> DataFrame:
 
 def reshard(patches: DataFrame, limit_bytes: int, output: str) -> DataFrame:
     """Write each run's patches, in their old order, as new input shards of at most ``limit_bytes`` of pixels."""
-    placed = once_each(patches).join(assign_shards(patches, limit_bytes), list(PATCH_KEY))
-    location = location_under(patches.sparkSession, output, paths.input_shard_path("run_folder", "new_shard"))
-    return write_examples(placed.withColumn("location", location), BAND_FEATURES, ["patch_no"], compress=True)
+    located = (
+        once_each(patches)
+        .join(assign_shards(patches, limit_bytes), list(PATCH_KEY))
+        .withColumn("new_path", paths.input_shard_path("new_shard"))
+        .withColumn("location", location_under(patches.sparkSession, output, "new_path"))
+    )
+    return write_examples(located, BAND_FEATURES, ["patch_no"], compress=True)
 
 
 def write_prediction_shards(scores: DataFrame, output: str) -> DataFrame:
     """Write pixel scores as one plain file per run and shard, with patches and pixels in their original order."""
-    patches = assemble_patches(scores).selectExpr(
-        f"{paths.output_shard_path()} AS path", "end_offset", *PREDICTION_FEATURES.values()
-    )
+    patches = assemble_patches(scores).select(paths.output_shard_path().alias("path"), "end_offset", *PREDICTED)
     located = patches.withColumn("location", location_under(scores.sparkSession, output))
     return write_examples(located, PREDICTION_FEATURES, ["end_offset"], compress=False)
 
@@ -54,7 +57,7 @@ def describe_prediction_shards(index: DataFrame) -> DataFrame:
     """The classes, blank pixels and summed vegetation probability of each record, as read back from its file."""
 
     def describe(_: Record, payload: bytes) -> Iterator[Record]:
-        lists = {PREDICTION_FEATURES[name]: values for name, values in decode_example(payload).items()}
+        lists = decode_patch(payload, PREDICTION_FEATURES)
         vegetation = lists["veg_prob"].astype(np.float64)
         n_blank = np.count_nonzero(np.isnan(vegetation))
         yield lists | {"n_pixels": len(vegetation), "n_blank": n_blank, "veg_sum": np.nansum(vegetation)}

@@ -9,130 +9,137 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, list_columns
+from landloom.batches import Record, typed
 from landloom.functions import paths
-from landloom.functions.classes import CLASS_COUNTS, PROBABILITIES
-from landloom.functions.sql import aggregate
-from landloom.model import N_CLASSES, Model, classify
-from landloom.operators.scoring import PREDICTION_LISTS
-from landloom.sources.examples import PREDICTION_FEATURES, decode_patch, encode_example
+from landloom.functions.arithmetic import named
+from landloom.functions.classes import CLASS_COUNTS, N_CLASSES
+from landloom.model import Model
+from landloom.operators.scoring import predict_patch
+from landloom.sources.examples import PREDICTION_FEATURES, decode_bands, decode_patch, encode_patch
 from landloom.sources.files import list_run_objects, location_under
-from landloom.sources.framing import DamagedFile, frame
-from landloom.sources.record_files import file_records, map_files, read_examples
+from landloom.sources.framing import frame
+from landloom.sources.record_files import PREDICTION_LISTS, file_records, map_files, read_indexed
 from landloom.sources.storage import replacing
 from landloom.sources.tables import write_table
 
-SHARD = ["run_folder", "shard"]
+SHARD = ("run_folder", "shard")
 COUNTS = ("n_patches", *CLASS_COUNTS, "n_unscorable")
+
+_RECORD_PLACES = ("end_offset", "stored_at", "stored_bytes")
 REPORT_SCHEMA = (
-    "path string, run_folder string, shard string, action string, reason string, output string, "
-    + "".join(f"{name} bigint, " for name in COUNTS)
-    + list_columns("bigint", "end_offset", "stored_at", "stored_bytes")
+    f"{typed('string', 'path', *SHARD, 'action', 'reason', 'output')}, "
+    f"{typed('bigint', *COUNTS, 'output_bytes')}, {typed('array<bigint>', *_RECORD_PLACES)}"
 )
 
 
 class ScoringReport(NamedTuple):
-    """One row per input shard with its ``action``: scored, skipped, quarantined or ignored."""
+    """One row per input file with its ``action``: scored, skipped, quarantined or ignored."""
 
-    shards: DataFrame
+    files: DataFrame
 
     def written(self) -> DataFrame:
-        """The location of each prediction file that was written."""
-        return self.shards.where("action = 'scored'").selectExpr(*SHARD, "output AS location", "n_patches")
+        """The ``path``, ``location`` and ``size_bytes`` of each prediction file that was written."""
+        return self.files.where(F.col("action") == "scored").select(
+            paths.output_shard_path().alias("path"),
+            F.col("output").alias("location"),
+            F.col("output_bytes").alias("size_bytes"),
+        )
 
     def rejected(self) -> DataFrame:
         """The files that were quarantined or ignored, with the reason."""
-        return self.shards.where("reason IS NOT NULL").selectExpr("path", "reason")
+        return self.files.where(F.isnotnull("reason")).select("path", "reason")
 
-    def index(self) -> DataFrame:
+    def record_index(self) -> DataFrame:
         """Where the predictions for each input record, named by its ``end_offset``, are stored."""
-        records = "inline(arrays_zip(end_offset, stored_at, stored_bytes))"
-        return self.shards.selectExpr(*SHARD, "output AS location", records)
+        return self.files.select(*SHARD, F.col("output").alias("location"), F.inline(F.arrays_zip(*_RECORD_PLACES)))
 
     def predictions(self) -> DataFrame:
         """The prediction patches, read back from the written files."""
+
+        def decode(_: Record, payload: bytes) -> Iterator[Record]:
+            yield decode_patch(payload, PREDICTION_FEATURES)
+
         schema = f"run_folder string, shard string, end_offset bigint, {PREDICTION_LISTS}"
-        return read_examples(self.index(), PREDICTION_FEATURES, schema, compressed=False)
+        return read_indexed(self.record_index(), decode, schema, compressed=False)
 
 
 def score_record_files(spark: SparkSession, pattern: str, output: str, model: Model) -> ScoringReport:
-    """Score the input shards that match a pattern into ``output/BUCKET/DATE/predict/SHARD.tfrecord``.
-
-    The report is also stored, as ``output/scoring_report``.
-    """
-    return _score_into(output, plan_shards(list_run_objects(spark, pattern)), model)
+    """Score the input shards that match a pattern into ``output/BUCKET/DATE/predict/SHARD.tfrecord``."""
+    return score_files(list_run_objects(spark, pattern), output, model)
 
 
 def resume_scoring(files: DataFrame, output: str, model: Model, listing: DataFrame | None = None) -> ScoringReport:
-    """Score only the unfinished ones among file rows that have ``content`` or a ``location``.
+    """Like :func:`score_files`, but skip the shards that are finished.
 
     A shard is finished if a non-empty prediction file that is not older than the shard lies below
     ``output`` or appears in ``listing``. Such a file is complete, since it gets its name last.
     """
     pattern = f"{output}/*/*/{paths.OUTPUT_STAGE}/*{paths.OUTPUT_SUFFIX}"
     written = list_run_objects(files.sparkSession, pattern, required=False)
-    known = written.selectExpr("path", "size_bytes", "modified_at AS created_at")
-    if listing is not None:
-        known = known.union(listing.selectExpr(*known.columns))
-    return _score_into(output, plan_shards(files, known), model)
+    known = written.select("path", "size_bytes", F.col("modified_at").alias("created_at"))
+    return score_files(files, output, model, known if listing is None else known.union(listing.select(known.columns)))
+
 
+def score_files(files: DataFrame, output: str, model: Model, known_outputs: DataFrame | None = None) -> ScoringReport:
+    """Score the input shards among file rows that have ``content`` or a ``location``.
 
-def _score_into(output: str, planned: DataFrame, model: Model) -> ScoringReport:
-    work = planned.withColumn("output", location_under(planned.sparkSession, output, paths.output_shard_path()))
-    return ScoringReport(write_table(score_planned(work, model), output, "scoring_report"))
+    The plan and the report are stored as ``output/scoring_plan`` and ``output/scoring_report``. Stored,
+    the plan has a known size, so Spark broadcasts it to the files whenever it is small enough.
+    """
+    plan = write_table(plan_shards(files, known_outputs), output, "scoring_plan")
+    pending = plan.where(F.isnull("action")).select("path", *SHARD, paths.output_shard_path().alias("output"))
+    work = files.join(pending, "path").withColumn("output", location_under(files.sparkSession, output, "output"))
+    report = score_shards(work, model).unionByName(plan.where(F.isnotnull("action")), allowMissingColumns=True)
+    return ScoringReport(write_table(report, output, "scoring_report"))
 
 
-def plan_shards(files: DataFrame, listing: DataFrame | None = None) -> DataFrame:
-    """Decide from names and dates alone which input shards need scoring; the others get an ``action``.
+def plan_shards(files: DataFrame, known_outputs: DataFrame | None = None) -> DataFrame:
+    """Decide from names and dates alone which files need scoring; the others get an ``action``.
 
     A shard without a key, or with the run and key of an earlier path, has no prediction file of its own
-    and is ignored. Only such exceptions are joined back to the files.
+    and is ignored.
     """
-    shards = files.where(paths.IS_INPUT_SHARD).selectExpr(
-        "*", f"{paths.run_folder()} AS run_folder", f"{paths.shard_key()} AS shard"
+    names = files.select("path", "modified_at", *named(paths.run_and_shard()), paths.is_input_shard().alias("is_shard"))
+    firsts = (
+        names.where("is_shard")
+        .groupBy(paths.output_shard_path().alias("output"))
+        .agg(F.min("path").alias("path"), F.min_by("modified_at", "path").alias("exported_at"))
     )
-    first = ("min(path) AS first_path", "min_by(modified_at, path) AS modified_at")
-    keys = aggregate(shards, SHARD, "count(*) AS n", *first)
-    if listing is None:
-        keys = keys.selectExpr("*", "false AS finished")
+    if known_outputs is None:
+        finished = F.lit(False)
     else:
-        outputs = aggregate(listing.where("size_bytes > 0"), ["path"], "max(created_at) AS created_at")
-        keys = keys.selectExpr("*", f"{paths.output_shard_path()} AS path").join(outputs, "path", "left")
-        keys = keys.selectExpr("*", "coalesce(created_at >= modified_at, false) AS finished")
-    exceptions = keys.where("n > 1 OR finished").selectExpr(*SHARD, "first_path", "finished")
-    reason = "CASE WHEN shard = '' THEN 'no_shard_key' WHEN path != first_path THEN 'shared_shard_key' END"
-    action = f"CASE WHEN {reason} IS NOT NULL THEN 'ignored' WHEN finished THEN 'skipped' END"
-    planned = shards.join(exceptions, SHARD, "left")
-    return planned.selectExpr(*shards.columns, f"{reason} AS reason", f"{action} AS action")
-
-
-def score_planned(work: DataFrame, model: Model) -> DataFrame:
-    """Score each file that has no ``action`` yet into its ``output``; computing the result writes the files."""
-
-    def score(file: Record) -> Iterator[Record]:
-        yield file if file.get("action") else file | _score_file(file, model) | {"action": "scored"}
+        outputs = known_outputs.where(F.col("size_bytes") > 0).groupBy(F.col("path").alias("output"))
+        firsts = firsts.join(outputs.agg(F.max("created_at").alias("scored_at")), "output", "left")
+        finished = (F.col("scored_at") >= F.col("exported_at")).eqNullSafe(True)
+    reason = (
+        F.when(~F.col("is_shard"), "not_an_input_shard")
+        .when(F.col("shard") == "", "no_shard_key")
+        .when(F.isnull("finished"), "shared_shard_key")
+    )
+    action = F.when(reason.isNotNull(), "ignored").when(F.col("finished"), "skipped")
+    planned = names.join(firsts.select("path", finished.alias("finished")), "path", "left")
+    return planned.select("path", *SHARD, action.alias("action"), reason.alias("reason"))
 
-    return map_files(work, score, REPORT_SCHEMA).fillna({"action": "quarantined"})
 
+def score_shards(work: DataFrame, model: Model) -> DataFrame:
+    """Score each file into the location ``output``; computing the result writes the files.
 
-def sound_bands(payload: bytes) -> list[np.ndarray]:
-    """The six bands of a record. One that is no sound patch condemns its file, as later patches would shift."""
-    bands, reason = decode_patch(payload)
-    if reason:
-        raise DamagedFile(reason)
-    return bands
+    One record that is no sound patch condemns its file, as all later patches would shift.
+    """
+    scored = map_files(work, lambda file: [file | _score_file(file, model) | {"action": "scored"}], REPORT_SCHEMA)
+    return scored.fillna({"action": "quarantined"})
 
 
 def _score_file(file: Record, model: Model) -> Record:
     end_offsets, sizes, counts = [], [], np.zeros(N_CLASSES + 1, np.int64)
     with replacing(file["output"]) as stream:
         for end_offset, payload in file_records(file):
-            classes, probabilities = classify(model, sound_bands(payload))
-            lists = dict(zip(PROBABILITIES, probabilities), prediction=classes)
-            example = encode_example({name: lists[column] for name, column in PREDICTION_FEATURES.items()})
-            sizes.append(stream.write(frame(example)))
+            patch = predict_patch(model, decode_bands(payload))
+            sizes.append(stream.write(frame(encode_patch(patch, PREDICTION_FEATURES))))
             end_offsets.append(end_offset)
-            counts += np.bincount(np.where(np.isnan(probabilities[0]), N_CLASSES, classes), minlength=len(counts))
-    index = {"end_offset": end_offsets, "stored_at": np.cumsum([0, *sizes])[:-1], "stored_bytes": sizes}
-    return index | dict(zip(COUNTS, [len(sizes), *counts.tolist()]))
+            class_or_none = np.where(np.isnan(patch["bare_prob"]), N_CLASSES, patch["prediction"])
+            counts += np.bincount(class_or_none, minlength=len(counts))
+    places = dict(zip(_RECORD_PLACES, (end_offsets, np.cumsum([0, *sizes])[:-1], sizes)))
+    return places | dict(zip(COUNTS, [len(sizes), *counts.tolist()])) | {"output_bytes": sum(sizes)}

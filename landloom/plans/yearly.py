@@ -1,5 +1,6 @@
 """The whole yearly job: export the composite, score it and publish the dated map."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -7,40 +8,42 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.batches import Record
+from landloom.batches import Record, typed
 from landloom.functions import paths
-from landloom.functions.bands import BAND_LIST, BANDS
-from landloom.functions.classes import BARE, PROBABILITIES
+from landloom.functions.arithmetic import all_of, named
+from landloom.functions.bands import BANDS
+from landloom.functions.classes import BARE, PROBABILITIES, is_classed, probabilities_without_nan
 from landloom.functions.dates import trailing_year
-from landloom.functions.geometry import CELL
-from landloom.functions.sql import aggregate, day, nan_as_null
+from landloom.functions.geometry import CELL, CELL_SCHEMA
 from landloom.model import Model, fingerprint
 from landloom.operators.observations import select_samples
-from landloom.operators.scoring import PREDICTION_LISTS
-from landloom.operators.tiling import TILE, Tiling
+from landloom.operators.scoring import PREDICTED
+from landloom.operators.tiling import TILE, TILE_SCHEMA, Tiling
 from landloom.plans.export import SIDECAR_NAME, STANDARD_LAYOUT, ExportLayout, composite_tiles, write_shards
 from landloom.plans.publish import Catalog
-from landloom.plans.score import REPORT_SCHEMA, ScoringReport, score_planned
-from landloom.sources.examples import PREDICTION_FEATURES, decode_example
-from landloom.sources.record_files import read_indexed
+from landloom.plans.score import REPORT_SCHEMA, ScoringReport, score_shards
+from landloom.sources.examples import PREDICTION_FEATURES, decode_patch
+from landloom.sources.record_files import PREDICTION_LISTS, read_indexed
 from landloom.sources.storage import materialize, qualified, read_json, write_json
 from landloom.sources.tables import read_parquet, write_table
 from landloom.sources.versioned import VersionedTable
 
-_MAP = (
-    "grid_col bigint, grid_row bigint, time_start date, n_clear bigint, valid boolean, prediction bigint, "
-    "bare_prob float, veg_prob float, water_prob float"
+logger = logging.getLogger(__name__)
+
+_MAP_SCHEMA = (
+    f"{CELL_SCHEMA}, time_start date, n_clear bigint, valid boolean, prediction bigint, "
+    f"{typed('float', *PROBABILITIES)}"
 )
 # What the record files cannot tell: which pixels of a patch were observed, how often, and in all bands or not.
-_COVERAGE = (
-    "patch_no bigint, tile_col bigint, tile_row bigint, position array<int>, n_clear array<bigint>, "
-    "complete array<boolean>, shard string, end_offset bigint, source string"
+_COVERAGE_SCHEMA = (
+    f"patch_no bigint, {TILE_SCHEMA}, position array<int>, n_clear array<bigint>, complete array<boolean>, "
+    "shard string, end_offset bigint, source string"
 )
 
 
 def yearly_maps(spark: SparkSession, output: str) -> VersionedTable:
     """The maps that yearly runs have published to an output folder."""
-    return VersionedTable(spark, f"{output}/yearly_maps", _MAP, "time_start")
+    return VersionedTable(spark, f"{output}/yearly_maps", _MAP_SCHEMA, F.col("time_start"))
 
 
 def run_year(
@@ -58,16 +61,19 @@ def run_year(
         ("score", fingerprint(model), lambda: run.score(model)),
         ("publish", "", run.publish),
     ]
-    log = f"{run.folder}/_stages.json"
-    finished = read_json(log) or []
+    progress = f"{run.folder}/_stages.json"
+    finished = read_json(progress) or []
     for place, (name, settings, perform) in enumerate(stages):
         entry = {"stage": name, "settings": settings}
-        if finished[place : place + 1] != [entry]:
-            finished = finished[:place]
-            write_json(log, finished)
-            perform()
-            finished.append(entry)
-            write_json(log, finished)
+        if entry in finished:
+            logger.info("%s: %s is already finished", run.folder, name)
+            continue
+        logger.info("%s: starting %s", run.folder, name)
+        finished = finished[:place]
+        write_json(progress, finished)
+        perform()
+        finished.append(entry)
+        write_json(progress, finished)
     return yearly_maps(spark, output).read([run_date.isoformat()])
 
 
@@ -94,61 +100,61 @@ class YearlyRun:
         """Write the input shards, the sidecar and the coverage of each patch."""
         samples = select_samples(observations, trailing_year(self.run_date), self.layout.region)
         tiles = materialize(composite_tiles(samples, self.layout))
-        index = write_shards(tiles, self.folder, self.layout)
-        records = index.selectExpr("patch_no", "shard", "frame_end AS end_offset", "location AS source")
-        whole = " AND ".join(f"pixel.{band} IS NOT NULL" for band in BANDS)
-        complete = f"transform(arrays_zip({BAND_LIST}), pixel -> {whole}) AS complete"
-        coverage = tiles.selectExpr("patch_no", *TILE, "position", "n_clear", complete)
+        records = write_shards(tiles, self.folder, self.layout).select(
+            "patch_no", "shard", F.col("frame_end").alias("end_offset"), F.col("location").alias("source")
+        )
+        complete = F.transform(F.arrays_zip(*BANDS), lambda pixel: all_of(pixel[band].isNotNull() for band in BANDS))
+        coverage = tiles.select("patch_no", *TILE, "position", "n_clear", complete.alias("complete"))
         write_table(coverage.join(records, "patch_no", "left"), self.folder, "coverage")
 
     def score(self, model: Model) -> None:
-        """Write a prediction file for every exported shard; a damaged shard fails the run."""
-        n_shards = len(read_json(self.sidecar)["patchNumbers"])
-        shards = self._coverage().where("shard IS NOT NULL").selectExpr("shard", "source AS path").distinct()
+        """Write a prediction file for every exported shard, one per task; a damaged shard fails the run."""
+        shards = self._coverage().select("shard", F.col("source").alias("path")).dropna().distinct()
         work = (
-            shards.repartition(max(1, n_shards))
-            .withColumn("run_folder", F.lit(self.folder))
-            .selectExpr("*", "path AS location", f"{paths.output_shard_path()} AS output")
+            shards.repartition(max(1, len(read_json(self.sidecar)["shards"])))
+            .withColumns({"location": F.col("path"), "run_folder": F.lit(self.folder)})
+            .withColumn("output", paths.output_shard_path())
         )
-        report = ScoringReport(write_table(score_planned(work, model), self.folder, "scoring_report"))
+        report = ScoringReport(write_table(score_shards(work, model), self.folder, "scoring_report"))
         if damaged := report.rejected().first():
             raise RuntimeError(f"cannot score {damaged.path}: {damaged.reason}")
 
     def publish(self) -> None:
         """Store the map under the run date and register it; a run without prediction files gets no asset."""
-        index = ScoringReport(read_parquet(self.spark, REPORT_SCHEMA, f"{self.folder}/scoring_report")).index()
-        yearly_maps(self.spark, self.output).replace(self._map(index), [self.run_date.isoformat()])
+        report = ScoringReport(read_parquet(self.spark, REPORT_SCHEMA, f"{self.folder}/scoring_report"))
+        yearly_maps(self.spark, self.output).replace(self._map(report.record_index()), [self.run_date.isoformat()])
+        bucket = self.output.rpartition("/")[2]
         asset = {
-            "asset_id": F.lit(f"{self.output.rpartition('/')[2]}/{paths.ASSET_PREFIX}{self.run_date}"),
-            "time_start": F.expr(day(self.run_date)),
+            "asset_id": F.lit(f"{bucket}/{paths.ASSET_PREFIX}{self.run_date}"),
+            "time_start": F.lit(self.run_date),
+            "run_folder": F.lit(self.folder),
             "sidecar": F.lit(self.sidecar),
         }
-        records = index.withColumns(asset).withColumnRenamed("location", "path")
-        totals = ("count_if(stored_at = 0) AS n_files", "sum(stored_bytes) AS n_bytes")
-        assets = aggregate(records, [*asset, "run_folder"], *totals)
-        Catalog(self.spark, self.output).register(assets, files=records.where("stored_at = 0"))
+        files = report.written().withColumns(asset)
+        assets = files.groupBy(*asset).agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
+        Catalog(self.spark, self.output).register(assets, files)
 
     def _map(self, index: DataFrame) -> DataFrame:
         """The observed cells with their predictions; padding is dropped before it becomes rows."""
 
         def observed(patch: Record, payload: bytes) -> Iterator[Record]:
-            example = decode_example(payload)
-            yield {column: example[name][patch["position"]] for name, column in PREDICTION_FEATURES.items()}
+            lists = decode_patch(payload, PREDICTION_FEATURES)
+            yield {name: values[patch["position"]] for name, values in lists.items()}
 
-        coverage, predicted = self._coverage(), PREDICTION_FEATURES.values()
+        coverage = self._coverage()
         exported = coverage.join(index, ["shard", "end_offset"])
-        scored = read_indexed(exported, observed, f"{_COVERAGE}, {PREDICTION_LISTS}", compressed=False)
-        never_clear = coverage.where("shard IS NULL").selectExpr("*", *(f"array() AS {name}" for name in predicted))
+        scored = read_indexed(exported, observed, f"{_COVERAGE_SCHEMA}, {PREDICTION_LISTS}", compressed=False)
+        never_clear = coverage.where(F.isnull("shard")).withColumns(dict.fromkeys(PREDICTED, F.array()))
         patches = scored.unionByName(never_clear)
-        cells = Tiling(self.layout.patch_side).scatter(patches, ("n_clear", "complete", *predicted))
-        return cells.selectExpr(
+        cells = Tiling(self.layout.patch_side).scatter(patches, ("n_clear", "complete", *PREDICTED))
+        return cells.select(
             *CELL,
-            f"{day(self.run_date)} AS time_start",
+            F.lit(self.run_date).alias("time_start"),
             "n_clear",
-            "complete AND NOT isnan(bare_prob) AS valid",
-            f"coalesce(prediction, {BARE}) AS prediction",
-            *map(nan_as_null, PROBABILITIES),
+            (F.col("complete") & is_classed()).alias("valid"),
+            F.coalesce("prediction", F.lit(BARE)).alias("prediction"),
+            *named(probabilities_without_nan()),
         )
 
     def _coverage(self) -> DataFrame:
-        return read_parquet(self.spark, _COVERAGE, f"{self.folder}/coverage")
+        return read_parquet(self.spark, _COVERAGE_SCHEMA, f"{self.folder}/coverage")

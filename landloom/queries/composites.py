@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.functions.bands import BANDS
 from landloom.functions.dates import Period, trailing_year
-from landloom.functions.geometry import CELL
 from landloom.operators import composites, scoring, series
 from landloom.plans.refresh import StoredComposite
 from landloom.queries import sql_terms as t
@@ -91,8 +89,7 @@ def refresh_composite_for_late_scenes(spark: SparkSession, data_dir: str) -> Dat
     stored = StoredComposite(spark, new_folder(spark, "refresh"), RUN_DATE)
     stored.build(observations)
     stored.refresh(observations)
-    action = "CASE WHEN n_late = 0 THEN 'kept' WHEN n_early = 0 THEN 'inserted' ELSE 'updated' END AS action"
-    return stored.table.read().selectExpr(*CELL, "n_early", "n_late", action, *BANDS)
+    return stored.read()
 
 
 REFRESH_COMPOSITE_FOR_LATE_SCENES_SQL = f"""

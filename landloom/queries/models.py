@@ -1,12 +1,13 @@
 """Queries that check maps against the ground and learn from the composite."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landloom.functions.bands import BANDS, HAS_ALL_BANDS
+from landloom.functions.bands import BANDS, has_all_bands
 from landloom.functions.classes import PROBABILITIES
 from landloom.functions.geometry import CELL
 from landloom.model import load_model
-from landloom.operators import learning, segments, spectra, surveys
+from landloom.operators import accuracy, learning, segments, spectra, surveys
 from landloom.operators.scoring import score_pixels
 from landloom.queries import sql_terms as t
 from landloom.queries.inputs import deployed_model, points, samples, yearly_composite
@@ -14,12 +15,12 @@ from landloom.sources.storage import materialize, new_folder, write_json
 from landloom.sources.tables import read_table
 
 # Every fifth point is kept from training in order to test the model.
-HELD_OUT = "point_id % 5 = 0"
+HOLD_OUT_EVERY = 5
 
 
 def map_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each map's confusion table against the field points, with its accuracy per class."""
-    return surveys.confusion_table(points(spark, data_dir), read_table(spark, data_dir, "map_pixels"))
+    return accuracy.confusion_table(points(spark, data_dir), read_table(spark, data_dir, "map_pixels"))
 
 
 MAP_ACCURACY_SQL = f"""
@@ -38,9 +39,24 @@ FROM (SELECT time_start, land_class, map_class, count(point_id) AS n_points
 WINDOW whole AS (PARTITION BY time_start)"""
 
 
+def estimate_class_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each map's hectares per class, corrected for the errors that the field points reveal, with a 95% margin."""
+    return accuracy.estimate_class_areas(points(spark, data_dir), read_table(spark, data_dir, "map_pixels"))
+
+
+ESTIMATE_CLASS_AREAS_SQL = f"""
+WITH mapped AS (SELECT time_start, class AS map_class, count(*) * 0.09e0 AS area FROM {t.CLASSED} GROUP BY ALL),
+strata AS (SELECT *, sum(n_points) OVER (PARTITION BY time_start, map_class) AS n, share_of_mapped AS p
+           FROM ({MAP_ACCURACY_SQL}) JOIN mapped USING (time_start, map_class))
+SELECT time_start, land_class, coalesce(max(area) FILTER (land_class = map_class), 0) AS mapped_ha,
+       CASE WHEN min(n) >= 2 THEN sum(area * p) END AS estimated_ha,
+       CASE WHEN min(n) >= 2 THEN 1.96e0 * sqrt(sum(area * area * p * (1 - p) / (n - 1))) END AS margin_ha
+FROM strata GROUP BY time_start, land_class"""
+
+
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each map's probabilities should be sharpened or softened, by the field points."""
-    return surveys.calibrate(points(spark, data_dir), read_table(spark, data_dir, "map_pixels"))
+    return accuracy.calibrate(points(spark, data_dir), read_table(spark, data_dir, "map_pixels"))
 
 
 def sample_composite_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +75,15 @@ SELECT *, {t.NDVI} AS ndvi FROM (
 def train_land_cover_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a new classifier, reload it, and set it beside the deployed one on held-out points."""
     cases = materialize(learning.training_cases(points(spark, data_dir), yearly_composite(spark, data_dir)))
-    [trained] = learning.fit_classifiers(cases, [f"NOT {HELD_OUT}"])
+    held_out = F.col("point_id") % HOLD_OUT_EVERY == 0
+    [trained] = learning.fit_classifiers(cases, [~held_out])
     location = f"{new_folder(spark, 'training')}/model.json"
     (trained or learning.linear_model()).save(spark, location)
 
-    tested = score_pixels(cases.where(HELD_OUT), deployed_model(spark, data_dir))
-    tested = tested.selectExpr("point_id", "land_class", "int(prediction) AS deployed_class", *BANDS)
+    tested = score_pixels(cases.where(held_out), deployed_model(spark, data_dir))
+    tested = tested.select("point_id", "land_class", F.col("prediction").cast("int").alias("deployed_class"), *BANDS)
     compared = score_pixels(tested, load_model(spark, location))
-    return compared.selectExpr("point_id", "land_class", "deployed_class", "prediction", *PROBABILITIES)
+    return compared.select("point_id", "land_class", "deployed_class", "prediction", *PROBABILITIES)
 
 
 def cross_validate_by_blocks(spark: SparkSession, data_dir: str, n_folds: int = 5, block_side: int = 8) -> DataFrame:
@@ -76,7 +93,7 @@ def cross_validate_by_blocks(spark: SparkSession, data_dir: str, n_folds: int =
 
 
 def _complete_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly_composite(spark, data_dir).where(HAS_ALL_BANDS).selectExpr(*CELL, *BANDS)
+    return yearly_composite(spark, data_dir).where(has_all_bands()).select(*CELL, *BANDS)
 
 
 def cluster_composite_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +101,7 @@ def cluster_composite_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialize(_complete_cells(spark, data_dir))
     centres = spectra.cluster_centres(cells)
     write_json(f"{new_folder(spark, 'clusters')}/centres.json", {"bands": BANDS, "centres": centres.tolist()})
-    return cells.selectExpr("*", f"{spectra.nearest_centre(centres)} AS cluster")
+    return cells.withColumn("cluster", spectra.nearest_centre(centres))
 
 
 def band_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:

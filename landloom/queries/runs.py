@@ -3,13 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landloom.operators import listing, patches
-from landloom.plans import backfill, export, publish, score, yearly
+from landloom.functions.bands import NEAR_INFRARED, RED
+from landloom.operators import listing, patches, run_requests, sidecars
+from landloom.operators.composites import clear_composite
+from landloom.plans import backfill, export, publish, retention, score, yearly
 from landloom.queries import sql_terms as t
-from landloom.queries.inputs import RUN_DATE, deployed_model, yearly_composite
+from landloom.queries.inputs import RUN_DATE, RUN_YEAR, deployed_model, samples
 from landloom.sources.storage import new_folder
-from landloom.sources.tables import read_table, write_table
+from landloom.sources.tables import read_table
 
 
 def yearly_land_cover_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,8 @@ GROUP BY patch_col, patch_row"""
 
 def export_patches_with_margin(spark: SparkSession, data_dir: str, side: int = 32, margin: int = 4) -> DataFrame:
     """The composite's vegetation index as overlapping patches, so that spatial models see no seams."""
-    return patches.ndvi_patches_with_margin(yearly_composite(spark, data_dir), side, margin)
+    composite = clear_composite(samples(spark, data_dir, RUN_YEAR), bands=(RED, NEAR_INFRARED))
+    return patches.ndvi_patches_with_margin(composite, side, margin)
 
 
 EXPORT_PATCHES_WITH_MARGIN_SQL = f"""
@@ -81,12 +85,21 @@ def resume_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only the shards whose prediction file is missing, empty or outdated, and say what each needed."""
     files, objects = read_table(spark, data_dir, "shard_files"), read_table(spark, data_dir, "run_files")
     report = score.resume_scoring(files, new_folder(spark, "resume"), deployed_model(spark, data_dir), objects)
-    return report.shards.where("action != 'ignored'").selectExpr(*score.SHARD, "action", *score.COUNTS)
+    return report.files.where(F.col("action") != "ignored").select(*score.SHARD, "action", *score.COUNTS)
+
+
+def map_exported_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the exported shards, then build each run's georeferenced image from its prediction files and sidecar."""
+    files, folder = read_table(spark, data_dir, "shard_files"), new_folder(spark, "mapping")
+    report = score.score_files(files, f"{folder}/store", deployed_model(spark, data_dir))
+    images = publish.ImageCollection(spark, f"{folder}/collection")
+    images.upload_files(report.written(), read_table(spark, data_dir, "run_files"))
+    return images.read()
 
 
 def plan_requested_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the requests for runs, and derive each run's date window, folders and asset name."""
-    return listing.plan_runs(read_table(spark, data_dir, "run_requests"))
+    return run_requests.plan_runs(read_table(spark, data_dir, "run_requests"))
 
 
 _REQUESTS = """(
@@ -110,7 +123,7 @@ FROM {_REQUESTS}"""
 
 def backfill_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the map of every requested run date, each from its own trailing year."""
-    dates = backfill.requested_dates(read_table(spark, data_dir, "run_requests"))
+    dates = run_requests.requested_dates(read_table(spark, data_dir, "run_requests"))
     observations, model = read_table(spark, data_dir, "observations"), deployed_model(spark, data_dir)
     return backfill.backfill(observations, dates, model, new_folder(spark, "backfill"))
 
@@ -139,10 +152,8 @@ FROM {t.OBJECTS} WHERE kind != 'stray' GROUP BY run_folder, run_date"""
 
 def expire_old_objects(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
     """Apply the retention rule: store the objects to delete and the listing that remains, and touch neither."""
-    objects = listing.age_objects(read_table(spark, data_dir, "run_files"), today)
-    fates = objects.selectExpr("*", "if(expired, 'delete', 'keep') AS fate")
-    stored = write_table(fates, new_folder(spark, "retention"), "objects", ["fate"])
-    return stored.selectExpr("path", "run_folder", "size_bytes", "age_days", "expired", "breaks_run")
+    objects = retention.plan_expiry(read_table(spark, data_dir, "run_files"), today, new_folder(spark, "retention"))
+    return objects.select("path", "run_folder", "size_bytes", "age_days", "expired", "breaks_run")
 
 
 EXPIRE_OLD_OBJECTS_SQL = f"""
@@ -155,8 +166,8 @@ FROM (SELECT path, run_folder, size_bytes,
 
 def parse_object_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket listing as a typed catalog of files."""
-    objects = listing.object_catalog(read_table(spark, data_dir, "run_files"))
-    return objects.selectExpr("path", "kind", "bucket", "run_date", "stage", "file_name", "shard", "size_bytes")
+    objects = listing.parse_paths(listing.distinct_objects(read_table(spark, data_dir, "run_files")))
+    return objects.select("path", "kind", "bucket", "run_date", "stage", "file_name", "shard", "size_bytes")
 
 
 PARSE_OBJECT_PATHS_SQL = f"""
@@ -168,7 +179,7 @@ FROM {t.OBJECTS}"""
 
 def read_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's sidecar, with the size and ground extent of its exported image."""
-    return listing.describe_sidecars(read_table(spark, data_dir, "run_files"))
+    return sidecars.describe_sidecars(read_table(spark, data_dir, "run_files"))
 
 
 READ_SIDECARS_SQL = f"""
@@ -195,3 +206,20 @@ SELECT run_folder, shard, (count(*) FILTER (kind = 'input_shard'))::INT AS n_inp
             WHEN arg_max(size_bytes, kind) <= 0 THEN 'empty'
             WHEN arg_max(created_at, kind) < arg_min(created_at, kind) THEN 'outdated' ELSE 'done' END AS status
 FROM {t.OBJECTS} WHERE suffix(kind, 'shard') GROUP BY run_folder, shard"""
+
+
+def time_run_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each run's export and scoring took and how fast it was scored, for sizing the next one."""
+    return listing.stage_timings(read_table(spark, data_dir, "run_files"))
+
+
+TIME_RUN_STAGES_SQL = f"""
+WITH stages AS (SELECT run_folder, kind, min(created_at) AS began, sum(size_bytes)::BIGINT AS n_bytes,
+                       epoch_us(min(created_at)) AS first_us, epoch_us(max(created_at)) AS last_us
+                FROM {t.OBJECTS} GROUP BY ALL)
+SELECT run_folder, i.began AS started_at, coalesce(i.n_bytes, 0) AS input_bytes, coalesce(o.n_bytes, 0) AS output_bytes,
+       (i.last_us - i.first_us) / 1e6 AS export_seconds,
+       CASE WHEN o.last_us > i.last_us THEN (o.last_us - i.last_us) / 1e6 END AS scoring_seconds,
+       input_bytes / scoring_seconds AS bytes_per_second
+FROM (FROM stages WHERE kind = 'input_shard') i
+FULL JOIN (FROM stages WHERE kind = 'output_shard') o USING (run_folder)"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.operators import pixel_scores
-from landloom.operators.listing import run_layouts
+from landloom.operators import layout, pixel_scores, seams
+from landloom.operators.sidecars import run_layouts
 from landloom.plans import publish, rewrite
 from landloom.queries import sql_terms as t
 from landloom.sources.storage import new_folder
@@ -49,8 +49,8 @@ FROM {t.WELL_FORMED} GROUP BY run_folder, shard, end_offset"""
 
 def audit_score_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run's scored pixels with its sidecar, to find lost patches and pixels before an upload."""
-    patches = pixel_scores.patch_sizes(read_table(spark, data_dir, "pixel_scores"))
-    return pixel_scores.audit_runs(patches, run_layouts(read_table(spark, data_dir, "run_files")))
+    layouts = run_layouts(read_table(spark, data_dir, "run_files"))
+    return layout.audit_runs(read_table(spark, data_dir, "pixel_scores"), layouts)
 
 
 AUDIT_SCORE_COMPLETENESS_SQL = f"""
@@ -68,10 +68,9 @@ GROUP BY run_folder, n_malformed, total_patches"""
 
 def upload_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each completely scored run as one dated, georeferenced image."""
-    scores, objects = read_table(spark, data_dir, "pixel_scores"), read_table(spark, data_dir, "run_files")
-    folder = new_folder(spark, "upload")
-    publish.upload_predictions(scores, objects, folder)
-    return publish.read_images(spark, folder)
+    images = publish.ImageCollection(spark, new_folder(spark, "upload"))
+    images.upload_scores(read_table(spark, data_dir, "pixel_scores"), read_table(spark, data_dir, "run_files"))
+    return images.read()
 
 
 UPLOAD_PREDICTIONS_SQL = f"""
@@ -85,6 +84,27 @@ WHERE status = 'ok'
   AND run_folder IN (SELECT run_folder FROM ({AUDIT_SCORE_COMPLETENESS_SQL}) WHERE status = 'complete')"""
 
 
+def audit_patch_seams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare class changes across patch borders with those inside patches, to catch patches out of order."""
+    layouts = run_layouts(read_table(spark, data_dir, "run_files"))
+    placement = layout.place_scores(read_table(spark, data_dir, "pixel_scores"), layouts)
+    return seams.seam_contrast(placement.pixels, layouts)
+
+
+AUDIT_PATCH_SEAMS_SQL = f"""
+WITH pixels AS ({UPLOAD_PREDICTIONS_SQL}),
+pairs AS (SELECT a.run_folder, b.x AS line, (a.prediction != b.prediction)::INT AS differ
+          FROM pixels a JOIN pixels b ON a.run_folder = b.run_folder AND a.y = b.y AND a.x + 1 = b.x
+          UNION ALL SELECT a.run_folder, b.y, (a.prediction != b.prediction)::INT
+          FROM pixels a JOIN pixels b ON a.run_folder = b.run_folder AND a.x = b.x AND a.y + 1 = b.y)
+SELECT run_folder, count(*) FILTER (seam) AS n_seam_pairs, avg(differ) FILTER (seam) AS seam_mismatch,
+       count(*) FILTER (NOT seam) AS n_inner_pairs, avg(differ) FILTER (NOT seam) AS inner_mismatch,
+       seam_mismatch - inner_mismatch AS excess
+FROM (SELECT *, line % patch_size = 0 AS seam FROM pairs JOIN {t.LAYOUTS} USING (run_folder)
+      WHERE line % patch_size IN (0, patch_size // 2))
+GROUP BY run_folder"""
+
+
 def merge_into_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newly scored runs into a stored copy of the published maps."""
     scores, objects = read_table(spark, data_dir, "pixel_scores"), read_table(spark, data_dir, "run_files")

@@ -5,23 +5,19 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
-import numpy as np
+from landloom.sources.checksums import crc32c
 
-# The frame's checksum: the reflected CRC-32C polynomial and the constant that masks the result.
-_POLYNOMIAL = 0x82F63B78
+# The frame format: the constant that masks a checksum, and the sizes of a header and of a checksum.
 _MASK_DELTA = 0xA282EAD8
 _HEADER_BYTES, _CHECKSUM_BYTES = 12, 4
 FRAME_OVERHEAD = _HEADER_BYTES + _CHECKSUM_BYTES
 
 _READ_BYTES = 16 << 20
-_BLOCK = 128
-_TABLE_ROWS = np.arange(_BLOCK, dtype=np.uint16) * 256
-_levels: list[tuple[np.ndarray, np.ndarray]] = []
 _last_header: dict[int, bytes] = {}
 
 
-class DamagedFile(Exception):
-    """A record file that cannot be used; ``reason`` names the first fault."""
+class Damaged(Exception):
+    """A record or a record file that cannot be used; ``reason`` names the first fault."""
 
     def __init__(self, reason: str) -> None:
         super().__init__(reason)
@@ -36,7 +32,7 @@ def frame(payload: bytes) -> bytes:
 def read_frames(stream: BinaryIO, compressed: bool) -> Iterator[tuple[int, bytes]]:
     """Yield ``(end_offset, payload)`` of each record after verifying both of its checksums.
 
-    The first fault raises :class:`DamagedFile` with ``truncated`` or ``bad_checksum``, unless the gzip
+    The first fault raises :class:`Damaged` with ``truncated`` or ``bad_checksum``, unless the gzip
     stream is broken anywhere, which makes it ``bad_gzip``.
     """
     if not compressed:
@@ -46,12 +42,12 @@ def read_frames(stream: BinaryIO, compressed: bool) -> Iterator[tuple[int, bytes
         with gzip.GzipFile(fileobj=stream, mode="rb") as inflated:
             try:
                 yield from _plain_frames(inflated)
-            except DamagedFile:
+            except Damaged:
                 while inflated.read(_READ_BYTES):
                     pass
                 raise
     except (gzip.BadGzipFile, EOFError, zlib.error) as error:
-        raise DamagedFile("bad_gzip") from error
+        raise Damaged("bad_gzip") from error
 
 
 def _plain_frames(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
@@ -60,10 +56,10 @@ def _plain_frames(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
         header = start + _read_exactly(stream, _HEADER_BYTES - len(start))
         length = int.from_bytes(header[:-_CHECKSUM_BYTES], "little")
         if header != _header(length):
-            raise DamagedFile("bad_checksum")
+            raise Damaged("bad_checksum")
         payload = _read_exactly(stream, length)
         if _read_exactly(stream, _CHECKSUM_BYTES) != _checksum(payload):
-            raise DamagedFile("bad_checksum")
+            raise Damaged("bad_checksum")
         end_offset += length + FRAME_OVERHEAD
         yield end_offset, payload
 
@@ -74,7 +70,7 @@ def _read_exactly(stream: BinaryIO, length: int) -> bytes:
     while length:
         piece = stream.read(min(length, _READ_BYTES))
         if not piece:
-            raise DamagedFile("truncated")
+            raise Damaged("truncated")
         pieces.append(piece)
         length -= len(piece)
     return b"".join(pieces)
@@ -93,51 +89,3 @@ def _header(length: int) -> bytes:
 def _checksum(data: bytes) -> bytes:
     crc = crc32c(data)
     return (((crc >> 15 | crc << 17) + _MASK_DELTA) & 0xFFFFFFFF).to_bytes(_CHECKSUM_BYTES, "little")
-
-
-def crc32c(data: bytes) -> int:
-    """CRC-32C in numpy, since the standard library has none and a byte loop would dominate a scan.
-
-    A CRC is linear, so a block's remainder is the XOR of one table entry per byte. The remainders of
-    all blocks form a shorter message, which is reduced in the same way until one is left.
-    """
-    message = _in_blocks(np.frombuffer(data, np.uint8))
-    first = message.size - len(data)
-    message[first : first + 4] ^= 0xFF
-    level = 0
-    while True:
-        entries = _table(level).take(message.reshape(-1, _BLOCK) + _TABLE_ROWS)
-        remainders = np.bitwise_xor.reduce(entries, axis=1)
-        if len(remainders) == 1:
-            return int(remainders[0]) ^ (0xFFFFFFFF >> 8 * len(data)) ^ 0xFFFFFFFF
-        message, level = _in_blocks(remainders.view(np.uint8)), level + 1
-
-
-def _in_blocks(message: np.ndarray) -> np.ndarray:
-    """A copy that fills whole blocks; leading zeros do not change a remainder."""
-    padded = np.zeros(max(1, -(-message.size // _BLOCK)) * _BLOCK, np.uint8)
-    padded[padded.size - message.size :] = message
-    return padded
-
-
-def _table(level: int) -> np.ndarray:
-    """What each byte value at each place of a block adds to the block's remainder.
-
-    Each level also keeps a carry, four rows that move a remainder past one whole block. The next
-    level's rows follow from it, from the end of the block backwards.
-    """
-    while len(_levels) <= level:
-        if _levels:
-            carry = _levels[-1][1]
-            rows = [np.arange(256, dtype="<u4") << shift for shift in (24, 16, 8, 0)]
-            while len(rows) < _BLOCK + 4:
-                rows.append(np.bitwise_xor.reduce([carry[i][rows[-4] >> 8 * i & 0xFF] for i in range(4)]))
-        else:
-            rows = [np.arange(256, dtype="<u4")]
-            for _ in range(8):
-                rows[0] = rows[0] >> 1 ^ (rows[0] & 1) * np.uint32(_POLYNOMIAL)
-            while len(rows) < _BLOCK:
-                rows.append(rows[-1] >> 8 ^ rows[0][rows[-1] & 0xFF])
-        places = np.stack(rows[::-1])
-        _levels.append((places[-_BLOCK:], places[:4]))
-    return _levels[level][0]

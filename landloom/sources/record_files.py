@@ -9,27 +9,33 @@ import gzip
 import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import Record, ddl, map_record_stream, map_records
+from landloom.batches import Record, ddl, map_record_stream, map_records, typed
+from landloom.functions import paths
 from landloom.functions.bands import BANDS
-from landloom.functions.paths import shard_key
-from landloom.sources.examples import decode_example, decode_patch, encode_example
-from landloom.sources.files import BYTES_PER_TASK, spread_by_bytes
-from landloom.sources.framing import FRAME_OVERHEAD, DamagedFile, frame, read_frames
+from landloom.functions.classes import PROBABILITIES
+from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_patch, encode_patch
+from landloom.sources.files import spread_by_bytes
+from landloom.sources.framing import Damaged, frame, read_frames
 from landloom.sources.storage import materialize, open_file, replacing
-from landloom.sources.tables import band_columns
+
+BAND_LISTS = typed("array<float>", *BANDS)
+PREDICTION_LISTS = f"prediction array<bigint>, {typed('array<float>', *PROBABILITIES)}"
 
 _HELD_BYTES = 128 << 20
+_BYTES_PER_READ_RANGE = 8 << 20
 _GZIP_LEVEL = 1
 
 
 def file_records(file: Record) -> Iterator[tuple[int, bytes]]:
-    """Stream ``(end_offset, payload)`` from one file row, raising :class:`DamagedFile` at a fault."""
+    """Stream ``(end_offset, payload)`` from one file row, raising :class:`Damaged` at a fault."""
     with io.BytesIO(file["content"]) if "content" in file else open_file(file["location"]) as stream:
         yield from read_frames(stream, compressed=file["path"].endswith(".gz"))
 
@@ -53,11 +59,11 @@ def map_files(files: DataFrame, convert: Callable[[Record], Iterable[Record]], s
     def guarded(file: Record) -> Iterator[Record]:
         try:
             yield from convert(file)
-        except DamagedFile as damage:
+        except Damaged as damage:
             yield file | {"reason": damage.reason}
 
-    listed = "content" not in files.columns and "size_bytes" in files.columns
-    return map_records(spread_by_bytes(files, "size_bytes", "path") if listed else files, guarded, schema)
+    is_listing = "content" not in files.columns and "size_bytes" in files.columns
+    return map_records(spread_by_bytes(files, "size_bytes") if is_listing else files, guarded, schema)
 
 
 def scan_records(files: DataFrame, with_payload: bool = True) -> DataFrame:
@@ -73,7 +79,7 @@ def scan_records(files: DataFrame, with_payload: bool = True) -> DataFrame:
 
     schema = "path string, end_offset bigint, record_no int, payload_bytes bigint, payload_sha256 string, reason string"
     records = map_files(files, scan, schema + (", payload binary" if with_payload else ""))
-    return records.selectExpr("*", f"{shard_key()} AS shard", f"concat({shard_key()}, ',', end_offset) AS patch_key")
+    return records.withColumns({"shard": paths.shard_key(), "patch_key": paths.patch_key()})
 
 
 def describe_payload(payload: bytes) -> Record:
@@ -87,29 +93,42 @@ def audit_files(files: DataFrame) -> DataFrame:
     def audit(file: Record) -> Iterator[Record]:
         n_records = n_sound = good_bytes = 0
         try:
-            for good_bytes, payload in file_records(file):
-                n_records += 1
-                n_sound += decode_patch(payload)[1] is None
+            for end_offset, payload in file_records(file):
+                n_records, good_bytes = n_records + 1, end_offset
+                with suppress(Damaged):
+                    decode_patch(payload, BAND_FEATURES)
+                    n_sound += 1
             status = "empty" if not n_records else "bad_patch" if n_sound < n_records else "ok"
-        except DamagedFile as damage:
+        except Damaged as damage:
             status = damage.reason
-        counts = {"n_records": n_records, "n_sound": n_sound, "good_bytes": good_bytes}
-        yield {"path": file["path"], "status": status} | (dict.fromkeys(counts, 0) if status == "bad_gzip" else counts)
+        if status == "bad_gzip":
+            n_records = n_sound = good_bytes = 0
+        yield file | {"status": status, "n_records": n_records, "n_sound": n_sound, "good_bytes": good_bytes}
 
     return map_files(files, audit, "path string, status string, n_records int, n_sound int, good_bytes bigint")
 
 
 def decode_patches(files: DataFrame) -> DataFrame:
     """One row of six band lists per sound record; bad records and damaged files get a ``reason`` instead."""
+    return _decode(files, BAND_FEATURES, BAND_LISTS)
+
+
+def decode_predictions(files: DataFrame) -> DataFrame:
+    """Like :func:`decode_patches` for prediction files, whose records hold classes and probabilities."""
+    return _decode(files, PREDICTION_FEATURES, PREDICTION_LISTS)
+
 
+def _decode(files: DataFrame, features: Mapping[str, str], lists: str) -> DataFrame:
     def decode(file: Record) -> Iterator[Record]:
         for end_offset, payload in verified_records(file):
-            bands, reason = decode_patch(payload)
-            patch = dict(zip(BANDS, bands), n_pixels=len(bands[0])) if bands else {}
-            yield {"path": file["path"], "end_offset": end_offset, "reason": reason} | patch
+            try:
+                patch = decode_patch(payload, features)
+                patch["n_pixels"] = len(next(iter(patch.values())))
+            except Damaged as damage:
+                patch = {"reason": damage.reason}
+            yield {"path": file["path"], "end_offset": end_offset} | patch
 
-    schema = f"path string, end_offset bigint, n_pixels int, {band_columns('array<float>')}, reason string"
-    return map_files(files, decode, schema)
+    return map_files(files, decode, f"path string, end_offset bigint, n_pixels int, {lists}, reason string")
 
 
 def write_examples(rows: DataFrame, features: Mapping[str, str], order: Sequence[str], compress: bool) -> DataFrame:
@@ -124,7 +143,7 @@ def write_examples(rows: DataFrame, features: Mapping[str, str], order: Sequence
     """
 
     def encode(row: Record) -> Iterator[Record]:
-        framed = frame(encode_example({name: row[column] for name, column in features.items()}))
+        framed = frame(encode_patch(row, features))
         stored = gzip.compress(framed, _GZIP_LEVEL, mtime=0) if compress else framed
         yield row | {"frame_bytes": len(framed), "stored": stored}
 
@@ -162,15 +181,6 @@ def read_indexed(
                     [(_, payload)] = read_frames(io.BytesIO(stored), compressed)
                     yield from (entry | row for row in convert(entry, payload))
 
-    spread = spread_by_bytes(index, "stored_bytes", "location", f"stored_at div {BYTES_PER_TASK // 16}")
+    byte_range = F.floor(F.col("stored_at") / _BYTES_PER_READ_RANGE)
+    spread = spread_by_bytes(index, "stored_bytes", "location", byte_range)
     return map_record_stream(spread.sortWithinPartitions("location", "stored_at"), read, schema)
-
-
-def read_examples(index: DataFrame, features: Mapping[str, str], schema: str, compressed: bool) -> DataFrame:
-    """The lists of the indexed records under their column names, next to any columns of the index."""
-
-    def lists(_: Record, payload: bytes) -> Iterator[Record]:
-        example = decode_example(payload)
-        yield {column: example[name] for name, column in features.items()}
-
-    return read_indexed(index, lists, schema, compressed)

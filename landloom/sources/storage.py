@@ -17,6 +17,7 @@ PARTIAL_SUFFIX = ".partial"
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,8 +66,10 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     uri = _URI.fullmatch(location)
     if uri is None or uri["scheme"] == "file":
         return fs.LocalFileSystem(), uri["path"] if uri else location
-    scheme = _ARROW_SCHEMES.get(uri["scheme"], uri["scheme"])
-    system, root = fs.FileSystem.from_uri(f"{scheme}://{uri['authority'] or ''}/")
+    store = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/"
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(store)
+    system, root = _connections[store]
     return system, root.rstrip("/") + uri["path"]
 
 
@@ -91,6 +94,12 @@ def open_file(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def read_bytes(location: str) -> bytes:
+    """The whole content of a small file."""
+    with open_file(location) as stream:
+        return stream.read()
+
+
 @contextmanager
 def replacing(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only once it is complete.
@@ -115,8 +124,7 @@ def replacing(location: str) -> Iterator[pa.NativeFile]:
 def read_json(location: str) -> Any:
     """A small JSON document, or None if there is no such file."""
     try:
-        with open_file(location) as stream:
-            return json.loads(stream.read())
+        return json.loads(read_bytes(location))
     except FileNotFoundError:
         return None
 

@@ -1,42 +1,38 @@
 """The input tables with their declared schemas, and plain Parquet tables for results."""
 
-import threading
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landloom.batches import typed
 from landloom.functions.bands import BANDS
-
-
-def band_columns(kind: str) -> str:
-    """The schema of the six bands, all of one type."""
-    return ", ".join(f"{band} {kind}" for band in BANDS)
-
+from landloom.functions.classes import PROBABILITIES
 
 SCHEMAS = {
-    "observations": "scene_id bigint, tile_id bigint, acquired date, ingested_at timestamp, "
-    f"lon double, lat double, pixel_qa int, {band_columns('int')}, b10 int",
+    "observations": (
+        "scene_id bigint, tile_id bigint, acquired date, ingested_at timestamp, "
+        f"lon double, lat double, pixel_qa int, {typed('int', *BANDS)}, b10 int"
+    ),
     "shard_files": "path string, modified_at timestamp, content binary",
-    "band_patches": f"path string, end_offset bigint, {band_columns('array<float>')}",
+    "band_patches": f"path string, end_offset bigint, {typed('array<float>', *BANDS)}",
     "pixel_scores": "run_folder string, pixel_key string, probabilities array<double>, scored_at timestamp",
     "run_files": "path string, size_bytes bigint, created_at timestamp, body string",
-    "map_pixels": "time_start date, grid_col bigint, grid_row bigint, "
-    "bare_prob float, veg_prob float, water_prob float",
+    "map_pixels": f"time_start date, grid_col bigint, grid_row bigint, {typed('float', *PROBABILITIES)}",
     "field_points": "point_id bigint, lon double, lat double, surveyed_on date, land_class int",
     "export_areas": "area_id bigint, area_name string, rings array<array<struct<lon: double, lat: double>>>",
-    "model_weights": "model_name string, hidden_weights array<array<double>>, hidden_bias array<double>, "
-    "output_weights array<array<double>>, output_bias array<double>",
+    "model_weights": (
+        "model_name string, hidden_weights array<array<double>>, hidden_bias array<double>, "
+        "output_weights array<array<double>>, output_bias array<double>"
+    ),
     "run_requests": "request_id bigint, requested_at timestamp, body string",
 }
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
-
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table, as one file or as a folder of files."""
@@ -50,38 +46,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence
     """
     location = table_location(data_dir, name)
     if required:
-        stored = {column.lower() for column in spark.read.parquet(location).columns}
-        absent = [column for column in required if column not in stored]
-        if absent:
-            raise ValueError(f"{location} lacks the columns {', '.join(absent)}")
+        require_columns(spark.read.parquet(location), required)
     return read_parquet(spark, SCHEMAS[name], location)
 
 
+def require_columns(rows: DataFrame, required: Sequence[str]) -> None:
+    """Fail unless the rows have all the required columns."""
+    present = {column.lower() for column in rows.columns}
+    if absent := [column for column in required if column not in present]:
+        raise ValueError(f"the table lacks the columns {', '.join(absent)}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
     """An input table as a stream of the files that are added to it, however old their time stamps."""
     reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE)
     # The file source accepts a single file only if it is named by a pattern.
-    return reader.schema(SCHEMAS[name]).parquet(table_location(data_dir, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_location(data_dir, "{" + name + "}"))
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str, **options: str) -> DataFrame:
-    """Parquet folders as one DataFrame, which is empty if no folder is given."""
+def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:
+    """Parquet folders as one DataFrame with exactly the schema's columns; it is empty if no folder is given."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not locations:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        return spark.range(0).selectExpr(*nulls).limit(0)
-    reader = spark.read.schema(schema).options(**options)
-    # Unless told otherwise, Spark lists each folder in a task of its own; one task per core is far quicker.
-    with _listing_lock:
-        unset = spark.conf.get(_LISTING_TASKS, None) is None
-        if unset:
-            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            rows = reader.parquet(*locations)
-        finally:
-            if unset:
-                spark.conf.unset(_LISTING_TASKS)
-    return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
+    rows = spark.read.schema(schema).parquet(*locations) if locations else spark.createDataFrame([], schema).limit(0)
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -89,8 +76,16 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
 
     Of a partitioned table only the partitions that occur in ``rows`` are replaced.
     """
-    location = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return _write(rows, f"{folder}/{name}", partition_by, overwrite_mode="dynamic")
+
+
+def write_split(rows: DataFrame, folder: str, name: str, by: str) -> DataFrame:
+    """In one pass, store rows in a sub-folder per value of ``by``; no side keeps rows of an earlier write."""
+    return _write(rows, f"{folder}/{name}", [by], overwrite_mode="static")
+
+
+def _write(rows: DataFrame, location: str, partition_by: Sequence[str], overwrite_mode: str) -> DataFrame:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
     writer.partitionBy(*partition_by).parquet(location)
     return read_parquet(rows.sparkSession, rows.schema, location)
 
@@ -108,13 +103,8 @@ class Screened(NamedTuple):
 
 
 def write_with_quarantine(rows: DataFrame, folder: str, name: str) -> Screened:
-    """In one pass, store rows under ``outcome=accepted`` or, if they have a ``reason``, ``outcome=quarantined``."""
-    location = f"{folder}/{name}"
-    labelled = rows.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS outcome")
-    writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(location)
-    stored = read_parquet(rows.sparkSession, labelled.schema, location)
-    return Screened(
-        stored.where("outcome = 'accepted'").drop("outcome", "reason"),
-        stored.where("outcome = 'quarantined'").drop("outcome"),
-    )
+    """Store rows under ``outcome=accepted`` or, if they have a ``reason``, under ``outcome=quarantined``."""
+    outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
+    stored = write_split(rows.withColumn("outcome", outcome), folder, name, "outcome")
+    is_accepted = F.col("outcome") == "accepted"
+    return Screened(stored.where(is_accepted).drop("outcome", "reason"), stored.where(~is_accepted).drop("outcome"))

@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landloom.functions.sql import aggregate
+from landloom.functions.geometry import CELL_SCHEMA, grid_block
 from landloom.sources.storage import children, materialize, qualified, read_json, write_json
-from landloom.sources.tables import read_parquet
+from landloom.sources.tables import clustered, read_parquet
 
 
 class VersionedTable:
@@ -18,15 +19,17 @@ class VersionedTable:
     which names the current version of every partition. Other partitions are neither read nor written,
     and a DataFrame that was read earlier keeps seeing its snapshot. One job writes at a time.
 
-    ``partition`` is a SQL expression with a coarse value, such as a date or a block of the grid, whose
+    ``partition`` is an expression with a coarse value, such as a date or a block of the grid, whose
     text holds only letters, digits, ``-`` and ``_``. Rows with equal keys must share a partition.
+    Set ``cluster`` if a write touches many partitions, so that not every task adds a file to each.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column, cluster: bool = False) -> None:
         self.spark = spark
         self.folder = qualified(spark, folder)
         self.schema = StructType.fromDDL(schema)
-        self._partition = f"string({partition}) AS part"
+        self._partition = partition.cast("string").alias("part")
+        self._cluster = cluster
 
     def versions(self) -> dict[str, str | None]:
         """The current version of each partition; None for one that is known to hold no rows."""
@@ -43,34 +46,28 @@ class VersionedTable:
         """Replace the partitions that occur in ``rows`` or are named, and return their names."""
         version = uuid.uuid4().hex
         target = f"{self.folder}/version={version}"
-        rows.selectExpr(*self.schema.names, self._partition).write.partitionBy("part").parquet(target)
+        divided = rows.select(*self.schema.names, self._partition)
+        (clustered(divided, "part") if self._cluster else divided).write.partitionBy("part").parquet(target)
         changed = dict.fromkeys(partitions) | dict.fromkeys(_folder_values(target), version)
         write_json(f"{self.folder}/_current.json", self.versions() | changed)
         return list(changed)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
-        """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``; a new table takes them as is."""
-        if not self.versions():
-            return self.replace(rows)
-        rows = materialize(rows.selectExpr(*self.schema.names))
-        touched = [row.part for row in rows.selectExpr(self._partition).distinct().collect()]
-        return self.replace(combine(self.read(touched), rows), touched) if touched else []
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Put ``rows`` in place of all stored rows with the same keys."""
+        """Put ``rows`` in place of all stored rows with the same keys, and return the changed partitions."""
 
         def overlay(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(new.selectExpr(*keys).distinct(), list(keys), "anti").unionByName(new)
+            return old.join(new.select(*keys).distinct(), list(keys), "anti").unionByName(new)
 
-        return self.merge(rows, overlay)
+        return self._merge(rows, overlay)
 
     def merge_greatest(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Keep per key the greatest value ever seen of each other column, which repeats cannot change."""
+        maxima = [F.max(name).alias(name) for name in self.schema.names if name not in keys]
 
         def greatest(candidates: DataFrame) -> DataFrame:
-            return aggregate(candidates, keys, *(f"max({n}) AS {n}" for n in self.schema.names if n not in keys))
+            return candidates.groupBy(*keys).agg(*maxima)
 
-        return self.merge(greatest(rows), lambda old, new: greatest(old.union(new)))
+        return self._merge(greatest(rows), lambda old, new: greatest(old.unionByName(new)))
 
     def superseded(self) -> list[str]:
         """Folders that hold no current rows. A retention job may drop them while nothing uses the table."""
@@ -82,9 +79,22 @@ class VersionedTable:
             if versions.get(part) != version
         ]
 
+    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+        """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``; a new table takes them as is."""
+        if not self.versions():
+            return self.replace(rows)
+        rows = materialize(rows.select(self.schema.names))
+        touched = [row.part for row in rows.select(self._partition).distinct().collect()]
+        return self.replace(combine(self.read(touched), rows), touched) if touched else []
+
     def _location(self, version: str, part: str) -> str:
         return f"{self.folder}/version={version}/part={part}"
 
 
+def grid_table(spark: SparkSession, folder: str, columns: str) -> VersionedTable:
+    """A table of cells with further columns, of which a change rewrites only the blocks that it touches."""
+    return VersionedTable(spark, folder, f"{CELL_SCHEMA}, {columns}", grid_block(), cluster=True)
+
+
 def _folder_values(folder: str) -> list[str]:
     return [entry.base_name.partition("=")[2] for entry in children(folder) if "=" in entry.base_name]

@@ -2,26 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landloom.functions.bands import BAND_LIST, BANDS, HAS_ALL_BANDS, HAS_NDVI, IS_CLEAR, ndvi
-from landloom.functions.classes import MAP_CLASS, VEGETATION
-from landloom.functions.dates import Period, utc_day
-from landloom.functions.geometry import CELL, EXPORT_REGION, GRID_BLOCK, Region
-from landloom.functions.sql import aggregate, day, double
+from landloom.batches import typed
+from landloom.functions.bands import BANDS, bands_where, has_ndvi, is_clear, is_scorable, ndvi, reflectances
+from landloom.functions.classes import VEGETATION, map_class
+from landloom.functions.dates import Period, month_start, utc_day
+from landloom.functions.geometry import CELL, CELL_SCHEMA, EXPORT_REGION, Region
 from landloom.model import Model
-from landloom.operators.composites import NEWEST, band_medians
-from landloom.operators.observations import SAMPLE_KEY, select_samples
+from landloom.operators.composites import band_medians, recency
+from landloom.operators.observations import SAMPLE_KEY, SAMPLE_KEY_SCHEMA, select_samples
 from landloom.operators.scoring import score_pixels
 from landloom.operators.skew import skew_join
-from landloom.sources.tables import band_columns, clustered
-from landloom.sources.versioned import VersionedTable
+from landloom.sources.versioned import VersionedTable, grid_table
 from landloom.streaming.runner import Ledger, start_stream
 
-_CELL = "grid_col bigint, grid_row bigint"
-_SAMPLE = "scene_id bigint, lon double, lat double"
-
 
 class LatestLandCover:
     """A map that shows each cell's class from its newest clear observation.
@@ -31,19 +28,22 @@ class LatestLandCover:
 
     def __init__(self, spark: SparkSession, folder: str, region: Region = EXPORT_REGION) -> None:
         self._folder, self._region = folder, region
-        schema = f"{_CELL}, scene_id bigint, acquired date, ndvi double, prediction bigint, confidence double"
-        self.current = VersionedTable(spark, f"{folder}/current_map", schema, GRID_BLOCK)
+        columns = "scene_id bigint, acquired date, ndvi double, prediction bigint, confidence double"
+        self.current = grid_table(spark, f"{folder}/current_map", columns)
 
     def start(self, observations: DataFrame, model: Model, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of observations."""
 
         def update(cells: DataFrame, _: int) -> None:
-            scored = score_pixels(cells.selectExpr("*", f"{ndvi()} AS ndvi"), model, stored_values=True)
-            self.current.upsert(scored, CELL)
-
-        samples = select_samples(observations, region=self._region)
-        usable = samples.where(f"{IS_CLEAR} AND {HAS_ALL_BANDS} AND {HAS_NDVI}")
-        newest = aggregate(usable, CELL, f"max(struct({NEWEST}, {BAND_LIST})) AS newest").selectExpr(*CELL, "newest.*")
+            self.current.upsert(score_pixels(cells.withColumns({"ndvi": ndvi()} | reflectances()), model), CELL)
+
+        newest = (
+            select_samples(observations, region=self._region)
+            .where(is_clear() & is_scorable())
+            .groupBy(*CELL)
+            .agg(F.max(F.struct(*recency(), *BANDS)).alias("newest"))
+            .select(*CELL, "newest.*")
+        )
         return start_stream(newest.writeStream.outputMode("update").foreachBatch(update), self._folder, interval)
 
 
@@ -55,31 +55,31 @@ class IngestMonitor:
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 30) -> None:
         self._folder, self._late_after_days = folder, late_after_days
         keys = "tile_id bigint, week_start date"
-        self._seen = Ledger(spark, f"{folder}/seen", f"{keys}, {_SAMPLE}, clear boolean, late boolean", "week_start")
+        sample = f"{keys}, {SAMPLE_KEY_SCHEMA}, clear boolean, late boolean"
+        self._seen = Ledger(spark, f"{folder}/seen", sample, "week_start")
         figures = f"{keys}, n_rows bigint, n_distinct bigint, n_clear bigint, n_late bigint"
-        self.weekly = VersionedTable(spark, f"{folder}/weekly", figures, "year(week_start)")
+        self.weekly = VersionedTable(spark, f"{folder}/weekly", figures, F.year("week_start"))
 
     def start(self, observations: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of observations."""
         arrival = utc_day("ingested_at")
-        rows = observations.selectExpr(
+        rows = observations.select(
             "tile_id",
-            f"trunc({arrival}, 'week') AS week_start",
+            F.trunc(arrival, "week").alias("week_start"),
             *SAMPLE_KEY,
-            f"{IS_CLEAR} AS clear",
-            f"datediff({arrival}, acquired) > {self._late_after_days} AS late",
+            is_clear().alias("clear"),
+            (F.datediff(arrival, "acquired") > self._late_after_days).alias("late"),
         )
         return start_stream(rows.writeStream.foreachBatch(self._update), self._folder, interval)
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
         history = self._seen.add(rows, batch_id, self._KEYS)
-        figures = aggregate(
-            aggregate(history, history.columns, "count(*) AS n"),
-            self._KEYS,
-            "sum(n) AS n_rows",
-            "count(*) AS n_distinct",
-            "count_if(clear) AS n_clear",
-            "count_if(late) AS n_late",
+        distinct_rows = history.groupBy(history.columns).count()
+        figures = distinct_rows.groupBy(*self._KEYS).agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_distinct"),
+            F.count_if("clear").alias("n_clear"),
+            F.count_if("late").alias("n_late"),
         )
         self.weekly.upsert(figures, self._KEYS)
 
@@ -91,29 +91,29 @@ class MonthlyComposites:
     and never by when the stream happens to see a row.
     """
 
+    _KEYS = (*CELL, "month_start")
+
     def __init__(self, spark: SparkSession, folder: str, closing_day: int = 15, region: Region = EXPORT_REGION) -> None:
         self._folder, self._closing_day, self._region = folder, closing_day, region
-        sample = f"{_CELL}, month_start date, {_SAMPLE}, {band_columns('int')}"
+        sample = f"{CELL_SCHEMA}, month_start date, {SAMPLE_KEY_SCHEMA}, {typed('int', *BANDS)}"
         self._seen = Ledger(spark, f"{folder}/seen", f"{sample}, late boolean", "month_start")
         arrival = f"{sample}, acquired date, ingested_at timestamp"
-        self.late = VersionedTable(spark, f"{folder}/late", arrival, "year(acquired)")
-        composite = f"{_CELL}, month_start date, n_used bigint, n_late bigint, {band_columns('double')}"
-        self.composites = VersionedTable(spark, f"{folder}/composites", composite, "month_start")
+        self.late = VersionedTable(spark, f"{folder}/late", arrival, F.year("acquired"))
+        composite = f"{CELL_SCHEMA}, month_start date, n_used bigint, n_late bigint, {typed('double', *BANDS)}"
+        self.composites = VersionedTable(spark, f"{folder}/composites", composite, F.col("month_start"), cluster=True)
 
     def start(self, observations: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of observations."""
-        clear = select_samples(observations, region=self._region).where(IS_CLEAR)
-        late = f"{utc_day('ingested_at')} >= last_day(acquired) + {self._closing_day} AS late"
-        month = "trunc(acquired, 'month') AS month_start"
-        rows = clear.selectExpr(*CELL, month, *SAMPLE_KEY, *BANDS, "acquired", "ingested_at", late)
+        clear = select_samples(observations, region=self._region).where(is_clear())
+        late = utc_day("ingested_at") >= F.date_add(F.last_day("acquired"), self._closing_day)
+        rows = clear.select(*CELL, month_start(), *SAMPLE_KEY, *BANDS, "acquired", "ingested_at", late.alias("late"))
         return start_stream(rows.writeStream.foreachBatch(self._update), self._folder, interval)
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
-        keys = (*CELL, "month_start")
-        history = self._seen.add(rows, batch_id, keys)
-        medians = band_medians(history, {"n_used": "NOT late", "n_late": "late"}, by=["month_start"], used="NOT late")
-        self.composites.upsert(clustered(medians, "month_start"), keys)
-        self.late.upsert(rows.where("late").distinct(), SAMPLE_KEY)
+        history, late = self._seen.add(rows, batch_id, self._KEYS), F.col("late")
+        medians = band_medians(history, {"n_used": ~late, "n_late": late}, bands_where(~late), by=["month_start"])
+        self.composites.upsert(medians, self._KEYS)
+        self.late.upsert(rows.where(late).distinct(), SAMPLE_KEY)
 
 
 class VegetationLossAlerts:
@@ -127,32 +127,34 @@ class VegetationLossAlerts:
         self, spark: SparkSession, folder: str, low_ndvi: float = 0.25, n_days: int = 3, region: Region = EXPORT_REGION
     ) -> None:
         self._folder, self._low_ndvi, self._n_days, self._region = folder, low_ndvi, n_days, region
-        self._days = VersionedTable(spark, f"{folder}/seen_days", f"{_CELL}, acquired date, ndvi double", GRID_BLOCK)
-        alert = f"{_CELL}, first_low date, alert_day date, max_ndvi double"
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", alert, GRID_BLOCK)
+        self._days = grid_table(spark, f"{folder}/seen_days", "acquired date, ndvi double")
+        self.alerts = grid_table(spark, f"{folder}/alerts", "first_low date, alert_day date, max_ndvi double")
 
     def start(
         self, observations: DataFrame, map_pixels: DataFrame, map_date: date, interval: str | None = None
     ) -> StreamingQuery:
         """Watch the vegetation of the map of ``map_date`` in a stream of observations from that day on."""
-        watched = map_pixels.where(f"time_start = {day(map_date)} AND {MAP_CLASS} = {VEGETATION}").selectExpr(*CELL)
-        samples = select_samples(observations, Period(start=map_date), self._region).where(f"{IS_CLEAR} AND {HAS_NDVI}")
+        watched = map_pixels.where((F.col("time_start") == F.lit(map_date)) & (map_class() == VEGETATION)).select(*CELL)
 
         def update(rows: DataFrame, _: int) -> None:
             blocks = self._days.merge_greatest(skew_join(rows, watched, CELL, "semi"), (*CELL, "acquired"))
             self.alerts.replace(self._earliest_losses(self._days.read(blocks)), blocks)
 
-        seen = samples.selectExpr(*CELL, "acquired", f"{ndvi()} AS ndvi")
+        samples = select_samples(observations, Period(start=map_date), self._region).where(is_clear() & has_ndvi())
+        seen = samples.select(*CELL, "acquired", ndvi().alias("ndvi"))
         return start_stream(seen.writeStream.foreachBatch(update), self._folder, interval)
 
     def _earliest_losses(self, days: DataFrame) -> DataFrame:
-        history, n_before = f"PARTITION BY {', '.join(CELL)} ORDER BY acquired", self._n_days - 1
-        stretches = days.selectExpr(
+        history, n_before = Window.partitionBy(*CELL).orderBy("acquired"), self._n_days - 1
+        stretches = days.select(
             *CELL,
-            f"lag(acquired, {n_before}) OVER ({history}) AS first_low",
+            F.lag("acquired", n_before).over(history).alias("first_low"),
             "acquired",
-            f"max(ndvi) OVER ({history} ROWS {n_before} PRECEDING) AS peak",
+            F.max("ndvi").over(history.rowsBetween(-n_before, Window.currentRow)).alias("peak"),
+        )
+        losses = stretches.where(F.isnotnull("first_low") & (F.col("peak") < self._low_ndvi))
+        return losses.groupBy(*CELL).agg(
+            F.min("first_low").alias("first_low"),
+            F.min("acquired").alias("alert_day"),
+            F.min_by("peak", "acquired").alias("max_ndvi"),
         )
-        losses = stretches.where(f"first_low IS NOT NULL AND peak < {double(self._low_ndvi)}")
-        earliest = ("min(first_low) AS first_low", "min(acquired) AS alert_day", "min_by(peak, acquired) AS max_ndvi")
-        return aggregate(losses, CELL, *earliest)

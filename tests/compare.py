@@ -20,7 +20,7 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
             if location.exists():
                 files = location / "*.parquet" if location.is_dir() else location
                 connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def as_tuples(rows: DataFrame | pa.Table | Iterable) -> list[tuple]:
