@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -12,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from landloom.functions.geometry import EXPORT_REGION, Region
 from landloom.model import DEPLOYED, Model, load_model
 from landloom.operators.listing import RETENTION_DAYS
+from landloom.operators.observations import REQUIRED_COLUMNS
 from landloom.plans import backfill, export, ingest, publish, retention, score, yearly
 from landloom.queries import composites, imagery, maps, models, patches, runs, scores, streams
 from landloom.session import build_session
 from landloom.sources.files import list_run_objects, list_runs
-from landloom.sources.tables import SCHEMAS, read_parquet
+from landloom.sources.tables import SCHEMAS, read_parquet, require_columns
 from landloom.streaming.runs import ShardScorer
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -27,11 +29,15 @@ _QUERY_MODULES = (runs, imagery, composites, patches, scores, maps, models, stre
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it had to set files or runs aside."""
+    """Run one command. The exit status is 1 if it had to set files or runs aside, and 2 for unusable input."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("landloom").setLevel(logging.INFO)
-    failures = options.command(build_session(), options)
+    try:
+        failures = options.command(build_session(), options)
+    except (FileNotFoundError, ValueError) as error:
+        print(f"landloom: error: {error}", file=sys.stderr)
+        return 2
     if failures is None or failures.isEmpty():
         return 0
     print(f"{failures.count()} set aside:")
@@ -51,7 +57,7 @@ def ready_made_queries() -> dict[str, Query]:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add raw scene samples to OUTPUT/collection, without repeats or unusable rows."""
-    ingest.ingest(spark.read.parquet(options.observations), options.output).orderBy("acquired").show()
+    ingest.ingest(_observations(spark, options), options.output).orderBy("acquired").show()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,7 +83,9 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _upload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn the prediction files of run folders into dated, georeferenced images and register them."""
-    return publish.upload_run_folders(spark, options.input, options.output)
+    outcomes = publish.upload_run_folders(spark, options.input, options.output)
+    outcomes.groupBy("status").count().orderBy("status").show()
+    return outcomes.where(outcomes.status != "published")
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,6 +116,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _observations(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    require_columns(spark.read.parquet(options.observations), REQUIRED_COLUMNS)
     return read_parquet(spark, SCHEMAS["observations"], options.observations)
 
 

@@ -44,16 +44,16 @@ def ring_edges(ring: Column) -> Column:
     return F.filter(F.transform(ring, edge), lambda found: found.low_lat < found.high_lat)
 
 
-def encloses(edges: Column) -> Column:
-    """True if an odd number of the edges cross the row's ``lat`` east of its ``lon``."""
-    lon, lat = F.col("lon"), F.col("lat")
+def crosses(edge: Column) -> Column:
+    """True if the edge crosses the row's ``lat`` east of its ``lon``; null for a null edge."""
+    lat, low_lat, low_lon, high_lat = F.col("lat"), edge.low_lat, edge.low_lon, edge.high_lat
+    crossing = low_lon + (lat - low_lat) * (edge.high_lon - low_lon) / (high_lat - low_lat)
+    return (low_lat <= lat) & (lat < high_lat) & (crossing > F.col("lon"))
 
-    def flip_if_crossed(inside: Column, edge: Column) -> Column:
-        run, rise = edge.high_lon - edge.low_lon, edge.high_lat - edge.low_lat
-        crossing = edge.low_lon + (lat - edge.low_lat) * run / rise
-        return inside != ((edge.low_lat <= lat) & (lat < edge.high_lat) & (crossing > lon))
 
-    return F.aggregate(edges, F.lit(False), flip_if_crossed)
+def encloses(edges: Column) -> Column:
+    """True if an odd number of the edges cross the row's ``lat`` east of its ``lon``."""
+    return F.aggregate(edges, F.lit(False), lambda inside, edge: inside != crosses(edge))
 
 
 @dataclass(frozen=True)

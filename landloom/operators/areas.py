@@ -1,5 +1,8 @@
 """Joining positions with polygons of interest, and statistics by polygon."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +10,14 @@ from landloom.functions.arithmetic import is_finite
 from landloom.functions.bands import is_clear, ndvi
 from landloom.functions.classes import CLASS_COUNTS, CLASS_NAMES, count_by_class, map_class, total_count
 from landloom.functions.dates import month_start
-from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region, encloses, hectares, ring_edges
+from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region, crosses, encloses, hectares, ring_edges
 from landloom.operators.observations import SAMPLE_KEY
 
 # The index has at most _STRIPS_PER_EDGE + 2 entries per edge, so this many edges stay under 100 MB.
 MAX_BROADCAST_EDGES = 100_000
 _STRIPS_PER_EDGE = 8
 _MIN_STRIP_DEGREES = 1e-9
+_UNROLLED_EDGES = 4
 
 
 def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
@@ -38,10 +42,17 @@ def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int
     )
     index = F.broadcast(index) if n_edges <= max_broadcast_edges else index.hint("merge")
     in_strip = F.floor(_on_earth("lat") / height) == F.col("strip")
-    inside = in_strip & F.col("lon").between(F.col("west"), F.col("east")) & encloses(F.col("edges"))
+    inside = in_strip & F.col("lon").between(F.col("west"), F.col("east")) & _inside_strip_edges()
     return positions.join(index, inside).drop("strip", "west", "east", "edges")
 
 
+def _inside_strip_edges() -> Column:
+    """Most strips of an area have few edges. Spelled out, their test runs as compiled code, unlike a loop."""
+    edges = F.col("edges")
+    crossed = (crosses(F.get(edges, place)).eqNullSafe(True) for place in range(_UNROLLED_EDGES))
+    return F.when(F.size(edges) <= _UNROLLED_EDGES, reduce(operator.ne, crossed)).otherwise(encloses(edges))
+
+
 def _area_edges(areas: DataFrame) -> DataFrame:
     rings = areas.select("area_id", F.explode("rings").alias("ring"))
     usable = rings.where(F.forall("ring", lambda vertex: is_finite(vertex.lon, vertex.lat)))

@@ -37,17 +37,23 @@ def median_reflectances(groups: Groups, bands: Sequence[str] = BANDS) -> list[Co
 
 
 def band_medians(
-    samples: DataFrame, counts: Mapping[str, Column], bands: Mapping[str, Column], by: Sequence[str] = ()
+    samples: DataFrame,
+    counts: Mapping[str, Column],
+    bands: Mapping[str, Column],
+    by: Sequence[str] = (),
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Per cell and ``by``: how many distinct samples meet each condition in ``counts``, and the medians of ``bands``.
 
-    Dropping repeats and taking the medians share one shuffle.
+    ``only`` may list the wanted groups, once each. Selecting those, dropping repeats and taking the
+    medians share one shuffle.
     """
     keys = (*CELL, *by)
     totals = [F.count_if(name).alias(name) for name in counts]
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        return groups.distinct(rows).groupBy(*keys).agg(*totals, *median_reflectances(groups, list(bands)))
+        wanted = rows if only is None else groups.join(rows, only, "semi")
+        return groups.distinct(wanted).groupBy(*keys).agg(*totals, *median_reflectances(groups, list(bands)))
 
     return per_group(samples.select(*keys, *SAMPLE_KEY, *named(counts), *named(bands)), keys, medians)
 

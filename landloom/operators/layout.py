@@ -91,7 +91,7 @@ def audit_runs(scores: DataFrame, layouts: DataFrame) -> DataFrame:
 
     Patches are counted by run and size first, so the join with the layouts sees no run as a hot key.
     """
-    patches, n_pixels = patch_sizes(scores), F.col("n_pixels")
+    patches, n_pixels = materialize(patch_sizes(scores)), F.col("n_pixels")
     totals = patches.groupBy("run_folder").agg(
         F.sum(F.when(F.isnull("shard"), n_pixels).otherwise(0)).alias("n_malformed"),
         F.sum(F.when(F.isnotnull("shard"), n_pixels).otherwise(0)).alias("n_pixels"),

@@ -24,6 +24,8 @@ from landloom.operators.tiling import TILE, Tiling
 # Rows that agree in these columns are copies, so a projection that keeps them can drop repeats.
 SAMPLE_KEY = ("scene_id", "lon", "lat")
 SAMPLE_KEY_SCHEMA = "scene_id bigint, lon double, lat double"
+# A table of observations without one of these cannot be composited.
+REQUIRED_COLUMNS = (*SAMPLE_KEY, "acquired", "pixel_qa", *BANDS)
 
 # A tile of 6 x 6 cells with a margin of one fills the 8 x 8 bits of a bigint.
 _BITMAP = Tiling(side=6, margin=1)

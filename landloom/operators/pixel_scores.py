@@ -11,6 +11,11 @@ SCORE_PATCH = ("run_folder", "shard", "end_offset")
 _PIXEL_KEY = r"\A[0-9]+,(?:0|[1-9][0-9]{0,17}),(?:0|[1-9][0-9]{0,8})\z"
 
 
+def key_piece(place: int) -> Column:
+    """The first, second or third piece of ``pixel_key`` as text."""
+    return F.substring_index(F.substring_index("pixel_key", ",", place), ",", -1)
+
+
 def _values() -> list[Column]:
     return [F.get("probabilities", place) for place in range(N_CLASSES)]
 
@@ -39,14 +44,10 @@ def label_scores(scores: DataFrame) -> DataFrame:
     """
     status, values = F.col("status"), _values()
     has_key, is_ok = status != "bad_key", status == "ok"
-
-    def key_piece(place: int) -> Column:
-        return F.when(has_key, F.substring_index(F.substring_index("pixel_key", ",", place), ",", -1))
-
     labels = {
-        "shard": key_piece(1),
-        "end_offset": key_piece(2).try_cast("bigint"),
-        "idx": key_piece(3).try_cast("int"),
+        "shard": F.when(has_key, key_piece(1)),
+        "end_offset": F.when(has_key, key_piece(2).try_cast("bigint")),
+        "idx": F.when(has_key, key_piece(3).try_cast("int")),
         "prediction": F.when(is_ok, first_largest(*values)).when(status == "blank", BARE).cast("bigint"),
     }
     probabilities = {name: F.when(is_ok, value.cast("float")) for name, value in zip(PROBABILITIES, values)}

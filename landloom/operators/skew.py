@@ -105,13 +105,14 @@ class HotGroups(Groups):
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame], row_cost: int = 1
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame], row_cost: float = 1
 ) -> DataFrame:
     """Apply ``work(rows, groups)`` to the ordinary groups and to the hot ones, and unite the results.
 
-    Keys must not be null. ``row_cost`` makes groups count as hot sooner, for work that multiplies rows.
+    Keys must not be null. ``row_cost`` is how many plain rows each one counts for, if it is bulkier or
+    lighter than they are by the time that its group is in one task.
     """
-    hot_keys = _hot_keys(rows, keys, row_cost)
+    hot_keys = None if _reads_little(rows) else _hot_keys(rows, keys, row_cost)
     if hot_keys is None:
         return work(rows, Groups(keys))
     ordinary, hot = (rows.join(F.broadcast(hot_keys), list(keys), how) for how in ("anti", "semi"))
@@ -120,18 +121,21 @@ def per_group(
 
 def skew_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table of any size with at most one row per key, without sending a hot key to one task."""
+    if _reads_little(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), how)
     return per_group(rows, keys, lambda part, groups: groups.join(part, per_key, how))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int) -> DataFrame | None:
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: float) -> DataFrame | None:
     """Find hot groups from a thin sample of keys, as Spark finds range bounds; it only picks the plan.
 
     A group at the limit is expected 100 times in the sample and is missed once in a hundred million.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if _input_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return None
-    limit = max(1, limit // row_cost)
+    limit = max(1, _hot_rows(rows) / row_cost)
     fraction = min(1.0, _EXPECTED_HITS / limit)
     hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     suspects = materialize(hits.where(F.col("count") >= limit * fraction / 2))
@@ -141,7 +145,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int) -> DataFrame
     return suspects.drop("count") if n_suspects else None
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of what a plan reads, by Spark's statistics. One scan task's worth cannot hide a hot group."""
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether all inputs of a plan together, by Spark's statistics, are no larger than one hot group (13 MB)."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    n_bytes = sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    return n_bytes <= _hot_rows(rows) * _BYTES_PER_ROW

@@ -23,7 +23,8 @@ from landloom.operators.sidecars import PATCH_NUMBERS
 from landloom.operators.tiling import Tiling
 from landloom.sources.examples import BAND_FEATURES, decode_example, encode_example
 from landloom.sources.framing import FRAME_OVERHEAD
-from landloom.sources.record_files import BAND_LISTS, read_indexed, write_examples
+from landloom.sources.record_files import BAND_LISTS, read_indexed
+from landloom.sources.record_writer import write_examples
 from landloom.sources.storage import qualified, read_json, replacing, write_json
 from landloom.sources.tables import write_table
 

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from landloom.functions.bands import BANDS
 from landloom.functions.geometry import EARTH
-from landloom.operators.observations import SAMPLE_KEY
+from landloom.operators.observations import REQUIRED_COLUMNS, SAMPLE_KEY
 from landloom.sources.storage import exists, qualified
 from landloom.sources.tables import SCHEMAS, clustered, read_parquet, require_columns
 
-REQUIRED_COLUMNS = (*BANDS, "pixel_qa")
-
 _ROW_KEY = ["acquired", *SAMPLE_KEY]
 
 

@@ -90,13 +90,17 @@ class ImageCollection:
 
 
 def upload_run_folders(spark: SparkSession, run_folders: str, folder: str) -> DataFrame:
-    """Store and register the image of each run folder that matches a pattern; returns the failures with the reason."""
-    listing = list_runs(spark, run_folders)
-    prediction_files = run_objects(listing).where(is_kind("output_shard")).select("path", "location", "size_bytes")
-    refused = ImageCollection(spark, folder).upload_files(prediction_files, listing)
-    not_refused = skew_join(listing.withColumn("run_folder", paths.run_folder()), refused, ["run_folder"], "anti")
-    unpublished = publish_runs(not_refused, folder).where(F.col("status") != "published")
-    return refused.union(unpublished.select("run_folder", "status"))
+    """Store and register the image of each run folder that matches a pattern.
+
+    Returns each run's ``status``, which is ``published`` or the reason why it was not.
+    """
+    objects = run_objects(list_runs(spark, run_folders))
+    if objects.isEmpty():
+        raise FileNotFoundError(f"no folder BUCKET/DATE with exported or predicted files matches {run_folders}")
+    prediction_files = objects.where(is_kind("output_shard")).select("path", "location", "size_bytes")
+    refused = ImageCollection(spark, folder).upload_files(prediction_files, objects)
+    others = publish_runs(skew_join(objects, refused, ["run_folder"], "anti"), folder)
+    return others.select("run_folder", "status").union(refused)
 
 
 def map_collection(spark: SparkSession, folder: str) -> VersionedTable:

@@ -11,7 +11,6 @@ from landloom.functions.dates import trailing_year, utc_midnight
 from landloom.functions.geometry import CELL, EXPORT_REGION, Region
 from landloom.operators.composites import band_medians
 from landloom.operators.observations import select_samples
-from landloom.operators.skew import skew_join
 from landloom.sources.versioned import grid_table
 
 
@@ -36,7 +35,7 @@ class StoredComposite:
         """
         samples = self._samples(observations)
         touched = samples.where(self._is_late).select(*CELL).distinct()
-        recomputed = self._medians(skew_join(samples, touched, CELL, "semi"))
+        recomputed = self._medians(samples, only=touched)
         refreshed_before = self.table.read().where(F.col("n_late") > 0)
         self.table.upsert(recomputed.join(refreshed_before, [*CELL, "n_early", "n_late"], "anti"), CELL)
 
@@ -48,6 +47,6 @@ class StoredComposite:
     def _samples(self, observations: DataFrame) -> DataFrame:
         return select_samples(observations, trailing_year(self._run_date), self._region).where(is_clear())
 
-    def _medians(self, samples: DataFrame) -> DataFrame:
+    def _medians(self, samples: DataFrame, only: DataFrame | None = None) -> DataFrame:
         counts = {"n_early": ~self._is_late, "n_late": self._is_late}
-        return band_medians(samples, counts, {band: F.col(band) for band in BANDS})
+        return band_medians(samples, counts, {band: F.col(band) for band in BANDS}, only=only)

@@ -11,21 +11,31 @@ from pyspark.sql import DataFrame
 from landloom.batches import Record
 from landloom.functions import paths
 from landloom.operators.patches import PATCH_KEY, PATCH_KEY_SCHEMA, keep_sound, once_each, rejected_patches
-from landloom.operators.pixel_scores import assemble_patches
+from landloom.operators.pixel_scores import assemble_patches, key_piece
 from landloom.operators.resharding import assign_shards
 from landloom.operators.scoring import PREDICTED
+from landloom.operators.skew import Groups, per_group
 from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_patch
 from landloom.sources.files import location_under
-from landloom.sources.record_files import describe_payload, read_indexed, write_examples
+from landloom.sources.record_files import describe_payload, read_indexed
+from landloom.sources.record_writer import write_examples, write_examples_in_parts
 from landloom.sources.tables import write_table
 
+# By these weights a file counts as hot from a few thousand full-size patches on, which is some gigabytes.
+_PATCH_COST, _PIXEL_COST = 100, 0.001
+
 
 def write_patch_records(patches: DataFrame, output: str) -> DataFrame:
     """Write the sound patches of each path as one gzip file below ``output``, and the others to its quarantine."""
     write_table(rejected_patches(patches), output, "quarantine")
     location = location_under(patches.sparkSession, output, gzip=True)
-    located = once_each(keep_sound(patches)).withColumn("location", location)
-    return write_examples(located, BAND_FEATURES, ["end_offset"], compress=True)
+
+    def write(rows: DataFrame, groups: Groups) -> DataFrame:
+        writer = write_examples_in_parts if groups.hot else write_examples
+        located = once_each(keep_sound(rows)).withColumn("location", location)
+        return writer(located, BAND_FEATURES, ["end_offset"], compress=True)
+
+    return per_group(patches, ["path"], write, _PATCH_COST)
 
 
 def describe_patch_records(index: DataFrame) -> DataFrame:
@@ -48,9 +58,14 @@ def reshard(patches: DataFrame, limit_bytes: int, output: str) -> DataFrame:
 
 def write_prediction_shards(scores: DataFrame, output: str) -> DataFrame:
     """Write pixel scores as one plain file per run and shard, with patches and pixels in their original order."""
-    patches = assemble_patches(scores).select(paths.output_shard_path().alias("path"), "end_offset", *PREDICTED)
-    located = patches.withColumn("location", location_under(scores.sparkSession, output))
-    return write_examples(located, PREDICTION_FEATURES, ["end_offset"], compress=False)
+    location = location_under(scores.sparkSession, output)
+
+    def write(rows: DataFrame, groups: Groups) -> DataFrame:
+        writer = write_examples_in_parts if groups.hot else write_examples
+        patches = assemble_patches(rows).select(paths.output_shard_path().alias("path"), "end_offset", *PREDICTED)
+        return writer(patches.withColumn("location", location), PREDICTION_FEATURES, ["end_offset"], compress=False)
+
+    return per_group(scores.withColumn("shard", key_piece(1)), ["run_folder", "shard"], write, _PIXEL_COST)
 
 
 def describe_prediction_shards(index: DataFrame) -> DataFrame:

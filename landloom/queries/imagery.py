@@ -15,7 +15,7 @@ from landloom.sources.tables import clustered, read_table, write_table
 
 def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw samples into a collection by date, and count the repeated, quarantined and stored rows."""
-    raw = read_table(spark, data_dir, "observations", required=ingest.REQUIRED_COLUMNS)
+    raw = read_table(spark, data_dir, "observations", required=observations.REQUIRED_COLUMNS)
     return ingest.ingest(raw, new_folder(spark, "ingest"))
 
 

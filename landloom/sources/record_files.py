@@ -1,14 +1,13 @@
-"""Spark readers and writers for record files.
+"""Reading record files with Spark.
 
 Readers take a DataFrame with one row per file. The row has a ``path``, whose ending decides on
 decompression, and either the file's bytes as ``content`` or a ``location`` from which the task streams
 them. A gzip stream cannot be split, so a file is the unit of reading; its bytes are never shuffled.
 """
 
-import gzip
 import hashlib
 import io
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
@@ -17,21 +16,20 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.batches import Record, ddl, map_record_stream, map_records, typed
+from landloom.batches import Record, map_record_stream, map_records, typed
 from landloom.functions import paths
 from landloom.functions.bands import BANDS
 from landloom.functions.classes import PROBABILITIES
-from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_patch, encode_patch
+from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_patch
 from landloom.sources.files import spread_by_bytes
-from landloom.sources.framing import Damaged, frame, read_frames
-from landloom.sources.storage import materialize, open_file, replacing
+from landloom.sources.framing import Damaged, read_frames
+from landloom.sources.storage import open_file
 
 BAND_LISTS = typed("array<float>", *BANDS)
 PREDICTION_LISTS = f"prediction array<bigint>, {typed('array<float>', *PROBABILITIES)}"
 
 _HELD_BYTES = 128 << 20
 _BYTES_PER_READ_RANGE = 8 << 20
-_GZIP_LEVEL = 1
 
 
 def file_records(file: Record) -> Iterator[tuple[int, bytes]]:
@@ -131,40 +129,6 @@ def _decode(files: DataFrame, features: Mapping[str, str], lists: str) -> DataFr
     return map_files(files, decode, f"path string, end_offset bigint, n_pixels int, {lists}, reason string")
 
 
-def write_examples(rows: DataFrame, features: Mapping[str, str], order: Sequence[str], compress: bool) -> DataFrame:
-    """Write each row as an Example to the file named by its ``location``, and return the files' index.
-
-    ``features`` maps the names in the Example to list columns, and ``order`` gives the order within a
-    file. Rows are encoded, checksummed and compressed (one gzip member each) before the shuffle, so
-    the task that owns a file only copies bytes, one record at a time, however large the file is.
-
-    The index has a row per record with all other columns of ``rows`` and ``record_no``, ``frame_end``
-    (the record's end offset in the new file), and ``stored_at`` and ``stored_bytes`` (its bytes on disk).
-    """
-
-    def encode(row: Record) -> Iterator[Record]:
-        framed = frame(encode_patch(row, features))
-        stored = gzip.compress(framed, _GZIP_LEVEL, mtime=0) if compress else framed
-        yield row | {"frame_bytes": len(framed), "stored": stored}
-
-    def write(records: Iterator[Record]) -> Iterator[Record]:
-        for location, members in groupby(records, itemgetter("location")):
-            frame_end = stored_at = 0
-            with replacing(location) as stream:
-                for record_no, record in enumerate(members):
-                    size = stream.write(record["stored"])
-                    frame_end += record["frame_bytes"]
-                    place = {"record_no": record_no, "frame_end": frame_end}
-                    yield record | place | {"stored_at": stored_at, "stored_bytes": size}
-                    stored_at += size
-
-    carried = ddl(rows, without=[*features.values(), "record_no"])
-    encoded = map_records(rows, encode, f"{carried}, frame_bytes bigint, stored binary")
-    in_order = encoded.repartition("location").sortWithinPartitions("location", *order)
-    index = f"{carried}, record_no int, frame_end bigint, stored_at bigint, stored_bytes bigint"
-    return materialize(map_record_stream(in_order, write, index))
-
-
 def read_indexed(
     index: DataFrame, convert: Callable[[Record, bytes], Iterable[Record]], schema: str, compressed: bool
 ) -> DataFrame:

@@ -42,6 +42,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder on shared storage that is removed again with all that was written to it."""
+    folder = new_folder(spark, "scratch")
+    system, path = resolve(folder)
+    system.create_dir(path)
+    try:
+        yield folder
+    finally:
+        with suppress(OSError):
+            system.delete_dir(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -49,7 +49,8 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str)
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
-    return exact, [round(value, 9) for value in row if isinstance(value, float) and math.isfinite(value)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0 if math.isnan(value) else round(value, 9)) for value in floats]
 
 
 def _close(found, wanted, tolerance: float) -> bool:

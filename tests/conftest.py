@@ -61,3 +61,10 @@ def hot_groups(spark: SparkSession) -> Iterator[None]:
     yield
     spark.conf.unset(HOT_ROWS_SETTING)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(params=["ordinary", "hot"])
+def either_plan(request: pytest.FixtureRequest) -> None:
+    """Runs a test once without hot groups and once with them."""
+    if request.param == "hot":
+        request.getfixturevalue("hot_groups")

@@ -71,14 +71,18 @@ def frames(payloads: Iterable[bytes]) -> bytes:
     return b"".join(with_checksum(struct.pack("<Q", len(payload))) + with_checksum(payload) for payload in payloads)
 
 
-def read_payloads(location: Path | str) -> list[bytes]:
-    """The payloads of a record file, after asserting that it is intact."""
-    content = Path(location).read_bytes()
-    content = gzip.decompress(content) if str(location).endswith(".gz") else content
+def split_frames(content: bytes) -> list[bytes]:
+    """The payloads of uncompressed frames; raises ValueError unless framing them again gives the same bytes."""
     payloads, start = [], 0
     while start < len(content):
-        [length] = struct.unpack_from("<Q", content, start)
+        length = int.from_bytes(content[start : start + 8], "little")
         payloads.append(content[start + 12 : start + 12 + length])
         start += length + 16
-    assert frames(payloads) == content
+    if frames(payloads) != content:
+        raise ValueError("not intact")
     return payloads
+
+
+def read_payloads(location: Path | str) -> list[bytes]:
+    content = Path(location).read_bytes()
+    return split_frames(gzip.decompress(content) if str(location).endswith(".gz") else content)
