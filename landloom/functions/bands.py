@@ -1,6 +1,7 @@
 """Spectral bands: the cloud mask, reflectance, the vegetation index and the patch schema."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,9 +64,9 @@ def reflectance(stored: Column) -> Column:
     return stored / REFLECTANCE_SCALE
 
 
-def reflectances() -> dict[str, Column]:
-    """The six stored bands as reflectances, for ``withColumns``."""
-    return {band: reflectance(F.col(band)) for band in BANDS}
+def reflectances(bands: Iterable[str] = BANDS) -> dict[str, Column]:
+    """Stored bands as reflectances, for ``withColumns``."""
+    return {band: reflectance(F.col(band)) for band in bands}
 
 
 def float_bands() -> dict[str, Column]:

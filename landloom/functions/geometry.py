@@ -13,6 +13,11 @@ CELL_SCHEMA = "grid_col bigint, grid_row bigint"
 CELL_DEGREES = 0.0002695
 CELL_HECTARES = 0.09
 
+# A cell id orders cells by row and then column. At 30 m, the whole globe needs 22 of the bits per axis.
+AXIS_BITS = 30
+AXIS_CENTRE = 1 << (AXIS_BITS - 1)
+
+_FINEST_CELL_DEGREES = 360 / AXIS_CENTRE
 _BLOCK_SIDE = 2048
 _EDGE_FIELDS = ("low_lat", "low_lon", "high_lat", "high_lon")
 
@@ -22,6 +27,21 @@ def hectares(n_cells: str) -> Column:
     return F.col(n_cells) * CELL_HECTARES
 
 
+def cell_id() -> Column:
+    """The id of the row's cell."""
+    return F.shiftleft("grid_row", AXIS_BITS) + F.col("grid_col") + AXIS_CENTRE
+
+
+def id_col(cell: str) -> Column:
+    """The ``grid_col`` of a cell id."""
+    return F.pmod(cell, 1 << AXIS_BITS) - AXIS_CENTRE
+
+
+def id_row(cell: str) -> Column:
+    """The ``grid_row`` of a cell id."""
+    return F.shiftright(cell, AXIS_BITS)
+
+
 def grid_block() -> Column:
     """Names the square of 2048 x 2048 cells that holds the row's cell; tables keyed by cell are rewritten by it."""
     return F.concat_ws("_", *(F.floor(F.col(axis) / _BLOCK_SIDE).cast("string") for axis in CELL))
@@ -73,7 +93,7 @@ class Region:
     def __post_init__(self) -> None:
         numbers = (self.west, self.south, self.east, self.north, self.cell_size)
         ordered = self.west <= self.east and self.south <= self.north
-        if not (all(map(math.isfinite, numbers)) and ordered and self.cell_size > 0):
+        if not (all(map(math.isfinite, numbers)) and ordered and self.cell_size > _FINEST_CELL_DEGREES):
             raise ValueError(f"not a region: {self}")
 
     @classmethod

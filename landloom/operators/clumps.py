@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from landloom.batches import Columns, Record, grouped_lists, map_records, map_records_to_columns
 from landloom.functions.classes import N_CLASSES, WATER
-from landloom.functions.geometry import CELL, hectares
+from landloom.functions.geometry import CELL, hectares, id_col, id_row
 from landloom.operators.maps import PIXEL, classed_pixels, map_dates
 from landloom.operators.skew import Groups, per_group
-from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, TILE, Tiling, id_col, id_row
+from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, TILE, Tiling
 from landloom.sources.storage import materialize
 
 # As many links as one task resolves for a whole map; more are first reduced block by block.

@@ -27,13 +27,9 @@ from landloom.functions.bands import (
 )
 from landloom.functions.dates import trailing_year
 from landloom.functions.geometry import CELL, CELL_SCHEMA
+from landloom.operators.cells import pack_cell, per_cell
 from landloom.operators.observations import SAMPLE_KEY
-from landloom.operators.skew import Groups, per_group
-
-
-def median_reflectances(groups: Groups, bands: Sequence[str] = BANDS) -> list[Column]:
-    """Aggregates for each band's exact median. Values are scaled afterwards, so only integers are shuffled."""
-    return [reflectance(median).alias(band) for band, median in groups.medians(*bands).items()]
+from landloom.operators.skew import Groups
 
 
 def band_medians(
@@ -43,31 +39,31 @@ def band_medians(
     by: Sequence[str] = (),
     only: DataFrame | None = None,
 ) -> DataFrame:
-    """Per cell and ``by``: how many distinct samples meet each condition in ``counts``, and the medians of ``bands``.
+    """Per cell and ``by``: ``n`` distinct samples, how many meet each condition in ``counts``, and median reflectances.
 
     ``only`` may list the wanted groups, once each. Selecting those, dropping repeats and taking the
-    medians share one shuffle.
+    medians share one shuffle. Values are scaled afterwards, so only integers are shuffled.
     """
-    keys = (*CELL, *by)
-    totals = [F.count_if(name).alias(name) for name in counts]
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        wanted = rows if only is None else groups.join(rows, only, "semi")
-        return groups.distinct(wanted).groupBy(*keys).agg(*totals, *median_reflectances(groups, list(bands)))
+        wanted = rows if only is None else groups.join(rows, pack_cell(only), "semi")
+        return groups.medians(groups.together(wanted), list(bands), flags=list(counts))
 
-    return per_group(samples.select(*keys, *SAMPLE_KEY, *named(counts), *named(bands)), keys, medians)
+    needed = samples.select(*CELL, *by, *SAMPLE_KEY, *named(counts), *named(bands))
+    return per_cell(needed, medians, by).withColumns(reflectances(bands))
 
 
 def clear_composite(samples: DataFrame, by: Sequence[str] = (), bands: Sequence[str] = BANDS) -> DataFrame:
     """The median composite of the cells that have a clear observation, with ``n_clear``."""
-    return band_medians(samples.where(is_clear()), {"n_clear": F.lit(True)}, {b: F.col(b) for b in bands}, by)
+    composite = band_medians(samples.where(is_clear()), {}, {band: F.col(band) for band in bands}, by)
+    return composite.withColumnRenamed("n", "n_clear")
 
 
 def median_composite(samples: DataFrame) -> DataFrame:
     """The median composite with its vegetation index; a cell that is never clear stays, with null bands."""
     clear = is_clear()
-    composite = band_medians(samples, {"n_observations": F.lit(True), "n_clear": clear}, bands_where(clear))
-    return composite.withColumn("ndvi", ndvi())
+    composite = band_medians(samples, {"n_clear": clear}, bands_where(clear))
+    return composite.withColumnRenamed("n", "n_observations").withColumn("ndvi", ndvi())
 
 
 def quarterly_composites(samples: DataFrame) -> DataFrame:
@@ -82,11 +78,11 @@ def trailing_year_composites(samples: DataFrame, run_dates: Sequence[date]) -> D
     served_dates = F.array(*(F.when(inside, F.lit(run_date)) for run_date, inside in serves.items()))
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        dated = groups.distinct(rows).withColumn("run_date", F.explode(served_dates)).where(F.isnotnull("run_date"))
-        return dated.groupBy(*CELL, "run_date").agg(F.count("*").alias("n_clear"), *median_reflectances(groups))
+        dated = groups.together(rows).withColumn("run_date", F.explode(served_dates)).where(F.isnotnull("run_date"))
+        return groups.medians(dated.drop("acquired"), BANDS, by=["run_date"])
 
-    needed = samples.where(is_clear() & any_of(serves.values()))
-    return per_group(needed.select(*CELL, *SAMPLE_KEY, "acquired", *BANDS), CELL, medians)
+    needed = samples.where(is_clear() & any_of(serves.values())).select(*CELL, *SAMPLE_KEY, "acquired", *BANDS)
+    return per_cell(needed, medians).withColumnRenamed("n", "n_clear").withColumns(reflectances())
 
 
 def approximate_median_composite(samples: DataFrame, rank_error: float = 0.005) -> DataFrame:
@@ -94,9 +90,9 @@ def approximate_median_composite(samples: DataFrame, rank_error: float = 0.005)
     estimates = {band: reflectance(F.percentile_approx(band, 0.5, round(1 / rank_error))) for band in BANDS}
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        return groups.distinct(rows).groupBy(*CELL).agg(F.count("*").alias("n_clear"), *named(estimates))
+        return groups.distinct(rows).groupBy("cell").agg(F.count("*").alias("n_clear"), *named(estimates))
 
-    return per_group(samples.where(is_clear()).select(*CELL, *SAMPLE_KEY, *BANDS), CELL, medians)
+    return per_cell(samples.where(is_clear()).select(*CELL, *SAMPLE_KEY, *BANDS), medians)
 
 
 def _complete_samples(samples: DataFrame) -> DataFrame:
@@ -114,7 +110,7 @@ def greenest_composite(samples: DataFrame) -> DataFrame:
     def greenest(rows: DataFrame, groups: Groups) -> DataFrame:
         return _best_observation(groups.distinct(rows), merit=ndvi())
 
-    return per_group(_complete_samples(samples).where(has_ndvi()), CELL, greenest).withColumnRenamed("merit", "ndvi")
+    return per_cell(_complete_samples(samples).where(has_ndvi()), greenest).withColumnRenamed("merit", "ndvi")
 
 
 def medoid_composite(samples: DataFrame) -> DataFrame:
@@ -125,36 +121,37 @@ def medoid_composite(samples: DataFrame) -> DataFrame:
     def nearest(rows: DataFrame, groups: Groups) -> DataFrame:
         return _best_observation(groups.attach(groups.distinct(rows), **medians), merit=-distance)
 
-    chosen = per_group(_complete_samples(samples), CELL, nearest)
+    chosen = per_cell(_complete_samples(samples), nearest)
     return chosen.withColumn("merit", F.abs("merit")).withColumnRenamed("merit", "distance")
 
 
 def _best_observation(candidates: DataFrame, merit: Column) -> DataFrame:
     """Per cell, the newest of the candidates with the greatest ``merit``."""
     best = F.max(F.struct(merit.alias("merit"), *recency(), *BANDS))
-    cells = candidates.groupBy(*CELL).agg(F.count("*").alias("n_candidates"), best.alias("best"))
+    cells = candidates.groupBy("cell").agg(F.count("*").alias("n_candidates"), best.alias("best"))
     fields = (f"best.{name}" for name in ("scene_id", "acquired", "merit", *BANDS))
-    return cells.select(*CELL, "n_candidates", *fields).withColumns(reflectances())
+    return cells.select("cell", "n_candidates", *fields).withColumns(reflectances())
 
 
 def gap_filled_composite(samples: DataFrame, needed: int = 8) -> DataFrame:
     """A median composite that reaches back whole calendar years, per cell, until it has ``needed`` samples."""
-    newest_first = Window.partitionBy(*CELL).orderBy(F.desc("year"))
+    newest_first = Window.partitionBy("cell").orderBy(F.desc("year"))
 
     def within_reach(rows: DataFrame, groups: Groups) -> DataFrame:
         if not groups.hot:
-            return rows.withColumn("rank", F.rank().over(newest_first)).where(F.col("rank") <= needed)
+            ranked = rows.withColumn("rank", F.rank().over(newest_first))
+            return groups.attach(ranked.where(F.col("rank") <= needed).drop("rank"), first_year=F.min("year"))
         n_later = F.sum("count").over(newest_first) - F.col("count")
-        years = rows.groupBy(*CELL, "year").count().withColumn("n_later", n_later).where(F.col("n_later") < needed)
-        reach = years.groupBy(*CELL).agg(F.min("year").alias("reach"))
-        return groups.join(rows, reach).where(F.col("year") >= F.col("reach"))
+        years = rows.groupBy("cell", "year").count().withColumn("n_later", n_later).where(F.col("n_later") < needed)
+        reach = years.groupBy("cell").agg(F.min("year").alias("first_year"))
+        return groups.join(rows, reach).where(F.col("year") >= F.col("first_year"))
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        figures = {"first_year": F.min("year"), "n_used": F.count("*"), "enough": F.count("*") >= needed}
-        used = within_reach(groups.distinct(rows), groups)
-        return used.groupBy(*CELL).agg(*named(figures), *median_reflectances(groups))
+        return groups.medians(within_reach(groups.distinct(rows), groups).drop("year"), BANDS, by=["first_year"])
 
-    return per_group(_complete_samples(samples).withColumn("year", F.year("acquired")).drop("acquired"), CELL, medians)
+    dated = _complete_samples(samples).withColumn("year", F.year("acquired")).drop("acquired").dropna(subset="year")
+    figures = {"n_used": F.col("n"), "enough": F.col("n") >= needed} | reflectances()
+    return per_cell(dated, medians).select(*CELL, "first_year", *named(figures))
 
 
 def sigma_clipped_composite(samples: DataFrame, deviations: float = 2.5) -> DataFrame:
@@ -166,8 +163,8 @@ def sigma_clipped_composite(samples: DataFrame, deviations: float = 2.5) -> Data
     tally = {"n": F.count("*")} | {f"sum_{band}": F.sum(band) for band in BANDS}
 
     def tallies(rows: DataFrame, groups: Groups) -> DataFrame:
-        by_value = groups.distinct(rows).groupBy(*CELL, BLUE).agg(*named(tally))
-        return by_value.groupBy(*CELL).agg(F.collect_list(F.struct(BLUE, *tally)).alias("tallies"))
+        by_value = groups.distinct(rows).groupBy("cell", BLUE).agg(*named(tally))
+        return by_value.groupBy("cell").agg(F.collect_list(F.struct(BLUE, *tally)).alias("tallies"))
 
     def clip(batch: pa.RecordBatch) -> Columns:
         cell = list_owners(batch["tallies"])
@@ -177,7 +174,7 @@ def sigma_clipped_composite(samples: DataFrame, deviations: float = 2.5) -> Data
         means = (np.bincount(cell, total * kept) / n_kept / REFLECTANCE_SCALE for total in sums)
         return {"n_start": np.bincount(cell, n), "n_kept": n_kept, "n_rounds": n_rounds} | dict(zip(BANDS, means))
 
-    cells = per_group(_complete_samples(samples).drop("acquired"), CELL, tallies)
+    cells = per_cell(_complete_samples(samples).drop("acquired"), tallies)
     schema = f"{CELL_SCHEMA}, n_start bigint, n_kept bigint, n_rounds int, {typed('double', *BANDS)}"
     return map_batches(cells, clip, schema)
 

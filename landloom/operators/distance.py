@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from landloom.batches import Record, map_records, typed
 from landloom.functions.classes import WATER
+from landloom.functions.geometry import id_col, id_row
+from landloom.operators.cells import unpack_cell
 from landloom.operators.maps import PIXEL, classed_pixels
-from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, Tiling, id_col, id_row
+from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, Tiling
 from landloom.sources.storage import materialize
 
 _UNREACHED = np.iinfo(np.int64).max
@@ -80,7 +82,7 @@ def _rim_claims(tiles: DataFrame, tiling: Tiling) -> DataFrame:
 
 
 def _rims_by_tile(rims: DataFrame, tiling: Tiling) -> DataFrame:
-    cells = tiling.assign_home(rims.withColumns({"grid_col": id_col("cell"), "grid_row": id_row("cell")}))
+    cells = tiling.assign_home(unpack_cell(rims))
     rim = F.collect_list(F.struct(*_WALK))
     lists = (rim[name].alias(f"rim_{name}") for name in _WALK)
     return cells.groupBy(*MAP_TILE).agg(F.bool_or("offered").alias("improved"), *lists)

@@ -17,7 +17,7 @@ from landloom.functions.bands import BANDS, is_fill
 from landloom.functions.classes import PROBABILITIES, is_classed
 from landloom.functions.geometry import CELL, EXPORT_REGION, Region
 from landloom.operators.patches import PATCH_KEY, explode_lists, keep_sound, once_each
-from landloom.operators.pixel_scores import SCORE_PATCH, gather_patches, patch_sizes
+from landloom.operators.pixel_scores import SCORE_PATCH, gather_chunks, patch_sizes, sizes_of_chunked_patches
 from landloom.operators.scoring import PREDICTED
 from landloom.operators.sidecars import LAYOUT_COLUMNS
 from landloom.operators.skew import Groups, per_group
@@ -61,10 +61,10 @@ def mosaic_patches(patches: DataFrame, layouts: DataFrame) -> Placement:
 
 def place_scores(scores: DataFrame, layouts: DataFrame) -> Placement:
     """The non-blank pixels of runs that were scored completely, as dated and georeferenced rows."""
-    patches = materialize(gather_patches(scores))
+    chunks = materialize(gather_chunks(scores))
     is_broken = ~F.col("gapless") | (F.col("n_pixels") != pixels_per_patch())
-    numbered = _number_patches(patches.drop("pixels"), ["shard", "end_offset"], layouts, is_broken)
-    pixels = patches.join(_of_accepted_runs(numbered), list(SCORE_PATCH)).select(*_PLACE, F.inline("pixels"))
+    numbered = _number_patches(sizes_of_chunked_patches(chunks), ["shard", "end_offset"], layouts, is_broken)
+    pixels = chunks.join(_of_accepted_runs(numbered), list(SCORE_PATCH)).select(*_PLACE, F.inline("pixels"))
     return _placement(_dated_image(pixels.where(F.isnotnull("bare_prob"))), numbered)
 
 

@@ -18,7 +18,8 @@ from landloom.functions.bands import (
 )
 from landloom.functions.dates import ALL_DATES, Period, utc_day
 from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region
-from landloom.operators.skew import Groups, per_group, skew_join
+from landloom.operators.cells import per_cell
+from landloom.operators.skew import Groups, skew_join
 from landloom.operators.tiling import TILE, Tiling
 
 # Rows that agree in these columns are copies, so a projection that keeps them can drop repeats.
@@ -48,15 +49,16 @@ def mask_and_scale(observations: DataFrame, period: Period) -> DataFrame:
 
 def snap_to_grid(observations: DataFrame, region: Region = EXPORT_REGION) -> DataFrame:
     """Resample each scene onto the region's grid, also beyond its edges, by the sample nearest to a centre."""
-    keys, values = ("scene_id", *CELL), ("lon", "lat", "pixel_qa", *BANDS)
+    values = ("lon", "lat", "pixel_qa", *BANDS)
     distance = add_up((F.col(axis) - centre) ** 2 for axis, centre in region.centre().items())
-    choice = F.min(F.struct(distance.alias("distance"), *values))
+    figures = {"n_samples": F.count("*"), "chosen": F.min(F.struct("distance", *values))}
 
     def nearest(samples: DataFrame, groups: Groups) -> DataFrame:
-        return groups.distinct(samples).groupBy(*keys).agg(F.count("*").alias("n_samples"), choice.alias("chosen"))
+        return groups.distinct(samples).groupBy(groups.keys).agg(*named(figures))
 
-    samples = observations.where(EARTH.contains()).withColumns(region.cell()).select(*keys, *values)
-    return per_group(samples, keys, nearest).select(*keys, "n_samples", "chosen.*").drop("distance")
+    on_grid = observations.where(EARTH.contains()).withColumns(region.cell())
+    snapped = per_cell(on_grid.select("scene_id", *CELL, *values, distance.alias("distance")), nearest, by=["scene_id"])
+    return snapped.select("scene_id", *CELL, "n_samples", "chosen.*").drop("distance")
 
 
 def scene_quality(observations: DataFrame) -> DataFrame:
@@ -109,4 +111,4 @@ def missed_clouds(samples: DataFrame, min_history: int = 5, deviations: int = 5,
         return spread.where(excess > deviations * F.greatest("mad_b2", F.lit(min_spread)))
 
     blue = samples.where(is_clear() & F.isnotnull(BLUE)).select(*CELL, *SAMPLE_KEY, "acquired", BLUE)
-    return per_group(blue, CELL, outliers).select(*SAMPLE_KEY, "acquired", BLUE, "median_b2", "mad_b2")
+    return per_cell(blue, outliers).select(*SAMPLE_KEY, "acquired", BLUE, "median_b2", "mad_b2")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.batches import Columns, Record, grouped_lists, map_records
+from landloom.functions.geometry import id_col, id_row
 from landloom.operators.clumps import MAX_LINKS_PER_TASK, LabelledTile, find_clumps
 from landloom.operators.maps import classed_pixels
-from landloom.operators.tiling import TILE, Tiling, id_col, id_row
+from landloom.operators.tiling import TILE, Tiling
 
 # A side heads east, south, west or north (0 to 3) with its cell on the right, rows counted downwards.
 # A chain of sides has its least corner, the corner and heading at each end, and its points but the last.

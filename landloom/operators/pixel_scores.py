@@ -9,6 +9,8 @@ from landloom.functions.classes import BARE, N_CLASSES, PROBABILITIES, first_lar
 SCORE_PATCH = ("run_folder", "shard", "end_offset")
 
 _PIXEL_KEY = r"\A[0-9]+,(?:0|[1-9][0-9]{0,17}),(?:0|[1-9][0-9]{0,8})\z"
+# A patch of the standard size is one chunk; only an outsize or garbled one is spread over several.
+_CHUNK_PIXELS = 256 * 256
 
 
 def key_piece(place: int) -> Column:
@@ -67,26 +69,41 @@ def _by_patch(scores: DataFrame) -> DataFrame:
     return label_scores(scores).withColumns(place)
 
 
-def gather_patches(scores: DataFrame) -> DataFrame:
-    """One row per patch with its ``pixels`` by ascending ``idx``, plus a row without a shard for malformed rows.
-
-    Repeats are dropped and pixels packed into lists before the one shuffle.
-    """
+def _ordered_pixels() -> Column:
+    """The aggregate ``pixels``, which drops repeats and packs pixels into a list before they are shuffled."""
     pixel = F.when(is_well_formed(), F.struct("idx", "prediction", *PROBABILITIES))
-    patches = _by_patch(scores).groupBy(*SCORE_PATCH).agg(F.sort_array(F.collect_set(pixel)).alias("pixels"))
-    last_idx = F.try_element_at("pixels", F.lit(-1))["idx"]
-    return patches.withColumns({"n_pixels": F.size("pixels"), "gapless": last_idx.eqNullSafe(F.size("pixels") - 1)})
+    return F.sort_array(F.collect_set(pixel)).alias("pixels")
+
+
+def _last_idx() -> Column:
+    return F.try_element_at("pixels", F.lit(-1))["idx"]
 
 
 def assemble_patches(scores: DataFrame) -> DataFrame:
     """One row per patch with parallel lists in the original pixel order; lost pixels are not padded."""
+    n_pixels = F.size("pixels")
+    patches = _by_patch(scores).groupBy(*SCORE_PATCH).agg(_ordered_pixels()).where(n_pixels > 0)
     lists = (f"pixels.{name}" for name in ("idx", "prediction", *PROBABILITIES))
-    return gather_patches(scores).where(F.col("n_pixels") > 0).select(*SCORE_PATCH, "n_pixels", "gapless", *lists)
+    return patches.select(*SCORE_PATCH, *_extent(n_pixels, _last_idx()), *lists)
+
+
+def gather_chunks(scores: DataFrame) -> DataFrame:
+    """The ``pixels`` of each patch in lists of bounded length, plus a row without a shard for malformed rows."""
+    chunk = F.floor(F.col("idx") / _CHUNK_PIXELS).alias("chunk")
+    return _by_patch(scores).groupBy(*SCORE_PATCH, chunk).agg(_ordered_pixels()).drop("chunk")
+
+
+def sizes_of_chunked_patches(chunks: DataFrame) -> DataFrame:
+    """Per patch of :func:`gather_chunks`, its ``n_pixels`` and whether their ``idx`` values are ``gapless``."""
+    return chunks.groupBy(*SCORE_PATCH).agg(*_extent(F.sum(F.size("pixels")), F.max(_last_idx())))
 
 
 def patch_sizes(scores: DataFrame) -> DataFrame:
-    """Like :func:`gather_patches` without the pixels; the row without a shard counts the malformed rows."""
+    """Like :func:`sizes_of_chunked_patches` for raw rows; the row without a shard counts the malformed ones."""
     malformed_key = F.when(~is_well_formed(), F.col("pixel_key"))
     rows = _by_patch(scores).select(*SCORE_PATCH, "idx", malformed_key.alias("malformed_key")).distinct()
-    gapless = F.max("idx").eqNullSafe(F.count("*") - 1)
-    return rows.groupBy(*SCORE_PATCH).agg(F.count("*").alias("n_pixels"), gapless.alias("gapless"))
+    return rows.groupBy(*SCORE_PATCH).agg(*_extent(F.count("*"), F.max("idx")))
+
+
+def _extent(n_pixels: Column, last_idx: Column) -> list[Column]:
+    return [n_pixels.alias("n_pixels"), last_idx.eqNullSafe(n_pixels - 1).alias("gapless")]

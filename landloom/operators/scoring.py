@@ -26,6 +26,7 @@ from landloom.functions.classes import (
 )
 from landloom.functions.geometry import CELL
 from landloom.model import Model, classify, scorable
+from landloom.operators.cells import per_cell
 from landloom.operators.observations import SAMPLE_KEY
 from landloom.operators.patches import (
     PATCH_KEY,
@@ -38,7 +39,7 @@ from landloom.operators.patches import (
     once_each,
     screen_patches,
 )
-from landloom.operators.skew import Groups, per_group
+from landloom.operators.skew import Groups
 from landloom.sources.record_files import PREDICTION_LISTS
 
 PREDICTED = ("prediction", *PROBABILITIES)
@@ -159,15 +160,15 @@ def vote_by_cell(samples: DataFrame, model: Model) -> DataFrame:
     Changes are counted within slices of a cell's history and then between the slices' ends.
     """
     order, current = ["acquired", *SAMPLE_KEY], F.col("prediction")
-    in_slice = Window.partitionBy(*CELL, "slice").orderBy(order)
-    over_slices = Window.partitionBy(*CELL).orderBy("slice")
+    in_slice = Window.partitionBy("cell", "slice").orderBy(order)
+    over_slices = Window.partitionBy("cell").orderBy("slice")
 
     def tally(rows: DataFrame, groups: Groups) -> DataFrame:
-        votes = score_pixels(rows.withColumns(reflectances()), model).select(*CELL, *order, "prediction")
+        votes = score_pixels(rows.withColumns(reflectances()), model).select("cell", *order, "prediction")
         steps = groups.slices(groups.distinct(votes), order).withColumns(
             {"earlier": F.lag(current).over(in_slice), "later": F.lead(current).over(in_slice)}
         )
-        slices = steps.groupBy(*CELL, "slice").agg(
+        slices = steps.groupBy("cell", "slice").agg(
             *count_by_class("prediction"),
             F.count_if(current != F.col("earlier")).alias("n_switches"),
             F.max(F.when(F.isnull("earlier"), current)).alias("opening"),
@@ -175,10 +176,10 @@ def vote_by_cell(samples: DataFrame, model: Model) -> DataFrame:
         )
         joints = slices.withColumn("switched", F.col("opening") != F.lag("closing").over(over_slices))
         n_switches = F.sum("n_switches") + F.count_if("switched")
-        return joints.groupBy(*CELL).agg(*(F.sum(n).alias(n) for n in CLASS_COUNTS), n_switches.alias("n_switches"))
+        return joints.groupBy("cell").agg(*(F.sum(n).alias(n) for n in CLASS_COUNTS), n_switches.alias("n_switches"))
 
     usable = samples.where(is_clear() & is_scorable()).select(*CELL, *order, *BANDS)
-    return per_group(usable, CELL, tally).select(
+    return per_cell(usable, tally).select(
         *CELL,
         *CLASS_COUNTS,
         commonest_class().alias("majority_class"),

@@ -15,9 +15,10 @@ from landloom.functions.arithmetic import any_of, named
 from landloom.functions.bands import NEAR_INFRARED, RED, has_ndvi, is_clear, ndvi
 from landloom.functions.dates import Period, month_start
 from landloom.functions.geometry import CELL, CELL_SCHEMA
+from landloom.operators.cells import pack_cell, per_cell, unpack_cell
 from landloom.operators.composites import band_medians
 from landloom.operators.observations import SAMPLE_KEY
-from landloom.operators.skew import Groups, per_group
+from landloom.operators.skew import Groups
 from landloom.sources.storage import materialize
 
 DAYS_PER_YEAR = 365.25
@@ -33,7 +34,8 @@ def clear_view_gaps(samples: DataFrame, period: Period) -> DataFrame:
     def gap(first: Column, after: Column) -> Column:
         return F.struct(F.datediff(first, after).alias("minus_length"), first.alias("first"))
 
-    cells = samples.groupBy(*CELL).agg(F.sort_array(F.collect_set(F.when(is_clear(), F.col("acquired")))).alias("days"))
+    clear_days = F.sort_array(F.collect_set(F.when(is_clear(), F.col("acquired"))))
+    cells = unpack_cell(pack_cell(samples).groupBy("cell").agg(clear_days.alias("days")))
     starts = F.array_prepend(F.transform("days", lambda day: day + 1), F.lit(period.start))
     ends = F.array_append("days", F.lit(period.end))
     length = -F.col("longest.minus_length")
@@ -52,31 +54,31 @@ def _clear_ndvi(samples: DataFrame, when: Column) -> DataFrame:
 
 def monthly_ndvi(samples: DataFrame) -> DataFrame:
     """Each cell's median vegetation index by month, interpolated over the months without a clear view."""
-    keys = (*CELL, "month_start")
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        rows = groups.distinct(rows)
+        rows = groups.together(rows)
         if groups.hot:
             # An index, unlike a band, has no bound on its distinct values. Clamping to a narrow range that
             # holds the middle leaves the median as it is and only few values to count.
-            rows = groups.attach(rows, bounds=F.percentile_approx("ndvi", _AROUND_MEDIAN, _SKETCH_ACCURACY))
+            bounds = F.percentile_approx("ndvi", _AROUND_MEDIAN, _SKETCH_ACCURACY)
+            rows = groups.attach(rows, "month_start", bounds=bounds)
             rows = rows.withColumn("ndvi", F.least(F.greatest("ndvi", F.get("bounds", 0)), F.get("bounds", 1)))
-        return rows.groupBy(*keys).agg(F.count("*").alias("n_clear"), *named(groups.medians("ndvi")))
+        return _bridge_months(groups.medians(rows, ["ndvi"], by=["month_start"]))
 
-    return _bridge_months(per_group(_clear_ndvi(samples, month_start()), keys, medians))
+    return per_cell(_clear_ndvi(samples, month_start()), medians)
 
 
 def _bridge_months(months: DataFrame) -> DataFrame:
     """After each month, add those up to the cell's next one, with values on the straight line between the two."""
-    history = Window.partitionBy(*CELL).orderBy("month_start")
+    history = Window.partitionBy("cell").orderBy("month_start")
     span = F.months_between(F.lead("month_start").over(history), "month_start").cast("int")
     spans = months.withColumns({"span": F.coalesce(span, F.lit(1)), "next_ndvi": F.lead("ndvi").over(history)})
     step, value = F.col("step"), F.col("ndvi")
     bridged = step > 0
     return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
-        *CELL,
+        "cell",
         F.add_months("month_start", step).alias("month_start"),
-        F.when(bridged, 0).otherwise(F.col("n_clear")).alias("n_clear"),
+        F.when(bridged, 0).otherwise(F.col("n")).alias("n_clear"),
         F.when(bridged, value + (F.col("next_ndvi") - value) * step / F.col("span")).otherwise(value).alias("ndvi"),
         bridged.alias("interpolated"),
     )
@@ -109,11 +111,11 @@ def fit_seasons(samples: DataFrame, epoch: date, min_days: int = 12, min_span: i
     """
 
     def daily_series(rows: DataFrame, groups: Groups) -> DataFrame:
-        daily = groups.distinct(rows).groupBy(*CELL, "day").agg(F.avg("ndvi").alias("ndvi"))
+        daily = groups.distinct(rows).groupBy("cell", "day").agg(F.avg("ndvi").alias("ndvi"))
         span = F.max("day") - F.min("day")
-        return daily.groupBy(*CELL).agg(F.collect_list(F.struct("day", "ndvi")).alias("days"), span.alias("span"))
+        return daily.groupBy("cell").agg(F.collect_list(F.struct("day", "ndvi")).alias("days"), span.alias("span"))
 
-    cells = per_group(_clear_ndvi(samples, F.datediff("acquired", F.lit(epoch)).alias("day")), CELL, daily_series)
+    cells = per_cell(_clear_ndvi(samples, F.datediff("acquired", F.lit(epoch)).alias("day")), daily_series)
     long_enough = cells.where((F.size("days") >= min_days) & (F.col("span") >= min_span))
     schema = f"{CELL_SCHEMA}, n_days int, {typed('double', *_HARMONIC_TERMS, 'amplitude', 'rmse')}"
     return map_batches(long_enough, _fit_harmonics, schema)

@@ -33,27 +33,33 @@ class Groups:
     def __init__(self, keys: Sequence[str]) -> None:
         self.keys = list(keys)
 
+    def together(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that later steps on the same groups need no further shuffle. Repeats may stay in."""
+        return rows.repartition(*self.keys)
+
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows; later steps on the same groups need no further shuffle."""
-        return rows.repartition(*self.keys).distinct()
+        """Like :meth:`together`, without repeats."""
+        return self.together(rows).distinct()
 
-    def medians(self, *columns: str) -> dict[str, Column]:
-        """Aggregates for the exact median of each column of finite numbers, nulls skipped.
+    def medians(
+        self, rows: DataFrame, values: Sequence[str], flags: Sequence[str] = (), by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Per group and ``by``: ``n`` distinct rows, how many have each flag, and each value's exact median.
 
-        All columns share one list per group, which is much cheaper than a ``median`` buffer for each.
+        The rows must have been brought :meth:`together`. Values are finite or null, and flags never null.
+        One set per group drops the repeats and serves all columns, at half the cost of a buffer for each.
         """
-        nulls_last = F.lit(math.inf)
-        gathered = F.collect_list(F.struct(*(F.coalesce(name, nulls_last).alias(name) for name in columns)))
-
-        def median(name: str) -> Column:
-            values, middle = F.sort_array(gathered[name]), (F.count(name) - 1) / 2
-            return (F.get(values, F.floor(middle).cast("int")) + F.get(values, F.ceil(middle).cast("int"))) / 2
-
-        return {name: median(name) for name in columns}
-
-    def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add to each row some aggregates over its group."""
-        group = Window.partitionBy(*self.keys)
+        keys, absent = [*self.keys, *by], F.lit(math.inf)
+        filled = rows.withColumns({name: F.coalesce(name, absent) for name in values})
+        members = F.collect_set(F.struct([name for name in rows.columns if name not in keys]))
+        counts = {"n": F.size(members)} | {name: F.size(F.array_remove(members[name], False)) for name in flags}
+        ordered = {name: F.sort_array(F.array_remove(members[name], absent)) for name in values}
+        results = {name: F.col(name).cast("bigint") for name in counts} | {name: _middle(name) for name in values}
+        return filled.groupBy(keys).agg(*named(counts | ordered)).withColumns(results)
+
+    def attach(self, rows: DataFrame, *by: str, **aggregates: Column) -> DataFrame:
+        """Add to each row some aggregates over its group, which ``by`` may divide into a few parts, such as months."""
+        group = Window.partitionBy(*self.keys, *by)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
@@ -79,15 +85,22 @@ class HotGroups(Groups):
         super().__init__(members.columns)
         self._members = members
 
+    def together(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
-    def medians(self, *columns: str) -> dict[str, Column]:
-        # Merges per-task counts of each value, so memory follows the sensor's range and not the depth.
-        return {name: F.median(name) for name in columns}
+    def medians(
+        self, rows: DataFrame, values: Sequence[str], flags: Sequence[str] = (), by: Sequence[str] = ()
+    ) -> DataFrame:
+        # Spark's median merges per-task counts of each value, so memory follows the sensor's range and not the depth.
+        counts = {"n": F.count("*")} | {name: F.count_if(name) for name in flags}
+        return rows.groupBy(*self.keys, *by).agg(*named(counts), *(F.median(name).alias(name) for name in values))
 
-    def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        return rows.join(F.broadcast(rows.groupBy(*self.keys).agg(*named(aggregates))), self.keys)
+    def attach(self, rows: DataFrame, *by: str, **aggregates: Column) -> DataFrame:
+        keys = [*self.keys, *by]
+        return rows.join(F.broadcast(rows.groupBy(keys).agg(*named(aggregates))), keys)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         needed = per_key.join(F.broadcast(self._members), self.keys, "semi")
@@ -126,6 +139,12 @@ def skew_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
     return per_group(rows, keys, lambda part, groups: groups.join(part, per_key, how))
 
 
+def _middle(ordered: str) -> Column:
+    """The middle entry of a sorted list, or the mean of the middle two; null for an empty one."""
+    n = F.size(ordered)
+    return (F.get(ordered, F.shiftright(n - 1, 1)) + F.get(ordered, F.shiftright(n, 1))) / 2
+
+
 def _hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.batches import Record, map_records
-from landloom.functions.bands import BANDS, is_clear, ndvi, reflectance
+from landloom.functions.arithmetic import named
+from landloom.functions.bands import BANDS, is_clear, ndvi, reflectances
 from landloom.functions.classes import N_CLASSES
 from landloom.functions.dates import year_earlier
-from landloom.functions.geometry import CELL, CELL_SCHEMA, EXPORT_REGION, Region
-from landloom.operators.composites import median_reflectances
+from landloom.functions.geometry import CELL, EXPORT_REGION, Region
+from landloom.operators.cells import pack_cell, per_cell
 from landloom.operators.maps import PIXEL, classed_pixels, map_dates
 from landloom.operators.observations import SAMPLE_KEY
-from landloom.operators.skew import Groups, per_group, skew_join
+from landloom.operators.skew import Groups, skew_join
 
-_VISIT = (*CELL, "surveyed_on")
 # About how many visits a sample of a much surveyed cell serves.
 _VISITS_PER_SAMPLE = 20
 
@@ -44,36 +44,36 @@ def composite_at_points(points: DataFrame, samples: DataFrame) -> DataFrame:
     many points there are. In a deep cell even that is avoided by sliding through its history.
     """
     points = points.where(F.isnotnull("surveyed_on"))
-    visits = points.groupBy(*CELL).agg(F.sort_array(F.collect_set("surveyed_on")).alias("days"))
+    visits = pack_cell(points).groupBy("cell").agg(F.sort_array(F.collect_set("surveyed_on")).alias("days"))
     in_year_before = (F.col("acquired") >= year_earlier("surveyed_on")) & (F.col("acquired") < F.col("surveyed_on"))
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
         if groups.hot:
             return _sliding_medians(groups.distinct(rows), visits)
-        visited = groups.join(groups.distinct(rows), visits)
+        visited = groups.join(groups.together(rows), visits)
         used = visited.select(*rows.columns, F.explode("days").alias("surveyed_on")).where(in_year_before)
-        return used.groupBy(*_VISIT).agg(F.count("*").alias("n_clear"), *median_reflectances(groups))
+        return groups.medians(used.drop("acquired"), BANDS, by=["surveyed_on"])
 
     clear = samples.where(is_clear()).select(*CELL, *SAMPLE_KEY, "acquired", *BANDS)
-    composites = per_group(clear, CELL, medians, row_cost=_VISITS_PER_SAMPLE)
-    return skew_join(points, composites, _VISIT, "left").select(
-        "point_id", *CELL, "land_class", F.zeroifnull("n_clear").alias("n_clear"), *BANDS, ndvi().alias("ndvi")
+    composites = per_cell(clear, medians, row_cost=_VISITS_PER_SAMPLE).withColumns(reflectances())
+    return skew_join(points, composites, (*CELL, "surveyed_on"), "left").select(
+        "point_id", *CELL, "land_class", F.zeroifnull("n").alias("n_clear"), *BANDS, ndvi().alias("ndvi")
     )
 
 
 def _sliding_medians(samples: DataFrame, visits: DataFrame) -> DataFrame:
     """Medians from each band's tally by day and value, whose size the calendar and the sensor's range bound."""
     values = samples.select(
-        *CELL, F.unix_date("acquired").alias("day"), F.posexplode(F.array(*BANDS)).alias("band", "value")
+        "cell", F.unix_date("acquired").alias("day"), F.posexplode(F.array(*BANDS)).alias("band", "value")
     )
     tallies = (
         values.groupBy(values.columns)
         .count()
-        .groupBy(*CELL, "band")
+        .groupBy("cell", "band")
         .agg(F.sort_array(F.collect_list(F.struct("day", "value", "count"))).alias("tally"))
     )
-    histories = tallies.join(visits, list(CELL)).select(
-        *CELL,
+    histories = tallies.join(visits, "cell").select(
+        "cell",
         "band",
         "tally.day",
         "tally.value",
@@ -82,10 +82,9 @@ def _sliding_medians(samples: DataFrame, visits: DataFrame) -> DataFrame:
         F.transform("days", lambda day: F.unix_date(year_earlier(day))).alias("starts"),
         F.transform("days", F.unix_date).alias("ends"),
     )
-    found = map_records(histories, _slide, f"{CELL_SCHEMA}, surveyed_on date, band int, n_clear bigint, median double")
-    medians = (F.max(F.when(F.col("band") == place, F.col("median"))) for place in range(len(BANDS)))
-    bands = (reflectance(median).alias(band) for band, median in zip(BANDS, medians))
-    return found.groupBy(*_VISIT).agg(F.max("n_clear").alias("n_clear"), *bands)
+    found = map_records(histories, _slide, "cell bigint, surveyed_on date, band int, n bigint, median double")
+    medians = {band: F.max(F.when(F.col("band") == place, F.col("median"))) for place, band in enumerate(BANDS)}
+    return found.groupBy("cell", "surveyed_on").agg(F.max("n").alias("n"), *named(medians))
 
 
 def _slide(history: Record) -> Iterator[Record]:
@@ -100,4 +99,4 @@ def _slide(history: Record) -> Iterator[Record]:
         ranks = np.cumsum(counts * ~np.isnan(values))
         middle = np.searchsorted(ranks, [(ranks[-1] - 1) // 2, ranks[-1] // 2], side="right")
         median = values[middle].mean() if ranks[-1] else None
-        yield history | {"surveyed_on": visit, "n_clear": counts.sum(), "median": median}
+        yield history | {"surveyed_on": visit, "n": counts.sum(), "median": median}

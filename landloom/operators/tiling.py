@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.batches import Record
-from landloom.functions.geometry import CELL
+from landloom.functions.geometry import AXIS_BITS, AXIS_CENTRE, CELL
 
 TILE = ("tile_col", "tile_row")
 TILE_SCHEMA = "tile_col bigint, tile_row bigint"
@@ -21,19 +21,6 @@ MAP_TILE_SCHEMA = f"time_start date, {TILE_SCHEMA}"
 ABSENT, HOLE = -1, 3
 
 _CLASS_CODES = HOLE + 1
-# A cell id orders cells by row and then column. The whole globe needs 21 of the 30 bits per axis.
-_AXIS_BITS = 30
-_AXIS_CENTRE = 1 << (_AXIS_BITS - 1)
-
-
-def id_col(cell_id: str) -> Column:
-    """The ``grid_col`` of a cell id."""
-    return F.pmod(cell_id, 1 << _AXIS_BITS) - _AXIS_CENTRE
-
-
-def id_row(cell_id: str) -> Column:
-    """The ``grid_row`` of a cell id."""
-    return F.shiftright(cell_id, _AXIS_BITS)
 
 
 @dataclass(frozen=True)
@@ -109,6 +96,6 @@ class Tiling:
         """The ids of the cells at some positions of a tile."""
         rows, cols = np.divmod(positions.astype(np.int64), self.window)
         left, top = (tile[axis] * self.side - self.margin for axis in TILE)
-        if max(abs(top), abs(left)) + self.window >= _AXIS_CENTRE:
+        if max(abs(top), abs(left)) + self.window >= AXIS_CENTRE:
             raise ValueError(f"cell ({left}, {top}) lies far outside any grid of the Earth")
-        return ((rows + top) << _AXIS_BITS) + cols + left + _AXIS_CENTRE
+        return ((rows + top) << AXIS_BITS) + cols + left + AXIS_CENTRE

@@ -17,7 +17,7 @@ from landloom.operators.skew import skew_join
 from landloom.sources.files import list_runs
 from landloom.sources.record_files import decode_predictions
 from landloom.sources.storage import materialize
-from landloom.sources.tables import SCHEMAS, read_parquet, write_table
+from landloom.sources.tables import SCHEMAS, clustered, read_parquet, write_table
 from landloom.sources.versioned import VersionedTable
 
 _IMAGE_SCHEMA = (
@@ -57,9 +57,9 @@ def publish_runs(listing: DataFrame, folder: str) -> DataFrame:
 class ImageCollection:
     """One dated, georeferenced image per run.
 
-    An upload writes its pixels to a new folder and then points each of its runs at it. So a second upload
-    replaces its own runs in one step and neither reads nor rewrites the pixels of any other. Every upload
-    returns the runs that it refused with the reason, and stores them as ``folder/refused``.
+    An upload writes its pixels to a new folder, grouped by run, and then points each of its runs at it. So a
+    second upload replaces its own runs in one step and neither reads nor rewrites the pixels of any other.
+    Every upload returns the runs that it refused with the reason, and stores them as ``folder/refused``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -84,7 +84,9 @@ class ImageCollection:
     def _store(self, placement: Placement) -> DataFrame:
         upload = uuid.uuid4().hex
         refused = write_table(placement.refused, self._folder, "refused")
-        placement.pixels.write.parquet(f"{self._folder}/pixels/upload={upload}")
+        # Small runs share a file and a large one gets many; a filter on the run skips the others' row groups.
+        by_run = clustered(placement.pixels, "run_folder").sortWithinPartitions("run_folder")
+        by_run.write.parquet(f"{self._folder}/pixels/upload={upload}")
         self._uploads.upsert(placement.accepted.withColumn("upload", F.lit(upload)), ["run_folder"])
         return refused
 

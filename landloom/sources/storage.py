@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,9 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="landloom-")
-    if not in_use:
+    folder = qualified(spark, folder)
+    if not in_use or not urlsplit(in_use).path.startswith(urlsplit(folder).path):
         context.setCheckpointDir(folder)
-    return qualified(spark, folder)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

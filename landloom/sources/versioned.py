@@ -11,6 +11,8 @@ from landloom.functions.geometry import CELL_SCHEMA, grid_block
 from landloom.sources.storage import children, materialize, qualified, read_json, write_json
 from landloom.sources.tables import clustered, read_parquet
 
+_FEW_PARTITIONS = 16
+
 
 class VersionedTable:
     """A partitioned Parquet table whose changes take effect all at once or not at all.
@@ -21,7 +23,7 @@ class VersionedTable:
 
     ``partition`` is an expression with a coarse value, such as a date or a block of the grid, whose
     text holds only letters, digits, ``-`` and ``_``. Rows with equal keys must share a partition.
-    Set ``cluster`` if a write touches many partitions, so that not every task adds a file to each.
+    Set ``cluster`` if every write touches many partitions, so that not every task adds a file to each.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column, cluster: bool = False) -> None:
@@ -44,11 +46,13 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> list[str]:
         """Replace the partitions that occur in ``rows`` or are named, and return their names."""
-        version = uuid.uuid4().hex
+        version, changed = uuid.uuid4().hex, dict.fromkeys(partitions)
         target = f"{self.folder}/version={version}"
         divided = rows.select(*self.schema.names, self._partition)
-        (clustered(divided, "part") if self._cluster else divided).write.partitionBy("part").parquet(target)
-        changed = dict.fromkeys(partitions) | dict.fromkeys(_folder_values(target), version)
+        if self._cluster or len(changed) > _FEW_PARTITIONS:
+            divided = clustered(divided, "part")
+        divided.write.partitionBy("part").parquet(target)
+        changed |= dict.fromkeys(_folder_values(target), version)
         write_json(f"{self.folder}/_current.json", self.versions() | changed)
         return list(changed)
 

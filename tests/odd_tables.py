@@ -132,11 +132,13 @@ def _band_patches(chance: random.Random) -> list[dict]:
 
 
 def _pixel_scores(chance: random.Random) -> list[dict]:
-    def scores(run: str, n_patches: int) -> list[dict]:
+    def probabilities() -> tuple[float, ...]:
         special = [(0.4, 0.4, 0.2), (0.2, 0.4, 0.4), (0.4, 0.4 + 1e-12, 0.2), (NAN, NAN, NAN), (0.1, INF, 0.2)]
+        return chance.choice(special) if chance.random() < 0.25 else tuple(chance.random() for _ in range(3))
+
+    def scores(run: str, n_patches: int) -> list[dict]:
         keys = (f"{('00000', '10', '9')[n % 3]},{97 * n},{idx}" for n in range(n_patches) for idx in range(4))
-        drawn = iter(lambda: chance.choice([*special, *[[chance.random() for _ in range(3)]] * 15]), None)
-        return [pixel_score(run, key, values, chance.randrange(60)) for key, values in zip(keys, drawn)]
+        return [pixel_score(run, key, probabilities(), chance.randrange(60)) for key in keys]
 
     rows = scores(BIG_RUN, 24) + scores(SMALL_RUN, 3) + scores(RIVAL_RUN, 2) + scores(SHORT_RUN, 2)
     rows += scores(HOLED_RUN, 2)[:-1] + [pixel_score(HOLED_RUN, "10,97,4")] + scores(BARE_RUN, 1)
@@ -228,7 +230,8 @@ def _export_areas() -> list[dict]:
 
 def _run_requests() -> list[dict]:
     good = '{"input": "main"}'
-    calls = [(utc(2024, 2, 29, 23, 59), good), (utc(2024, 2, 29), good), (utc(2024, 2, 29), '{"x": 1, "input": "a.b_-"}')]
+    calls = [(utc(2024, 2, 29, 23, 59), good), (utc(2024, 2, 29), good)]
+    calls += [(utc(2024, 2, 29), '{"x": 1, "input": "a.b_-"}')]
     calls += [(utc(2025, 1, 1), good), (utc(2023, 12, 31, 12), good), (utc(2019, 1, 1), good)]
     bad = [None, "", good[:-1], good + "}", "{}", "[]", '"main"', "{'input': 'main'}", f"[{good}]", '{"Input": "main"}']
     bad += [f'{{"input": {value}}}' for value in ('""', "7", "true", "null", '["main"]', '"Main"', '"a/b"', '"a\\n"')]

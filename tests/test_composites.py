@@ -88,13 +88,15 @@ def test_seasonal_fits_equal_least_squares(spark, odd):
             years, values = np.array(list(daily)) / 365.25, [statistics.mean(day) for day in daily.values()]
             design = np.column_stack([years**0, years, np.cos(2 * np.pi * years), np.sin(2 * np.pi * years)])
             terms, [squares], *_ = np.linalg.lstsq(design, values)
-            expected.append((*cell, len(daily), *terms.tolist(), math.hypot(*terms[2:]), math.sqrt(squares / len(daily))))
+            amplitude, rmse = math.hypot(*terms[2:]), math.sqrt(squares / len(daily))
+            expected.append((*cell, len(daily), *terms.tolist(), amplitude, rmse))
     assert len(expected) > 5
     assert_same_rows(series.fit_seasons(samples_of(spark, odd["observations"]), epoch), expected)
 
 
 def test_band_quantiles_stay_within_half_a_percent_of_their_rank(spark, deep_stack):
-    rows = deep_stack + deep_stack[:1] * 3000 + [flat(1, 5, acquired=date(2024, 1, 31), b7=None), flat(2, 5, pixel_qa=8)]
+    rows = deep_stack + deep_stack[:1] * 3000
+    rows += [flat(1, 5, acquired=date(2024, 1, 31), b7=None), flat(2, 5, pixel_qa=8)]
     result = sketches.band_quantiles(table(spark, "observations", rows)).collect()
     january = [tuple(row) for row in result if row.month_start == date(2024, 1, 1)]
     assert_same_rows(january, [(date(2024, 1, 1), f"B{band}", 1, 0.0005, 0.0005, 0.0005) for band in range(2, 7)])

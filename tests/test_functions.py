@@ -72,7 +72,8 @@ def test_cells_west_and_north_of_a_region_are_negative(spark):
 def test_a_polygon_region_leaves_out_its_notch(spark):
     region = Region.from_polygon([(0, 0), (4, 0), (4, 4), (2, 1), (0, 4)])
     places = [(2.0, 0.5), (2.0, 2.0), (0.5, 3.0), (3.5, 3.0), (5.0, 0.5), (NAN, 0.5)]
-    assert evaluate(spark, region.contains(), "lon double, lat double", places) == [True, False, True, True, False, False]
+    inside = evaluate(spark, region.contains(), "lon double, lat double", places)
+    assert inside == [True, False, True, True, False, False]
 
 
 def test_a_shard_key_depends_on_the_file_name_only(spark):

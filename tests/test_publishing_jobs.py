@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from landloom.operators import layout, seams
 from landloom.operators.sidecars import run_layouts
@@ -80,6 +81,17 @@ def test_merging_twice_gives_the_same_maps_and_leaves_others_untouched(spark, on
     assert collection.versions()["2019-01-01"] == untouched
 
 
+def test_a_patch_beyond_the_standard_size_is_placed_whole(spark):
+    side, idx = 300, F.col("id")
+    scores = spark.range(side * side).select(
+        F.lit(RUN_A).alias("run_folder"),
+        F.concat(F.lit("0,1,"), idx).alias("pixel_key"),
+        F.array(idx * 1.0, F.lit(0.0), F.lit(0.0)).alias("probabilities"),
+    )
+    pixels = layout.place_scores(scores, run_layouts(table(spark, "run_files", [sidecar(RUN_A, side, 1, 1)]))).pixels
+    assert pixels.where(F.col("bare_prob") == F.col("y") * side + F.col("x")).count() == side * side
+
+
 def test_shuffled_patches_show_as_seams(spark):
     def checkerboard(run, order):
         for place, number in enumerate(order):

@@ -195,7 +195,8 @@ def test_resharded_files_hold_the_patches_in_their_old_order(spark, uneven_patch
 
 
 def test_prediction_files_order_patches_and_pixels_as_numbers(spark, tmp_path):
-    values = {"3,11557,0": (1, 0, 0), "3,9906,10": (0, 0, 1), "3,9906,2": (0, 1, 0), "3,9906,0": (NAN, 0, 0), "3,x": None}
+    values = {"3,11557,0": (1, 0, 0), "3,9906,10": (0, 0, 1), "3,9906,2": (0, 1, 0), "3,9906,0": (NAN, 0, 0)}
+    values["3,garbled"] = None
     scores = [pixel_score("store://b/2024-01-01", key, probabilities) for key, probabilities in values.items()]
     rewrite.write_prediction_shards(table(spark, "pixel_scores", scores * 2), str(tmp_path))
     first, second = map(parse_example, read_payloads(tmp_path / "b/2024-01-01/predict/3.tfrecord"))
