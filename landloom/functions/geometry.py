@@ -18,7 +18,6 @@ AXIS_BITS = 30
 AXIS_CENTRE = 1 << (AXIS_BITS - 1)
 
 _FINEST_CELL_DEGREES = 360 / AXIS_CENTRE
-_BLOCK_SIDE = 2048
 _EDGE_FIELDS = ("low_lat", "low_lon", "high_lat", "high_lon")
 
 
@@ -42,9 +41,9 @@ def id_row(cell: str) -> Column:
     return F.shiftright(cell, AXIS_BITS)
 
 
-def grid_block() -> Column:
-    """Names the square of 2048 x 2048 cells that holds the row's cell; tables keyed by cell are rewritten by it."""
-    return F.concat_ws("_", *(F.floor(F.col(axis) / _BLOCK_SIDE).cast("string") for axis in CELL))
+def grid_block(side: int = 2048) -> Column:
+    """Names the square of cells that holds the row's cell; tables keyed by cell are rewritten block by block."""
+    return F.concat_ws("_", *(F.floor(F.col(axis) / side).cast("string") for axis in CELL))
 
 
 def ring_edges(ring: Column) -> Column:

@@ -11,7 +11,9 @@ from landloom.functions.bands import is_clear, ndvi
 from landloom.functions.classes import CLASS_COUNTS, CLASS_NAMES, count_by_class, map_class, total_count
 from landloom.functions.dates import month_start
 from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region, crosses, encloses, hectares, ring_edges
+from landloom.operators.cells import per_cell
 from landloom.operators.observations import SAMPLE_KEY
+from landloom.operators.skew import Groups
 
 # The index has at most _STRIPS_PER_EDGE + 2 entries per edge, so this many edges stay under 100 MB.
 MAX_BROADCAST_EDGES = 100_000
@@ -78,8 +80,13 @@ def clipped_scenes(clipped: DataFrame) -> DataFrame:
 def area_ndvi_series(samples: DataFrame, areas: DataFrame) -> DataFrame:
     """Each area's mean vegetation index by month, in which every cell weighs the same however often it was seen."""
     month = ("area_id", "month_start")
-    seen = samples.select(*SAMPLE_KEY, *CELL, month_start(), F.when(is_clear(), ndvi()).alias("ndvi")).distinct()
-    cells = join_areas(seen, areas).groupBy(*month, *CELL).agg(F.count("*").alias("n"), F.avg("ndvi").alias("ndvi"))
+
+    def cell_means(rows: DataFrame, groups: Groups) -> DataFrame:
+        by_cell = join_areas(groups.distinct(rows), areas).groupBy("cell", *month)
+        return by_cell.agg(F.count("*").alias("n"), F.avg("ndvi").alias("ndvi"))
+
+    seen = samples.select(*CELL, *SAMPLE_KEY, month_start(), F.when(is_clear(), ndvi()).alias("ndvi"))
+    cells = per_cell(seen, cell_means)
     series = cells.groupBy(*month).agg(
         F.sum("n").alias("n_observations"), F.count("ndvi").alias("n_cells"), F.avg("ndvi").alias("mean_ndvi")
     )

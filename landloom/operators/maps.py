@@ -26,6 +26,8 @@ STRATUM = ("time_start", "prediction")
 # Up to this limit Spark itself keeps only each task's leading rows before it shuffles for a ranking.
 _PARTIAL_LIMIT = 1000
 _RANKING_SALTS = 4096
+# A block of this level has 17 million pixels, which one task can still sum.
+_MOST_LEVELS = 12
 
 
 def classed_pixels(map_pixels: DataFrame) -> DataFrame:
@@ -88,17 +90,23 @@ def lasting_changes(map_pixels: DataFrame, min_maps: int = 2) -> DataFrame:
 def overview_pyramid(map_pixels: DataFrame, levels: int = 8) -> DataFrame:
     """Zoom levels 1 to ``levels``, each halving the resolution, with mean probabilities and the commonest class.
 
-    Sums and counts are carried upwards, so every level is exact for the original pixels, which are
-    read and aggregated only once.
+    The pixels of each coarsest block are brought together once, and all levels are then summed in place.
+    Sums and counts are carried upwards, so every level is exact for the original pixels.
     """
-    block = ("block_col", "block_row")
-    sums = [F.sum(name).alias(name) for name in PROBABILITIES]
+    if not 1 <= levels <= _MOST_LEVELS:
+        raise ValueError(f"a pyramid has 1 to {_MOST_LEVELS} levels, not {levels}")
+    block, sums = ("block_col", "block_row"), [F.sum(name).alias(name) for name in PROBABILITIES]
+    coarsest = {f"top_{axis}": F.shiftright(axis, levels) for axis in CELL}
     halved = (F.shiftright(axis, 1).alias(name) for name, axis in zip(block, CELL))
-    finest = classed_pixels(map_pixels).groupBy("time_start", *halved).agg(*count_by_class("land_class"), *sums)
     coarser = (F.call_function("shiftright", F.col(name), F.col("level") - 1).alias(name) for name in block)
     blocks = (
-        finest.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
-        .groupBy("time_start", "level", *coarser)
+        classed_pixels(map_pixels)
+        .withColumns(coarsest)
+        .repartition("time_start", *coarsest)
+        .groupBy("time_start", *coarsest, *halved)
+        .agg(*count_by_class("land_class"), *sums)
+        .withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
+        .groupBy("time_start", *coarsest, "level", *coarser)
         .agg(*(F.sum(count).alias(count) for count in CLASS_COUNTS), *sums)
     )
     n_pixels = total_count()

@@ -19,17 +19,25 @@ def ingest(observations: DataFrame, folder: str) -> DataFrame:
     load that was stopped is completed by running it again. Returns the counts per acquisition date.
     """
     require_columns(observations, REQUIRED_COLUMNS)
-    folder = qualified(observations.sparkSession, folder)
+    spark = observations.sparkSession
+    folder = qualified(spark, folder)
     judged = observations.withColumn("reason", _unusable())
+    same_days = _on_days_of(observations) if exists(f"{folder}/collection") else F.lit(True)
 
-    usable = _not_yet_in(f"{folder}/collection", judged.where(F.isnull("reason")).drop("reason"))
+    def not_yet_in(name: str, rows: DataFrame) -> DataFrame:
+        if not exists(f"{folder}/{name}"):
+            return rows.distinct()
+        stored = read_parquet(spark, rows.schema, f"{folder}/{name}").where(same_days)
+        return rows.distinct().join(stored, _ROW_KEY, "anti").select(rows.columns)
+
+    usable = not_yet_in("collection", judged.where(F.isnull("reason")).drop("reason"))
     # A folder per month above those per date lets a reader list a month in one task.
-    by_date = clustered(usable, "acquired").withColumn("month", F.date_format("acquired", "yyyy-MM"))
+    by_date = clustered(usable, "acquired").withColumn("month", F.trunc("acquired", "month"))
     in_order = by_date.sortWithinPartitions("month", "acquired", "scene_id")
     in_order.write.mode("append").partitionBy("month", "acquired").parquet(f"{folder}/collection")
-    unusable = _not_yet_in(f"{folder}/quarantine", judged.where(F.isnotnull("reason")))
+    unusable = not_yet_in("quarantine", judged.where(F.isnotnull("reason")))
     unusable.write.mode("append").parquet(f"{folder}/quarantine")
-    return _counts_by_date(judged, read_collection(observations.sparkSession, folder))
+    return _counts_by_date(judged, read_collection(spark, folder).where(same_days))
 
 
 def read_collection(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +53,9 @@ def _unusable() -> Column:
     )
 
 
-def _not_yet_in(location: str, rows: DataFrame) -> DataFrame:
-    if not exists(location):
-        return rows.distinct()
-    first, last = rows.agg(F.min("acquired"), F.max("acquired")).first()
-    same_days = read_parquet(rows.sparkSession, rows.schema, location).where(F.col("acquired").between(first, last))
-    return rows.distinct().join(same_days, _ROW_KEY, "anti").select(rows.columns)
+def _on_days_of(observations: DataFrame) -> Column:
+    """A predicate that prunes all partitions but those of the observations' own days."""
+    return F.col("acquired").isin([row.acquired for row in observations.select("acquired").distinct().collect()])
 
 
 def _counts_by_date(judged: DataFrame, collection: DataFrame) -> DataFrame:

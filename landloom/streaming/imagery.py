@@ -10,7 +10,7 @@ from landloom.batches import typed
 from landloom.functions.bands import BANDS, bands_where, has_ndvi, is_clear, is_scorable, ndvi, reflectances
 from landloom.functions.classes import VEGETATION, map_class
 from landloom.functions.dates import Period, month_start, utc_day
-from landloom.functions.geometry import CELL, CELL_SCHEMA, EXPORT_REGION, Region
+from landloom.functions.geometry import CELL, CELL_SCHEMA, EXPORT_REGION, Region, grid_block
 from landloom.model import Model
 from landloom.operators.composites import band_medians, recency
 from landloom.operators.observations import SAMPLE_KEY, SAMPLE_KEY_SCHEMA, select_samples
@@ -56,7 +56,7 @@ class IngestMonitor:
         self._folder, self._late_after_days = folder, late_after_days
         keys = "tile_id bigint, week_start date"
         sample = f"{keys}, {SAMPLE_KEY_SCHEMA}, clear boolean, late boolean"
-        self._seen = Ledger(spark, f"{folder}/seen", sample, "week_start")
+        self._seen = Ledger(spark, f"{folder}/seen", sample, F.trunc("week_start", "month"))
         figures = f"{keys}, n_rows bigint, n_distinct bigint, n_clear bigint, n_late bigint"
         self.weekly = VersionedTable(spark, f"{folder}/weekly", figures, F.year("week_start"))
 
@@ -88,19 +88,22 @@ class MonthlyComposites:
     """Median composites by month, from the samples that were ingested before the month closed.
 
     A month closes at the start of ``closing_day`` of the next one. Lateness goes by ``ingested_at``
-    and never by when the stream happens to see a row.
+    and never by when the stream happens to see a row. A batch rewrites only the months, and within them
+    the blocks of the grid, that it has samples of.
     """
 
     _KEYS = (*CELL, "month_start")
+    _BLOCK_SIDE = 16_384
 
     def __init__(self, spark: SparkSession, folder: str, closing_day: int = 15, region: Region = EXPORT_REGION) -> None:
         self._folder, self._closing_day, self._region = folder, closing_day, region
+        by_month = F.concat_ws("_", F.col("month_start").cast("string"), grid_block(self._BLOCK_SIDE))
         sample = f"{CELL_SCHEMA}, month_start date, {SAMPLE_KEY_SCHEMA}, {typed('int', *BANDS)}"
-        self._seen = Ledger(spark, f"{folder}/seen", f"{sample}, late boolean", "month_start")
+        self._seen = Ledger(spark, f"{folder}/seen", f"{sample}, late boolean", by_month)
         arrival = f"{sample}, acquired date, ingested_at timestamp"
-        self.late = VersionedTable(spark, f"{folder}/late", arrival, F.year("acquired"))
+        self.late = VersionedTable(spark, f"{folder}/late", arrival, grid_block(self._BLOCK_SIDE), cluster=True)
         composite = f"{CELL_SCHEMA}, month_start date, n_used bigint, n_late bigint, {typed('double', *BANDS)}"
-        self.composites = VersionedTable(spark, f"{folder}/composites", composite, F.col("month_start"), cluster=True)
+        self.composites = VersionedTable(spark, f"{folder}/composites", composite, by_month, cluster=True)
 
     def start(self, observations: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of observations."""

@@ -40,7 +40,7 @@ def test_loading_overlapping_rows_again_stores_each_once(spark, odd, observation
     assert_same_rows(stored, observations.where(few_days).distinct())
     assert all(day.n_read == day.n_repeats + day.n_quarantined + day.n_stored for day in report)
     assert {row.reason for row in quarantine.collect()} == {"no_quality_flags", "no_bands", "impossible_position"}
-    assert (tmp_path / "collection/month=2024-06/acquired=2024-06-01").is_dir()
+    assert (tmp_path / "collection/month=2024-06-01/acquired=2024-06-01").is_dir()
 
 
 def test_ingest_fails_on_a_table_without_a_band(spark, observations, tmp_path):

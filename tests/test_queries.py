@@ -22,6 +22,7 @@ SPLITTING_HOT_GROUPS = [
     "medoid_composite",
     "gap_filled_composite",
     "monthly_ndvi_series",
+    "area_ndvi_series",
     "find_missed_clouds",
     "widen_cloud_mask",
     "snap_to_grid",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landloom.operators import areas
+from landloom.operators.maps import overview_pyramid
 from landloom.operators.skew import per_group, skew_join
 from landloom.queries import composites, imagery, maps, patches, scores
 from landloom.sources.tables import read_table
@@ -55,6 +56,10 @@ def test_one_shuffle_and_no_python(spark, sample_dir, query):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_all_levels_of_a_pyramid_share_one_shuffle(spark, sample_dir):
+    assert plan_of(overview_pyramid(read_table(spark, sample_dir, "map_pixels"))).count("Exchange") == 1
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, sample_dir):
     below_shuffle = plan_of(maps.least_confident_pixels(spark, sample_dir)).partition("Exchange")[2]
     assert re.search("WindowGroupLimit.*Partial", below_shuffle)
