@@ -1,8 +1,8 @@
 """Training and validating a per-pixel classifier on surveyed ground.
 
 The classifier is a multinomial logistic regression, fitted by Newton's method. With 24 coefficients
-the full curvature is cheap to aggregate, so about five passes over the cases suffice, and one pass
-serves the models of all folds at once.
+the full curvature is cheap to aggregate, so a handful of passes over the cases suffice where MLlib's
+quasi-Newton search takes a job per iteration and model. One pass serves the models of all folds at once.
 """
 
 from collections.abc import Iterator, Sequence

@@ -129,6 +129,21 @@ def mosaic_as_of(map_pixels: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def changes_since_published(new_map: DataFrame, map_pixels: DataFrame, as_of: date) -> DataFrame:
+    """How the scored cells of a new map relate to the collection as of a date, by published and new class.
+
+    The published class is null for ground that was never mapped. Many changes at a low confidence point
+    to bad imagery or a bad model and not to the land.
+    """
+    published = mosaic_as_of(map_pixels, as_of).select(*CELL, F.col("prediction").alias("published_class"))
+    pairs = (
+        new_map.join(published, list(CELL), "left")
+        .groupBy("published_class", F.col("prediction").alias("new_class"))
+        .agg(F.count("*").alias("n_cells"), F.avg("confidence").alias("mean_confidence"))
+    )
+    return pairs.withColumn("share", F.col("n_cells") / F.sum("n_cells").over(Window.partitionBy("published_class")))
+
+
 def _strata(map_pixels: DataFrame) -> DataFrame:
     return classed_pixels(map_pixels).withColumn("prediction", F.col("land_class").cast("bigint"))
 

@@ -1,7 +1,7 @@
 """The structure of a composite's spectra: clusters, principal components and unfamiliar pixels.
 
-Each method learns a few dozen numbers from distributed aggregates and then applies them as plain
-column arithmetic. The cells are read more than once, so they should be materialized.
+Each method learns a few dozen numbers from distributed aggregates and then applies them to every cell
+without a shuffle. The cells are read more than once, so they should be materialized.
 """
 
 from collections.abc import Callable
@@ -9,9 +9,11 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landloom.batches import as_numpy
 from landloom.functions.arithmetic import add_up
 from landloom.functions.bands import BANDS
 from landloom.functions.geometry import CELL
@@ -95,18 +97,19 @@ def flag_unfamiliar(cells: DataFrame, threshold: float = UNFAMILIAR_DISTANCE) ->
 
 def nearest_centre(centres: np.ndarray) -> Column:
     """The number of the centre nearest to the row's six bands; null without centres."""
-    if not len(centres):
-        return F.lit(None).cast("int")
-    bands = [F.col(band) for band in BANDS]
-    squares = ([(band - value) ** 2 for band, value in zip(bands, centre)] for centre in centres.tolist())
-    distances = F.array(*map(add_up, squares))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    @F.arrow_udf("int")
+    def nearest(*bands: pa.Array) -> pa.Array:
+        points = np.stack([as_numpy(band) for band in bands]).T
+        return pa.array(_squared_distances(points, centres).argmin(axis=0), pa.int32())
+
+    return nearest(*BANDS) if len(centres) else F.lit(None).cast("int")
 
 
 def cluster_centres(cells: DataFrame, k: int = 8, settled: float = 0.01) -> np.ndarray:
     """k-means centres of the spectra, refined over all cells until at most the share ``settled`` would move.
 
-    The start is chosen by hashing and the sums are exact, so unlike with random seeding the result is
+    The start is chosen by hashing and the sums are exact, so unlike with MLlib's seeding the result is
     the same for every partitioning and row order. With fewer than k distinct spectra there are fewer.
     """
     spectra = cells.select(*BANDS).distinct().orderBy(F.xxhash64(*BANDS), *BANDS)

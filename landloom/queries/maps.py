@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landloom.functions.bands import is_scorable
 from landloom.operators import areas, clumps, distance, maps, neighbourhoods, outlines
+from landloom.operators.scoring import score_pixels
 from landloom.queries import sql_terms as t
+from landloom.queries.inputs import RUN_DATE, deployed_model, yearly_composite
 from landloom.sources.storage import new_folder
 from landloom.sources.tables import clustered, read_table, write_table
 
@@ -102,6 +105,21 @@ SELECT grid_col, grid_row, time_start, class::BIGINT AS prediction, bare_prob, v
 FROM {t.CLASSED} WHERE age_days >= 0 QUALIFY row_number() OVER ({t.BY_CELL} ORDER BY time_start DESC) = 1"""
 
 
+def preview_map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What publishing the year's map would change in the collection, as a check before it is published."""
+    new_map = score_pixels(yearly_composite(spark, data_dir).where(is_scorable()), deployed_model(spark, data_dir))
+    return maps.changes_since_published(new_map, _map_pixels(spark, data_dir), RUN_DATE)
+
+
+PREVIEW_MAP_CHANGES_SQL = f"""
+SELECT published_class, prediction AS new_class, count(*) AS n_cells, avg(list_max(p)) AS mean_confidence,
+       count(*) / sum(count(*)) OVER (PARTITION BY published_class) AS share
+FROM {t.scored(t.COMPOSITE)}
+LEFT JOIN (SELECT grid_col, grid_row, arg_max(class, time_start)::BIGINT AS published_class FROM {t.CLASSED}
+           WHERE time_start <= '2025-01-01' GROUP BY ALL) USING (grid_col, grid_row)
+WHERE p IS NOT NULL GROUP BY published_class, prediction"""
+
+
 def least_confident_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred pixels of each map and class that the model was least sure of."""
     return maps.least_confident(_map_pixels(spark, data_dir))

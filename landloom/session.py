@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default, Spark looks up each of up to 10,000 new files or partitions in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

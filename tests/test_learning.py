@@ -1,8 +1,10 @@
 """What is learned from composites and field points, against numpy and by accuracy on unseen points."""
 
+import json
 import random
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -29,6 +31,11 @@ def by_cell(rows):
     return np.array(sorted(as_tuples(rows)), float)[:, len(CELL) :]
 
 
+def last_saved(spark, name):
+    files = Path(spark.conf.get("spark.checkpoint.dir")).glob(f"*/{name}")
+    return json.loads(max(files, key=lambda file: file.stat().st_mtime_ns).read_text())
+
+
 def visits(spark, classes_by_place):
     rows = [
         {"point_id": number, "surveyed_on": date(year, 6, 1), "land_class": land_class} | position(col, 0)
@@ -86,6 +93,7 @@ def test_clusters_are_tight_settled_and_the_same_for_any_partitioning(spark, lar
     distances = ((sample_spectra[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == members).mean() >= 0.97
     assert distances[np.arange(len(members)), members].mean() <= 0.15 * sample_spectra.var(axis=0).sum()
+    np.testing.assert_allclose(last_saved(spark, "centres.json")["centres"], centres, atol=0.005)
     again = spectra.nearest_centre(spectra.cluster_centres(result.drop("cluster").repartition(3)))
     assert result.where(again != F.col("cluster")).isEmpty()
 
@@ -96,6 +104,7 @@ def test_principal_components_equal_those_of_numpy(spark, larger_sample_dir, sam
     signed = [row if row.max() > -row.min() else -row for row in directions[:3]]
     result = by_cell(models.band_principal_components(spark, larger_sample_dir))
     np.testing.assert_allclose(result[:, :3], centred @ np.transpose(signed), atol=1e-10)
+    np.testing.assert_allclose(last_saved(spark, "components.json")["directions"][:3], signed, atol=1e-10)
     np.testing.assert_allclose(result[:, 3], (singular[:3] ** 2).sum() / (singular**2).sum())
 
 
