@@ -46,7 +46,8 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
     rows += [(None, [1.0, 0.0], 1)]
-    alike = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1.0, -0.0], 1), (32, [3e38, 1.0], 1), (33, [1e-40, 0.0], 1)]
+    alike = [(30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [1.0, -0.0], 1)]
+    alike += [(32, [3e38, 1.0], 1), (33, [1e-40, 0.0], 1)]
     found = near_duplicate_vectors(with_clashing_columns(frame(spark, SCHEMA, rows + alike)))
     assert_same_rows(found, [(n, 0, n, True) for n, _, _ in rows] + [(n, 3, 30, n == 30) for n in range(30, 34)])
 

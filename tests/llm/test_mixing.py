@@ -38,7 +38,8 @@ def rows() -> list[tuple]:
     sources = rng.choices(["hot", "Z", "a", "Ａ", "😀", None], [10, 1, 2, 2, 3, 2], k=400)
     made = [(n, prose(rng, rng.randint(1, 40)), "en", source) for n, source in enumerate(sources)]
     made += [(500 + n, text, None, "hot") for n, text in enumerate(ODD_TEXTS)]
-    return [*made, *made[:3], (None, "no id here", "en", "a"), (600, "", "en", "mute"), (601, "w\n" * 9000, "en", "long")]
+    made += [(None, "no id here", "en", "a"), (600, "", "en", "mute"), (601, "w\n" * 9000, "en", "long")]
+    return made + made[:3]
 
 
 def test_every_source_gives_exactly_its_target(spark, rows):

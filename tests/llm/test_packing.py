@@ -87,7 +87,8 @@ def test_best_fit_takes_the_fullest_sequence_that_fits():
 @pytest.mark.usefixtures("many_partitions")
 def test_exchanges_close_most_of_the_gap_between_small_partitions(spark):
     rng = random.Random(2)
-    pieces = frame(spark, "length long, key string, offset string", [(rng.randint(1, 100), "k", "") for _ in range(3000)])
+    rows = [(rng.randint(1, 100), "k", "") for _ in range(3000)]
+    pieces = frame(spark, "length long, key string, offset string", rows)
     without_exchange, bound = packing_certificate(pack_pieces(pieces, 100, partition_size=60, min_saving=1), 100)
     packed = pack_pieces(pieces, 100, partition_size=60, min_saving=0.005).collect()
     assert len(packed) == 3000 and {piece.key for piece in packed} == {"k"}
@@ -98,7 +99,7 @@ def test_sequences_hold_every_token_of_odd_and_long_documents(spark):
     rows = [*enumerate([*ODD_TEXTS, "a" + " a" * 14, "a" + " a" * 15, prose(random.Random(3), 9000)])]
     rows += [(None, "no id"), rows[3]]
     packed = pack_pieces(tokenize_pieces(documents(spark, rows), vocabulary_file(VOCABULARY), 16, 2), 16)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {s.sequence_id: np.frombuffer(s.ids, "<u4").tolist() for s in assemble_sequences(packed).collect()}
     pieces = packed.collect()
     assert count_sequences(pieces, 16) == len(sequences)
 

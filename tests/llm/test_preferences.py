@@ -46,7 +46,8 @@ def test_pairs_that_cannot_be_trained_on_say_why(spark):
 
 
 def test_nulls_inside_a_conversation_are_filled(spark):
-    (row,) = formatted(spark, ([None, (None, None), ("assistant", None)], [("unknown", ""), NO]), template=ChatTemplate())
+    pair = [None, (None, None), ("assistant", None)], [("unknown", ""), NO]
+    (row,) = formatted(spark, pair, template=ChatTemplate())
     assert (row.prompt, row.chosen) == ("<|im_start|>unknown\n<|im_end|>\n", "<|im_start|>assistant\n<|im_end|>\n")
     assert [row.chosen[slice(*span)] for span in row.chosen_mask] == ["<|im_end|>"]
 

@@ -23,7 +23,8 @@ RULES = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
-FRAGMENTS = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "EXAMPLE0", "0123456789ab", "x"]
+FRAGMENTS = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀"]
+FRAGMENTS += ["AKIA", "EXAMPLE0", "0123456789ab", "x"]
 
 
 def pattern_spans(text: str | None) -> list[tuple]:
@@ -54,20 +55,21 @@ def test_drawn_tokens_are_reported_and_written_ones_are_not(spark):
     assert all(span == (3, 3 + len(drawn[doc_id])) for doc_id, span in reported.items())
 
 
-def test_a_doubtful_token_is_dismissed_only_among_many_that_are_not_random(spark):
-    doubtful = "0a0f3c00e1b207d9040c0865e0"
-    alone = scan_secrets(documents(spark, [(0, doubtful)])).first()
-    crowded = scan_secrets(documents(spark, [(0, doubtful), (1, " ".join(["ab" * 13] * 50))])).where("doc_id = 0").first()
+def test_a_doubtful_token_is_reported_only_among_many_random_ones(spark):
+    def kinds_among(others: list[str]) -> list[str]:
+        docs = documents(spark, [(0, "0a0f3c00e1b207d9040c0865e0"), (1, " ".join(others))])
+        return [span.kind for span in scan_secrets(docs).where("doc_id = 0").first().spans]
+
     rng = random.Random(2)
-    keys = " ".join(rng.randbytes(13).hex() for _ in range(200))
-    among_keys = scan_secrets(documents(spark, [(0, doubtful), (1, keys)])).where("doc_id = 0").first()
-    assert [[span.kind for span in row.spans] for row in (alone, crowded, among_keys)] == [["hex"]] * 2 + [["hex", "random"]]
+    assert kinds_among([]) == kinds_among(["ab" * 13] * 50) == ["hex"]
+    assert kinds_among([rng.randbytes(13).hex() for _ in range(200)]) == ["hex", "random"]
 
 
 def test_even_counts_do_not_hide_an_order(spark):
-    tokens = ["0123456789abcdef" * 6, "0f1e2d3c4b5a6978" * 6, "".join(random.Random(3).sample("0123456789abcdef" * 6, 96))]
-    p_value = randomness_p_value(F.col("token"), F.lit("0123456789abcdef"))
-    rising, alternating, shuffled = (row[0] for row in frame(spark, "token string", zip(tokens)).select(p_value).collect())
+    digits = "0123456789abcdef"
+    tokens = [digits * 6, "0f1e2d3c4b5a6978" * 6, "".join(random.Random(3).sample(digits * 6, 96))]
+    p_values = frame(spark, "token string", zip(tokens)).select(randomness_p_value(F.col("token"), F.lit(digits)))
+    rising, alternating, shuffled = (row[0] for row in p_values.collect())
     assert max(rising, alternating) < 1e-8 and shuffled > 0.05
 
 

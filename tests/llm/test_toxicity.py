@@ -1,4 +1,7 @@
-"""The network's gradients and held-out accuracy, and thresholds by language. The rude words are made up for the tests."""
+"""The network's gradients and held-out accuracy, and thresholds by language.
+
+The rude words are made up for the tests.
+"""
 
 import random
 import zlib
