@@ -25,7 +25,7 @@ _N_TERMS = N_CLASSES * (N_FEATURES + 1)
 # Keeps the coefficients finite when a class is absent or perfectly separable.
 _RIDGE = 1e-3
 _TOLERANCE = 1e-3
-_MAX_PASSES = 40
+_MAX_PASSES = 200
 _HIDDEN_UNITS = 8
 
 
@@ -60,7 +60,7 @@ class _Fit:
 def fit_classifiers(cases: DataFrame, subsets: Sequence[Column]) -> list[DenseModel | None]:
     """Fit one classifier on the cases that meet each condition; None where there are no such cases.
 
-    The cases are read once per pass, so they should be materialized.
+    The cases are read once per pass, so they should be materialized. A search that does not settle is an error.
     """
     members = (subset.alias(f"in_{number}") for number, subset in enumerate(subsets))
     columns = cases.select(*BANDS, ndvi().alias("ndvi"), F.lit(1.0).alias("intercept"), "land_class", *members)
@@ -68,10 +68,10 @@ def fit_classifiers(cases: DataFrame, subsets: Sequence[Column]) -> list[DenseMo
     for _ in range(_MAX_PASSES):
         trials = {number: fit.trial for number, fit in enumerate(fits) if not fit.done}
         if not trials:
-            break
+            return [linear_model(fit.best.reshape(_SHAPE)) if fit.n_cases else None for fit in fits]
         for number, sums in zip(trials, _pass_over(columns, trials)):
             fits[number].advance(sums)
-    return [linear_model(fit.best.reshape(_SHAPE)) if fit.n_cases else None for fit in fits]
+    raise RuntimeError(f"the classifier has not settled after {_MAX_PASSES} passes")
 
 
 def _pass_over(columns: DataFrame, trials: dict[int, np.ndarray]) -> np.ndarray:

@@ -1,9 +1,10 @@
 """Object-based classification: compact segments of similar spectra, each classified as a whole.
 
-Segments are SLIC superpixels (Achanta et al., 2012), grown from a regular grid of seeds within each
-tile. Tile borders lie on that grid, so a segment never needs cells from another task.
+Segments are superpixels around a regular grid of seeds. Each step looks only a fixed distance around a cell and
+is done once, so a tile with a wide enough margin gives its cells the same segments as the whole image would.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +15,12 @@ from landloom.batches import Record, map_records, typed
 from landloom.functions.arithmetic import nan_as_null
 from landloom.functions.bands import BANDS, has_all_bands
 from landloom.model import Model, classify
-from landloom.operators.clumps import label_window, least_linked
+from landloom.operators.clumps import label_window
 from landloom.operators.tiling import TILE_SCHEMA, Tiling
 
-_ITERATIONS = 5
+# A cell depends on the piece that takes it in, on the rivals for that piece's fragments and on the seeds around
+# those. Each of the three reaches across three squares of the grid of seeds.
+_MARGIN_SQUARES = 9
 _PER_SEGMENT = ("segment_id", "n_cells", "prediction")
 
 
@@ -33,22 +36,26 @@ def classify_segments(
 
     Seeds are ``spacing`` cells apart. ``compactness`` is the spectral distance that weighs as much as
     one spacing on the ground. Every segment is connected through shared sides and takes the id of its
-    first cell; one under ``min_cells`` joins its most similar neighbour, if it has any.
+    first cell; one under ``min_cells`` joins the most similar larger one beside it, if there is any.
+    The size of the tiles changes no result.
     """
-    tiling = Tiling(spacing * seeds_per_tile_side)
+    tiling = Tiling(spacing * seeds_per_tile_side, spacing * (_MARGIN_SQUARES + math.ceil(2 * min_cells / spacing)))
 
     def segment(tile: Record) -> Iterator[Record]:
         order = np.argsort(tile["position"])
         position, spectra = tile["position"][order], np.stack([tile[band][order] for band in BANDS])
-        window = np.full((tiling.side, tiling.side), -1)
-        window.put(position, _grow_from_seeds(position, spectra / compactness, tiling.side, spacing))
+        in_core = tiling.core_mask().take(position)
+        if not in_core.any():
+            return
+        window = np.full((tiling.window, tiling.window), -1)
+        window.put(position, _nearest_seeds(position, spectra / compactness, tiling.window, spacing))
         window.put(position, np.unique(label_window(window).take(position), return_inverse=True)[1])
         _absorb_fragments(window, position, spectra, min_cells)
         _, firsts, members, sizes = np.unique_all(window.take(position))
         classes, probabilities = classify(model, _means(spectra, members, len(sizes)))
         found = dict(zip(_PER_SEGMENT, (tiling.cell_ids(tile, position[firsts]), sizes, classes)))
         found["confidence"] = probabilities.max(axis=0)
-        yield tile | {"position": position} | {name: values[members] for name, values in found.items()}
+        yield tile | {"position": position[in_core]} | {name: own[members[in_core]] for name, own in found.items()}
 
     lists = f"position array<int>, {typed('array<bigint>', *_PER_SEGMENT)}, confidence array<double>"
     tiles = tiling.gather(composite.where(has_all_bands()), BANDS)
@@ -58,37 +65,46 @@ def classify_segments(
 
 
 def _means(values: np.ndarray, members: np.ndarray, n_groups: int) -> np.ndarray:
-    """The mean of each row of ``values`` by group; infinite for an empty group, so that it attracts nothing."""
-    sizes = np.bincount(members, minlength=n_groups)
-    return np.where(sizes > 0, [np.bincount(members, row, n_groups) / np.maximum(sizes, 1) for row in values], np.inf)
+    """The mean of each row of ``values`` by group; 0 for an empty group."""
+    sizes = np.maximum(np.bincount(members, minlength=n_groups), 1)
+    return np.array([np.bincount(members, row, n_groups) / sizes for row in values])
+
 
+def _least_per_group(groups: np.ndarray, *criteria: np.ndarray) -> np.ndarray:
+    """For each group that occurs, the place of its member that is least by the criteria, in their order."""
+    order = np.lexsort(criteria[::-1])
+    return order[np.unique(groups[order], return_index=True)[1]]
 
-def _grow_from_seeds(position: np.ndarray, spectra: np.ndarray, side: int, spacing: int) -> np.ndarray:
-    """Local k-means on spectrum and place, in which a cell may join the seed of its own or an adjacent square."""
-    rows, cols = np.divmod(position, side)
-    points = np.vstack([spectra, rows / spacing, cols / spacing])
-    seeds_per_row = side // spacing + 2
-    members = home = (rows // spacing + 1) * seeds_per_row + cols // spacing + 1
-    candidates = home + (np.arange(-1, 2)[:, None] * seeds_per_row + np.arange(-1, 2)).reshape(-1, 1)
-    for _ in range(_ITERATIONS):
-        centres = _means(points, members, seeds_per_row**2)
-        distances = sum((centre.take(candidates) - values) ** 2 for centre, values in zip(centres, points))
-        members = candidates[distances.argmin(axis=0), np.arange(len(home))]
-    return members
+
+def _nearest_seeds(position: np.ndarray, spectra: np.ndarray, side: int, spacing: int) -> np.ndarray:
+    """For each cell, the square whose seed is nearest in spectrum and place: its own or an adjacent one.
+
+    A seed lies in the middle of its square and has the spectrum of the square's most typical cell. Unlike the
+    mean, that is a real cover even where a border runs through the square.
+    """
+    (square_rows, rows), (square_cols, cols) = (np.divmod(axis, spacing) for axis in np.divmod(position, side))
+    per_row = side // spacing + 2
+    home = (square_rows + 1) * per_row + square_cols + 1
+    typical = _least_per_group(home, ((spectra - _means(spectra, home, per_row**2)[:, home]) ** 2).sum(axis=0))
+    seeds = np.full((len(spectra), per_row**2), np.inf)
+    seeds[:, home[typical]] = spectra[:, typical]
+
+    down, across = np.mgrid[-1:2, -1:2].reshape(2, -1, 1)
+    candidates, middle = home + down * per_row + across, (spacing - 1) / 2
+    distances = (down + (middle - rows) / spacing) ** 2 + (across + (middle - cols) / spacing) ** 2
+    distances += sum((seed.take(candidates) - values) ** 2 for seed, values in zip(seeds, spectra))
+    return candidates[distances.argmin(axis=0), np.arange(len(home))]
 
 
 def _absorb_fragments(window: np.ndarray, position: np.ndarray, spectra: np.ndarray, min_cells: int) -> None:
-    """Renumber the window's segments until none that has a neighbour is smaller than ``min_cells``."""
-    while True:
-        members = window.take(position)
-        sizes = np.bincount(members)
-        pairs = np.hstack([[window[:, :-1].ravel(), window[:, 1:].ravel()], [window[:-1].ravel(), window[1:].ravel()]])
-        pairs = pairs[:, (pairs[0] != pairs[1]) & (pairs.min(axis=0) >= 0)]
-        pairs = np.hstack([pairs, pairs[::-1]])
-        fragment, neighbour = pairs[:, sizes[pairs[0]] < min_cells]
-        if not len(fragment):
-            return
-        means = _means(spectra, members, len(sizes))
-        order = np.lexsort((neighbour, ((means[:, fragment] - means[:, neighbour]) ** 2).sum(axis=0)))
-        best = order[np.unique(fragment[order], return_index=True)[1]]
-        window.put(position, least_linked(len(sizes), fragment[best], neighbour[best])[members])
+    """Give each piece under ``min_cells`` the number of the most similar piece beside it that is not."""
+    members = window.take(position)
+    is_small = np.bincount(members) < min_cells
+    pairs = np.hstack([[window[:, :-1].ravel(), window[:, 1:].ravel()], [window[:-1].ravel(), window[1:].ravel()]])
+    pairs = pairs[:, pairs.min(axis=0) >= 0]
+    pairs = np.hstack([pairs, pairs[::-1]])
+    fragment, neighbour = pairs[:, is_small[pairs[0]] & ~is_small[pairs[1]]]
+    means, numbers = _means(spectra, members, len(is_small)), np.arange(len(is_small))
+    best = _least_per_group(fragment, ((means[:, fragment] - means[:, neighbour]) ** 2).sum(axis=0), neighbour)
+    numbers[fragment[best]] = neighbour[best]
+    window.put(position, numbers[members])

@@ -4,7 +4,6 @@ Each method learns a few dozen numbers from distributed aggregates and then appl
 without a shuffle. The cells are read more than once, so they should be materialized.
 """
 
-from collections.abc import Callable
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -17,15 +16,16 @@ from landloom.batches import as_numpy
 from landloom.functions.arithmetic import add_up
 from landloom.functions.bands import BANDS
 from landloom.functions.geometry import CELL
+from landloom.sources.storage import materialize
 
 # The 99.9% point of the chi-squared distribution with six degrees of freedom.
 UNFAMILIAR_DISTANCE = 22.46
 
 # A direction with less than this share of the greatest variance holds only numerical noise.
 _LEAST_VARIANCE_SHARE = 1e-13
-_SEED_SPECTRA = 2048
-_SEED_ATTEMPTS = 4
-_MAX_PASSES = 50
+_SEED_ROUNDS = 5
+_SEEDS_PER_CLUSTER = 4
+_SEED_ATTEMPTS = 32
 # Sums of whole multiples of this unit do not depend on the order of addition.
 _SUM_UNIT = 1e-6
 
@@ -109,24 +109,39 @@ def nearest_centre(centres: np.ndarray) -> Column:
 def cluster_centres(cells: DataFrame, k: int = 8, settled: float = 0.01) -> np.ndarray:
     """k-means centres of the spectra, refined over all cells until at most the share ``settled`` would move.
 
-    The start is chosen by hashing and the sums are exact, so unlike with MLlib's seeding the result is
-    the same for every partitioning and row order. With fewer than k distinct spectra there are fewer.
+    The start is drawn from all cells by their distance from earlier draws (k-means||), so a rare but distinct
+    cover gets a centre. The draws follow from hashes and the sums are exact, so unlike with MLlib's seeding the
+    result is the same for every partitioning and row order. With fewer than k distinct spectra there are fewer.
     """
-    spectra = cells.select(*BANDS).distinct().orderBy(F.xxhash64(*BANDS), *BANDS)
-    seeds = np.array(spectra.take(_SEED_SPECTRA), float).reshape(-1, len(BANDS))
+    spectra = materialize(cells.groupBy(*BANDS).count())
+    seeds = no_centres = np.empty((0, len(BANDS)))
+    for _ in range(_SEED_ROUNDS):
+        seeds = _with_further_draws(spectra, seeds, _SEEDS_PER_CLUSTER * k)
     if len(seeds) <= k:
         return seeds
-    no_centres = seeds[:0]
-    centres, previous = _starting_centres(seeds, k), no_centres
-    for _ in range(_MAX_PASSES):
+    counts, _, sums = _tally_clusters(cells, seeds, no_centres)
+    centres, previous = _starting_centres(sums / counts[:, None], counts, k), no_centres
+    while True:
         counts, n_moved, sums = _tally_clusters(cells, centres, previous)
         if not counts.all():
-            centres, previous = _extend(seeds, centres[counts > 0], k, np.argmax), no_centres
+            centres, previous = _with_further_draws(spectra, centres[counts > 0], int((counts == 0).sum())), no_centres
         elif len(previous) and n_moved <= settled * counts.sum():
             return previous
         else:
             centres, previous = sums / counts[:, None], centres
-    return centres
+
+
+def _with_further_draws(spectra: DataFrame, drawn: np.ndarray, n: int) -> np.ndarray:
+    """Draw n more spectra, each with a chance that follows its cells' squared distance from those drawn so far."""
+
+    @F.arrow_udf("double")
+    def distance(*bands: pa.Array) -> pa.Array:
+        return pa.array(_squared_distances(np.stack([as_numpy(band) for band in bands]).T, drawn).min(axis=0))
+
+    weight = F.col("count") * (distance(*BANDS) if len(drawn) else F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(len(drawn)), *BANDS), 12) + 0.5) / 2**52
+    race = spectra.select((weight / -F.log(uniform)).alias("speed"), *BANDS).orderBy(F.desc("speed"), *BANDS)
+    return np.vstack([drawn, *(spectrum for speed, *spectrum in race.take(n) if speed > 0)])
 
 
 def _tally_clusters(cells: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
@@ -144,23 +159,20 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((points[:, band] - centres[:, band, None]) ** 2 for band in range(points.shape[1]))
 
 
-def _extend(seeds: np.ndarray, centres: np.ndarray, k: int, choose: Callable[[np.ndarray], int]) -> np.ndarray:
-    """Add seeds to the centres until there are k, each picked by ``choose`` from the distances to those so far."""
-    while len(centres) < k:
-        centres = np.vstack([centres, seeds[choose(_squared_distances(seeds, centres).min(axis=0))]])
-    return centres
+def _starting_centres(seeds: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The best of many k-means++ solutions for seeds that stand for so many cells each."""
+    random, attempts = np.random.default_rng(0), []
 
+    def errors(centres: np.ndarray) -> np.ndarray:
+        return weights * _squared_distances(seeds, centres).min(axis=0) if len(centres) else weights
 
-def _starting_centres(seeds: np.ndarray, k: int) -> np.ndarray:
-    """The best of a few k-means++ solutions for the seed spectra, which saves most passes over the cells."""
-    random, attempts = np.random.default_rng(0), []
-    for first in seeds[:_SEED_ATTEMPTS]:
-        centres = _extend(seeds, np.array([first]), k, lambda d: random.choice(len(d), p=d / d.sum()))
-        for _ in range(_MAX_PASSES):
-            members = _squared_distances(seeds, centres).argmin(axis=0) == np.arange(k)[:, None]
+    for _ in range(_SEED_ATTEMPTS):
+        centres, error = seeds[:0], np.inf
+        while len(centres) < k and (chances := errors(centres)).any():
+            centres = np.vstack([centres, random.choice(seeds, p=chances / chances.sum())])
+        while (lower := errors(centres).sum()) < error:
+            members = weights * (_squared_distances(seeds, centres).argmin(axis=0) == np.arange(len(centres))[:, None])
             sizes = members.sum(axis=1, keepdims=True)
-            centres, earlier = np.where(sizes > 0, members @ seeds / np.maximum(sizes, 1), centres), centres
-            if np.array_equal(centres, earlier):
-                break
+            centres, error = np.where(sizes > 0, members @ seeds / np.maximum(sizes, 1), centres), lower
         attempts.append(centres)
-    return min(attempts, key=lambda centres: _squared_distances(seeds, centres).min(axis=0).sum())
+    return min(attempts, key=lambda centres: errors(centres).sum())

@@ -177,3 +177,30 @@ def test_segments_are_compact_keep_to_their_cover_and_take_the_class_of_their_me
         assert len({cover[cell] for cell in places}) == 1
         assert np.ptp(places, axis=0).max() < 12
     assert segments.classify_segments(cells, DenseModel(weights), min_cells=5).agg(F.min("n_cells")).first()[0] >= 5
+
+
+def test_segments_do_not_depend_on_the_tiles(spark):
+    chance, model = random.Random(1), DenseModel(model_weights())
+    places = [(col, row) for col in range(-70, 70) for row in range(-9, 21) if chance.random() > 0.05]
+    spectrum = {(x, y): [v / 10_000 + chance.gauss(0, 0.01) for v in SPECTRA[(x + y) // 23 % 3]] for x, y in places}
+    cells = cells_of(spark, spectrum)
+    small, large = (segments.classify_segments(cells, model, seeds_per_tile_side=n).collect() for n in (3, 64))
+    assert_same_rows(small, large)
+    west, east = ({row.segment_id for row in small if row.grid_col == col} for col in (-1, 0))
+    assert west & east
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_rare_but_distinct_cover_gets_its_own_cluster(spark, seed):
+    covers = np.vstack([np.random.default_rng(seed).uniform(0, 0.3, (7, 6)), np.full(6, 0.6)])
+    cover = F.when(F.col("id") < 20, 7).otherwise(F.col("id") % 7).cast("int")
+    bands = (F.lit(values)[cover] + 0.005 * F.randn(100 * (6 * seed + n)) for n, values in enumerate(covers.T.tolist()))
+    centres = spectra.cluster_centres(spark.range(100_020).select(*bands).toDF(*BANDS))
+    assert np.linalg.norm(covers[:, None] - centres, axis=2).min(axis=1).max() < 0.01
+
+
+def test_a_classifier_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(learning, "_MAX_PASSES", 2)
+    cases = cells_of(spark, {(code, 0): [v / 10_000 for v in SPECTRA[code]] for code in range(3)})
+    with pytest.raises(RuntimeError, match="not settled"):
+        learning.fit_classifiers(cases.withColumn("land_class", F.col("grid_col")), [F.lit(True)])
