@@ -20,9 +20,10 @@ DEFAULT_HOT_ROWS = 200_000
 # Bounds every broadcast below. Should more groups be hot, the lightest are treated as ordinary ones;
 # none of those can hold more than a hundred-thousandth of the rows.
 MAX_HOT_GROUPS = 100_000
+# So many rows of a path and a few numbers take about 100 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 _EXPECTED_HITS = 100
-_BYTES_PER_ROW = 64
 
 
 class Groups:
@@ -100,7 +101,8 @@ class HotGroups(Groups):
 
     def attach(self, rows: DataFrame, *by: str, **aggregates: Column) -> DataFrame:
         keys = [*self.keys, *by]
-        return rows.join(F.broadcast(rows.groupBy(keys).agg(*named(aggregates))), keys)
+        parts = rows.groupBy(keys).agg(*named(aggregates))
+        return rows.join(broadcast_if_few(materialize(parts)) if by else F.broadcast(parts), keys)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         needed = per_key.join(F.broadcast(self._members), self.keys, "semi")
@@ -125,7 +127,7 @@ def per_group(
     Keys must not be null. ``row_cost`` is how many plain rows each one counts for, if it is bulkier or
     lighter than they are by the time that its group is in one task.
     """
-    hot_keys = None if _reads_little(rows) else _hot_keys(rows, keys, row_cost)
+    hot_keys = _hot_keys(rows, keys, row_cost)
     if hot_keys is None:
         return work(rows, Groups(keys))
     ordinary, hot = (rows.join(F.broadcast(hot_keys), list(keys), how) for how in ("anti", "semi"))
@@ -134,11 +136,19 @@ def per_group(
 
 def skew_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table of any size with at most one row per key, without sending a hot key to one task."""
-    if _reads_little(per_key):
-        return rows.join(F.broadcast(per_key), list(keys), how)
     return per_group(rows, keys, lambda part, groups: groups.join(part, per_key, how))
 
 
+def is_few(stored_rows: DataFrame) -> bool:
+    """Whether narrow rows, which are counted for this, are few enough to be broadcast."""
+    return stored_rows.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(stored_rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if they are few, so that the bulky side of a join stays where it is."""
+    return F.broadcast(stored_rows) if is_few(stored_rows) else stored_rows
+
+
 def _middle(ordered: str) -> Column:
     """The middle entry of a sorted list, or the mean of the middle two; null for an empty one."""
     n = F.size(ordered)
@@ -157,15 +167,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: float) -> DataFram
     limit = max(1, _hot_rows(rows) / row_cost)
     fraction = min(1.0, _EXPECTED_HITS / limit)
     hits = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    suspects = materialize(hits.where(F.col("count") >= limit * fraction / 2))
-    n_suspects = suspects.count()
-    if n_suspects > MAX_HOT_GROUPS:
-        suspects = materialize(suspects.orderBy(F.desc("count")).limit(MAX_HOT_GROUPS))
-    return suspects.drop("count") if n_suspects else None
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether all inputs of a plan together, by Spark's statistics, are no larger than one hot group (13 MB)."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
-    return n_bytes <= _hot_rows(rows) * _BYTES_PER_ROW
+    suspects = hits.where(F.col("count") >= limit * fraction / 2)
+    heaviest = suspects.orderBy(F.desc("count")).select(*keys).limit(MAX_HOT_GROUPS).toArrow()
+    return rows.sparkSession.createDataFrame(heaviest) if len(heaviest) else None
