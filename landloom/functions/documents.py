@@ -1,21 +1,26 @@
 """Strict parsing of the JSON documents that describe runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
-    """Add the struct ``name`` with the declared members, null unless column ``text`` is one well-typed JSON object.
+    """Add the struct ``name`` with the declared members, null unless column ``text`` is one well-typed JSON object."""
+    wrapped = F.concat(F.lit('{"item": '), text, F.lit("}"))
+    parsed = F.when(_is_one_value(text), F.from_json(wrapped, f"item struct<{members}>, fault string", _STRICT))
+    # A generator keeps the optimizer from repeating the parse in every expression that uses it.
+    enveloped, envelope = rows.withColumn(name, F.explode(F.array(parsed))), F.col(name)
+    return enveloped.withColumn(name, F.when(envelope["fault"].isNull(), envelope["item"]))
+
 
-    ``from_json`` stops after the first value and accepts whatever follows it. Placing the text inside
-    an envelope makes the parser read through to the end.
+def _is_one_value(text: str) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    ``from_json`` stops after the first value and accepts whatever follows it. So the text is put in a list before
+    its own digest. No text holds its own digest, so the list ends with it only if the parser got there.
     """
-    wrapped = F.concat(F.lit('{"items": ['), text, F.lit('], "closed": true}'))
-    parsed = F.from_json(wrapped, f"items array<struct<{members}>>, closed boolean, fault string", _STRICT)
-    # A generator keeps the optimizer from repeating the parse in every expression that uses it.
-    enveloped = rows.withColumn(name, F.explode(F.array(parsed)))
-    envelope = F.col(name)
-    is_whole = envelope["closed"] & envelope["fault"].isNull() & (F.size(envelope["items"]) == 1)
-    return enveloped.withColumn(name, F.when(is_whole, F.get(envelope["items"], 0)))
+    seal = F.sha2(text, 256)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
+    return F.slice(values, 2, 2) == F.array(seal)
