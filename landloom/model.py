@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from landloom.functions.bands import BANDS, NEAR_INFRARED, RED
 from landloom.functions.classes import N_CLASSES, WATER
-from landloom.sources.storage import qualified, read_bytes, write_json
+from landloom.sources.storage import children, exists, qualified, read_bytes, write_json
 from landloom.sources.tables import SCHEMAS
+from landloom.workers import once_per_worker
 
 Model = Callable[[np.ndarray], np.ndarray]
 
@@ -63,35 +64,31 @@ class DenseModel:
 
 
 class OnnxModel:
-    """An ONNX graph that each task loads once from shared storage.
+    """An ONNX graph that each worker loads once from shared storage.
 
     Its input may have extra axes of length one, as ``[n, 1, 7]`` or ``[n, 1, 1, 7]``. Its last output
     must be the probabilities.
     """
 
-    def __init__(self, location: str) -> None:
-        self.location = location
-        self._session = None
-
-    def __getstate__(self) -> dict[str, Any]:
-        return self.__dict__ | {"_session": None}
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.session = once_per_worker(spark, lambda: _start_onnx_session(location))
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        self._session = self._session or self._start_session()
-        [declared] = self._session.get_inputs()
+        [declared] = self.session().get_inputs()
         shape = (len(features), *[1] * (len(declared.shape) - 2), N_FEATURES)
         batch = features.astype(np.float64 if declared.type == "tensor(double)" else np.float32).reshape(shape)
-        probabilities = self._session.run(None, {declared.name: batch})[-1]
+        probabilities = self.session().run(None, {declared.name: batch})[-1]
         return np.asarray(probabilities, np.float64).reshape(len(features), -1)
 
-    def _start_session(self) -> Any:
-        try:
-            import onnxruntime
-        except ImportError as error:
-            raise RuntimeError("scoring with an ONNX model needs the onnxruntime package") from error
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(read_bytes(self.location), options, ["CPUExecutionProvider"])
+
+def _start_onnx_session(location: str) -> Any:
+    try:
+        import onnxruntime
+    except ImportError as error:
+        raise RuntimeError("scoring with an ONNX model needs the onnxruntime package") from error
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(read_bytes(location), options, ["CPUExecutionProvider"])
 
 
 def stored_model(model_weights: DataFrame, name: str = DEPLOYED) -> DenseModel:
@@ -114,17 +111,21 @@ def load_model(spark: SparkSession, location: str, name: str = DEPLOYED) -> Mode
     """Load a saved model and prove on one pixel that it takes seven features and gives three classes.
 
     The ending decides: ``.onnx`` is a graph, ``.json`` and ``.npz`` hold the four weight arrays, and
-    anything else is a ``model_weights`` table, from which ``name`` is taken.
+    ``.parquet`` or a folder of such files is a ``model_weights`` table, from which ``name`` is taken.
     """
     location = qualified(spark, location)
-    if location.endswith(".onnx"):
-        model = OnnxModel(location)
+    if any(file.endswith(".parquet") for file in (location, *(e.path for e in children(location) if e.is_file))):
+        model = stored_model(spark.read.schema(SCHEMAS["model_weights"]).parquet(location), name)
+    elif not exists(location):
+        raise FileNotFoundError(f"there is no model at {location}")
+    elif location.endswith(".onnx"):
+        model = OnnxModel(spark, location)
     elif location.endswith(".npz"):
         model = DenseModel(np.load(io.BytesIO(read_bytes(location))))
     elif location.endswith(".json"):
         model = DenseModel(json.loads(read_bytes(location)))
     else:
-        model = stored_model(spark.read.schema(SCHEMAS["model_weights"]).parquet(location), name)
+        raise ValueError(f"unknown model format at {location}; give an .onnx, .npz or .json file, or a Parquet table")
     classify(model, np.ones((len(BANDS), 1)))
     return model
 

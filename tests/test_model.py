@@ -1,11 +1,14 @@
 """Loading and applying models. All weights are made up for the tests."""
 
 import json
+import os
 import random
+import uuid
 
 import numpy as np
 import pytest
 
+from landloom.batches import map_records
 from landloom.functions.bands import BANDS
 from landloom.model import DenseModel, classify, fingerprint, load_model, stored_model
 from landloom.operators import scoring
@@ -98,6 +101,17 @@ def test_an_onnx_graph_scores_like_the_same_python_function(spark, odd, odd_dir,
     assert_same_rows(score_with_supplied_model(spark, odd_dir, f"{tmp_path}/model.onnx"), expected, tolerance=1e-5)
 
 
+def test_an_onnx_graph_is_loaded_once_per_worker(spark, tmp_path):
+    (tmp_path / "model.onnx").write_bytes(onnx_graph(np.ones((7, 3))))
+    model = load_model(spark, f"{tmp_path}/model.onnx")
+
+    def name_the_load(_):
+        yield {"worker": os.getpid(), "load": vars(model.session()).setdefault("name", uuid.uuid4().hex)}
+
+    workers, loads = zip(*map_records(spark.range(0, 80, 1, 80), name_the_load, "worker int, load string").collect())
+    assert len(set(loads)) == len(set(workers)) < 80
+
+
 def test_a_model_with_four_classes_is_refused_when_it_is_loaded(spark, tmp_path):
     (tmp_path / "model.onnx").write_bytes(onnx_graph(np.ones((7, 4))))
     with pytest.raises(ValueError, match="three classes"):
