@@ -27,20 +27,19 @@ def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int
 
     The outlines are cut into strips of latitude. A position meets only its own strip in an equi-join
     and is tested against the few edges there, however many vertices its polygon has. The index is
-    broadcast if the counted edges allow it, and shuffled otherwise.
+    broadcast if the counted edges allow it, and shuffled otherwise. The bounds of all areas reach the scan.
     """
     edges = _area_edges(areas)
     low, high = _on_earth("edge.low_lat"), _on_earth("edge.high_lat")
-    n_edges, mean_rise = edges.agg(F.count("*"), F.avg(high - low)).first()
+    west, east = F.min(F.least("edge.low_lon", "edge.high_lon")), F.max(F.greatest("edge.low_lon", "edge.high_lon"))
+    bounds = (F.array(west, east), F.array(F.min("edge.low_lat"), F.max("edge.high_lat")))
+    n_edges, mean_rise, lons, lats = edges.agg(F.count("*"), F.avg(high - low), *bounds).first()
+    positions = positions.where(F.col("lon").between(*lons) & F.col("lat").between(*lats))
     height = max((mean_rise or 0) / _STRIPS_PER_EDGE, _MIN_STRIP_DEGREES)
     index = (
         edges.withColumn("strip", F.explode(F.sequence(F.floor(low / height), F.floor(high / height))))
         .groupBy("strip", "area_id")
-        .agg(
-            F.min(F.least("edge.low_lon", "edge.high_lon")).alias("west"),
-            F.max(F.greatest("edge.low_lon", "edge.high_lon")).alias("east"),
-            F.collect_list("edge").alias("edges"),
-        )
+        .agg(west.alias("west"), east.alias("east"), F.collect_list("edge").alias("edges"))
     )
     index = F.broadcast(index) if n_edges <= max_broadcast_edges else index.hint("merge")
     in_strip = F.floor(_on_earth("lat") / height) == F.col("strip")
@@ -48,6 +47,17 @@ def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int
     return positions.join(index, inside).drop("strip", "west", "east", "edges")
 
 
+def area_boxes(areas: DataFrame, grid: Region = EXPORT_REGION) -> DataFrame:
+    """The smallest rectangle of cells around each area: ``origin_col``, ``origin_row``, ``width`` and ``height``.
+
+    The sizes are doubles, since a stray vertex can put them beyond any integer.
+    """
+    cells = _usable_rings(areas).select("area_id", F.inline("ring")).withColumns(grid.cell())
+    origin = (F.min(axis).alias(name) for axis, name in zip(CELL, ("origin_col", "origin_row")))
+    sizes = ((F.max(axis) + 1.0 - F.min(axis)).alias(name) for axis, name in zip(CELL, ("width", "height")))
+    return cells.groupBy("area_id").agg(*origin, *sizes)
+
+
 def _inside_strip_edges() -> Column:
     """Most strips of an area have few edges. Spelled out, their test runs as compiled code, unlike a loop."""
     edges = F.col("edges")
@@ -55,10 +65,13 @@ def _inside_strip_edges() -> Column:
     return F.when(F.size(edges) <= _UNROLLED_EDGES, reduce(operator.ne, crossed)).otherwise(encloses(edges))
 
 
-def _area_edges(areas: DataFrame) -> DataFrame:
+def _usable_rings(areas: DataFrame) -> DataFrame:
     rings = areas.select("area_id", F.explode("rings").alias("ring"))
-    usable = rings.where(F.forall("ring", lambda vertex: is_finite(vertex.lon, vertex.lat)))
-    return usable.select("area_id", F.explode(ring_edges(F.col("ring"))).alias("edge"))
+    return rings.where(F.forall("ring", lambda vertex: is_finite(vertex.lon, vertex.lat)))
+
+
+def _area_edges(areas: DataFrame) -> DataFrame:
+    return _usable_rings(areas).select("area_id", F.explode(ring_edges(F.col("ring"))).alias("edge"))
 
 
 def _on_earth(lat: str) -> Column:

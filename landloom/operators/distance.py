@@ -1,11 +1,12 @@
 """Walking distance to water over mapped ground.
 
 Each tile finds its best walks, states them for the rim of its core, and offers their continuation to
-the cells just outside. A tile that is offered something better is solved again. Only rims are stored
-between passes, a pass advances by a whole tile, and when no offer wins every walk is the shortest.
+the cells just outside. A tile that is offered something better is solved again. A pass stores only the
+rim cells that it improves. It advances by a whole tile, and when no offer wins every walk is the shortest.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 from landloom.batches import Record, map_records, typed
 from landloom.functions.classes import WATER
 from landloom.functions.geometry import id_col, id_row
-from landloom.operators.cells import unpack_cell
+from landloom.operators.cells import pack_cell, unpack_cell
 from landloom.operators.maps import PIXEL, classed_pixels
-from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, Tiling
+from landloom.operators.skew import MAX_BROADCAST_ROWS
+from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, TILE, Tiling
 from landloom.sources.storage import materialize
 
 _UNREACHED = np.iinfo(np.int64).max
 _BLOCKED = -1
 _NO_WAY = -1
+_PASSES_BETWEEN_MERGES = 16
 _WALK = ("position", "steps", "water")
 
 
@@ -52,14 +55,39 @@ def distance_to_water(map_pixels: DataFrame, tile_side: int = 256) -> DataFrame:
 
 
 def _settled_rims(tiles: DataFrame, tiling: Tiling) -> DataFrame:
-    claims = _rim_claims(tiles, tiling)
+    gains = [materialize(_best_claims(_rim_claims(tiles, tiling)))]
     while True:
-        best = claims.groupBy("time_start", "cell").agg(F.min(F.struct("steps", "water", "offered")).alias("best"))
-        rims = materialize(best.select("time_start", "cell", "best.*"))
-        known = _rims_by_tile(rims, tiling)
-        if rims.where("offered").isEmpty():
-            return known
-        claims = rims.unionByName(_rim_claims(tiles.join(known.where("improved"), list(MAP_TILE)), tiling))
+        known = reduce(DataFrame.unionByName, gains)
+        improved = tiling.assign_home(unpack_cell(gains[-1].where("offered"))).select(*MAP_TILE).distinct()
+        n_improved = improved.count()
+        if not n_improved:
+            return _rims_by_tile(_best_claims(known), tiling)
+        if len(gains) >= _PASSES_BETWEEN_MERGES:
+            gains = [known := materialize(_best_claims(known))]
+        gains.append(materialize(_gains(tiles, improved, n_improved, known, tiling)))
+
+
+def _gains(tiles: DataFrame, improved: DataFrame, n_improved: int, known: DataFrame, tiling: Tiling) -> DataFrame:
+    """Solve the improved tiles again, and keep their claims that beat what is known there and in the tiles around."""
+
+    def within(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+        is_few = 9 * n_improved <= MAX_BROADCAST_ROWS
+        return rows.join(F.broadcast(chosen) if is_few else chosen, list(MAP_TILE), "semi")
+
+    around = improved
+    for axis in TILE:
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    homed = pack_cell(tiling.assign_home(unpack_cell(known)))
+    rims = _rims_by_tile(_best_claims(within(homed, improved).select(known.columns)), tiling)
+    claims = _rim_claims(within(tiles, improved).join(rims, list(MAP_TILE)), tiling).withColumn("new", F.lit(True))
+    rivals = within(homed, around).select(known.columns).withColumn("new", F.lit(False))
+    return _best_claims(rivals.unionByName(claims)).where("new").drop("new")
+
+
+def _best_claims(claims: DataFrame) -> DataFrame:
+    """For each cell, the least claim by the other columns in their order; a tile's own beats an equal offer."""
+    best = F.min(F.struct(claims.drop("time_start", "cell").columns))
+    return claims.groupBy("time_start", "cell").agg(best.alias("best")).select("time_start", "cell", "best.*")
 
 
 def _rim_claims(tiles: DataFrame, tiling: Tiling) -> DataFrame:
@@ -85,7 +113,7 @@ def _rims_by_tile(rims: DataFrame, tiling: Tiling) -> DataFrame:
     cells = tiling.assign_home(unpack_cell(rims))
     rim = F.collect_list(F.struct(*_WALK))
     lists = (rim[name].alias(f"rim_{name}") for name in _WALK)
-    return cells.groupBy(*MAP_TILE).agg(F.bool_or("offered").alias("improved"), *lists)
+    return cells.groupBy(*MAP_TILE).agg(*lists)
 
 
 def _walks(tile: Record, tiling: Tiling, window: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

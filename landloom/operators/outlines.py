@@ -1,18 +1,18 @@
 """Turning clumps into polygons.
 
 Tiles trace their part of every outline and write it as text. Most rings close within their tile; the
-others leave it as open chains, which are joined end to end per clump. So the one task that builds a
-large polygon handles its text and its chain ends, but never its pixels.
+others leave it as open chains, and only those go to Python again to be joined end to end per clump. So
+the one task that builds a large polygon handles its text and its chain ends, but never its pixels.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.batches import Columns, Record, grouped_lists, map_records
+from landloom.batches import Columns, Record, grouped_lists, list_lengths
 from landloom.functions.geometry import id_col, id_row
 from landloom.operators.clumps import MAX_LINKS_PER_TASK, LabelledTile, find_clumps
 from landloom.operators.maps import classed_pixels
@@ -20,7 +20,8 @@ from landloom.operators.tiling import TILE, Tiling
 
 # A side heads east, south, west or north (0 to 3) with its cell on the right, rows counted downwards.
 # A chain of sides has its least corner, the corner and heading at each end, and its points but the last.
-_CHAIN = "least: bigint, begin: bigint, first_heading: bigint, end: bigint, last_heading: bigint, points: string"
+_RING = "least: bigint, begin: bigint, first_heading: bigint, points: string"
+_CHAIN = f"{_RING}, end: bigint, last_heading: bigint, closed: boolean"
 # Where a clump touches itself at a corner, turning left keeps the two rings apart, as valid polygons need.
 _LEFT_STRAIGHT_RIGHT = (3, 0, 1)
 
@@ -32,8 +33,7 @@ def vectorize(map_pixels: DataFrame, tile_side: int = 256, max_links: int = MAX_
     clumps = pieces.groupBy("time_start", "clump", "land_class", "clump_size").agg(
         F.sum("perimeter").alias("perimeter"), F.flatten(F.collect_list("chains")).alias("chains")
     )
-    schema = "time_start date, clump bigint, land_class bigint, clump_size bigint, perimeter bigint, outline string"
-    return map_records(clumps, _join_chains, schema).select(
+    return clumps.withColumn("outline", _polygon(F.col("chains"))).select(
         "time_start",
         id_col("clump").alias("first_col"),
         id_row("clump").alias("first_row"),
@@ -65,9 +65,10 @@ def _trace(labelled: LabelledTile) -> Columns:
         "least": np.minimum.reduceat(corner_ids, starts),
         "begin": corner_ids[starts],
         "first_heading": heading[starts],
+        "points": pa.array([", ".join(points[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string()),
         "end": tiling.cell_ids(labelled.tile, last_corner),
         "last_heading": heading[lasts],
-        "points": pa.array([", ".join(points[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string()),
+        "closed": following[order[lasts]] == order[starts],
     }
     owners = labelled.pieces.take(cell)
     return {
@@ -112,17 +113,32 @@ def _walk(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(order, np.int64), np.array(starts, np.int64)
 
 
-def _join_chains(clump: Record) -> Iterator[Record]:
-    """Close a clump's chains into rings. The one through its least corner is the outer ring and comes first."""
-    chains = sorted(clump["chains"], key=lambda chain: (chain["least"], chain["begin"], chain["first_heading"]))
+def _polygon(chains: Column) -> Column:
+    """A clump's chains as text. The ring through its least corner is the outer one and comes first."""
+
+    @F.arrow_udf(f"array<struct<{_RING}>>")
+    def join(open_chains: pa.Array) -> pa.Array:
+        rings = [[]] * len(open_chains)
+        for clump in np.flatnonzero(list_lengths(open_chains)):
+            rings[clump] = list(_join_chains(open_chains[clump].as_py()))
+        return pa.array(rings, pa.list_(pa.struct(open_chains.type.value_type.fields[:4])))
+
+    def text(ring: Column) -> Column:
+        return F.format_string("(%s, %s)", ring.points, F.substring_index(ring.points, ",", 1))
+
+    closed = F.transform(F.filter(chains, lambda c: c.closed), lambda c: c.dropFields("end", "last_heading", "closed"))
+    rings = F.sort_array(F.concat(closed, join(F.filter(chains, lambda chain: ~chain.closed))))
+    return F.concat(F.lit("POLYGON ("), F.array_join(F.transform(rings, text), ", "), F.lit(")"))
+
+
+def _join_chains(chains: list[Record]) -> Iterator[Record]:
+    """Close a clump's open chains into rings, each of which starts with its least chain."""
     by_start = {(chain["begin"], chain["first_heading"]): chain for chain in chains}
-    rings = []
-    for chain in chains:
-        points = []
+    for first in sorted(chains, key=lambda chain: (chain["least"], chain["begin"], chain["first_heading"])):
+        chain, points = first, []
         while "points" in chain:
             points.append(chain.pop("points"))
             onward = ((chain["end"], (chain["last_heading"] + turn) % 4) for turn in _LEFT_STRAIGHT_RIGHT)
             chain = next(by_start[start] for start in onward if start in by_start)
         if points:
-            rings.append(f"({', '.join(points)}, {points[0].partition(',')[0]})")
-    yield clump | {"outline": f"POLYGON ({', '.join(rings)})"}
+            yield first | {"points": ", ".join(points)}

@@ -41,8 +41,8 @@ FROM observations WHERE acquired >= '2023-02-28' AND acquired < '2024-02-29'"""
 
 def clip_to_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations of each polygon of interest, and summarise them by polygon and scene."""
-    distinct = read_table(spark, data_dir, "observations").distinct()
-    clipped = areas.join_areas(distinct, read_table(spark, data_dir, "export_areas"))
+    observations, polygons = read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "export_areas")
+    clipped = areas.join_areas(observations, polygons).distinct()
     stored = write_table(clustered(clipped, "area_id"), new_folder(spark, "clip"), "observations", ["area_id"])
     return areas.clipped_scenes(stored)
 
