@@ -49,7 +49,7 @@ def stream_latest_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a map of each cell's class from its newest clear observation."""
     job = LatestLandCover(spark, new_folder(spark, "latest"))
     job.start(stream_table(spark, data_dir, "observations"), deployed_model(spark, data_dir)).awaitTermination()
-    return job.current.read()
+    return job.current()
 
 
 _NEWEST_SAMPLES = f"""(

@@ -56,13 +56,16 @@ class VersionedTable:
         write_json(f"{self.folder}/_current.json", self.versions() | changed)
         return list(changed)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Put ``rows`` in place of all stored rows with the same keys, and return the changed partitions."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> list[str]:
+        """Put ``rows`` in place of all stored rows with the same keys, and return the changed partitions.
+
+        ``replaced`` may name those keys together with others, which are then left without rows.
+        """
 
         def overlay(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(new.select(*keys).distinct(), list(keys), "anti").unionByName(new)
+            return old.join((replaced or new).select(*keys).distinct(), list(keys), "anti").unionByName(new)
 
-        return self._merge(rows, overlay)
+        return self.merge(rows, overlay, replaced)
 
     def merge_greatest(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """Keep per key the greatest value ever seen of each other column, which repeats cannot change."""
@@ -71,7 +74,7 @@ class VersionedTable:
         def greatest(candidates: DataFrame) -> DataFrame:
             return candidates.groupBy(*keys).agg(*maxima)
 
-        return self._merge(greatest(rows), lambda old, new: greatest(old.unionByName(new)))
+        return self.merge(greatest(rows), lambda old, new: greatest(old.unionByName(new)))
 
     def superseded(self) -> list[str]:
         """Folders that hold no current rows. A retention job may drop them while nothing uses the table."""
@@ -83,12 +86,17 @@ class VersionedTable:
             if versions.get(part) != version
         ]
 
-    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
-        """Replace the partitions that ``rows`` touch by ``combine(stored, rows)``; a new table takes them as is."""
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], scope: DataFrame | None = None
+    ) -> list[str]:
+        """Replace the partitions of ``scope``, or else of ``rows``, by ``combine(stored, rows)``.
+
+        A new table takes the rows as they are.
+        """
         if not self.versions():
             return self.replace(rows)
         rows = materialize(rows.select(self.schema.names))
-        touched = [row.part for row in rows.select(self._partition).distinct().collect()]
+        touched = [row.part for row in (scope or rows).select(self._partition).distinct().collect()]
         return self.replace(combine(self.read(touched), rows), touched) if touched else []
 
     def _location(self, version: str, part: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom.batches import typed
+from landloom.functions.arithmetic import named
 from landloom.functions.bands import BANDS, bands_where, has_ndvi, is_clear, is_scorable, ndvi, reflectances
 from landloom.functions.classes import VEGETATION, map_class
 from landloom.functions.dates import Period, month_start, utc_day
@@ -15,49 +16,61 @@ from landloom.model import Model
 from landloom.operators.composites import band_medians, recency
 from landloom.operators.observations import SAMPLE_KEY, SAMPLE_KEY_SCHEMA, select_samples
 from landloom.operators.scoring import score_pixels
-from landloom.operators.skew import skew_join
+from landloom.sources.storage import materialize
+from landloom.sources.tables import clustered
 from landloom.sources.versioned import VersionedTable, grid_table
-from landloom.streaming.runner import Ledger, start_stream
+from landloom.streaming.runner import Ledger, Revisions, key_range, start_stream
 
 
 class LatestLandCover:
     """A map that shows each cell's class from its newest clear observation.
 
-    Spark's state holds one observation per cell, and only the cells that a batch touches are scored.
+    The stream keeps no state. A batch scores its own newest observation of each cell and merges it into the blocks
+    of the map that it touches, where the newer one stays.
     """
 
+    _SHOWN = ("scene_id", "acquired", "ndvi", "prediction", "confidence")
+
     def __init__(self, spark: SparkSession, folder: str, region: Region = EXPORT_REGION) -> None:
         self._folder, self._region = folder, region
-        columns = "scene_id bigint, acquired date, ndvi double, prediction bigint, confidence double"
-        self.current = grid_table(spark, f"{folder}/current_map", columns)
+        columns = f"{SAMPLE_KEY_SCHEMA}, acquired date, ndvi double, prediction bigint, confidence double"
+        self._map = grid_table(spark, f"{folder}/current_map", columns)
 
     def start(self, observations: DataFrame, model: Model, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of observations."""
 
-        def update(cells: DataFrame, _: int) -> None:
-            self.current.upsert(score_pixels(cells.withColumns({"ndvi": ndvi()} | reflectances()), model), CELL)
+        def update(samples: DataFrame, _: int) -> None:
+            scored = score_pixels(self._newest(samples).withColumns({"ndvi": ndvi()} | reflectances()), model)
+            self._map.merge(scored, lambda old, new: self._newest(old.unionByName(new)))
 
-        newest = (
-            select_samples(observations, region=self._region)
-            .where(is_clear() & is_scorable())
-            .groupBy(*CELL)
-            .agg(F.max(F.struct(*recency(), *BANDS)).alias("newest"))
-            .select(*CELL, "newest.*")
-        )
-        return start_stream(newest.writeStream.outputMode("update").foreachBatch(update), self._folder, interval)
+        usable = select_samples(observations, region=self._region).where(is_clear() & is_scorable())
+        rows = usable.select(*CELL, *SAMPLE_KEY, "acquired", *BANDS)
+        return start_stream(rows.writeStream.foreachBatch(update), self._folder, interval)
+
+    def current(self) -> DataFrame:
+        """The map as it stands."""
+        return self._map.read().select(*CELL, *self._SHOWN)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(rows.drop(*CELL).columns), F.struct(*recency()))
+        return rows.groupBy(*CELL).agg(newest.alias("newest")).select(*CELL, "newest.*")
 
 
 class IngestMonitor:
-    """Volume, repeats, clear share and delay of the incoming imagery, by tile and week of arrival."""
+    """Volume, repeats, clear share and delay of the incoming imagery, by tile and week of arrival.
+
+    A batch looks up only its own samples among those seen before, and stores what it adds to each week.
+    """
 
     _KEYS = ("tile_id", "week_start")
 
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 30) -> None:
         self._folder, self._late_after_days = folder, late_after_days
         keys = "tile_id bigint, week_start date"
-        sample = f"{keys}, {SAMPLE_KEY_SCHEMA}, clear boolean, late boolean"
-        self._seen = Ledger(spark, f"{folder}/seen", sample, F.trunc("week_start", "month"))
+        self._seen = Ledger(spark, f"{folder}/seen", SAMPLE_KEY_SCHEMA, F.trunc("week_start", "month"))
         figures = f"{keys}, n_rows bigint, n_distinct bigint, n_clear bigint, n_late bigint"
+        self._increments = Ledger(spark, f"{folder}/increments", figures, F.year("week_start"))
         self.weekly = VersionedTable(spark, f"{folder}/weekly", figures, F.year("week_start"))
 
     def start(self, observations: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -73,23 +86,27 @@ class IngestMonitor:
         return start_stream(rows.writeStream.foreachBatch(self._update), self._folder, interval)
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
-        history = self._seen.add(rows, batch_id, self._KEYS)
-        distinct_rows = history.groupBy(history.columns).count()
-        figures = distinct_rows.groupBy(*self._KEYS).agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("n_distinct"),
-            F.count_if("clear").alias("n_clear"),
-            F.count_if("late").alias("n_late"),
-        )
-        self.weekly.upsert(figures, self._KEYS)
+        earlier = self._seen.history(rows, SAMPLE_KEY).where(F.col("batch") < batch_id)
+        samples = materialize(rows.groupBy(rows.columns).count().join(earlier, list(SAMPLE_KEY), "left"))
+        is_new = F.isnull("batch")
+        added = {
+            "n_rows": F.sum("count"),
+            "n_distinct": F.count_if(is_new),
+            "n_clear": F.count_if(is_new & F.col("clear")),
+            "n_late": F.count_if(is_new & F.col("late")),
+        }
+        self._seen.append(samples.where(is_new).sortWithinPartitions("scene_id"), batch_id)
+        self._increments.append(samples.groupBy(*self._KEYS).agg(*named(added)), batch_id)
+        weeks = self._increments.history(samples, self._KEYS).groupBy(*self._KEYS)
+        self.weekly.upsert(weeks.agg(*(F.sum(name).alias(name) for name in added)), self._KEYS)
 
 
 class MonthlyComposites:
     """Median composites by month, from the samples that were ingested before the month closed.
 
     A month closes at the start of ``closing_day`` of the next one. Lateness goes by ``ingested_at``
-    and never by when the stream happens to see a row. A batch rewrites only the months, and within them
-    the blocks of the grid, that it has samples of.
+    and never by when the stream happens to see a row. A batch appends its samples, and new composites
+    for just the cells and months that it has samples of.
     """
 
     _KEYS = (*CELL, "month_start")
@@ -100,10 +117,10 @@ class MonthlyComposites:
         by_month = F.concat_ws("_", F.col("month_start").cast("string"), grid_block(self._BLOCK_SIDE))
         sample = f"{CELL_SCHEMA}, month_start date, {SAMPLE_KEY_SCHEMA}, {typed('int', *BANDS)}"
         self._seen = Ledger(spark, f"{folder}/seen", f"{sample}, late boolean", by_month)
-        arrival = f"{sample}, acquired date, ingested_at timestamp"
-        self.late = VersionedTable(spark, f"{folder}/late", arrival, grid_block(self._BLOCK_SIDE), cluster=True)
-        composite = f"{CELL_SCHEMA}, month_start date, n_used bigint, n_late bigint, {typed('double', *BANDS)}"
-        self.composites = VersionedTable(spark, f"{folder}/composites", composite, by_month, cluster=True)
+        arrival = f"{CELL_SCHEMA}, month_start date, {typed('int', *BANDS)}, acquired date, ingested_at timestamp"
+        self.late = Revisions(spark, f"{folder}/late", SAMPLE_KEY_SCHEMA, arrival, F.col("month_start"))
+        key, composite = f"{CELL_SCHEMA}, month_start date", f"n_used bigint, n_late bigint, {typed('double', *BANDS)}"
+        self.composites = Revisions(spark, f"{folder}/composites", key, composite, F.col("month_start"))
 
     def start(self, observations: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of observations."""
@@ -113,25 +130,27 @@ class MonthlyComposites:
         return start_stream(rows.writeStream.foreachBatch(self._update), self._folder, interval)
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
-        history, late = self._seen.add(rows, batch_id, self._KEYS), F.col("late")
+        self._seen.append(rows, batch_id)
+        history, late = self._seen.history(rows, self._KEYS), F.col("late")
         medians = band_medians(history, {"n_used": ~late, "n_late": late}, bands_where(~late), by=["month_start"])
-        self.composites.upsert(medians, self._KEYS)
-        self.late.upsert(rows.where(late).distinct(), SAMPLE_KEY)
+        self.composites.append(clustered(medians, "month_start"), batch_id)
+        self.late.append(rows.where(late), batch_id)
 
 
 class VegetationLossAlerts:
     """Alerts for cells mapped as vegetation that look bare on ``n_days`` seen days in a row.
 
     A late scene can create, move or withdraw an alert, so each cell's greatest index per day is kept,
-    and the alerts of a block of the grid are derived anew whenever a batch touches it.
+    and the alert of a cell is derived anew whenever a batch touches it.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, low_ndvi: float = 0.25, n_days: int = 3, region: Region = EXPORT_REGION
     ) -> None:
         self._folder, self._low_ndvi, self._n_days, self._region = folder, low_ndvi, n_days, region
-        self._days = grid_table(spark, f"{folder}/seen_days", "acquired date, ndvi double")
-        self.alerts = grid_table(spark, f"{folder}/alerts", "first_low date, alert_day date, max_ndvi double")
+        self._days = Ledger(spark, f"{folder}/seen_days", f"{CELL_SCHEMA}, acquired date, ndvi double", grid_block())
+        alert = "first_low date, alert_day date, max_ndvi double"
+        self.alerts = Revisions(spark, f"{folder}/alerts", CELL_SCHEMA, alert, grid_block())
 
     def start(
         self, observations: DataFrame, map_pixels: DataFrame, map_date: date, interval: str | None = None
@@ -139,9 +158,16 @@ class VegetationLossAlerts:
         """Watch the vegetation of the map of ``map_date`` in a stream of observations from that day on."""
         watched = map_pixels.where((F.col("time_start") == F.lit(map_date)) & (map_class() == VEGETATION)).select(*CELL)
 
-        def update(rows: DataFrame, _: int) -> None:
-            blocks = self._days.merge_greatest(skew_join(rows, watched, CELL, "semi"), (*CELL, "acquired"))
-            self.alerts.replace(self._earliest_losses(self._days.read(blocks)), blocks)
+        def greenest_by_day(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*CELL, "acquired").agg(F.max("ndvi").alias("ndvi"))
+
+        def update(rows: DataFrame, batch_id: int) -> None:
+            days = materialize(greenest_by_day(rows).join(watched.where(key_range(rows, CELL)), list(CELL), "semi"))
+            self._days.append(days, batch_id)
+            losses = self._earliest_losses(greenest_by_day(self._days.history(days, CELL)))
+            # A cell that had an alert and has none now gets a row of nulls, which withdraws it.
+            alerted = self.alerts.history(days, CELL).where(F.col("batch") < batch_id).select(*CELL).distinct()
+            self.alerts.append(materialize(losses.join(alerted, list(CELL), "full")), batch_id)
 
         samples = select_samples(observations, Period(start=map_date), self._region).where(is_clear() & has_ndvi())
         seen = samples.select(*CELL, "acquired", ndvi().alias("ndvi"))

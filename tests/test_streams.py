@@ -4,6 +4,7 @@ import gzip
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,6 +13,7 @@ from landloom.queries import streams
 from landloom.sources.tables import read_table, stream_table
 from landloom.sources.versioned import VersionedTable
 from landloom.streaming.imagery import IngestMonitor, LatestLandCover, MonthlyComposites, VegetationLossAlerts
+from landloom.streaming.runner import Ledger
 from landloom.streaming.runs import PatchAssembler, RunTracker, ShardScorer
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.plain_records import band_example, frames
@@ -21,8 +23,11 @@ from tests.rows import (
     model_weights,
     observation,
     patch_bands,
+    pixel_score,
     plain_prediction,
+    sidecar,
     table,
+    utc,
     write_tables,
 )
 
@@ -40,19 +45,23 @@ def feed(spark, odd, tmp_path, monkeypatch):
     """
 
     def run(name, start, last_table):
-        rows, replace = odd[name], VersionedTable.replace
+        rows = odd[name]
 
-        def replace_then_stop(self, *arguments):
-            changed = replace(self, *arguments)
-            if self.folder.endswith(last_table):
-                raise RuntimeError("made-up stop")
-            return changed
+        def then_stop(write):
+            def write_then_stop(self, *arguments):
+                changed = write(self, *arguments)
+                if self.folder.endswith(last_table):
+                    raise RuntimeError("made-up stop")
+                return changed
+
+            return write_then_stop
 
         inbox = write_tables(tmp_path / "inbox", **{name: rows[::2]})
         start(stream_table(spark, inbox, name)).awaitTermination()
         write_tables(tmp_path / "inbox", **{name: rows[1::2]})
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up stop"):
-            patched.setattr(VersionedTable, "replace", replace_then_stop)
+            patched.setattr(VersionedTable, "replace", then_stop(VersionedTable.replace))
+            patched.setattr(Ledger, "append", then_stop(Ledger.append))
             start(stream_table(spark, inbox, name)).awaitTermination()
         start(stream_table(spark, inbox, name)).awaitTermination()
 
@@ -62,7 +71,7 @@ def feed(spark, odd, tmp_path, monkeypatch):
 def test_latest_land_cover(spark, odd_dir, tmp_path, feed):
     job = LatestLandCover(spark, f"{tmp_path}/job")
     feed("observations", lambda rows: job.start(rows, MODEL), "current_map")
-    assert_matches_sql(job.current.read(), odd_dir, streams.STREAM_LATEST_LAND_COVER_SQL)
+    assert_matches_sql(job.current(), odd_dir, streams.STREAM_LATEST_LAND_COVER_SQL)
 
 
 def test_ingest_monitor(spark, odd_dir, tmp_path, feed):
@@ -80,13 +89,14 @@ def test_monthly_composites(spark, odd_dir, tmp_path, feed):
 
 def test_vegetation_loss_alerts(spark, odd_dir, tmp_path, feed):
     job, map_pixels = VegetationLossAlerts(spark, f"{tmp_path}/job"), read_table(spark, odd_dir, "map_pixels")
-    feed("observations", lambda rows: job.start(rows, map_pixels, MAP_DATE), "seen_days")
+    feed("observations", lambda rows: job.start(rows, map_pixels, MAP_DATE), "alerts")
     assert_matches_sql(job.alerts.read(), odd_dir, streams.STREAM_VEGETATION_LOSS_ALERTS_SQL)
 
 
-def test_patch_assembly(spark, odd_dir, tmp_path, feed):
+@pytest.mark.parametrize("last_table", ["released", "open_patches"])
+def test_patch_assembly(spark, odd_dir, tmp_path, feed, last_table):
     job, listing = PatchAssembler(spark, f"{tmp_path}/job"), read_table(spark, odd_dir, "run_files")
-    feed("pixel_scores", lambda rows: job.start(rows, listing), "patches")
+    feed("pixel_scores", lambda rows: job.start(rows, listing), last_table)
     assert_matches_sql(job.completed(), odd_dir, streams.STREAM_ASSEMBLE_PATCHES_SQL)
 
 
@@ -96,6 +106,36 @@ def test_run_readiness(spark, odd_dir, tmp_path, feed):
     assert_matches_sql(job.status.read(), odd_dir, streams.STREAM_RUN_READINESS_SQL)
 
 
+@pytest.mark.parametrize(
+    "kind", [LatestLandCover, IngestMonitor, MonthlyComposites, VegetationLossAlerts, PatchAssembler]
+)
+def test_one_row_after_a_large_batch_reads_and_writes_little(spark, tmp_path, monkeypatch, kind):
+    job, run, name = kind(spark, f"{tmp_path}/job"), "store://bucket/2024-01-01", "observations"
+    cells = [(col, 0) for col in range(200)] + [(5000, 0)]
+    late = {"spectrum": SPECTRA[0], "ingested_at": utc(2024, 9, 1)}
+    rows = [observation(day, *cell, acquired=date(2024, 5, day), **late) for cell in cells for day in range(1, 5)]
+    vegetation = table(spark, "map_pixels", [map_pixel(*cell, 1, MAP_DATE.year) for cell in cells])
+    arguments = {LatestLandCover: [MODEL], VegetationLossAlerts: [vegetation, MAP_DATE]}.get(kind, [])
+    if kind is PatchAssembler:
+        name, arguments = "pixel_scores", [table(spark, "run_files", [sidecar(run, 2, 1, 200)])]
+        rows = [pixel_score(run, f"0,{patch},{idx}") for patch in range(200) for idx in range(4)]
+
+    def deliver(batch):
+        inbox = write_tables(tmp_path / "inbox", **{name: batch})
+        job.start(stream_table(spark, inbox, name), *arguments).awaitTermination()
+        return {file: pq.read_metadata(file).num_rows for file in (tmp_path / "job").rglob("*.parquet")}
+
+    def counted_history(*request):
+        looked_up.append((found := history(*request)).count())
+        return found
+
+    before, looked_up, history = deliver(rows[:-1]), [], Ledger.history
+    monkeypatch.setattr(Ledger, "history", counted_history)
+    written = sum(n_rows for file, n_rows in deliver(rows[-1:]).items() if file not in before)
+    assert 0 < written <= 3 and sum(looked_up) <= 5 and sum(before.values()) >= 200
+    assert not (tmp_path / "job/_checkpoint/state").exists()
+
+
 def test_a_late_green_scene_withdraws_an_alert(spark, tmp_path):
     job = VegetationLossAlerts(spark, f"{tmp_path}/job")
     vegetation = table(spark, "map_pixels", [map_pixel(0, 0, 1, MAP_DATE.year)])
