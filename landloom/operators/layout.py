@@ -11,16 +11,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landloom.batches import ddl
 from landloom.functions import paths
 from landloom.functions.arithmetic import is_finite, named
 from landloom.functions.bands import BANDS, is_fill
 from landloom.functions.classes import PROBABILITIES, is_classed
 from landloom.functions.geometry import CELL, EXPORT_REGION, Region
-from landloom.operators.patches import PATCH_KEY, explode_lists, keep_sound, once_each
+from landloom.operators.patches import PATCH_KEY, distinct_patches, explode_lists, keep_sound
 from landloom.operators.pixel_scores import SCORE_PATCH, gather_chunks, patch_sizes, sizes_of_chunked_patches
 from landloom.operators.scoring import PREDICTED
 from landloom.operators.sidecars import LAYOUT_COLUMNS
-from landloom.operators.skew import Groups, per_group
+from landloom.operators.skew import Groups, broadcast_if_few, per_group
+from landloom.sources.record_files import index_predictions, read_predictions
 from landloom.sources.storage import materialize
 
 _PLACE = ("run_folder", "patch_no", *LAYOUT_COLUMNS)
@@ -53,7 +55,7 @@ def mosaic_patches(patches: DataFrame, layouts: DataFrame) -> Placement:
     exported = patches.where(paths.is_input_shard())
     keys = exported.select(*PATCH_KEY, *named(paths.run_and_shard()))
     numbered = _number_patches(keys, ["shard", *PATCH_KEY], layouts, is_broken=F.lit(False))
-    placed = once_each(keep_sound(exported)).join(_of_accepted_runs(numbered), list(PATCH_KEY))
+    placed = _with_places(keep_sound(distinct_patches(exported)), numbered)
     pixels = explode_lists(placed.where(F.size(BANDS[0]) == pixels_per_patch()), BANDS, kept=_PLACE).where(~is_fill())
     values = {band: F.when(is_finite(band), F.col(band)) for band in BANDS}
     return _placement(georeference(pixels).select("run_folder", "x", "y", "lon", "lat", *named(values)), numbered)
@@ -68,21 +70,17 @@ def place_scores(scores: DataFrame, layouts: DataFrame) -> Placement:
     return _placement(_dated_image(pixels.where(F.isnotnull("bare_prob"))), numbered)
 
 
-def place_predictions(records: DataFrame, layouts: DataFrame, patch_numbers: DataFrame) -> Placement:
-    """Like :func:`place_scores` for the decoded records of prediction files; a damaged one refuses its run.
+def place_predictions(files: DataFrame, layouts: DataFrame) -> Placement:
+    """Like :func:`place_scores` for prediction files with a ``location``; a damaged one refuses its run.
 
-    A run in ``patch_numbers`` holds only the listed patches of its layout, and any other holds all.
+    Only an index of the records is numbered. The pixels are then read from the files and never shuffled.
     """
-    patches = materialize(records.drop("reason"))
-    keys = patches.select(*PATCH_KEY, "n_pixels", *named(paths.run_and_shard()))
-    n_written = F.coalesce(F.array_size("patch_numbers"), "total_patches")
-    expected = layouts.join(patch_numbers, "run_folder", "left").withColumn("total_patches", n_written)
+    index = materialize(index_predictions(files))
+    keys = index.select(*PATCH_KEY, "n_pixels", *named(paths.run_and_shard()))
     is_broken = ~F.col("n_pixels").eqNullSafe(pixels_per_patch())
-    numbered = _number_patches(keys, ["shard", *PATCH_KEY], expected.drop("patch_numbers"), is_broken)
-
-    listed = patch_numbers.select("run_folder", F.posexplode("patch_numbers").alias("patch_no", "listed_no"))
-    places = _of_accepted_runs(numbered).join(listed, ["run_folder", "patch_no"], "left")
-    placed = patches.join(places.withColumn("patch_no", F.coalesce("listed_no", "patch_no")), list(PATCH_KEY))
+    numbered = _number_patches(keys, ["shard", *PATCH_KEY], layouts, is_broken)
+    places = materialize(index.join(_of_accepted_runs(numbered), list(PATCH_KEY)))
+    placed = read_predictions(places, kept=ddl(places.select(*_PLACE)))
     return _placement(_dated_image(explode_lists(placed, PREDICTED, kept=_PLACE).where(is_classed())), numbered)
 
 
@@ -147,6 +145,10 @@ def _of_accepted_runs(numbered: DataFrame) -> DataFrame:
     return numbered.where(F.isnull("reason")).drop("reason")
 
 
+def _with_places(patches: DataFrame, numbered: DataFrame) -> DataFrame:
+    return patches.join(broadcast_if_few(_of_accepted_runs(numbered)), list(PATCH_KEY))
+
+
 def _placement(pixels: DataFrame, numbered: DataFrame) -> Placement:
     runs = numbered.where(F.col("patch_no") == 0).select("run_folder", "reason")
     return Placement(pixels, _of_accepted_runs(runs), runs.where(F.isnotnull("reason")))

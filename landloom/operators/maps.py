@@ -16,6 +16,7 @@ from landloom.functions.classes import (
     first_largest,
     is_classed,
     likeliest_class,
+    map_class,
     total_count,
 )
 from landloom.functions.geometry import CELL, EXPORT_REGION, Region, hectares
@@ -61,6 +62,28 @@ def class_transitions(map_pixels: DataFrame) -> DataFrame:
     return counts.withColumns({"hectares": hectares("n_cells"), "share": share})
 
 
+def cover_changes(map_pixels: DataFrame, unclassed: int = -1, absent: int = -2) -> DataFrame:
+    """Like :func:`class_transitions`, but every cell of either map counts, also one that is unclassed or absent."""
+    dates, history, day, own = map_dates(map_pixels), _history(), F.col("time_start"), F.col("land_class")
+    steps = map_pixels.withColumn("land_class", F.coalesce(map_class(), F.lit(unclassed))).select(
+        day,
+        own,
+        F.lag(day).over(history).alias("seen_before"),
+        F.lead(day).over(history).alias("seen_next"),
+        F.lead(own).over(history).alias("next_class"),
+    )
+    place = F.array_position(dates, day).cast("int")
+    earlier, later = F.get(dates, place - 2), F.get(dates, place)
+
+    def change(*values: Column) -> Column:
+        return F.struct(*named(dict(zip(("from_date", "from_class", "to_class", "to_date"), values))))
+
+    onward = change(day, own, F.when(F.col("seen_next") == later, F.col("next_class")).otherwise(absent), later)
+    arrival = F.when(~F.col("seen_before").eqNullSafe(earlier), change(earlier, F.lit(absent), own, day))
+    changes = steps.groupBy(steps.columns).count().select(F.inline(F.array(onward, arrival)), "count").dropna()
+    return changes.groupBy(changes.drop("count").columns).agg(F.sum("count").alias("n_cells"))
+
+
 def lasting_changes(map_pixels: DataFrame, min_maps: int = 2) -> DataFrame:
     """Changes of class between spells that each lasted ``min_maps`` maps; shorter spells are flicker."""
     history = _history()

@@ -22,8 +22,10 @@ from landloom.functions.bands import (
 )
 from landloom.functions.geometry import CELL
 from landloom.model import scorable
+from landloom.operators.skew import is_few
 from landloom.operators.tiling import TILE, TILE_SCHEMA, Tiling
 from landloom.sources.record_files import BAND_LISTS
+from landloom.sources.storage import materialize
 
 # Rows that agree in these columns are copies of one patch.
 PATCH_KEY = ("path", "end_offset")
@@ -115,14 +117,31 @@ def keep_sound(patches: DataFrame) -> DataFrame:
 
 
 def once_each(rows: DataFrame) -> DataFrame:
-    """One row per patch."""
+    """One row per patch, of rows that are small enough to be shuffled for it."""
     return rows.dropDuplicates(list(PATCH_KEY))
 
 
+def distinct_patches(patches: DataFrame) -> DataFrame:
+    """Each patch once, with ``n_copies``.
+
+    Repeats are found from the keys alone. Unless very many patches repeat, the others are not shuffled.
+    """
+    key, n_copies = list(PATCH_KEY), F.count("*").alias("n_copies")
+    others = patches.drop(*key).columns
+
+    def merged(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(key).agg(n_copies, *(F.first(name).alias(name) for name in others))
+
+    repeated = materialize(patches.groupBy(key).agg(n_copies).where(F.col("n_copies") > 1).select(key))
+    if not is_few(repeated):
+        return merged(patches)
+    single, several = (patches.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
+    return single.select(*key, F.lit(1).alias("n_copies"), *others).union(merged(several))
+
+
 def screen_patches(patches: DataFrame) -> DataFrame:
     """Each patch once, with ``n_copies`` and, if it is not sound, the ``reason``."""
-    bands = (F.first(band).alias(band) for band in BANDS)
-    return patches.groupBy(*PATCH_KEY).agg(F.count("*").alias("n_copies"), *bands).withColumn("reason", patch_fault())
+    return distinct_patches(patches.select(*PATCH_KEY, *BANDS)).withColumn("reason", patch_fault())
 
 
 def rejected_patches(patches: DataFrame) -> DataFrame:
@@ -167,7 +186,7 @@ def pixel_features(patches: DataFrame) -> DataFrame:
     """Keyed pixel rows with the seven features of a model; they are null where a pixel is not scorable."""
     usable = F.col("scorable")
     return (
-        keyed_pixels(once_each(keep_sound(patches)), BANDS)
+        keyed_pixels(keep_sound(distinct_patches(patches)), BANDS)
         .withColumn("scorable", is_scorable())
         .withColumn("ndvi", F.when(usable, float_ndvi(F.col(RED), F.col(NEAR_INFRARED))))
         .withColumn("features", F.when(usable, F.array(*BANDS, "ndvi")))

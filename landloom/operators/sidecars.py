@@ -18,8 +18,6 @@ SIDECAR_MEMBERS = {
     "totalPatches": ("int", "total_patches"),
 }
 LAYOUT_COLUMNS = tuple(column for _, column in SIDECAR_MEMBERS.values())
-# An export that skips empty patches lists the numbers of the others, in order, under this name.
-PATCH_NUMBERS = "patchNumbers"
 
 _FINITE_MEMBERS = ("originLon", "originLat", "pixelSize")
 _POSITIVE_MEMBERS = ("pixelSize", "patchSize", "patchesPerRow", "totalPatches")
@@ -36,12 +34,6 @@ def run_layouts(listing: DataFrame) -> DataFrame:
     return _with_layout(run_sidecars(listing)).where(F.isnotnull("patch_size")).drop("sidecar")
 
 
-def written_patch_numbers(listing: DataFrame) -> DataFrame:
-    """The list ``patch_numbers`` of each run whose sidecar names the patches that were written."""
-    runs = with_json_object(run_sidecars(listing), "stated", "sidecar.body", f"{PATCH_NUMBERS}: array<bigint>")
-    return runs.select("run_folder", F.col("stated")[PATCH_NUMBERS].alias("patch_numbers")).dropna()
-
-
 def describe_sidecars(listing: DataFrame) -> DataFrame:
     """Per run, whether it has a valid sidecar, and the size and ground extent of its image."""
     document = F.when(is_kind("json"), F.struct("path", "body"))

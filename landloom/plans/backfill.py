@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.bands import is_scorable
-from landloom.functions.geometry import CELL_SCHEMA, EXPORT_REGION, Region
-from landloom.model import Model
+from landloom.functions.geometry import CELL, EXPORT_REGION, Region
+from landloom.model import Model, fingerprint
 from landloom.operators.composites import trailing_year_composites
 from landloom.operators.observations import select_samples
 from landloom.operators.scoring import score_pixels
-from landloom.sources.versioned import VersionedTable
-
-_MAP_SCHEMA = f"run_date date, {CELL_SCHEMA}, n_clear bigint, prediction bigint, confidence double"
+from landloom.plans.publish import Catalog, as_map_rows, map_collection
+from landloom.sources.storage import read_json, write_json
 
 
 def backfill(
@@ -25,16 +24,24 @@ def backfill(
     region: Region = EXPORT_REGION,
     dates_per_pass: int = 16,
 ) -> DataFrame:
-    """Store one map per run date under ``output/backfilled_maps`` and return those maps.
+    """Publish one map of the scorable cells per run date to the folder's collection, and return those maps.
 
-    Neighbouring dates share one scan and one shuffle. Each pass is committed on its own, also for dates
-    without imagery, so a restart skips every finished date.
+    Neighbouring dates share one scan and one shuffle. Each pass is committed on its own, also for dates without
+    imagery. A restart skips a date only if its current map was made here with the same model and region.
     """
-    maps = VersionedTable(observations.sparkSession, f"{output}/backfilled_maps", _MAP_SCHEMA, F.col("run_date"))
-    finished = maps.versions()
-    pending = sorted({run_date for run_date in run_dates if run_date.isoformat() not in finished})
+    spark, settings = observations.sparkSession, f"{fingerprint(model)} {region}"
+    maps = map_collection(spark, output)
+    progress, versions = f"{maps.folder}/_backfilled.json", maps.versions()
+    finished = read_json(progress) or {}
+    pending = sorted({day for day in run_dates if finished.get(str(day)) != [settings, versions.get(str(day))]})
     for start in range(0, len(pending), dates_per_pass):
         dates = pending[start : start + dates_per_pass]
         composites = trailing_year_composites(select_samples(observations, region=region), dates)
-        maps.replace(score_pixels(composites.where(is_scorable()), model), map(date.isoformat, dates))
-    return maps.read({run_date.isoformat() for run_date in run_dates})
+        pixels = score_pixels(composites.where(is_scorable()), model).withColumnRenamed("run_date", "time_start")
+        days = maps.replace(as_map_rows(pixels, region), map(str, dates))
+        earlier, versions = versions, maps.versions()
+        Catalog(spark, output).register_maps(day for day in dates if versions[str(day)] or earlier.get(str(day)))
+        finished |= {day: [settings, versions[day]] for day in days}
+        write_json(progress, finished)
+    land_cover = maps.read(set(map(str, run_dates)))
+    return land_cover.select(F.col("time_start").alias("run_date"), *CELL, "n_clear", "prediction", "confidence")

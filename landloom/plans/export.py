@@ -1,32 +1,35 @@
 """Exporting the yearly composite as patches: record files with a sidecar, or a table."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.batches import Record, map_records
+from landloom.batches import Record, ddl, map_records
 from landloom.functions import paths
 from landloom.functions.arithmetic import zero_padded
 from landloom.functions.bands import BANDS, bands_where, float_bands, is_clear
 from landloom.functions.dates import trailing_year
-from landloom.functions.geometry import EXPORT_REGION, Region
+from landloom.functions.geometry import CELL, EXPORT_REGION, Region
+from landloom.operators.areas import area_boxes, join_areas
 from landloom.operators.composites import band_medians, clear_composite
 from landloom.operators.observations import select_samples
 from landloom.operators.patches import dense_list, pack_patches
-from landloom.operators.sidecars import PATCH_NUMBERS
-from landloom.operators.tiling import Tiling
-from landloom.sources.examples import BAND_FEATURES, decode_example, encode_example
+from landloom.operators.skew import skew_join
+from landloom.operators.tiling import TILE, Tiling
+from landloom.sources.examples import BAND_FEATURES, decode_example, encode_example, encode_patch
 from landloom.sources.framing import FRAME_OVERHEAD
-from landloom.sources.record_files import BAND_LISTS, read_indexed
-from landloom.sources.record_writer import write_examples
-from landloom.sources.storage import qualified, read_json, replacing, write_json
-from landloom.sources.tables import write_table
+from landloom.sources.record_files import read_indexed
+from landloom.sources.record_writer import write_in_order
+from landloom.sources.storage import children, materialize, qualified, withdraw, write_json
+from landloom.sources.tables import append_report, write_table
+from landloom.workers import once_per_worker
 
 # The limits of an export: the side of a patch, the bytes of a file and the pixels of a region.
 PATCH_SIDE = 256
@@ -34,8 +37,6 @@ MAX_FILE_BYTES = 100_000_000
 MAX_PIXELS = 10**12
 
 SIDECAR_NAME = f"{paths.INPUT_PREFIX}layout{paths.SIDECAR_SUFFIX}"
-# The sidecar names every written patch. At the standard side, the largest region has half this many.
-MAX_LISTED_PATCHES = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -63,11 +64,14 @@ class ExportLayout:
         """The patches that cover the region, whether or not they were seen."""
         return self.patches_per_row * math.ceil(self.region.height / self.patch_side)
 
-    @property
+    def blank_payload(self) -> bytes:
+        """The record of a patch of which nothing was seen."""
+        return encode_example(dict.fromkeys(BAND_FEATURES, np.zeros(self.patch_side**2, np.float32)))
+
+    @cached_property
     def patches_per_shard(self) -> int:
         """As many patches as stay under the file limit even if gzip cannot shrink them at all."""
-        lists = dict.fromkeys(BAND_FEATURES, np.zeros(self.patch_side**2, np.float32))
-        framed = len(encode_example(lists)) + FRAME_OVERHEAD
+        framed = len(self.blank_payload()) + FRAME_OVERHEAD
         worst_gzip_overhead = framed // 1000 + 64
         return (self.max_file_bytes - 1) // (framed + worst_gzip_overhead)
 
@@ -92,72 +96,155 @@ def export_imagery(
 ) -> DataFrame:
     """Composite the layout's region over the year before ``run_date`` and write it to ``output/DATE/download``.
 
-    Returns the index of the written records.
+    Every patch is written, seen or not, because its order alone gives it its place. Returns the index of the
+    written records.
+    """
+    spark = observations.sparkSession
+    folder = f"{qualified(spark, output)}/{run_date}/{paths.INPUT_STAGE}"
+    patches = region_patches(observations, run_date, layout)
+    _open_export(folder)
+    index = _write_patches(patches, F.lit(folder), layout)
+    _close_export(folder, layout.sidecar(), range(math.ceil(layout.total_patches / layout.patches_per_shard)))
+    return index
+
+
+def region_patches(observations: DataFrame, run_date: date, layout: ExportLayout) -> DataFrame:
+    """All patches of the region's composite in the order of writing, unpadded, after two shuffles."""
+    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region))
+    cells = _with_patch_no(composite.withColumns(float_bands()), F.lit(layout.patches_per_row), layout)
+    every_patch = observations.sparkSession.range(layout.total_patches).toDF("patch_no")
+    return _gather_patches(cells.unionByName(every_patch, allowMissingColumns=True), [], BANDS, layout)
+
+
+def export_areas(
+    observations: DataFrame, areas: DataFrame, run_date: date, output: str, layout: ExportLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Export each polygon with a clear observation as a run of its own, to ``output/AREA_ID/DATE/download``.
+
+    An area's patches cover its box of cells on the layout's grid, also beyond the layout's region. All areas share
+    one pass. Those whose box is too large are reported under ``output/refused_areas``. Returns the records' index.
     """
-    samples = select_samples(observations, trailing_year(run_date), layout.region).where(is_clear())
-    return write_shards(composite_tiles(samples, layout), f"{output}/{run_date}", layout)
+    grid, side, output = layout.region, layout.patch_side, qualified(observations.sparkSession, output)
+    folder = F.concat_ws("/", F.lit(output), "area_id", F.lit(f"{run_date}/{paths.INPUT_STAGE}"))
+    boxes, fits = materialize(area_boxes(areas, grid)), F.col("width") * F.col("height") <= MAX_PIXELS
+    append_report(boxes.where(~fits).select("area_id", F.lit("too_large").alias("reason")), output, "refused_areas")
+
+    clear = observations.where(trailing_year(run_date).contains() & is_clear())
+    samples = join_areas(clear, areas.join(boxes.where(fits), "area_id", "semi")).withColumns(grid.cell())
+    composite = materialize(clear_composite(samples, by=["area_id"]).withColumns(float_bands()))
+    per_row = F.ceil(F.col("width") / side)
+    counts = {"per_row": per_row, "n_patches": per_row * F.ceil(F.col("height") / side)}
+    exported = materialize(boxes.join(composite.select("area_id").distinct(), "area_id").withColumns(counts))
+
+    keys = ["area_id", "origin_col", "origin_row"]
+    within_box = {axis: F.col(axis) - F.col(origin) for axis, origin in zip(CELL, keys[1:])}
+    cells = skew_join(composite, exported, ["area_id"]).withColumns(within_box)
+    every_patch = exported.select(*keys, F.explode(F.sequence(F.lit(0), F.col("n_patches") - 1)).alias("patch_no"))
+    cells = _with_patch_no(cells, F.col("per_row"), layout).unionByName(every_patch, allowMissingColumns=True)
+
+    def open_area(area: Record) -> Iterator[Record]:
+        _open_export(area["folder"])
+        yield area
+
+    def close_area(area: Record) -> Iterator[Record]:
+        sidecar = area["n_patches"] and layout.sidecar() | {
+            "originLon": grid.west + area["origin_col"] * grid.cell_size,
+            "originLat": grid.north - area["origin_row"] * grid.cell_size,
+            "patchesPerRow": area["per_row"],
+            "totalPatches": area["n_patches"],
+        }
+        _close_export(area["folder"], sidecar, range(math.ceil((area["n_patches"] or 0) / layout.patches_per_shard)))
+        yield area
+
+    runs = areas.select("area_id", folder.alias("folder"))
+    map_records(runs, open_area, "area_id bigint").count()
+    index = _write_patches(_gather_patches(cells, keys, BANDS, layout), folder, layout)
+    map_records(runs.join(exported, "area_id", "left"), close_area, "area_id bigint").count()
+    return index
 
 
 def composite_tiles(samples: DataFrame, layout: ExportLayout) -> DataFrame:
-    """The composite by ``patch_no``, unpadded: lists of the occupied positions, their ``n_clear`` and bands."""
+    """The observed patches in the order of writing: lists of the occupied positions, their ``n_clear`` and bands."""
     clear = is_clear()
     composite = band_medians(samples, {"n_clear": clear}, bands_where(clear)).withColumns(float_bands())
-    tiles = Tiling(layout.patch_side).gather(composite, ("n_clear", *BANDS))
-    return tiles.withColumn("patch_no", F.col("tile_row") * layout.patches_per_row + F.col("tile_col"))
+    cells = _with_patch_no(composite, F.lit(layout.patches_per_row), layout)
+    return _gather_patches(cells, [], ("n_clear", *BANDS), layout, per_patch=TILE)
 
 
-def write_shards(tiles: DataFrame, run_folder: str, layout: ExportLayout) -> DataFrame:
-    """Write the patches that had a clear view as gzip record files, and then the sidecar.
+def write_seen_patches(tiles: DataFrame, run_folder: str, layout: ExportLayout) -> DataFrame:
+    """Write only those :func:`composite_tiles` that had a clear view, for a job that keeps the returned index.
 
-    A shard follows from the patch number alone, so nothing is sorted globally. The sidecar comes last
-    and so marks the export as complete; it lists the written patches, because empty ones are skipped.
+    If any is left out, the files alone no longer tell the patches' places, and an upload of them is refused.
     """
-    if layout.total_patches > MAX_LISTED_PATCHES:
-        raise ValueError(f"a sidecar cannot list {layout.total_patches:,} patches; choose a larger patch side")
-    folder, tiling = f"{qualified(tiles.sparkSession, run_folder)}/{paths.INPUT_STAGE}", Tiling(layout.patch_side)
-
-    def pad(tile: Record) -> Iterator[Record]:
-        yield tile | {band: dense_list(tile, band, tiling) for band in BANDS}
-
-    seen = tiles.where(F.array_max("n_clear") > 0).drop("n_clear")
-    patches = (
-        map_records(seen, pad, f"patch_no bigint, {BAND_LISTS}")
-        .withColumn("shard", zero_padded(F.floor(F.col("patch_no") / layout.patches_per_shard), paths.SHARD_DIGITS))
-        .withColumn("location", F.concat(F.lit(f"{folder}/{paths.INPUT_PREFIX}"), "shard", F.lit(paths.INPUT_SUFFIX)))
-    )
-    index = write_examples(patches, BAND_FEATURES, ["patch_no"], compress=True)
-    _write_sidecar(index, folder, layout)
+    folder = f"{qualified(tiles.sparkSession, run_folder)}/{paths.INPUT_STAGE}"
+    _open_export(folder)
+    index = _write_patches(tiles.where(F.array_max("n_clear") > 0).drop("n_clear"), F.lit(folder), layout)
+    _close_export(folder, layout.sidecar(), {int(row.shard) for row in index.select("shard").distinct().collect()})
     return index
 
 
-def _write_sidecar(index: DataFrame, folder: str, layout: ExportLayout) -> None:
-    """Describe the export. A shard of an earlier one that has no patches this time is left without records."""
-    shards = dict(index.groupBy("shard").agg(F.collect_list("patch_no")).collect())
-    earlier = read_json(f"{folder}/{SIDECAR_NAME}") or {}
-    for shard in set(earlier.get("shards", ())) - shards.keys():
-        with replacing(f"{folder}/{paths.INPUT_PREFIX}{int(shard):0{paths.SHARD_DIGITS}d}{paths.INPUT_SUFFIX}"):
-            pass
-    numbers = sorted(number for members in shards.values() for number in members)
-    write_json(f"{folder}/{SIDECAR_NAME}", layout.sidecar() | {"shards": sorted(shards), PATCH_NUMBERS: numbers})
+def _with_patch_no(cells: DataFrame, per_row: Column, layout: ExportLayout) -> DataFrame:
+    homed = Tiling(layout.patch_side).assign_home(cells)
+    return homed.withColumn("patch_no", F.col("tile_row") * per_row + F.col("tile_col"))
+
+
+def _gather_patches(
+    cells: DataFrame, run: Sequence[str], values: Sequence[str], layout: ExportLayout, per_patch: Sequence[str] = ()
+) -> DataFrame:
+    """Shuffle cells by file, which also brings each patch together. A row without a position only names a patch.
+
+    The work of a task follows the padded size of its patches, so Spark is not left to merge tasks by their input.
+    """
+    shard = zero_padded(F.floor(F.col("patch_no") / layout.patches_per_shard), paths.SHARD_DIGITS)
+    n_tasks, fields = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("position", *values)
+    filed = cells.withColumn("file", F.floor(F.col("patch_no") / layout.patches_per_shard))
+    pixels = F.collect_list(F.when(F.isnotnull("position"), F.struct(*fields))).alias("pixels")
+    patches = filed.repartition(n_tasks, *run, "file").groupBy(*run, "file", "patch_no", *per_patch).agg(pixels)
+    columns = (*run, "patch_no", *per_patch, shard.alias("shard"), *(f"pixels.{field}" for field in fields))
+    return patches.sortWithinPartitions(*run, "patch_no").select(*columns)
+
+
+def _write_patches(patches: DataFrame, folder: Column, layout: ExportLayout) -> DataFrame:
+    """A patch is padded only as it is written."""
+    tiling, blank = Tiling(layout.patch_side), once_per_worker(patches.sparkSession, layout.blank_payload)
+
+    def encode(patch: Record) -> bytes:
+        if len(patch["position"]):
+            return encode_patch({band: dense_list(patch, band, tiling) for band in BANDS}, BAND_FEATURES)
+        return blank()
+
+    location = F.concat(folder, F.lit(f"/{paths.INPUT_PREFIX}"), "shard", F.lit(paths.INPUT_SUFFIX))
+    return write_in_order(patches.withColumn("location", location), encode, ("position", *BANDS), compress=True)
+
+
+def _open_export(folder: str) -> None:
+    """Without a valid sidecar, a half-replaced export cannot pass for a whole one."""
+    withdraw(f"{folder}/{SIDECAR_NAME}")
+
+
+def _close_export(folder: str, sidecar: dict[str, Any] | None, shards: Container[int]) -> None:
+    """Withdraw the other shards of earlier exports, finished or not, and then mark this one as complete."""
+    for entry in children(folder):
+        key = entry.base_name.removeprefix(paths.INPUT_PREFIX).removesuffix(paths.INPUT_SUFFIX)
+        is_shard = key.isdecimal() and entry.base_name == f"{paths.INPUT_PREFIX}{key}{paths.INPUT_SUFFIX}"
+        if is_shard and entry.size and int(key) not in shards:
+            withdraw(f"{folder}/{entry.base_name}")
+    if sidecar:
+        write_json(f"{folder}/{SIDECAR_NAME}", sidecar)
 
 
 def describe_export(index: DataFrame) -> DataFrame:
-    """Read the written records back and give sums per patch and band, one of them sensitive to pixel order."""
+    """Read the written records back and add sums per patch and band, one of them sensitive to pixel order."""
 
     def describe(_: Record, payload: bytes) -> Iterator[Record]:
         for band, stored in decode_example(payload).items():
-            values = stored.astype(np.float64)
-            yield {
-                "band": band,
-                "n_values": len(values),
-                "n_nonzero": np.count_nonzero(values),
-                "value_sum": values.sum(),
-                "weighted_sum": values @ np.arange(1.0, len(values) + 1),
-            }
-
-    sums = "n_values int, n_nonzero int, value_sum double, weighted_sum double"
-    schema = f"patch_no bigint, band string, shard string, record_no int, {sums}"
-    return read_indexed(index, describe, schema, compressed=True)
+            places = np.flatnonzero(stored != 0)
+            values = stored[places].astype(np.float64)
+            counts = {"band": band, "n_values": len(stored), "n_nonzero": len(values)}
+            yield counts | {"value_sum": values.sum(), "weighted_sum": values @ (places + 1.0)}
+
+    sums = "band string, n_values int, n_nonzero int, value_sum double, weighted_sum double"
+    return read_indexed(index, describe, f"{ddl(index)}, {sums}", compressed=True)
 
 
 def export_patch_table(observations: DataFrame, run_date: date, output: str, layout: ExportLayout) -> DataFrame:

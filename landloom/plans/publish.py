@@ -1,6 +1,9 @@
 """Publishing: the catalog of dated assets, the uploaded images and the collection of maps."""
 
+import math
 import uuid
+from collections.abc import Iterable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,22 +11,24 @@ from pyspark.sql import functions as F
 
 from landloom.batches import typed
 from landloom.functions import paths
-from landloom.functions.classes import PROBABILITIES, probabilities_without_nan
+from landloom.functions.classes import BARE, PROBABILITIES, is_classed, map_class, probabilities_without_nan
+from landloom.functions.geometry import CELL, EXPORT_REGION, Region
 from landloom.operators.layout import Placement, place_predictions, place_scores, winning_pixels
-from landloom.operators.listing import distinct_objects, is_kind, publishable_runs, run_objects
+from landloom.operators.listing import distinct_objects, is_kind, publishable_runs, reconcile_shards, run_objects
 from landloom.operators.maps import PIXEL
-from landloom.operators.sidecars import run_layouts, written_patch_numbers
-from landloom.operators.skew import skew_join
+from landloom.operators.sidecars import run_layouts
+from landloom.operators.skew import broadcast_if_few, skew_join
 from landloom.sources.files import list_runs
-from landloom.sources.record_files import decode_predictions
-from landloom.sources.storage import materialize
-from landloom.sources.tables import SCHEMAS, clustered, read_parquet, write_table
+from landloom.sources.storage import children, materialize, qualified
+from landloom.sources.tables import SCHEMAS, append_report, clustered, latest_reports, read_parquet
 from landloom.sources.versioned import VersionedTable
 
 _IMAGE_SCHEMA = (
     "run_folder string, x bigint, y bigint, time_start date, lon double, lat double, prediction bigint, "
     f"{typed('float', *PROBABILITIES)}, upload string"
 )
+_MAP_SCHEMA = f"{SCHEMAS['map_pixels']}, prediction bigint, confidence double, valid boolean, n_clear bigint"
+_PUBLISH_REPORTS, _UPLOAD_REPORTS = "publish_reports", "upload_reports"
 
 
 class Catalog:
@@ -34,36 +39,66 @@ class Catalog:
         asset = f"{key}, run_folder string, sidecar string, n_files bigint, n_bytes bigint"
         self.assets = VersionedTable(spark, f"{folder}/assets", asset, by_year)
         self.files = VersionedTable(spark, f"{folder}/asset_files", f"{key}, path string", by_year)
+        self._spark, self._bucket = spark, qualified(spark, folder).rpartition("/")[2]
+
+    def register_maps(self, dates: Iterable[date], files: DataFrame | None = None, **origin: str) -> None:
+        """Add or replace the folder's own asset of each date, whether or not it has files.
+
+        ``files`` have ``time_start``, ``path`` and ``size_bytes``. ``origin`` may give ``run_folder`` and ``sidecar``.
+        """
+        files = files or read_parquet(self._spark, "time_start date, path string, size_bytes bigint")
+        maps = self._spark.range(1).select(F.explode(F.lit(list(dates)).cast("array<date>")).alias("time_start"))
+        names = {name: F.lit(origin.get(name)).cast("string") for name in ("run_folder", "sidecar")}
+        names["asset_id"] = F.concat(F.lit(f"{self._bucket}/{paths.ASSET_PREFIX}"), "time_start")
+        sizes = files.groupBy("time_start").agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
+        self.register(maps.join(sizes, "time_start", "left").fillna(0).withColumns(names), files.withColumns(names))
 
     def register(self, assets: DataFrame, files: DataFrame) -> None:
         """Add or replace assets. Their files are recorded first, so that a listed asset always has them."""
-        self.files.upsert(files, ["asset_id"])
+        self.files.upsert(files, ["asset_id"], replaced=assets)
         self.assets.upsert(assets, ["asset_id"])
 
 
 def publish_runs(listing: DataFrame, folder: str) -> DataFrame:
     """Register each listed run that has a sidecar and predictions in the catalog at ``folder``.
 
-    Returns the status of every run; those that cannot be published are stored as ``folder/failures``.
+    Returns the status of every run; :func:`unpublished_runs` lists those that cannot be published.
     """
     objects, is_published = run_objects(distinct_objects(listing)), F.col("status") == "published"
     runs = materialize(publishable_runs(objects))
     files = skew_join(objects.where(is_kind("output_shard")), runs.where(is_published), ["run_folder"])
     Catalog(listing.sparkSession, folder).register(runs.where(is_published), files)
-    write_table(runs.where(~is_published).select("run_folder", F.col("status").alias("reason")), folder, "failures")
+    reason = F.when(~is_published, F.col("status")).alias("reason")
+    append_report(runs.select("run_folder", reason), folder, _PUBLISH_REPORTS)
     return runs
 
 
+def unpublished_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs that could not be registered when it was last tried, with the ``reason``."""
+    return latest_reports(spark, folder, _PUBLISH_REPORTS, "run_folder").dropna()
+
+
+def refused_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs whose last upload or merge was refused, with the ``reason``."""
+    return latest_reports(spark, folder, _UPLOAD_REPORTS, "run_folder").dropna()
+
+
+def _report(placement: Placement, folder: str) -> DataFrame:
+    """Record what became of each run, and return the refused ones."""
+    outcomes = placement.refused.unionByName(placement.accepted, allowMissingColumns=True)
+    return append_report(outcomes, folder, _UPLOAD_REPORTS).dropna()
+
+
 class ImageCollection:
     """One dated, georeferenced image per run.
 
-    An upload writes its pixels to a new folder, grouped by run, and then points each of its runs at it. So a
-    second upload replaces its own runs in one step and neither reads nor rewrites the pixels of any other.
-    Every upload returns the runs that it refused with the reason, and stores them as ``folder/refused``.
+    An upload writes its pixels to a new folder, by date, and then points each of its runs at it. So a second
+    upload replaces its own runs in one step and neither reads nor rewrites the pixels of any other.
+    Every upload returns the runs that it refused with the reason; see also :func:`refused_runs`.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder = spark, qualified(spark, folder)
         by_year = F.year(paths.run_date("run_folder"))
         self._uploads = VersionedTable(spark, f"{folder}/images", "run_folder string, upload string", by_year)
 
@@ -71,49 +106,83 @@ class ImageCollection:
         """Store the runs that a table of pixel scores covers completely."""
         return self._store(place_scores(scores, run_layouts(listing)))
 
-    def upload_files(self, prediction_files: DataFrame, listing: DataFrame) -> DataFrame:
-        """Store the runs whose prediction files are all there and all intact."""
-        records = decode_predictions(prediction_files)
-        return self._store(place_predictions(records, run_layouts(listing), written_patch_numbers(listing)))
-
-    def read(self) -> DataFrame:
-        """The pixels of the current image of every run."""
-        pixels = read_parquet(self._spark, _IMAGE_SCHEMA, f"{self._folder}/pixels")
-        return skew_join(pixels, self._uploads.read(), ["run_folder", "upload"], "semi").drop("upload")
+    def upload_files(self, files: DataFrame, listing: DataFrame, barred: DataFrame | None = None) -> DataFrame:
+        """Store the runs whose prediction files are all there and intact, except those ``barred`` with a reason."""
+        if barred is None:
+            return self._store(place_predictions(files, run_layouts(listing)))
+        allowed = skew_join(files.withColumn("run_folder", paths.run_folder()), barred, ["run_folder"], "anti")
+        placement = place_predictions(allowed, run_layouts(listing))
+        return self._store(placement._replace(refused=placement.refused.union(barred)))
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The pixels of the current image of every run, or of the runs of some dates; no other folder is listed."""
+        day = paths.run_date("run_folder")
+        current = self._uploads.read() if dates is None else self._uploads.read().where(day.isin(*dates))
+        folders = []
+        for upload, days in current.groupBy("upload").agg(F.collect_set(F.concat(F.lit("day="), day))).collect():
+            folder = f"{self._folder}/pixels/{upload}"
+            folders += [f"{folder}/{name}" for name in {entry.base_name for entry in children(folder)} & set(days)]
+        pixels = read_parquet(self._spark, _IMAGE_SCHEMA, *folders)
+        return pixels.join(broadcast_if_few(current), ["run_folder", "upload"], "semi").drop("upload")
 
     def _store(self, placement: Placement) -> DataFrame:
-        upload = uuid.uuid4().hex
-        refused = write_table(placement.refused, self._folder, "refused")
-        # Small runs share a file and a large one gets many; a filter on the run skips the others' row groups.
-        by_run = clustered(placement.pixels, "run_folder").sortWithinPartitions("run_folder")
-        by_run.write.parquet(f"{self._folder}/pixels/upload={upload}")
+        upload, refused = uuid.uuid4().hex, _report(placement, self._folder)
+        pixels = placement.pixels.withColumns({"upload": F.lit(upload), "day": F.col("time_start")})
+        # A large run gets many files; a filter on the run skips the row groups of the others of its date.
+        by_run = clustered(pixels, "run_folder").sortWithinPartitions("day", "run_folder")
+        by_run.write.partitionBy("day").parquet(f"{self._folder}/pixels/{upload}")
         self._uploads.upsert(placement.accepted.withColumn("upload", F.lit(upload)), ["run_folder"])
         return refused
 
 
 def upload_run_folders(spark: SparkSession, run_folders: str, folder: str) -> DataFrame:
-    """Store and register the image of each run folder that matches a pattern.
+    """Store the image of each run folder that matches a pattern, merge it into the maps and register it.
 
+    Predictions that are older than their exported shard would land on the wrong ground, so their run is refused.
     Returns each run's ``status``, which is ``published`` or the reason why it was not.
     """
-    objects = run_objects(list_runs(spark, run_folders))
+    objects, images = run_objects(list_runs(spark, run_folders)), ImageCollection(spark, folder)
     if objects.isEmpty():
         raise FileNotFoundError(f"no folder BUCKET/DATE with exported or predicted files matches {run_folders}")
+    outdated = reconcile_shards(objects).where(F.col("status") == "outdated").select("run_folder", "status").distinct()
     prediction_files = objects.where(is_kind("output_shard")).select("path", "location", "size_bytes")
-    refused = ImageCollection(spark, folder).upload_files(prediction_files, objects)
-    others = publish_runs(skew_join(objects, refused, ["run_folder"], "anti"), folder)
-    return others.select("run_folder", "status").union(refused)
+    refused = images.upload_files(prediction_files, objects, barred=materialize(outdated))
+
+    passed = materialize(skew_join(objects, refused, ["run_folder"], "anti"))
+    dates = [row.run_date for row in passed.select("run_date").distinct().collect()]
+    map_collection(spark, folder).upsert(as_map_rows(winning_pixels(images.read(dates))), PIXEL)
+    return publish_runs(passed, folder).select("run_folder", "status").union(refused)
 
 
 def map_collection(spark: SparkSession, folder: str) -> VersionedTable:
-    """The published maps by ``time_start``; a pixel that was merged in names its ``run_folder``."""
-    return VersionedTable(spark, f"{folder}/maps", f"{SCHEMAS['map_pixels']}, run_folder string", F.col("time_start"))
+    """The one collection to which yearly runs, backfills, uploads and merges publish, by ``time_start``.
+
+    Its rows serve wherever a ``map_pixels`` table does. ``n_clear`` and ``run_folder`` are null where unknown.
+    """
+    return VersionedTable(spark, f"{folder}/maps", f"{_MAP_SCHEMA}, run_folder string", F.col("time_start"))
+
+
+def as_map_rows(pixels: DataFrame, region: Region = EXPORT_REGION) -> DataFrame:
+    """Dated cells of a region's grid as rows of the collection: on its grid, with all its columns, without NaN."""
+    derived = {
+        "prediction": F.coalesce(map_class(), F.lit(BARE)).cast("bigint"),
+        "confidence": F.when(is_classed(), F.greatest(*PROBABILITIES)).cast("double"),
+        "valid": is_classed().eqNullSafe(True),
+        "n_clear": F.lit(None).cast("bigint"),
+        "run_folder": F.lit(None).cast("string"),
+    }
+    corner = (region.west - EXPORT_REGION.west, EXPORT_REGION.north - region.north)
+    cells = {axis: F.col(axis) + math.floor(degrees / region.cell_size + 0.5) for axis, degrees in zip(CELL, corner)}
+    probabilities = {name: value.cast("float") for name, value in probabilities_without_nan().items()}
+    missing = {name: value for name, value in derived.items() if name not in pixels.columns}
+    return pixels.withColumns(missing | cells | probabilities)
 
 
 def store_maps(map_pixels: DataFrame, folder: str) -> None:
-    """Put whole maps into the collection, replacing their dates only. NaN is stored as null."""
-    pixels = map_pixels.withColumns(probabilities_without_nan() | {"run_folder": F.lit(None).cast("string")})
-    map_collection(map_pixels.sparkSession, folder).replace(pixels)
+    """Put whole maps into the collection, replacing their dates only, and register them as assets without files."""
+    spark = map_pixels.sparkSession
+    dates = map_collection(spark, folder).replace(as_map_rows(map_pixels))
+    Catalog(spark, folder).register_maps(map(date.fromisoformat, dates))
 
 
 class Merge(NamedTuple):
@@ -126,10 +195,15 @@ class Merge(NamedTuple):
 def merge_into_collection(scores: DataFrame, listing: DataFrame, folder: str) -> Merge:
     """Upsert completely scored runs by date and cell. All changed maps switch at once; others stay untouched."""
     placement, collection = place_scores(scores, run_layouts(listing)), map_collection(scores.sparkSession, folder)
-    refused = write_table(placement.refused, folder, "refused")
-    winners = materialize(winning_pixels(placement.pixels))
-    existing = collection.read().select(*PIXEL, F.lit("updated").alias("action"))
-    collection.upsert(winners, PIXEL)
-    actions = winners.select(*PIXEL).join(existing, list(PIXEL), "left").fillna({"action": "inserted"})
-    pixels = collection.read().join(actions, list(PIXEL), "left").fillna({"action": "kept"})
-    return Merge(pixels.select(*PIXEL, *PROBABILITIES, "action", "run_folder"), refused)
+    refused = _report(placement, folder)
+    winners = materialize(as_map_rows(winning_pixels(placement.pixels)))
+    touched = {row.time_start.isoformat() for row in winners.select("time_start").distinct().collect()}
+    whole_row = F.struct(collection.schema.names)
+    old = collection.read(touched).select(*PIXEL, whole_row.alias("old"))
+    new = winners.select(*PIXEL, whole_row.alias("new"))
+    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated").alias("action")
+    merged = old.join(new, list(PIXEL), "full").select(F.coalesce("new", "old").alias("pixel"), action)
+    merged = materialize(merged.select("pixel.*", "action"))
+    collection.replace(merged)
+    untouched = collection.read(collection.versions().keys() - touched).withColumn("action", F.lit("kept"))
+    return Merge(merged.unionByName(untouched).select(*PIXEL, *PROBABILITIES, "action", "run_folder"), refused)

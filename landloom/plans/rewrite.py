@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 
 from landloom.batches import Record
 from landloom.functions import paths
-from landloom.operators.patches import PATCH_KEY, PATCH_KEY_SCHEMA, keep_sound, once_each, rejected_patches
+from landloom.operators.patches import PATCH_KEY, PATCH_KEY_SCHEMA, distinct_patches, keep_sound, rejected_patches
 from landloom.operators.pixel_scores import assemble_patches, key_piece
 from landloom.operators.resharding import assign_shards
 from landloom.operators.scoring import PREDICTED
-from landloom.operators.skew import Groups, per_group
+from landloom.operators.skew import Groups, broadcast_if_few, per_group
 from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_patch
 from landloom.sources.files import location_under
 from landloom.sources.record_files import describe_payload, read_indexed
 from landloom.sources.record_writer import write_examples, write_examples_in_parts
+from landloom.sources.storage import materialize
 from landloom.sources.tables import write_table
 
 # By these weights a file counts as hot from a few thousand full-size patches on, which is some gigabytes.
@@ -32,7 +33,7 @@ def write_patch_records(patches: DataFrame, output: str) -> DataFrame:
 
     def write(rows: DataFrame, groups: Groups) -> DataFrame:
         writer = write_examples_in_parts if groups.hot else write_examples
-        located = once_each(keep_sound(rows)).withColumn("location", location)
+        located = keep_sound(distinct_patches(rows)).drop("n_copies").withColumn("location", location)
         return writer(located, BAND_FEATURES, ["end_offset"], compress=True)
 
     return per_group(patches, ["path"], write, _PATCH_COST)
@@ -48,8 +49,9 @@ def describe_patch_records(index: DataFrame) -> DataFrame:
 def reshard(patches: DataFrame, limit_bytes: int, output: str) -> DataFrame:
     """Write each run's patches, in their old order, as new input shards of at most ``limit_bytes`` of pixels."""
     located = (
-        once_each(patches)
-        .join(assign_shards(patches, limit_bytes), list(PATCH_KEY))
+        distinct_patches(patches)
+        .drop("n_copies")
+        .join(broadcast_if_few(materialize(assign_shards(patches, limit_bytes))), list(PATCH_KEY))
         .withColumn("new_path", paths.input_shard_path("new_shard"))
         .withColumn("location", location_under(patches.sparkSession, output, "new_path"))
     )

@@ -17,16 +17,18 @@ from landloom.functions.arithmetic import named
 from landloom.functions.classes import CLASS_COUNTS, N_CLASSES
 from landloom.model import Model
 from landloom.operators.scoring import predict_patch
-from landloom.sources.examples import PREDICTION_FEATURES, decode_bands, decode_patch, encode_patch
+from landloom.operators.skew import broadcast_if_few, is_few
+from landloom.sources.examples import PREDICTION_FEATURES, decode_bands, encode_patch
 from landloom.sources.files import list_run_objects, location_under
-from landloom.sources.framing import frame
-from landloom.sources.record_files import PREDICTION_LISTS, file_records, map_files, read_indexed
-from landloom.sources.storage import replacing
-from landloom.sources.tables import write_table
+from landloom.sources.framing import Damaged, frame
+from landloom.sources.record_files import file_records, map_files, read_predictions
+from landloom.sources.storage import materialize, replacing, withdraw
+from landloom.sources.tables import append_report, latest_reports
 
 SHARD = ("run_folder", "shard")
 COUNTS = ("n_patches", *CLASS_COUNTS, "n_unscorable")
 
+_REPORTS = "scoring_reports"
 _RECORD_PLACES = ("end_offset", "stored_at", "stored_bytes")
 REPORT_SCHEMA = (
     f"{typed('string', 'path', *SHARD, 'action', 'reason', 'output')}, "
@@ -57,12 +59,12 @@ class ScoringReport(NamedTuple):
 
     def predictions(self) -> DataFrame:
         """The prediction patches, read back from the written files."""
+        return read_predictions(self.record_index(), kept="run_folder string, shard string, end_offset bigint")
 
-        def decode(_: Record, payload: bytes) -> Iterator[Record]:
-            yield decode_patch(payload, PREDICTION_FEATURES)
 
-        schema = f"run_folder string, shard string, end_offset bigint, {PREDICTION_LISTS}"
-        return read_indexed(self.record_index(), decode, schema, compressed=False)
+def stored_report(spark: SparkSession, output: str) -> ScoringReport:
+    """What the scoring jobs that wrote to a folder last reported on each file, of whichever run."""
+    return ScoringReport(latest_reports(spark, output, _REPORTS, "path"))
 
 
 def score_record_files(spark: SparkSession, pattern: str, output: str, model: Model) -> ScoringReport:
@@ -85,14 +87,22 @@ def resume_scoring(files: DataFrame, output: str, model: Model, listing: DataFra
 def score_files(files: DataFrame, output: str, model: Model, known_outputs: DataFrame | None = None) -> ScoringReport:
     """Score the input shards among file rows that have ``content`` or a ``location``.
 
-    The plan and the report are stored as ``output/scoring_plan`` and ``output/scoring_report``. Stored,
-    the plan has a known size, so Spark broadcasts it to the files whenever it is small enough.
+    The report is added to those of earlier jobs under ``output/scoring_reports``; see :func:`stored_report`.
     """
-    plan = write_table(plan_shards(files, known_outputs), output, "scoring_plan")
-    pending = plan.where(F.isnull("action")).select("path", *SHARD, paths.output_shard_path().alias("output"))
-    work = files.join(pending, "path").withColumn("output", location_under(files.sparkSession, output, "output"))
+    plan = materialize(plan_shards(files, known_outputs))
+    work = _pending_files(files, plan).withColumns(paths.run_and_shard())
+    work = work.withColumn("output", paths.output_shard_path())
+    work = work.withColumn("output", location_under(files.sparkSession, output, "output"))
     report = score_shards(work, model).unionByName(plan.where(F.isnotnull("action")), allowMissingColumns=True)
-    return ScoringReport(write_table(report, output, "scoring_report"))
+    return ScoringReport(append_report(report, output, _REPORTS))
+
+
+def _pending_files(files: DataFrame, plan: DataFrame) -> DataFrame:
+    """Choose files by broadcasting the paths to leave out or those to take, so that no content is shuffled."""
+    settled, pending = (plan.where(test("action")).select("path") for test in (F.isnotnull, F.isnull))
+    if is_few(settled):
+        return files.join(F.broadcast(settled), "path", "anti")
+    return files.join(broadcast_if_few(pending), "path", "semi")
 
 
 def plan_shards(files: DataFrame, known_outputs: DataFrame | None = None) -> DataFrame:
@@ -126,10 +136,18 @@ def plan_shards(files: DataFrame, known_outputs: DataFrame | None = None) -> Dat
 def score_shards(work: DataFrame, model: Model) -> DataFrame:
     """Score each file into the location ``output``; computing the result writes the files.
 
-    One record that is no sound patch condemns its file, as all later patches would shift.
+    One record that is no sound patch condemns its file, as all later patches would shift. Predictions
+    from an earlier version of such a file are withdrawn.
     """
-    scored = map_files(work, lambda file: [file | _score_file(file, model) | {"action": "scored"}], REPORT_SCHEMA)
-    return scored.fillna({"action": "quarantined"})
+
+    def score(file: Record) -> Iterator[Record]:
+        try:
+            yield file | _score_file(file, model) | {"action": "scored"}
+        except Damaged:
+            withdraw(file["output"])
+            raise
+
+    return map_files(work, score, REPORT_SCHEMA).fillna({"action": "quarantined"})
 
 
 def _score_file(file: Record, model: Model) -> Record:

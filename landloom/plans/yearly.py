@@ -8,32 +8,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.batches import Record, typed
+from landloom.batches import Record
 from landloom.functions import paths
 from landloom.functions.arithmetic import all_of, named
 from landloom.functions.bands import BANDS
-from landloom.functions.classes import BARE, PROBABILITIES, is_classed, probabilities_without_nan
+from landloom.functions.classes import BARE, is_classed, probabilities_without_nan
 from landloom.functions.dates import trailing_year
-from landloom.functions.geometry import CELL, CELL_SCHEMA
+from landloom.functions.geometry import CELL
 from landloom.model import Model, fingerprint
 from landloom.operators.observations import select_samples
 from landloom.operators.scoring import PREDICTED
 from landloom.operators.tiling import TILE, TILE_SCHEMA, Tiling
-from landloom.plans.export import SIDECAR_NAME, STANDARD_LAYOUT, ExportLayout, composite_tiles, write_shards
-from landloom.plans.publish import Catalog
+from landloom.plans.export import SIDECAR_NAME, STANDARD_LAYOUT, ExportLayout, composite_tiles, write_seen_patches
+from landloom.plans.publish import Catalog, as_map_rows, map_collection
 from landloom.plans.score import REPORT_SCHEMA, ScoringReport, score_shards
 from landloom.sources.examples import PREDICTION_FEATURES, decode_patch
 from landloom.sources.record_files import PREDICTION_LISTS, read_indexed
 from landloom.sources.storage import materialize, qualified, read_json, write_json
 from landloom.sources.tables import read_parquet, write_table
-from landloom.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-_MAP_SCHEMA = (
-    f"{CELL_SCHEMA}, time_start date, n_clear bigint, valid boolean, prediction bigint, "
-    f"{typed('float', *PROBABILITIES)}"
-)
 # What the record files cannot tell: which pixels of a patch were observed, how often, and in all bands or not.
 _COVERAGE_SCHEMA = (
     f"patch_no bigint, {TILE_SCHEMA}, position array<int>, n_clear array<bigint>, complete array<boolean>, "
@@ -41,16 +36,12 @@ _COVERAGE_SCHEMA = (
 )
 
 
-def yearly_maps(spark: SparkSession, output: str) -> VersionedTable:
-    """The maps that yearly runs have published to an output folder."""
-    return VersionedTable(spark, f"{output}/yearly_maps", _MAP_SCHEMA, F.col("time_start"))
-
-
 def run_year(
     observations: DataFrame, run_date: date, model: Model, output: str, layout: ExportLayout = STANDARD_LAYOUT
 ) -> DataFrame:
     """Export, score and publish the layout's region for the year before ``run_date``, and return the map.
 
+    The map takes the place of any other of its date in the folder's collection, and lies on the collection's grid.
     A stage that fails raises and so stops the later ones. Finished stages are recorded with their
     settings: a restart skips them, and changed settings redo a stage and all that follow it.
     """
@@ -74,7 +65,8 @@ def run_year(
         perform()
         finished.append(entry)
         write_json(progress, finished)
-    return yearly_maps(spark, output).read([run_date.isoformat()])
+    land_cover = map_collection(spark, output).read([run_date.isoformat()])
+    return land_cover.select(*CELL, "time_start", "n_clear", "valid", *PREDICTED)
 
 
 @dataclass(frozen=True)
@@ -100,7 +92,7 @@ class YearlyRun:
         """Write the input shards, the sidecar and the coverage of each patch."""
         samples = select_samples(observations, trailing_year(self.run_date), self.layout.region)
         tiles = materialize(composite_tiles(samples, self.layout))
-        records = write_shards(tiles, self.folder, self.layout).select(
+        records = write_seen_patches(tiles, self.folder, self.layout).select(
             "patch_no", "shard", F.col("frame_end").alias("end_offset"), F.col("location").alias("source")
         )
         complete = F.transform(F.arrays_zip(*BANDS), lambda pixel: all_of(pixel[band].isNotNull() for band in BANDS))
@@ -111,7 +103,7 @@ class YearlyRun:
         """Write a prediction file for every exported shard, one per task; a damaged shard fails the run."""
         shards = self._coverage().select("shard", F.col("source").alias("path")).dropna().distinct()
         work = (
-            shards.repartition(max(1, len(read_json(self.sidecar)["shards"])))
+            shards.repartition(max(1, shards.count()))
             .withColumns({"location": F.col("path"), "run_folder": F.lit(self.folder)})
             .withColumn("output", paths.output_shard_path())
         )
@@ -120,19 +112,16 @@ class YearlyRun:
             raise RuntimeError(f"cannot score {damaged.path}: {damaged.reason}")
 
     def publish(self) -> None:
-        """Store the map under the run date and register it; a run without prediction files gets no asset."""
+        """Store the map under the run date and register it, even if no pixel is classed."""
         report = ScoringReport(read_parquet(self.spark, REPORT_SCHEMA, f"{self.folder}/scoring_report"))
-        yearly_maps(self.spark, self.output).replace(self._map(report.record_index()), [self.run_date.isoformat()])
-        bucket = self.output.rpartition("/")[2]
-        asset = {
-            "asset_id": F.lit(f"{bucket}/{paths.ASSET_PREFIX}{self.run_date}"),
-            "time_start": F.lit(self.run_date),
-            "run_folder": F.lit(self.folder),
-            "sidecar": F.lit(self.sidecar),
-        }
-        files = report.written().withColumns(asset)
-        assets = files.groupBy(*asset).agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
-        Catalog(self.spark, self.output).register(assets, files)
+        pixels = self._map(report.record_index()).withColumn("run_folder", F.lit(self.folder))
+        maps, catalog = map_collection(self.spark, self.output), Catalog(self.spark, self.output)
+        day = self.run_date.isoformat()
+        was_published = maps.versions().get(day)
+        maps.replace(as_map_rows(pixels, self.layout.region), [day])
+        if was_published or maps.versions()[day]:
+            files = report.written().withColumn("time_start", F.lit(self.run_date))
+            catalog.register_maps([self.run_date], files, run_folder=self.folder, sidecar=self.sidecar)
 
     def _map(self, index: DataFrame) -> DataFrame:
         """The observed cells with their predictions; padding is dropped before it becomes rows."""

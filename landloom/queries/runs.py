@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.bands import NEAR_INFRARED, RED
-from landloom.operators import listing, patches, run_requests, sidecars
+from landloom.model import load_model
+from landloom.operators import listing, maps, patches, run_requests, sidecars
 from landloom.operators.composites import clear_composite
 from landloom.plans import backfill, export, publish, retention, score, yearly
 from landloom.queries import sql_terms as t
 from landloom.queries.inputs import RUN_DATE, RUN_YEAR, deployed_model, samples
 from landloom.sources.storage import new_folder
-from landloom.sources.tables import read_table
+from landloom.sources.tables import read_table, table_location
+
+_BAND_SUMS = ("n_nonzero", "value_sum", "weighted_sum")
 
 
 def yearly_land_cover_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,23 +35,84 @@ SELECT grid_col, grid_row, DATE '2025-01-01' AS time_start, n_clear, complete AN
 FROM {t.scored(_FILLED_COMPOSITE)}"""
 
 
+def grow_land_cover_collection(spark: SparkSession, data_dir: str, model_location: str | None = None) -> DataFrame:
+    """Publish two yearly runs into a collection of the earlier maps, and count the changes between all its maps."""
+    model = load_model(spark, model_location or table_location(data_dir, "model_weights"))
+    folder = new_folder(spark, "collection")
+    publish.store_maps(read_table(spark, data_dir, "map_pixels"), folder)
+    for run_date in (RUN_YEAR.start, RUN_DATE):
+        yearly.run_year(read_table(spark, data_dir, "observations"), run_date, model, folder)
+    return maps.cover_changes(publish.map_collection(spark, folder).read())
+
+
+_TWO_COMPOSITES = f"""(
+    SELECT make_date(year(acquired) + 1, 1, 1) AS time_start, grid_col, grid_row,
+           {t.each_band("coalesce((median({b}::DOUBLE) FILTER (clear) / 1e4)::FLOAT, 0) AS {b}")}
+    FROM {t.SAMPLES} WHERE year(acquired) IN (2023, 2024) GROUP BY ALL)"""
+GROW_LAND_COVER_COLLECTION_SQL = f"""
+WITH cells AS MATERIALIZED (
+    SELECT time_start, grid_col, grid_row, coalesce(class, -1) AS class FROM {t.PIXELS}
+    WHERE time_start NOT IN ('2024-01-01', '2025-01-01')
+    UNION ALL SELECT time_start, grid_col, grid_row, if(p IS NULL, -1, prediction) FROM {t.scored(_TWO_COMPOSITES)}),
+pairs AS (SELECT time_start AS from_date, lead(time_start) OVER (ORDER BY time_start) AS to_date
+          FROM (SELECT DISTINCT time_start FROM cells) QUALIFY to_date IS NOT NULL)
+SELECT from_date, coalesce(a.class, -2)::INT AS from_class, coalesce(b.class, -2)::INT AS to_class, to_date,
+       count(*) AS n_cells
+FROM (FROM cells JOIN pairs ON time_start = from_date) a
+FULL JOIN (FROM cells JOIN pairs ON time_start = to_date) b USING (from_date, to_date, grid_col, grid_row)
+GROUP BY ALL"""
+
+
 def export_imagery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the year's composite as sharded record files with a sidecar, and describe what they hold."""
     observations = read_table(spark, data_dir, "observations")
-    return export.describe_export(export.export_imagery(observations, RUN_DATE, new_folder(spark, "export")))
+    records = export.describe_export(export.export_imagery(observations, RUN_DATE, new_folder(spark, "export")))
+    return records.select("patch_no", "band", "shard", "record_no", "n_values", *_BAND_SUMS)
 
 
+_BAND_NAMES = f"""upper(unnest([{t.each_band("'{b}'")}])) AS band"""
+_BAND_VALUES = f"""{_BAND_NAMES}, unnest([{t.each_band("{b}::FLOAT::DOUBLE")}]) AS v"""
+_SHARD = "lpad((patch_no // 63)::VARCHAR, 5, '0') AS shard"
+_SUMS = """(count(*) FILTER (v != 0))::INT AS n_nonzero, coalesce(sum(v), 0) AS value_sum,
+       coalesce(sum(v * (idx + 1)), 0) AS weighted_sum"""
 EXPORT_IMAGERY_SQL = f"""
-SELECT patch_no, band, lpad((patch_no // 63)::VARCHAR, 5, '0') AS shard,
-       (dense_rank() OVER (PARTITION BY patch_no // 63 ORDER BY patch_no) - 1)::INT AS record_no, 65536 AS n_values,
-       (count(*) FILTER (v != 0))::INT AS n_nonzero, sum(v) AS value_sum, sum(v * (idx + 1)) AS weighted_sum
-FROM (SELECT grid_row // 256 * 47 + grid_col // 256 AS patch_no, grid_row % 256 * 256 + grid_col % 256 AS idx,
-             upper(unnest([{t.each_band("'{b}'")}])) AS band,
-             unnest([{t.each_band("coalesce({b}, 0)::FLOAT::DOUBLE")}]) AS v
-      FROM {t.COMPOSITE})
+SELECT patch_no, band, {_SHARD}, (patch_no % 63)::INT AS record_no, 65536 AS n_values, {_SUMS}
+FROM (SELECT range AS patch_no, {_BAND_NAMES} FROM range(1269))
+LEFT JOIN (SELECT grid_row // 256 * 47 + grid_col // 256 AS patch_no, grid_row % 256 * 256 + grid_col % 256 AS idx,
+                  {_BAND_VALUES}
+           FROM {t.COMPOSITE}) USING (patch_no, band)
 GROUP BY patch_no, band"""
 
 
+def export_polygon_imagery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the year's composite of every polygon of interest as a run of its own, and describe the records."""
+    observations, areas = read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "export_areas")
+    records = export.describe_export(export.export_areas(observations, areas, RUN_DATE, new_folder(spark, "areas")))
+    return records.select("area_id", "patch_no", "band", "origin_col", "origin_row", "shard", *_BAND_SUMS)
+
+
+EXPORT_POLYGON_IMAGERY_SQL = f"""
+WITH composite AS MATERIALIZED (
+    SELECT area_id, {t.CELL_OF}, {t.MEDIANS}
+    FROM {t.in_areas(f"(SELECT DISTINCT * FROM observations WHERE {t.CLEAR} AND year(acquired) = 2024)")} GROUP BY ALL),
+vertices AS (SELECT area_id, unnest(ring, recursive := true)
+             FROM (SELECT area_id, unnest(rings) AS ring FROM export_areas)
+             WHERE list_bool_and(list_transform(ring, lambda v: coalesce(isfinite(v.lon + v.lat), false)))),
+boxes AS MATERIALIZED (
+    SELECT area_id, try_cast(min(x) AS BIGINT) AS origin_col, try_cast(min(y) AS BIGINT) AS origin_row,
+           max(x) - min(x) + 1 AS width, max(y) - min(y) + 1 AS height
+    FROM (SELECT area_id, floor((lon - {t.WEST}) / {t.STEP}) AS x, floor(({t.NORTH} - lat) / {t.STEP}) AS y
+          FROM vertices SEMI JOIN composite USING (area_id))
+    GROUP BY area_id HAVING width * height <= 1e12),
+patches AS (SELECT *, unnest(range((ceil(width / 256) * ceil(height / 256))::BIGINT)) AS patch_no FROM boxes)
+SELECT area_id, patch_no, band, origin_col, origin_row, {_SHARD}, {_SUMS}
+FROM (SELECT *, {_BAND_NAMES} FROM patches)
+LEFT JOIN (SELECT area_id, grid_col - origin_col AS x, grid_row - origin_row AS y, y % 256 * 256 + x % 256 AS idx,
+                  y // 256 * ceil(width / 256)::BIGINT + x // 256 AS patch_no, {_BAND_VALUES}
+           FROM composite JOIN boxes USING (area_id)) USING (area_id, patch_no, band)
+GROUP BY ALL"""
+
+
 def export_patch_table(spark: SparkSession, data_dir: str, side: int = 32) -> DataFrame:
     """Store the year's composite as a table of padded patches with a mask of the real pixels."""
     observations, layout = read_table(spark, data_dir, "observations"), export.ExportLayout(patch_side=side)

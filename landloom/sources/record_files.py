@@ -9,6 +9,7 @@ import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -22,7 +23,7 @@ from landloom.functions.bands import BANDS
 from landloom.functions.classes import PROBABILITIES
 from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_patch
 from landloom.sources.files import spread_by_bytes
-from landloom.sources.framing import Damaged, read_frames
+from landloom.sources.framing import FRAME_OVERHEAD, Damaged, read_frames
 from landloom.sources.storage import open_file
 
 BAND_LISTS = typed("array<float>", *BANDS)
@@ -108,25 +109,31 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def decode_patches(files: DataFrame) -> DataFrame:
     """One row of six band lists per sound record; bad records and damaged files get a ``reason`` instead."""
-    return _decode(files, BAND_FEATURES, BAND_LISTS)
+    schema = f"path string, end_offset bigint, n_pixels int, {BAND_LISTS}, reason string"
+    return map_files(files, lambda file: _decode(file, BAND_FEATURES), schema)
 
 
-def decode_predictions(files: DataFrame) -> DataFrame:
-    """Like :func:`decode_patches` for prediction files, whose records hold classes and probabilities."""
-    return _decode(files, PREDICTION_FEATURES, PREDICTION_LISTS)
+def index_predictions(files: DataFrame) -> DataFrame:
+    """Check prediction files as :func:`decode_patches` does, but give each record's byte range and not its lists."""
+    schema = "path string, end_offset bigint, n_pixels int, location string, stored_bytes bigint"
+    records = map_files(files, lambda file: _decode(file, PREDICTION_FEATURES), schema)
+    return records.withColumn("stored_at", F.col("end_offset") - F.col("stored_bytes"))
 
 
-def _decode(files: DataFrame, features: Mapping[str, str], lists: str) -> DataFrame:
-    def decode(file: Record) -> Iterator[Record]:
-        for end_offset, payload in verified_records(file):
-            try:
-                patch = decode_patch(payload, features)
-                patch["n_pixels"] = len(next(iter(patch.values())))
-            except Damaged as damage:
-                patch = {"reason": damage.reason}
-            yield {"path": file["path"], "end_offset": end_offset} | patch
+def read_predictions(index: DataFrame, kept: str) -> DataFrame:
+    """The lists of the prediction patches that an index points to, after its columns of the schema ``kept``."""
+    schema = f"{kept}, {PREDICTION_LISTS}"
+    return read_indexed(index, lambda _, payload: [decode_patch(payload, PREDICTION_FEATURES)], schema, False)
 
-    return map_files(files, decode, f"path string, end_offset bigint, n_pixels int, {lists}, reason string")
+
+def _decode(file: Record, features: Mapping[str, str]) -> Iterator[Record]:
+    for end_offset, payload in verified_records(file):
+        try:
+            patch = decode_patch(payload, features)
+            patch["n_pixels"] = len(next(iter(patch.values())))
+        except Damaged as damage:
+            patch = {"reason": damage.reason}
+        yield file | {"end_offset": end_offset, "stored_bytes": len(payload) + FRAME_OVERHEAD} | patch
 
 
 def read_indexed(
@@ -138,11 +145,16 @@ def read_indexed(
     """
 
     def read(entries: Iterator[Record]) -> Iterator[Record]:
+        # Stretches of blank patches are equal to the byte, and are unpacked once.
+        @lru_cache(maxsize=1)
+        def unpack(stored: bytes) -> bytes:
+            [(_, payload)] = read_frames(io.BytesIO(stored), compressed)
+            return payload
+
         for location, members in groupby(entries, itemgetter("location")):
             with open_file(location) as stream:
                 for entry in members:
-                    stored = stream.read_at(entry["stored_bytes"], entry["stored_at"])
-                    [(_, payload)] = read_frames(io.BytesIO(stored), compressed)
+                    payload = unpack(stream.read_at(entry["stored_bytes"], entry["stored_at"]))
                     yield from (entry | row for row in convert(entry, payload))
 
     byte_range = F.floor(F.col("stored_at") / _BYTES_PER_READ_RANGE)

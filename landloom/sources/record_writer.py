@@ -11,7 +11,8 @@ bytes on disk).
 
 import gzip
 import shutil
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,7 +23,7 @@ from landloom.batches import Record, ddl, map_record_stream, map_records
 from landloom.functions.arithmetic import named
 from landloom.sources.examples import encode_patch
 from landloom.sources.files import spread_by_bytes
-from landloom.sources.framing import frame
+from landloom.sources.framing import FRAME_OVERHEAD, frame
 from landloom.sources.storage import materialize, open_file, replacing, scratch_folder
 
 _GZIP_LEVEL = 1
@@ -54,24 +55,37 @@ def write_examples_in_parts(
     return index.select(records.drop("target", "slice").columns)
 
 
-def _write_sorted(rows: DataFrame, features: Mapping[str, str], compress: bool) -> DataFrame:
+def write_in_order(
+    rows: DataFrame, encode: Callable[[Record], bytes], encoded: Iterable[str], compress: bool
+) -> DataFrame:
+    """Write rows that already come file by file and in order. The index leaves out the ``encoded`` columns."""
+
     def write(records: Iterator[Record]) -> Iterator[Record]:
+        # Stretches of blank patches are equal to the byte, and are packed once.
+        @lru_cache(maxsize=1)
+        def pack(payload: bytes) -> bytes:
+            return gzip.compress(frame(payload), _GZIP_LEVEL, mtime=0) if compress else frame(payload)
+
         for location, members in groupby(records, itemgetter("location")):
             frame_end = stored_at = 0
             with replacing(location) as stream:
                 for record_no, record in enumerate(members):
-                    framed = frame(encode_patch(record, features))
-                    size = stream.write(gzip.compress(framed, _GZIP_LEVEL, mtime=0) if compress else framed)
-                    frame_end += len(framed)
+                    payload = encode(record)
+                    size = stream.write(pack(payload))
+                    frame_end += len(payload) + FRAME_OVERHEAD
                     place = {"record_no": record_no, "frame_end": frame_end}
                     yield record | place | {"stored_at": stored_at, "stored_bytes": size}
                     stored_at += size
 
-    carried = ddl(rows, without=[*features.values(), "record_no"])
+    carried = ddl(rows, without=[*encoded, "record_no"])
     schema = f"{carried}, record_no int, frame_end bigint, stored_at bigint, stored_bytes bigint"
     return materialize(map_record_stream(rows, write, schema))
 
 
+def _write_sorted(rows: DataFrame, features: Mapping[str, str], compress: bool) -> DataFrame:
+    return write_in_order(rows, lambda record: encode_patch(record, features), features.values(), compress)
+
+
 def _join_parts(parts: DataFrame) -> None:
     def join(file: Record) -> Iterator[Record]:
         with replacing(file["target"]) as whole:

@@ -1,8 +1,10 @@
 """Shared storage: the cluster's working folder, and whole-or-nothing access to single files."""
 
+import atexit
 import json
 import os
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,7 +26,7 @@ _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a folder that lasts as long as it does.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -33,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="landloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     folder = qualified(spark, folder)
     if not in_use or not urlsplit(in_use).path.startswith(urlsplit(folder).path):
         context.setCheckpointDir(folder)
@@ -136,6 +139,13 @@ def replacing(location: str) -> Iterator[pa.NativeFile]:
         raise
 
 
+def withdraw(location: str) -> None:
+    """Replace an earlier run's output, if there is one, by an empty file, which every reader takes as no records."""
+    if exists(location):
+        with replacing(location):
+            pass
+
+
 def read_json(location: str) -> Any:
     """A small JSON document, or None if there is no such file."""
     try:

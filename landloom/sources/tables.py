@@ -1,5 +1,7 @@
 """The input tables with their declared schemas, and plain Parquet tables for results."""
 
+import time
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -84,6 +86,18 @@ def write_split(rows: DataFrame, folder: str, name: str, by: str) -> DataFrame:
     return _write(rows, f"{folder}/{name}", [by], overwrite_mode="static")
 
 
+def append_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Add one job's report to the table ``folder/name`` and return it. No job replaces what another reported."""
+    return write_table(rows, f"{folder}/{name}", f"job={time.time_ns():020d}-{uuid.uuid4().hex}")
+
+
+def latest_reports(spark: SparkSession, folder: str, name: str, key: str) -> DataFrame:
+    """For each key, its row in the last of the appended reports that has one."""
+    reports = spark.read.parquet(f"{folder}/{name}")
+    latest = F.max_by(F.struct(reports.drop("job").columns), "job")
+    return reports.groupBy(key).agg(latest.alias("latest")).select("latest.*")
+
+
 def _write(rows: DataFrame, location: str, partition_by: Sequence[str], overwrite_mode: str) -> DataFrame:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
     writer.partitionBy(*partition_by).parquet(location)

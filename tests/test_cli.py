@@ -6,8 +6,8 @@ import pytest
 
 from landloom.cli import main, ready_made_queries
 from landloom.functions.classes import PROBABILITIES
-from landloom.plans.publish import Catalog, ImageCollection
-from landloom.plans.yearly import yearly_maps
+from landloom.plans.publish import Catalog, ImageCollection, map_collection
+from landloom.plans.score import stored_report
 from landloom.streaming.runs import ShardScorer
 from tests.compare import assert_same_rows
 from tests.rows import SPECTRA, model_weights, observation, position, write_tables
@@ -19,10 +19,11 @@ def landloom(spark, tmp_path):
     cells = [(0, 0), (1, 3), (9, 0), (2, 6)]
     rows = [observation(1, *cell, SPECTRA[place % 3]) for place, cell in enumerate(cells)]
     write_tables(tmp_path, observations=rows, model_weights=[model_weights()])
+    (west, north), (east, south) = position(-0.5, -0.5).values(), position(11, 7).values()
     shorthands = {
         "imagery": f"--observations {tmp_path}/observations.parquet",
         "model": f"--model {tmp_path}/model_weights.parquet",
-        "layout": "--run-date 2025-01-01 --patch-side 4 --max-file-bytes 1200",
+        "layout": f"--run-date 2025-01-01 --patch-side 4 --max-file-bytes 1200 --region {west} {south} {east} {north}",
     }
     return lambda command, *more: main([*command.format(here=tmp_path, **shorthands).split(), *more])
 
@@ -35,14 +36,15 @@ def test_the_three_stages_one_by_one_give_the_map_of_the_whole_run(spark, landlo
     assert landloom("upload --input {here}/store/bucket/2025-01-01 --output {here}/published") == 0
 
     image = ImageCollection(spark, f"{tmp_path}/published").read().select("x", "y", "prediction", *PROBABILITIES)
-    whole = yearly_maps(spark, f"{tmp_path}/whole").read().select("grid_col", "grid_row", "prediction", *PROBABILITIES)
     assert_same_rows(image.drop(*PROBABILITIES), [(0, 0, 0), (1, 3, 1), (9, 0, 2), (2, 6, 0)])
-    assert_same_rows(image, whole)
+    for output in ("whole", "published"):
+        land_cover = map_collection(spark, f"{tmp_path}/{output}").read()
+        assert_same_rows(image, land_cover.select("grid_col", "grid_row", "prediction", *PROBABILITIES))
     assets = Catalog(spark, f"{tmp_path}/published").assets.read()
     assert_same_rows(assets.select("asset_id", "n_files"), [("bucket/image_predict_2025-01-01", 3)])
 
     assert landloom("watch --input {here}/store {model} --output {here}/stream") == 0
-    assert ShardScorer(spark, f"{tmp_path}/stream").predictions().count() == 3
+    assert ShardScorer(spark, f"{tmp_path}/stream").predictions().count() == 6
     assert landloom("expire --input {here}/store/*/* --today 2200-01-01 --output {here}/expiry") == 0
     assert spark.read.parquet(f"{tmp_path}/expiry/objects/fate=delete").count() == 7
 
@@ -57,12 +59,37 @@ def test_a_damaged_shard_fails_scoring_and_keeps_its_run_out_of_the_catalog(spar
     assert Catalog(spark, f"{tmp_path}/published").assets.read().isEmpty()
 
 
+def test_predictions_of_an_earlier_export_are_never_published(spark, landloom, tmp_path, capsys):
+    score = "score --input {here}/store/*/*/download/*.gz {model} --output {here}/store"
+    upload = "upload --input {here}/store/bucket/* --output {here}/published"
+    export = "export {imagery} {layout} --output {here}/store/bucket"
+    assert [landloom(command) for command in (export, score, export)] == [0, 0, 0]
+    assert landloom(upload) == 1 and "outdated" in capsys.readouterr().out
+
+    (tmp_path / "store/bucket/2025-01-01/download/image_00000.tfrecord.gz").write_bytes(b"made-up damage")
+    assert landloom(score) == 1
+    assert (tmp_path / "store/bucket/2025-01-01/predict/00000.tfrecord").read_bytes() == b""
+    assert landloom(upload) == 1 and "wrong_patch_count" in capsys.readouterr().out
+    assert map_collection(spark, f"{tmp_path}/published").read().isEmpty()
+
+
+def test_scoring_one_run_keeps_the_report_on_another(spark, landloom, tmp_path):
+    for bucket in "ab":
+        shard = tmp_path / f"store/{bucket}/2025-01-01/download/image_0.tfrecord.gz"
+        shard.parent.mkdir(parents=True)
+        shard.write_bytes(b"made-up damage")
+        assert landloom("score {model} --output {here}/store --input", str(shard)) == 1
+    assert stored_report(spark, f"{tmp_path}/store").rejected().count() == 2
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [
         ("export --observations {here}/model_weights.parquet --output {here}/out", "lacks the columns scene_id"),
         ("export {imagery} --region 1 0 0 1 --output {here}/out", "not a region"),
         ("run {imagery} {model} --model-name typo --output {here}/out", "model named 'typo'"),
+        ("run {imagery} --model {here} --output {here}/out", "unknown model format"),
+        ("run {imagery} --model {here}/absent.onnx --output {here}/out", "there is no model"),
         ("score --input {here}/absent/*.gz {model} --output {here}/out", "no file matches"),
         ("upload --input {here} --output {here}/out", "no folder BUCKET/DATE"),
     ],
@@ -76,7 +103,7 @@ def test_unusable_input_is_named_and_nothing_is_written(landloom, tmp_path, caps
 def test_a_backfill_can_be_limited_to_a_polygon(spark, landloom, tmp_path):
     triangle = json.dumps([list(position(*corner).values()) for corner in ((-1, -1), (12, -1), (-1, 5))])
     assert landloom("backfill {imagery} {model} --run-dates 2025-01-01 --output {here}/maps --polygon", triangle) == 0
-    assert spark.read.parquet(f"{tmp_path}/maps/backfilled_maps").count() == 3
+    assert map_collection(spark, f"{tmp_path}/maps").read().count() == 3
 
 
 def test_queries_are_listed_with_their_purpose_and_run_by_name(spark, landloom, tmp_path, capsys):

@@ -5,23 +5,36 @@ from datetime import date
 
 import pytest
 
-from landloom.functions.geometry import Region
+from landloom.functions.geometry import EXPORT_REGION, Region
 from landloom.model import DenseModel
 from landloom.operators.composites import clear_composite
+from landloom.operators.maps import class_transitions
 from landloom.plans import backfill, export, ingest, yearly
-from landloom.plans.publish import Catalog
+from landloom.plans.publish import Catalog, map_collection, store_maps
 from landloom.plans.refresh import StoredComposite
 from landloom.queries.imagery import ingest_observations
 from landloom.queries.inputs import RUN_DATE, RUN_YEAR, samples
 from landloom.sources.tables import read_table
 from tests.compare import as_tuples, assert_same_rows
 from tests.plain_records import parse_example, read_payloads
-from tests.rows import file_stamps, model_weights, observation, table, utc
+from tests.rows import SPECTRA, file_stamps, map_pixel, model_weights, observation, position, table, utc
 
 MODEL, OTHER_MODEL = DenseModel(model_weights()), DenseModel(model_weights("other"))
 SMALL_FILES = export.ExportLayout(patch_side=4, max_file_bytes=1200)
 
 
+def corner_layout(width, height):
+    """Patches of 4 x 4 cells, two to a file, over the north-west corner of the export region."""
+    east, south = position(width - 1, height - 1).values()
+    return export.ExportLayout(Region(EXPORT_REGION.west, south, east, EXPORT_REGION.north), 4, 1200)
+
+
+def filled_pixels(folder):
+    """For each shard in a folder, the places of each record's pixels that are not fill."""
+    patches = {file.name[6:11]: map(parse_example, read_payloads(file)) for file in folder.glob("*.gz")}
+    return {key: [[n for n, v in enumerate(patch["B2"]) if v] for patch in own] for key, own in patches.items()}
+
+
 @pytest.fixture
 def observations(spark, odd_dir):
     return read_table(spark, odd_dir, "observations")
@@ -61,22 +74,72 @@ def test_an_export_refuses_a_huge_region_and_a_patch_larger_than_a_file():
         export.ExportLayout(max_file_bytes=1_000_000)
 
 
-def test_an_export_writes_ordered_shards_under_the_limit_and_a_rerun_leaves_no_old_patch(spark, tmp_path):
+def test_an_export_writes_every_patch_in_order_in_shards_under_the_limit(spark, tmp_path):
     folder = tmp_path / "2025-01-01/download"
-
-    def filled_pixels():
-        patches = {file.name[6:11]: map(parse_example, read_payloads(file)) for file in folder.glob("*.gz")}
-        return {shard: [patch["B2"].index(max(patch["B2"])) for patch in found] for shard, found in patches.items()}
-
-    export.export_imagery(at_cells(spark, (5, 2), (0, 0), (15, 3)), RUN_DATE, str(tmp_path), SMALL_FILES)
-    assert filled_pixels() == {"00000": [0, 9], "00001": [15]}
-    assert all(file.stat().st_size < SMALL_FILES.max_file_bytes for file in folder.glob("*.gz"))
+    export.export_imagery(at_cells(spark, (5, 2), (0, 0), (15, 3)), RUN_DATE, str(tmp_path), corner_layout(20, 4))
+    assert filled_pixels(folder) == {"00000": [[0], [9]], "00001": [[], [15]], "00002": [[]]}
+    assert all(file.stat().st_size < 1200 for file in folder.glob("*.gz"))
     [sidecar] = folder.glob("*.json")
-    assert json.loads(sidecar.read_text()).items() >= {"patchSize": 4, "patchNumbers": [0, 1, 3]}.items()
+    assert json.loads(sidecar.read_text()).items() >= {"patchSize": 4, "totalPatches": 5}.items()
 
-    export.export_imagery(at_cells(spark, (1, 0)), RUN_DATE, str(tmp_path), SMALL_FILES)
-    assert filled_pixels() == {"00000": [1], "00001": []}
-    assert json.loads(sidecar.read_text())["patchNumbers"] == [0]
+
+def test_a_stopped_export_has_no_valid_sidecar_and_a_smaller_rerun_leaves_no_old_patch(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "2025-01-01/download"
+    export.export_imagery(at_cells(spark, (0, 0)), RUN_DATE, str(tmp_path), corner_layout(4, 4))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(export, "_close_export", lambda *_: None)
+        export.export_imagery(at_cells(spark, (15, 3)), RUN_DATE, str(tmp_path), corner_layout(16, 4))
+    assert (folder / export.SIDECAR_NAME).read_text() == ""
+
+    export.export_imagery(at_cells(spark, (1, 0)), RUN_DATE, str(tmp_path), corner_layout(4, 4))
+    assert filled_pixels(folder) == {"00000": [[1]], "00001": []}
+    assert json.loads((folder / export.SIDECAR_NAME).read_text())["totalPatches"] == 1
+
+
+def test_each_polygon_is_exported_from_its_own_corner_and_a_rerun_withdraws_one_without_imagery(spark, tmp_path):
+    def area(area_id, *corners):
+        return {"area_id": area_id, "rings": [[position(*corner) for corner in corners]]}
+
+    triangle, unseen = area(1, (-2, -1), (7, -1), (-2, 5)), area(2, (50, 50), (52, 50), (50, 52))
+    areas = table(spark, "export_areas", [triangle, unseen, area(3, (-9, -9), (1e7, -9), (-9, 2e5))])
+    export.export_areas(at_cells(spark, (-1, 0), (3, 1), (6, 4)), areas, RUN_DATE, str(tmp_path), SMALL_FILES)
+    folder = tmp_path / "1/2025-01-01/download"
+    assert filled_pixels(folder) == {"00000": [[5], [9]], "00001": [[], []], "00002": [[], []]}
+    sidecar = json.loads((folder / export.SIDECAR_NAME).read_text())
+    assert [sidecar["originLon"], sidecar["originLat"]] == pytest.approx([*position(-2.5, -1.5).values()], abs=1e-10)
+    assert (sidecar["patchesPerRow"], sidecar["totalPatches"]) == (3, 6)
+    assert {entry.name for entry in tmp_path.iterdir()} == {"1", "refused_areas"}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/refused_areas").drop("job"), [(3, "too_large")])
+
+    export.export_areas(at_cells(spark), areas, RUN_DATE, str(tmp_path), SMALL_FILES)
+    assert not any(file.stat().st_size for file in folder.iterdir())
+
+
+def test_yearly_runs_join_the_earlier_maps_on_one_grid_and_a_cloudy_one_gets_an_asset(spark, tmp_path):
+    folder, (west, north), (east, south) = str(tmp_path), position(1.5, -0.5).values(), position(9, 9).values()
+    water = observation(1, 3, 1, SPECTRA[2], acquired=date(2022, 6, 1))
+    scenes = [water, observation(2, 3, 1, acquired=date(2023, 6, 1)), observation(3, 3, 1, pixel_qa=32)]
+    observations = table(spark, "observations", scenes)
+    store_maps(table(spark, "map_pixels", [map_pixel(3, 1, 0, 2022), map_pixel(8, 8, 0, 2023)]), folder)
+    yearly.run_year(observations, date(2023, 1, 1), MODEL, folder, SMALL_FILES)
+    further_east = export.ExportLayout(Region(west, south, east, north))
+    yearly.run_year(observations, date(2024, 1, 1), MODEL, folder, further_east)
+    yearly.run_year(observations, date(2025, 1, 1), MODEL, folder, SMALL_FILES)
+
+    changes = class_transitions(map_collection(spark, folder).read()).collect()
+    assert sorted((row.to_date.year, row.from_class, row.to_class) for row in changes) == [(2023, 0, 2), (2024, 2, 1)]
+    assets = Catalog(spark, folder).assets.read().collect()
+    assert sorted((row.time_start.year, row.n_files) for row in assets) == [(2022, 0), (2023, 1), (2024, 1), (2025, 0)]
+
+
+def test_a_backfill_redoes_a_date_for_another_model_or_region(spark, tmp_path):
+    def confidences(model, region=EXPORT_REGION):
+        land_cover = backfill.backfill(at_cells(spark, (0, 0), (9, 0)), [RUN_DATE], model, str(tmp_path), region)
+        return [row.confidence for row in land_cover.collect()]
+
+    first, second = confidences(MODEL), confidences(OTHER_MODEL)
+    assert len(first) == len(second) == 2 and first != second
+    assert confidences(OTHER_MODEL, corner_layout(4, 4).region) == second[:1]
 
 
 def test_a_patch_table_is_replaced_by_run_date(spark, tmp_path):
@@ -95,7 +158,7 @@ def test_a_failed_stage_stops_the_run_and_a_restart_redoes_only_what_is_needed(s
         return as_tuples(yearly.run_year(observations, RUN_DATE, model, str(bucket), SMALL_FILES))
 
     first = run(at_cells(spark, (0, 0), (15, 3)))
-    finished = file_stamps(bucket)
+    finished, published = file_stamps(bucket), map_collection(spark, str(bucket)).versions()
     assert len(first) == 2
     assert run(nothing) == first
     assert file_stamps(bucket) == finished
@@ -106,7 +169,7 @@ def test_a_failed_stage_stops_the_run_and_a_restart_redoes_only_what_is_needed(s
     shard.write_bytes(content[:-5])
     with pytest.raises(RuntimeError, match="bad_gzip"):
         run(nothing, OTHER_MODEL)
-    assert_same_rows(yearly.yearly_maps(spark, str(bucket)).read(), first)
+    assert map_collection(spark, str(bucket)).versions() == published
 
     shard.write_bytes(content)
     second = run(nothing, OTHER_MODEL)

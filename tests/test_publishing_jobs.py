@@ -31,7 +31,7 @@ def test_publishing_again_replaces_an_asset_and_its_files(spark, tmp_path):
     outputs = [listed(f"{run}/predict/{shard}.tfrecord") for run in (RUN_A, RUN_B) for shard in (0, 1)]
     sidecars = [sidecar(run, 1, 1, 1) for run in (RUN_A, RUN_B, "store://unscored/2020-01-01")]
     publish.publish_runs(table(spark, "run_files", (outputs + sidecars) * 2), str(tmp_path))
-    publish.publish_runs(table(spark, "run_files", [outputs[0], sidecars[0], sidecars[2]]), str(tmp_path))
+    publish.publish_runs(table(spark, "run_files", [outputs[0], sidecars[0]]), str(tmp_path))
 
     catalog = publish.Catalog(spark, str(tmp_path))
     assets = [
@@ -40,7 +40,8 @@ def test_publishing_again_replaces_an_asset_and_its_files(spark, tmp_path):
     ]
     assert_same_rows(catalog.assets.read(), assets)
     assert_same_rows(catalog.files.read().select("path"), [[outputs[place]["path"]] for place in (0, 2, 3)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/failures"), [("store://unscored/2020-01-01", "no_predictions")])
+    failures = publish.unpublished_runs(spark, str(tmp_path))
+    assert_same_rows(failures, [("store://unscored/2020-01-01", "no_predictions")])
 
 
 def test_a_second_upload_replaces_its_own_run_only(spark, one_pixel_layouts, tmp_path):
@@ -48,6 +49,14 @@ def test_a_second_upload_replaces_its_own_run_only(spark, one_pixel_layouts, tmp
     images.upload_scores(one_pixel_runs(spark, {RUN_A: 0, RUN_B: 1}), one_pixel_layouts)
     images.upload_scores(one_pixel_runs(spark, {RUN_A: 2}), one_pixel_layouts)
     assert_same_rows(images.read().select("run_folder", "prediction"), [(RUN_A, 2), (RUN_B, 1)])
+    assert len([file for file in images.read([date(2020, 1, 1)]).inputFiles() if "/pixels/" in file]) == 1
+
+
+def test_a_run_stays_refused_until_it_is_uploaded_itself(spark, one_pixel_layouts, tmp_path):
+    images = publish.ImageCollection(spark, str(tmp_path))
+    images.upload_scores(one_pixel_runs(spark, {RUN_A: 0, RUN_B: 1}), one_pixel_layouts.limit(0))
+    images.upload_scores(one_pixel_runs(spark, {RUN_A: 0}), one_pixel_layouts)
+    assert_same_rows(publish.refused_runs(spark, str(tmp_path)), [(RUN_B, "no_layout")])
 
 
 def test_prediction_files_give_the_same_images_and_refusals_as_their_scores(spark, odd_dir, tmp_path):

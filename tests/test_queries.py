@@ -58,6 +58,10 @@ def test_matches_sql_when_groups_are_hot(spark, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", QUERIES)
+def test_an_export_without_observations_is_all_fill(spark, empty_dir):
+    assert assert_matches_sql(QUERIES["export_imagery"](spark, empty_dir), empty_dir, STATEMENTS["export_imagery"])
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"export_imagery"}))
 def test_tables_without_rows_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -7,10 +7,12 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from landloom.operators import areas
+from landloom.operators import areas, scoring, skew
 from landloom.operators.maps import overview_pyramid
 from landloom.operators.skew import per_group, skew_join
+from landloom.plans import export, score
 from landloom.queries import composites, imagery, maps, patches, scores
+from landloom.queries.inputs import RUN_DATE, deployed_model
 from landloom.sources.tables import read_table
 from tests.compare import assert_same_rows
 
@@ -46,7 +48,6 @@ def test_the_composite_reads_only_its_dates_region_and_columns(spark, sample_dir
         imagery.find_missed_clouds,
         imagery.snap_to_grid,
         maps.lasting_class_changes,
-        patches.explode_pixel_features,
         scores.assemble_prediction_patches,
     ],
 )
@@ -56,6 +57,54 @@ def test_one_shuffle_and_no_python(spark, sample_dir, query):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_an_export_shuffles_twice_and_pads_nothing_before_it_writes(spark, sample_dir):
+    observations = read_table(spark, sample_dir, "observations")
+    plan = plan_of(export.region_patches(observations, RUN_DATE, export.STANDARD_LAYOUT))
+    assert plan.count("Exchange") == 2
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_only_repeated_patches_are_shuffled(spark, sample_dir):
+    plan = plan_of(patches.explode_pixel_features(spark, sample_dir))
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "LeftAnti" in above and "LeftSemi" in below
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_many_repeated_patches_give_the_same_result_as_few(spark, odd_dir, monkeypatch):
+    rows, model = read_table(spark, odd_dir, "band_patches"), deployed_model(spark, odd_dir)
+    few = scoring.score_patches(rows, model)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    many = scoring.score_patches(rows, model)
+    assert "Broadcast" not in plan_of(many)
+    assert_same_rows(many, few)
+
+
+def test_file_contents_reach_the_model_unshuffled(spark, sample_dir, tmp_path, monkeypatch):
+    plans, score_shards = [], score.score_shards
+    monkeypatch.setattr(score, "score_shards", lambda *work: plans.append(plan_of(work[0])) or score_shards(*work))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        files, model = read_table(spark, sample_dir, "shard_files"), deployed_model(spark, sample_dir)
+        score.resume_scoring(files, str(tmp_path), model, read_table(spark, sample_dir, "run_files"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert " Exchange" not in plans[0]
+
+
+def test_the_bounds_of_the_areas_reach_the_scan(spark, sample_dir):
+    clipped = areas.join_areas(*(read_table(spark, sample_dir, name) for name in ("observations", "export_areas")))
+    pushed = re.search("PushedFilters: (.*)", plan_of(clipped, "formatted"))[1]
+    assert all(f"{test}OrEqual({axis}," in pushed for test in ("GreaterThan", "LessThan") for axis in ("lon", "lat"))
+
+
+def test_a_hot_group_is_found_however_few_bytes_it_takes(spark, tmp_path):
+    spark.range(400_000).select(F.lit(0).alias("key")).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    marked = per_group(rows, ["key"], lambda part, groups: part.withColumn("hot", F.lit(groups.hot)))
+    assert marked.distinct().collect() == [(0, True)]
+
+
 def test_all_levels_of_a_pyramid_share_one_shuffle(spark, sample_dir):
     assert plan_of(overview_pyramid(read_table(spark, sample_dir, "map_pixels"))).count("Exchange") == 1
 
