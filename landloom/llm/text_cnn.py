@@ -20,6 +20,8 @@ _ROWS_PER_WORD = 4
 _PADDING_ROW = 0
 _WINDOWS_AT_ONCE = 1 << 13
 
+Texts = pa.Array | pa.ChunkedArray
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -76,12 +78,12 @@ class TextCnn:
             pooled[touched] = np.maximum(pooled[touched], largest.T)
         return self._probabilities(self._activations(pooled))
 
-    def gradients(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    def gradients(self, texts: pa.Array, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """The gradients of the mean log loss: of :attr:`dense_parameters`, then table rows and one for each of them.
 
         Only the window with a filter's largest response in a text has a part in the loss.
         """
-        rows, starts = np.concatenate(examples), np.cumsum([0, *map(len, examples[:-1])])
+        rows, starts = self.architecture.table_rows(texts)
         windows = self._windows(rows)
         responses = np.split(self.filters @ windows.T, starts[1:], axis=1)
         best = starts[:, None] + np.array([response.argmax(axis=1) for response in responses])
@@ -122,7 +124,7 @@ class TextCnn:
         return np.exp(-np.logaddexp(0, -(activations.astype(np.float64) @ self.weights + self.bias)))
 
 
-def train_cnn(texts: pa.Array, labels: np.ndarray, architecture: Architecture = Architecture()) -> TextCnn:
+def train_cnn(texts: Texts, labels: np.ndarray, architecture: Architecture = Architecture()) -> TextCnn:
     """Fit a network to texts with the labels 0 and 1, by Adam and, for the embeddings, plain gradient steps.
 
     Each batch draws both labels equally often. Without examples of both there is nothing to tell apart, and the
@@ -134,14 +136,12 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, architecture: Architecture =
     if not all(map(len, classes)):
         model.weights[:], model.bias[:] = 0, 0
         return model
-    hashed = (architecture.table_rows(texts[first : first + 100]) for first in range(0, len(texts), 100))
-    examples = [example for rows, starts in hashed for example in np.split(rows, starts[1:])]
-    _guess_embeddings(model, examples, classes, random)
+    _guess_embeddings(model, texts, classes, random)
 
     means, squares = ([np.zeros_like(values) for values in model.dense_parameters] for _ in range(2))
     for step in range(1, architecture.n_steps + 1):
         batch = np.concatenate([random.choice(members, architecture.batch_size // 2) for members in classes])
-        dense, touched, of_rows = model.gradients([examples[number] for number in batch], labels[batch])
+        dense, touched, of_rows = model.gradients(_pick(texts, batch), labels[batch])
         decay = 1 - (step - 1) / architecture.n_steps
         rate = architecture.learning_rate * decay * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, gradient, mean, square in zip(model.dense_parameters, dense, means, squares):
@@ -153,6 +153,11 @@ def train_cnn(texts: pa.Array, labels: np.ndarray, architecture: Architecture =
     return model
 
 
+def _pick(texts: Texts, numbers: np.ndarray) -> pa.Array:
+    """Some of the texts. They are hashed as they are needed, since their table rows outweigh them."""
+    return pa.array([texts[number] for number in numbers], texts.type)
+
+
 def _filter_shapes(architecture: Architecture) -> np.ndarray:
     """For each filter, which entries of the widest window it sees."""
     n_entries = np.repeat(architecture.widths, architecture.filters_per_width) * architecture.n_dimensions
@@ -165,18 +170,16 @@ def _untrained(architecture: Architecture, random: np.random.Generator) -> TextC
     filters = random.normal(0, 0.1, shapes.shape)
     filters[:, :: architecture.n_dimensions] += architecture.n_dimensions / shapes.sum(axis=1, keepdims=True)
     parameters = (
-        np.zeros((1 << architecture.table_bits, architecture.n_dimensions)),
+        np.zeros((1 << architecture.table_bits, architecture.n_dimensions), np.float32),
         filters * shapes,
         np.zeros(len(shapes)),
         np.full(len(shapes), 2 / len(shapes)),
         np.array([-2.0]),
     )
-    return TextCnn(architecture, *(values.astype(np.float32) for values in parameters))
+    return TextCnn(architecture, *(values.astype(np.float32, copy=False) for values in parameters))
 
 
-def _guess_embeddings(
-    model: TextCnn, examples: list[np.ndarray], classes: list[np.ndarray], random: np.random.Generator
-) -> None:
+def _guess_embeddings(model: TextCnn, texts: Texts, classes: list[np.ndarray], random: np.random.Generator) -> None:
     """Start the first dimension of each row at how much it raises the odds of label 1 in a text.
 
     Max pooling passes gradients to few words of a text, and from this start they are the telling ones. One text of
@@ -184,12 +187,14 @@ def _guess_embeddings(
     the other dimensions, which lets the filters tell them apart.
     """
     prior = model.architecture.prior_texts
-    seen = np.zeros((2, len(model.embeddings)))
+    seen = np.zeros((2, len(model.embeddings)), np.float32)
     for counts, members in zip(seen, classes):
-        for number in members:
-            counts[examples[number]] += 1
+        for numbers in np.array_split(members, math.ceil(len(members) / model.architecture.batch_size)):
+            rows, starts = model.architecture.table_rows(_pick(texts, numbers))
+            for example in np.split(rows, starts[1:]):
+                counts[example] += 1
     seen[:, _PADDING_ROW] = 0
-    shares = np.array([[len(members) / len(examples)] for members in classes])
+    shares = np.array([[len(members) / len(texts)] for members in classes], np.float32)
     against, in_favour = np.log1p(np.maximum(seen - 1, 0) / (prior * shares))
     frequent = np.flatnonzero(seen.sum(axis=0) > prior)
     model.embeddings[frequent] = random.normal(0, 0.3, (len(frequent), model.embeddings.shape[1]))

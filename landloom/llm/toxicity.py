@@ -35,7 +35,7 @@ def train_classifier(
     in_turn = Window.orderBy(F.xxhash64("draw"), "text").rowsBetween(Window.unboundedPreceding, 0)
     fitting = drawn.withColumn("bytes", F.sum(size).over(in_turn)).where(F.col("bytes") <= max_sample_bytes)
     sample = fitting.select("text", "toxic").toArrow()
-    return train_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), architecture)
+    return train_cnn(sample["text"], sample["toxic"].to_numpy(), architecture)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:

@@ -29,8 +29,7 @@ def test_gradients_match_finite_differences():
     shape, rng = Architecture(table_bits=8, n_dimensions=2, filters_per_width=1, n_steps=0), np.random.default_rng(0)
     start = train_cnn(texts, labels, shape)
     model = TextCnn(shape, rng.normal(1, 1, (256, 2)), *(values.astype(float) for values in start.dense_parameters))
-    rows, starts = shape.table_rows(texts)
-    dense, touched, of_rows = model.gradients(np.split(rows, starts[1:]), labels)
+    dense, touched, of_rows = model.gradients(texts, labels)
     of_embeddings = np.zeros_like(model.embeddings)
     np.add.at(of_embeddings, touched, of_rows)
 
