@@ -55,7 +55,7 @@ class RobustEstimator:
     floors: Sequence[float]
     support: float = 0.75
     n_starts: int = 4
-    shard_rows: int = 20_000
+    shard_rows: int = 500
 
     def __post_init__(self) -> None:
         if min(self.floors) <= 0 or not 0.5 <= self.support < 1:
