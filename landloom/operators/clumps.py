@@ -1,48 +1,29 @@
 """Clumps: the pixels of one map and class that are connected through shared sides.
 
 A clump may span a continent, so none is ever gathered. Each tile labels its own *pieces* of clumps.
-Pieces that meet at a tile border are linked, and the links are resolved in ever larger blocks of
-tiles; the number of passes grows with the logarithm of the map's side and not with a clump's length.
+Pieces that meet at a tile border are linked, and :mod:`landloom.operators.links` finds what the links connect.
 A piece or clump is named by the id of its first cell, the one with the least row and then column.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.batches import Columns, Record, grouped_lists, map_records, map_records_to_columns
+from landloom.batches import Columns, Record, grouped_lists, map_records_to_columns
 from landloom.functions.classes import N_CLASSES, WATER
 from landloom.functions.geometry import CELL, hectares, id_col, id_row
+from landloom.operators.links import MAX_LINKS_PER_TASK, least_linked, resolve_links
 from landloom.operators.maps import PIXEL, classed_pixels, map_dates
 from landloom.operators.skew import Groups, per_group
 from landloom.operators.tiling import ABSENT, MAP_TILE, MAP_TILE_SCHEMA, TILE, Tiling
 from landloom.sources.storage import materialize
 
-# As many links as one task resolves for a whole map; more are first reduced block by block.
-MAX_LINKS_PER_TASK = 500_000
-
 _PIECE = ["time_start", "piece"]
 _CLUMP = ["time_start", "clump"]
-_TILES_PER_BLOCK_SIDE = 16
-# Blocks this wide exceed the globe, so only the links across the grid's two axes are left between them.
-_WIDEST_BLOCK = 1 << 24
-
-
-def least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to n - 1 and links between ``a`` and ``b``, the least node that each is connected to."""
-    root = np.arange(n)
-    while True:
-        a, b = root[a], root[b]
-        a, b = a[a != b], b[a != b]
-        if not len(a):
-            return root
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
 
 
 def label_window(window: np.ndarray) -> np.ndarray:
@@ -123,7 +104,7 @@ def find_clumps(
     sides = pieces.select(*_PIECE, F.explode("seams").alias("seam"))
     links = sides.groupBy("time_start", "seam").agg(F.min("piece").alias("a"), F.max("piece").alias("b")).drop("seam")
     crossing = pieces.where(F.size("seams") > 0).select(*_PIECE, "n_cells")
-    rooted = materialize(crossing.join(_resolve_links(links, tiling.side, max_links), _PIECE))
+    rooted = materialize(crossing.join(resolve_links(links, tiling.side, max_links), _PIECE))
     return (
         pieces.join(per_group(rooted, ["time_start", "root"], with_totals), _PIECE, "left")
         .withColumns({"clump": F.coalesce("root", "piece"), "clump_size": F.coalesce("total", "n_cells")})
@@ -131,38 +112,6 @@ def find_clumps(
     )
 
 
-def _resolve_links(links: DataFrame, side: int, max_links: int) -> DataFrame:
-    """The ``root``, or least connected piece, of every piece that occurs in a link between blocks of ``side`` cells."""
-    links, side = materialize(links), side * _TILES_PER_BLOCK_SIDE
-    if side > _WIDEST_BLOCK or links.count() <= max_links:
-        return _roots_within(links, ["time_start"])
-
-    def block(piece: str) -> Column:
-        return F.array(F.floor(id_col(piece) / side), F.floor(id_row(piece) / side))
-
-    stays_inside = block("a") == block("b")
-    inner, outer = links.where(stays_inside), links.where(~stays_inside)
-    loose_ends = outer.select("time_start", F.explode(F.array("a", "b")).alias("a")).withColumn("b", F.col("a"))
-    local = materialize(_roots_within(inner.unionByName(loose_ends), ["time_start", block("a")]))
-    for end in ("a", "b"):
-        outer = outer.join(local.withColumnRenamed("piece", end), ["time_start", end])
-        outer = outer.drop(end).withColumnRenamed("root", end)
-    wider = _resolve_links(outer.distinct(), side, max_links).toDF("time_start", "root", "wider_root")
-    merged = local.join(wider, ["time_start", "root"], "left")
-    return merged.select(*_PIECE, F.coalesce("wider_root", "root").alias("root"))
-
-
-def _roots_within(links: DataFrame, keys: list[Column | str]) -> DataFrame:
-    def solve(group: Record) -> Iterator[Record]:
-        pieces, ends = np.unique(np.append(group["a"], group["b"]), return_inverse=True)
-        yield group | {"piece": pieces, "root": pieces[least_linked(len(pieces), *ends.reshape(2, -1))]}
-
-    groups = links.groupBy(keys).agg(F.collect_list(F.struct("a", "b")).alias("links"))
-    schema = "time_start date, piece array<bigint>, root array<bigint>"
-    solved = map_records(groups.select("time_start", "links.a", "links.b"), solve, schema)
-    return solved.select("time_start", F.inline(F.arrays_zip("piece", "root")))
-
-
 def sieve(
     map_pixels: DataFrame, min_size: int = 6, tile_side: int = 256, max_links: int = MAX_LINKS_PER_TASK
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from landloom.batches import Columns, Record, grouped_lists, list_lengths
 from landloom.functions.geometry import id_col, id_row
-from landloom.operators.clumps import MAX_LINKS_PER_TASK, LabelledTile, find_clumps
+from landloom.operators.clumps import LabelledTile, find_clumps
+from landloom.operators.links import MAX_LINKS_PER_TASK
 from landloom.operators.maps import classed_pixels
 from landloom.operators.tiling import TILE, Tiling
 

@@ -7,8 +7,9 @@ from datetime import date
 from itertools import count, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from landloom.operators import clumps, distance, maps, neighbourhoods, outlines
+from landloom.operators import clumps, distance, links, maps, neighbourhoods, outlines
 from tests.compare import assert_same_rows
 from tests.rows import map_pixel, table
 
@@ -107,6 +108,29 @@ def test_distance_to_water_follows_the_shortest_walk(map_pixels, class_maps, til
     assert_same_rows(distance.distance_to_water(map_pixels, tile_side), expected)
 
 
+def test_a_walk_along_a_corridor_solves_only_the_tile_that_it_enters(spark, monkeypatch):
+    solved, rim_claims = [], distance._rim_claims
+    monkeypatch.setattr(distance, "_rim_claims", lambda *work: solved.append(work[0].count()) or rim_claims(*work))
+    corridor = table(spark, "map_pixels", [map_pixel(col, 3, 0 if col > 1 else 2) for col in range(1, 39)])
+    assert distance.distance_to_water(corridor, tile_side=8).agg(F.max("steps")).first()[0] == 37
+    assert solved == [5, 1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("max_links", [40, 3])
+def test_no_task_gathers_more_links_than_allowed(spark, monkeypatch, max_links):
+    gathered, roots_within = [], links._roots_within
+
+    def measured(rows, keys):
+        gathered.extend(group["count"] for group in rows.groupBy(keys).count().collect())
+        return roots_within(rows, keys)
+
+    monkeypatch.setattr(links, "_roots_within", measured)
+    stripes = table(spark, "map_pixels", [map_pixel(col, row, row % 2) for col, row in product(range(32), range(16))])
+    sizes = clumps.sieve(stripes, min_size=1, tile_side=2, max_links=max_links).groupBy("clump_size").count()
+    assert sizes.collect() == [(32, 512)]
+    assert max(gathered, default=0) <= max_links
+
+
 def sieved(class_maps):
     for day, cells in ((day, classed(cells)) for day, cells in class_maps.items()):
         found = list(flood_clumps(cells))
@@ -177,6 +201,13 @@ def test_polygons_cover_exactly_their_clumps(map_pixels, class_maps, settings):
         assert polygon.prediction == class_maps[polygon.time_start][polygon[1:3]]
 
 
+def test_rings_that_close_within_a_tile_are_not_joined_in_python(spark, monkeypatch):
+    monkeypatch.setattr(outlines, "_join_chains", None)
+    cells = product(range(1, 4), repeat=2)
+    pond = table(spark, "map_pixels", [map_pixel(*cell, 2 if cell == (2, 2) else 0) for cell in cells])
+    assert sorted(polygon.outline.count("(") - 1 for polygon in outlines.vectorize(pond).collect()) == [1, 2]
+
+
 def test_a_long_ranking_is_salted_without_changing_its_order(spark):
     cells = list(product(range(40), range(30)))
     ranked = maps.least_confident(table(spark, "map_pixels", [map_pixel(*cell, 1) for cell in cells]), 1100)
