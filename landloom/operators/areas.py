@@ -13,7 +13,7 @@ from landloom.functions.dates import month_start
 from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region, crosses, encloses, hectares, ring_edges
 from landloom.operators.cells import per_cell
 from landloom.operators.observations import SAMPLE_KEY
-from landloom.operators.skew import Groups
+from landloom.operators.skew import Groups, per_group
 
 # The index has at most _STRIPS_PER_EDGE + 2 entries per edge, so this many edges stay under 100 MB.
 MAX_BROADCAST_EDGES = 100_000
@@ -27,7 +27,8 @@ def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int
 
     The outlines are cut into strips of latitude. A position meets only its own strip in an equi-join
     and is tested against the few edges there, however many vertices its polygon has. The index is
-    broadcast if the counted edges allow it, and shuffled otherwise. The bounds of all areas reach the scan.
+    broadcast if the counted edges allow it, and shuffled otherwise, with a crowded strip spread over many tasks.
+    The bounds of all areas reach the scan.
     """
     edges = _area_edges(areas)
     low, high = _on_earth("edge.low_lat"), _on_earth("edge.high_lat")
@@ -41,10 +42,13 @@ def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int
         .groupBy("strip", "area_id")
         .agg(west.alias("west"), east.alias("east"), F.collect_list("edge").alias("edges"))
     )
-    index = F.broadcast(index) if n_edges <= max_broadcast_edges else index.hint("merge")
-    in_strip = F.floor(_on_earth("lat") / height) == F.col("strip")
-    inside = in_strip & F.col("lon").between(F.col("west"), F.col("east")) & _inside_strip_edges()
-    return positions.join(index, inside).drop("strip", "west", "east", "edges")
+    placed = positions.withColumn("strip", F.floor(_on_earth("lat") / height))
+    if n_edges <= max_broadcast_edges:
+        met = placed.join(F.broadcast(index), "strip")
+    else:
+        met = per_group(placed, ["strip"], lambda rows, strips: strips.join_many(rows, index))
+    inside = F.col("lon").between(F.col("west"), F.col("east")) & _inside_strip_edges()
+    return met.where(inside).drop("strip", "west", "east", "edges")
 
 
 def area_boxes(areas: DataFrame, grid: Region = EXPORT_REGION) -> DataFrame:

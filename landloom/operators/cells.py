@@ -7,8 +7,9 @@ a cell's two coordinates packed into the one number ``cell``, it never has to, a
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.functions.geometry import CELL, cell_id, id_col, id_row
+from landloom.functions.geometry import CELL, Region, cell_id, id_col, id_row
 from landloom.operators.skew import Groups, per_group
 
 
@@ -23,7 +24,26 @@ def unpack_cell(rows: DataFrame) -> DataFrame:
 
 
 def per_cell(
-    samples: DataFrame, work: Callable[[DataFrame, Groups], DataFrame], by: Sequence[str] = (), row_cost: float = 1
+    samples: DataFrame,
+    work: Callable[[DataFrame, Groups], DataFrame],
+    by: Sequence[str] = (),
+    row_cost: float = 1,
+    grid: Region | None = None,
 ) -> DataFrame:
-    """:func:`landloom.operators.skew.per_group` with the keys ``cell`` and ``by``; the result is unpacked again."""
-    return unpack_cell(per_group(pack_cell(samples), ["cell", *by], work, row_cost))
+    """:func:`landloom.operators.skew.per_group` with the keys ``cell`` and ``by``; the result is unpacked again.
+
+    ``grid`` may name the grid that gave the samples their cells from ``lon`` and ``lat``. The extra scan for the
+    hot cells then skips the ground outside the box around them.
+    """
+
+    def narrowed(rows: DataFrame, groups: Groups) -> DataFrame:
+        return work(rows.where(_box_around(groups.members, grid).contains()) if grid and groups.hot else rows, groups)
+
+    return unpack_cell(per_group(pack_cell(samples), ["cell", *by], narrowed, row_cost))
+
+
+def _box_around(cells: DataFrame, grid: Region) -> Region:
+    """The box has half a cell to spare on each side, so that rounding cannot cut off a sample."""
+    centres, step = unpack_cell(cells).withColumns(grid.centre()), grid.cell_size
+    west, south, east, north = centres.agg(F.min("lon"), F.min("lat"), F.max("lon"), F.max("lat")).first()
+    return Region(west - step, south - step, east + step, north + step)

@@ -26,7 +26,7 @@ from landloom.functions.bands import (
     reflectances,
 )
 from landloom.functions.dates import trailing_year
-from landloom.functions.geometry import CELL, CELL_SCHEMA
+from landloom.functions.geometry import CELL, CELL_SCHEMA, Region
 from landloom.operators.cells import pack_cell, per_cell
 from landloom.operators.observations import SAMPLE_KEY
 from landloom.operators.skew import Groups
@@ -38,11 +38,13 @@ def band_medians(
     bands: Mapping[str, Column],
     by: Sequence[str] = (),
     only: DataFrame | None = None,
+    grid: Region | None = None,
 ) -> DataFrame:
     """Per cell and ``by``: ``n`` distinct samples, how many meet each condition in ``counts``, and median reflectances.
 
     ``only`` may list the wanted groups, once each. Selecting those, dropping repeats and taking the
-    medians share one shuffle. Values are scaled afterwards, so only integers are shuffled.
+    medians share one shuffle. Values are scaled afterwards, so only integers are shuffled. ``grid`` may name the
+    region that the samples were selected with, which lets :func:`per_cell` read less.
     """
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
@@ -50,26 +52,28 @@ def band_medians(
         return groups.medians(groups.together(wanted), list(bands), flags=list(counts))
 
     needed = samples.select(*CELL, *by, *SAMPLE_KEY, *named(counts), *named(bands))
-    return per_cell(needed, medians, by).withColumns(reflectances(bands))
+    return per_cell(needed, medians, by, grid=grid).withColumns(reflectances(bands))
 
 
-def clear_composite(samples: DataFrame, by: Sequence[str] = (), bands: Sequence[str] = BANDS) -> DataFrame:
+def clear_composite(
+    samples: DataFrame, by: Sequence[str] = (), bands: Sequence[str] = BANDS, grid: Region | None = None
+) -> DataFrame:
     """The median composite of the cells that have a clear observation, with ``n_clear``."""
-    composite = band_medians(samples.where(is_clear()), {}, {band: F.col(band) for band in bands}, by)
+    composite = band_medians(samples.where(is_clear()), {}, {band: F.col(band) for band in bands}, by, grid=grid)
     return composite.withColumnRenamed("n", "n_clear")
 
 
-def median_composite(samples: DataFrame) -> DataFrame:
+def median_composite(samples: DataFrame, grid: Region | None = None) -> DataFrame:
     """The median composite with its vegetation index; a cell that is never clear stays, with null bands."""
     clear = is_clear()
-    composite = band_medians(samples, {"n_clear": clear}, bands_where(clear))
+    composite = band_medians(samples, {"n_clear": clear}, bands_where(clear), grid=grid)
     return composite.withColumnRenamed("n", "n_observations").withColumn("ndvi", ndvi())
 
 
-def quarterly_composites(samples: DataFrame) -> DataFrame:
+def quarterly_composites(samples: DataFrame, grid: Region | None = None) -> DataFrame:
     """A median composite for every calendar quarter."""
     dated = samples.withColumn("quarter_start", F.trunc("acquired", "quarter"))
-    return clear_composite(dated, by=["quarter_start"]).withColumn("ndvi", ndvi())
+    return clear_composite(dated, by=["quarter_start"], grid=grid).withColumn("ndvi", ndvi())
 
 
 def trailing_year_composites(samples: DataFrame, run_dates: Sequence[date]) -> DataFrame:

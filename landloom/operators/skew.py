@@ -67,6 +67,10 @@ class Groups:
         """Join a table that has at most one row per group."""
         return rows.join(per_key, self.keys, how)
 
+    def join_many(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Pair each row with all rows of its group in a table that is too large to broadcast."""
+        return rows.join(others.hint("merge"), self.keys)
+
     def slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``slice``, which cuts each ordered group into consecutive stretches that fit in a task."""
         return rows.withColumn("slice", F.lit(0))
@@ -84,7 +88,7 @@ class HotGroups(Groups):
 
     def __init__(self, members: DataFrame) -> None:
         super().__init__(members.columns)
-        self._members = members
+        self.members = members
 
     def together(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()
@@ -105,9 +109,17 @@ class HotGroups(Groups):
         return rows.join(broadcast_if_few(materialize(parts)) if by else F.broadcast(parts), keys)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        needed = per_key.join(F.broadcast(self._members), self.keys, "semi")
+        needed = per_key.join(F.broadcast(self.members), self.keys, "semi")
         return rows.join(F.broadcast(needed), self.keys, how)
 
+    def join_many(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        # A hash of all columns deals a group out in shares, and each share gets a copy of the group's other rows.
+        n_shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        needed = others.join(F.broadcast(self.members), self.keys, "semi")
+        copies = needed.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+        dealt = rows.withColumn("share", F.pmod(F.hash(*rows.columns), F.lit(n_shares)))
+        return Groups([*self.keys, "share"]).join_many(dealt, copies).drop("share")
+
     def slices(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         return rows.repartitionByRange(*self.keys, *order).withColumn("slice", F.spark_partition_id())
 

@@ -110,7 +110,7 @@ def export_imagery(
 
 def region_patches(observations: DataFrame, run_date: date, layout: ExportLayout) -> DataFrame:
     """All patches of the region's composite in the order of writing, unpadded, after two shuffles."""
-    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region))
+    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region), grid=layout.region)
     cells = _with_patch_no(composite.withColumns(float_bands()), F.lit(layout.patches_per_row), layout)
     every_patch = observations.sparkSession.range(layout.total_patches).toDF("patch_no")
     return _gather_patches(cells.unionByName(every_patch, allowMissingColumns=True), [], BANDS, layout)
@@ -166,8 +166,8 @@ def export_areas(
 def composite_tiles(samples: DataFrame, layout: ExportLayout) -> DataFrame:
     """The observed patches in the order of writing: lists of the occupied positions, their ``n_clear`` and bands."""
     clear = is_clear()
-    composite = band_medians(samples, {"n_clear": clear}, bands_where(clear)).withColumns(float_bands())
-    cells = _with_patch_no(composite, F.lit(layout.patches_per_row), layout)
+    composite = band_medians(samples, {"n_clear": clear}, bands_where(clear), grid=layout.region)
+    cells = _with_patch_no(composite.withColumns(float_bands()), F.lit(layout.patches_per_row), layout)
     return _gather_patches(cells, [], ("n_clear", *BANDS), layout, per_patch=TILE)
 
 
@@ -250,7 +250,7 @@ def describe_export(index: DataFrame) -> DataFrame:
 def export_patch_table(observations: DataFrame, run_date: date, output: str, layout: ExportLayout) -> DataFrame:
     """Store the composite's padded patches as ``output/run_date=DATE``, with the grid in ``_layout.json``."""
     output = qualified(observations.sparkSession, output)
-    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region))
+    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region), grid=layout.region)
     patches = write_table(pack_patches(composite, layout.patch_side), output, f"run_date={run_date}")
     write_json(f"{output}/run_date={run_date}/_layout.json", layout.sidecar())
     return patches

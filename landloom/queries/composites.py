@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.functions.dates import Period, trailing_year
+from landloom.functions.geometry import EXPORT_REGION
 from landloom.operators import composites, scoring, series
 from landloom.plans.refresh import StoredComposite
 from landloom.queries import sql_terms as t
@@ -15,7 +16,7 @@ _NEWEST_FIRST = "acquired DESC, scene_id DESC, lon, lat"
 
 def median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's cloud-masked median composite, with its vegetation index and observation counts."""
-    return composites.median_composite(samples(spark, data_dir, RUN_YEAR))
+    return composites.median_composite(samples(spark, data_dir, RUN_YEAR), EXPORT_REGION)
 
 
 MEDIAN_COMPOSITE_SQL = f"""
@@ -32,7 +33,7 @@ def approx_median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a median composite for every calendar quarter."""
-    quarters = clustered(composites.quarterly_composites(samples(spark, data_dir)), "quarter_start")
+    quarters = clustered(composites.quarterly_composites(samples(spark, data_dir), EXPORT_REGION), "quarter_start")
     return write_table(quarters, new_folder(spark, "seasons"), "composites", ["quarter_start"])
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.functions.dates import ALL_DATES, Period, trailing_year
+from landloom.functions.geometry import EXPORT_REGION
 from landloom.model import DenseModel, stored_model
 from landloom.operators.composites import clear_composite
 from landloom.operators.observations import select_samples
@@ -22,7 +23,7 @@ def samples(spark: SparkSession, data_dir: str, period: Period = ALL_DATES) -> D
 
 def yearly_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median composite of the clear observations of the run's year."""
-    return clear_composite(samples(spark, data_dir, RUN_YEAR))
+    return clear_composite(samples(spark, data_dir, RUN_YEAR), grid=EXPORT_REGION)
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:

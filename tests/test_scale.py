@@ -7,14 +7,18 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from landloom.functions.geometry import EXPORT_REGION
 from landloom.operators import areas, scoring, skew
+from landloom.operators.composites import median_composite
 from landloom.operators.maps import overview_pyramid
+from landloom.operators.observations import select_samples
 from landloom.operators.skew import per_group, skew_join
 from landloom.plans import export, score
 from landloom.queries import composites, imagery, maps, patches, scores
 from landloom.queries.inputs import RUN_DATE, deployed_model
 from landloom.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.rows import table
 
 
 def plan_of(rows, mode="simple"):
@@ -121,6 +125,26 @@ def test_too_many_edges_are_shuffled_instead_of_broadcast_with_the_same_result(s
     assert_same_rows(shuffled, broadcast)
 
 
+@pytest.mark.usefixtures("hot_groups")
+def test_a_crowded_strip_of_a_shuffled_area_join_is_shared_among_tasks(spark):
+    square = [{"lon": lon, "lat": lat} for lon, lat in [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)]]
+    polygons = table(spark, "export_areas", [{"area_id": n, "area_name": None, "rings": [square]} for n in (1, 2)])
+    lat = F.when(F.col("id") < 1000, 0.5).otherwise(0.1)
+    positions = spark.range(1003).withColumns({"lon": F.lit(0.5), "lat": lat})
+    joined = areas.join_areas(positions, polygons, max_broadcast_edges=0)
+    assert_same_rows(joined.select("id", "area_id"), [(n, area) for n in range(1003) for area in (1, 2)])
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1600
+
+
+@pytest.mark.usefixtures("hot_groups")
+def test_the_scan_for_hot_cells_is_narrowed_to_their_box(spark, sample_dir):
+    samples = select_samples(read_table(spark, sample_dir, "observations"))
+    whole, narrowed = median_composite(samples), median_composite(samples, EXPORT_REGION)
+    pushed = re.findall("PushedFilters: (.*)", plan_of(narrowed, "formatted"))
+    assert [filters.count("GreaterThanOrEqual(lon,") for filters in pushed] == [1, 2]
+    assert_same_rows(narrowed, whole)
+
+
 @pytest.mark.usefixtures("hot_groups")
 def test_a_hot_group_is_shared_among_tasks(lopsided):
     def tasks(rows, groups):
