@@ -3,14 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.llm.expressions import NON_SPACE, SPACE, boxed, unboxed, word_count
 from landloom.llm.scans import range_blocks, with_prefix_sums
 from landloom.llm.tables import broadcast_if_small, once_per_key, stored
 
-_ORDER = ("unnamed", "source", "draw", "doc_id")
+_BY_NAME = ("unnamed", "source")
+_ORDER = (*_BY_NAME, "draw", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Recipe:
     def weight(self, source: Column, rank: Column) -> Column:
         """The weight of a source, given its place, from 0, among all sources."""
         if not isinstance(self.weights, Mapping):
-            return F.get(F.lit([float(weight) for weight in self.weights]), rank % len(self.weights))
+            return F.get(F.lit([float(weight) for weight in self.weights]), (rank % len(self.weights)).cast("int"))
         named = (F.when(source.eqNullSafe(name), float(weight)) for name, weight in self.weights.items())
         return F.coalesce(*named, F.lit(0.0))
 
@@ -57,7 +58,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     sized = stored(docs.select("doc_id", "source", recipe.draw(), word_count(F.col("text")).alias("size")))
     sized = sized.withColumn("unnamed", F.isnull("source"))
-    budgets = stored(_budgets(sized.groupBy("unnamed", "source").agg(F.sum("size").alias("source_size")), recipe))
+    budgets = _budgets(sized.groupBy(*_BY_NAME).agg(F.sum("size").alias("source_size")), recipe)
 
     # The sum runs through all sources, so a large source spans many blocks; the earlier sources' words come off again.
     summed = with_prefix_sums(range_blocks(sized, _ORDER), _ORDER, words_so_far=F.col("size"))
@@ -91,22 +92,35 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _budgets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Fill the sources up to a common number of words per unit of weight, or each to its limit if that comes first.
 
-    Sources reach their limits in the order of limit over weight. Supposing that the first so many do gives a level
-    for the rest that is never too high, and is right for one number, so the true level is the highest of these.
-    These windows see one row per source.
+    No task sees all sources, so there may be as many as there are web sites.
     """
-    everything, by_name = Window.partitionBy(), Window.orderBy("unnamed", "source")
     size, weight = F.col("source_size"), F.col("weight")
-    weighted = sources.withColumns(
-        {
-            "weight": recipe.weight(F.col("source"), F.row_number().over(by_name) - 1),
-            "words_before": F.sum(size).over(by_name) - size,
-        }
+    ranked = with_prefix_sums(range_blocks(sources, _BY_NAME), _BY_NAME, place=F.lit(1), words_so_far=size)
+    weighted = stored(
+        ranked.select(
+            F.col("source").alias("name"),
+            size,
+            (F.col("words_so_far") - size).alias("words_before"),
+            recipe.weight(F.col("source"), F.col("place") - 1).alias("weight"),
+        )
     )
-    limit = F.when(weight > 0, size * float(recipe.max_epochs)).otherwise(0.0)
-    by_limit = Window.orderBy(F.try_divide(limit, weight).desc(), "unnamed", "source")
-    spent = F.sum(limit).over(everything) - F.sum(limit).over(by_limit)
-    level = F.try_divide(F.sum(size).over(everything) * float(recipe.volume) - spent, F.sum(weight).over(by_limit))
-    target = F.least(limit, weight * F.max("level").over(everything))
-    levelled = weighted.withColumn("level", level)
-    return levelled.select(F.col("source").alias("name"), size, "words_before", target.alias("target"))
+    target = F.least(size * float(recipe.max_epochs), weight * _words_per_weight(weighted, recipe))
+    return weighted.withColumn("target", target).drop("weight")
+
+
+def _words_per_weight(sources: DataFrame, recipe: Recipe) -> float:
+    """Share out what the sources at their limits leave, until that brings no further source to its limit."""
+    size, weight = F.col("source_size"), F.col("weight")
+    level = 0.0
+    while True:
+        full = (weight > 0) & (size * float(recipe.max_epochs) <= weight * level)
+        # Decimals add up alike in any order.
+        n_words, n_full_words, open_weight = sources.agg(
+            F.sum(size), F.sum(F.when(full, size).otherwise(0)), F.sum(F.when(~full, weight.cast("decimal(38, 18)")))
+        ).first()
+        if not open_weight:
+            return level
+        raised = (n_words * recipe.volume - n_full_words * recipe.max_epochs) / float(open_weight)
+        if raised <= level:
+            return level
+        level = raised

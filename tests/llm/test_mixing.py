@@ -76,6 +76,13 @@ def test_named_weights_leave_out_other_sources_and_stop_at_the_last_epoch(spark)
     assert dict(plan.select("source", "taken").collect()) == {"a": 30, "b": 0, None: 30}
 
 
+def test_thousands_of_sources_of_very_different_sizes_get_their_targets(spark):
+    rng = random.Random(1)
+    sizes = Counter({f"site{n}": min(int(rng.paretovariate(1)), 2000) for n in range(3000)})
+    docs = documents(spark, [(n, "w " * size, "en", source) for n, (source, size) in enumerate(sizes.items())])
+    assert dict(plan_mix(docs, RECIPE).select("source", "target").collect()) == pytest.approx(reshared_targets(sizes))
+
+
 def test_the_sample_reaches_its_targets(spark, sample_dir):
     sizes = totals((row["source"], len(words_of(row["text"]))) for row in sample_rows(sample_dir, "documents"))
     taken = totals(source_mix(spark, sample_dir).select("source", "taken").collect())
