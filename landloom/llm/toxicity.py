@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.llm.tables import broadcast_if_small, stored
+from landloom.llm.tables import broadcast_if_small, scratch_tables, stored
 from landloom.llm.tasks import map_texts
 from landloom.llm.text_cnn import Architecture, TextCnn, train_cnn
 from landloom.workers import once_per_worker
@@ -25,16 +25,19 @@ def train_classifier(
 
     It learns from a bounded sample, drawn by a hash of the id: at most ``max_clean`` clean and ``max_toxic`` toxic
     documents, and of those as many as fit into ``max_sample_bytes``. Null labels are ignored, and a document with
-    several labels is toxic if one says so.
+    several labels is toxic if one says so. Rows that share an id count once, with the greatest of their texts.
     """
     known = _known(labels).withColumn("draw", F.xxhash64("doc_id", F.lit(architecture.seed)))
     clean, toxic = (known.where(f"toxic = {y}").orderBy("draw").limit(n) for y, n in enumerate((max_clean, max_toxic)))
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     texts = docs.select("doc_id", "text").where(size <= max_sample_bytes)
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-    in_turn = Window.orderBy(F.xxhash64("draw"), "text").rowsBetween(Window.unboundedPreceding, 0)
-    fitting = drawn.withColumn("bytes", F.sum(size).over(in_turn)).where(F.col("bytes") <= max_sample_bytes)
-    sample = fitting.select("text", "toxic").toArrow()
+    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id").withColumn("turn", F.xxhash64("draw"))
+    with scratch_tables(docs.sparkSession) as store:
+        drawn = store(drawn.groupBy("turn", "toxic").agg(F.max("text").alias("text")).withColumn("size", size))
+        # Only the sizes of the drawn documents meet in one task.
+        running = drawn.select("turn", F.sum("size").over(Window.orderBy("turn")).alias("bytes"))
+        last_turn = running.where(F.col("bytes") <= max_sample_bytes).agg(F.max("turn")).first()[0]
+        sample = drawn.where(F.col("turn") <= last_turn).orderBy("turn").select("text", "toxic").toArrow()
     return train_cnn(sample["text"], sample["toxic"].to_numpy(), architecture)
 
 

@@ -78,7 +78,7 @@ def test_thresholds_follow_the_labels_of_each_language(spark):
 
 def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train_cnn", lambda texts, labels, _: labels.tolist())
-    docs = documents(spark, [(n, "ten bytes.") for n in range(100)])
+    docs = documents(spark, [(n, text) for n in range(100) for text in ("ten bytes.", "ten bytes.", "", None)])
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(100)])
     assert sorted(train_classifier(docs, labels, max_clean=3, max_toxic=2)) == [0, 0, 0, 1, 1]
     assert len(train_classifier(docs, labels, max_sample_bytes=79)) == 7
