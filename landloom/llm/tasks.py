@@ -42,6 +42,12 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return as_numpy(lists.flatten()).reshape(len(lists), -1)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; otherwise a worker keeps the peak of each allocator for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
@@ -52,6 +58,7 @@ def map_partitions(
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
+        release_memory()
 
     return rows.mapInArrow(convert, schema)
 

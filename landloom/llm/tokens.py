@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from landloom.batches import as_numpy
-from landloom.llm.tasks import Columns, map_partitions, places_within, text_slices
+from landloom.llm.tasks import Columns, map_partitions, places_within, release_memory, text_slices
 from landloom.llm.words import utf8
 from landloom.sources.storage import read_bytes
 from landloom.workers import once_per_worker
@@ -46,6 +46,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in (part for batch in batches for part in text_slices(batch, _SLICE_BYTES)):
             ids, bounds = encoder().encode(utf8(part["text"]))
+            release_memory()
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             n_pieces = -(-sizes // capacity)
             owners, numbers = np.repeat(np.arange(len(sizes)), n_pieces), places_within(n_pieces)
