@@ -21,22 +21,19 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
     The smallest node of a component gets no row. In each pass a node with several roots hooks them to the lowest, all
     links skip to their root's root, which halves long paths, and every task contracts the links that it then holds.
-    The passes end when nothing is left to hook or skip. The links should come contracted, as by :func:`star_links`.
+    The passes end when nothing is left to hook or skip. No node's links are gathered: they meet in partial aggregates
+    and in joins of stored tables, which Spark splits at a hub.
     """
-    ends = {"node": F.greatest("node", "root"), "root": F.least("node", "root")}
-    links = links.where(F.col("node") != F.col("root")).withColumns(ends)
+    node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
+    links = links.where(node != root).select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
     while True:
-        nodes = store(links.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
-        lowest, others = F.col("roots")[0], F.slice("roots", 2, F.size("roots"))
-        hooked = nodes.select(
-            F.explode(F.array_append(others, F.col("node"))).alias("node"),
-            lowest.alias("root"),
-            (F.size("roots") > 1).alias("forked"),
-        )
-        joined = hooked.join(nodes.select(F.col("node").alias("root"), lowest.alias("above")), "root", "left")
+        links = store(links.distinct())
+        nodes = store(links.groupBy("node").agg(F.min(root).alias("lowest"), (F.count("*") > 1).alias("forked")))
+        forks = links.join(nodes.where("forked"), "node").where(root != lowest).select(root, lowest, "forked")
+        joined = nodes.union(forks).join(nodes.select(node.alias("lowest"), lowest.alias("above")), "lowest", "left")
         if joined.where(F.col("forked") | F.isnotnull("above")).isEmpty():
-            return nodes.select("node", lowest.alias("root"))
-        links = map_partitions(joined.select("node", F.coalesce("above", "root")), _contract, LINK_SCHEMA)
+            return links
+        links = map_partitions(joined.select(node, F.coalesce("above", lowest)), _contract, LINK_SCHEMA)
 
 
 def lowest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

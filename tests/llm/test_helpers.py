@@ -59,7 +59,9 @@ def test_words_get_equal_hashes_only_if_equal(texts):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_components_of_a_long_path_a_hub_and_random_links(spark):
+def test_components_of_a_long_path_a_hub_and_random_links(spark, monkeypatch):
+    for gathering in ("collect_list", "collect_set"):
+        monkeypatch.setattr(F, gathering, lambda _: pytest.fail("the links of a hub would become one row"))
     rng = random.Random(1)
     links = [*itertools.pairwise(rng.sample(range(-300, 300), 600)), *((1999, n) for n in range(1000, 1500))]
     links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(220)] + [(5000, 5000)]
