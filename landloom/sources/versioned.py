@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landloom.functions.geometry import CELL_SCHEMA, grid_block
@@ -67,15 +66,6 @@ class VersionedTable:
 
         return self.merge(rows, overlay, replaced)
 
-    def merge_greatest(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Keep per key the greatest value ever seen of each other column, which repeats cannot change."""
-        maxima = [F.max(name).alias(name) for name in self.schema.names if name not in keys]
-
-        def greatest(candidates: DataFrame) -> DataFrame:
-            return candidates.groupBy(*keys).agg(*maxima)
-
-        return self.merge(greatest(rows), lambda old, new: greatest(old.unionByName(new)))
-
     def superseded(self) -> list[str]:
         """Folders that hold no current rows. A retention job may drop them while nothing uses the table."""
         versions = self.versions()

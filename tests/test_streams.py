@@ -107,7 +107,7 @@ def test_run_readiness(spark, odd_dir, tmp_path, feed):
 
 
 @pytest.mark.parametrize(
-    "kind", [LatestLandCover, IngestMonitor, MonthlyComposites, VegetationLossAlerts, PatchAssembler]
+    "kind", [LatestLandCover, IngestMonitor, MonthlyComposites, VegetationLossAlerts, PatchAssembler, RunTracker]
 )
 def test_one_row_after_a_large_batch_reads_and_writes_little(spark, tmp_path, monkeypatch, kind):
     job, run, name = kind(spark, f"{tmp_path}/job"), "store://bucket/2024-01-01", "observations"
@@ -119,6 +119,9 @@ def test_one_row_after_a_large_batch_reads_and_writes_little(spark, tmp_path, mo
     if kind is PatchAssembler:
         name, arguments = "pixel_scores", [table(spark, "run_files", [sidecar(run, 2, 1, 200)])]
         rows = [pixel_score(run, f"0,{patch},{idx}") for patch in range(200) for idx in range(4)]
+    if kind is RunTracker:
+        name, other = "run_files", sidecar("store://bucket/2024-01-02", 2, 1, 200)
+        rows = [other | {"path": f"{run}/download/image_{n}.tfrecord.gz", "body": None} for n in range(200)] + [other]
 
     def deliver(batch):
         inbox = write_tables(tmp_path / "inbox", **{name: batch})
