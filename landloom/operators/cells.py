@@ -4,14 +4,24 @@ Spark sorts by the first eight bytes of the first key and compares whole rows on
 a cell's two coordinates packed into the one number ``cell``, it never has to, and the rows are narrower.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.functions.arithmetic import any_of
 from landloom.functions.geometry import CELL, Region, cell_id, id_col, id_row
 from landloom.operators.skew import Groups, per_group
 
+_MOST_BOXES = 16
+
+
+def with_cells(rows: DataFrame, grid: Region) -> DataFrame:
+    """Add the cell of each row's ``lon`` and ``lat``. The metadata of ``grid_col`` tells :func:`per_cell` the grid."""
+    corner_and_step = [float(value) for value in (grid.west, grid.north, grid.cell_size)]
+    return rows.withColumns(grid.cell()).withMetadata("grid_col", {"grid": corner_and_step})
+
 
 def pack_cell(rows: DataFrame) -> DataFrame:
     """Replace ``grid_col`` and ``grid_row`` by ``cell``."""
@@ -24,26 +34,32 @@ def unpack_cell(rows: DataFrame) -> DataFrame:
 
 
 def per_cell(
-    samples: DataFrame,
-    work: Callable[[DataFrame, Groups], DataFrame],
-    by: Sequence[str] = (),
-    row_cost: float = 1,
-    grid: Region | None = None,
+    samples: DataFrame, work: Callable[[DataFrame, Groups], DataFrame], by: Sequence[str] = (), row_cost: float = 1
 ) -> DataFrame:
     """:func:`landloom.operators.skew.per_group` with the keys ``cell`` and ``by``; the result is unpacked again.
 
-    ``grid`` may name the grid that gave the samples their cells from ``lon`` and ``lat``. The extra scan for the
-    hot cells then skips the ground outside the box around them.
+    If the samples got their cells from :func:`with_cells` and still have their positions, the extra scan for the hot
+    cells skips the ground outside a few boxes around them.
     """
+    grid = {"lon", "lat"} <= set(samples.columns) and samples.schema["grid_col"].metadata.get("grid")
 
     def narrowed(rows: DataFrame, groups: Groups) -> DataFrame:
-        return work(rows.where(_box_around(groups.members, grid).contains()) if grid and groups.hot else rows, groups)
+        if grid and groups.hot:
+            rows = rows.where(any_of(box.contains() for box in _boxes_around(groups.members, *grid)))
+        return work(rows, groups)
 
     return unpack_cell(per_group(pack_cell(samples), ["cell", *by], narrowed, row_cost))
 
 
-def _box_around(cells: DataFrame, grid: Region) -> Region:
-    """The box has half a cell to spare on each side, so that rounding cannot cut off a sample."""
-    centres, step = unpack_cell(cells).withColumns(grid.centre()), grid.cell_size
-    west, south, east, north = centres.agg(F.min("lon"), F.min("lat"), F.max("lon"), F.max("lat")).first()
-    return Region(west - step, south - step, east + step, north + step)
+def _boxes_around(hot_groups: DataFrame, west: float, north: float, step: float) -> Iterator[Region]:
+    """Join the hot cells, whose number is bounded, in ever larger squares until few are left, and box each square's.
+
+    A box has half a cell to spare on each side, so that rounding cannot cut off a sample.
+    """
+    cells = squares = np.array(unpack_cell(hot_groups).select(*CELL).collect())
+    while len(occupied := np.unique(squares, axis=0)) > _MOST_BOXES:
+        squares = squares // 4
+    centres = (west, north) + (cells + 0.5) * (step, -step)
+    for square in occupied:
+        own = centres[(squares == square).all(axis=1)]
+        yield Region(*(own.min(axis=0) - step).tolist(), *(own.max(axis=0) + step).tolist())

@@ -18,7 +18,7 @@ from landloom.functions.bands import (
 )
 from landloom.functions.dates import ALL_DATES, Period, utc_day
 from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region
-from landloom.operators.cells import per_cell
+from landloom.operators.cells import per_cell, with_cells
 from landloom.operators.skew import Groups, skew_join
 from landloom.operators.tiling import TILE, Tiling
 
@@ -36,7 +36,7 @@ _NINE_CELLS, _THEIR_MIDDLE = 0x070707, 9
 
 def select_samples(observations: DataFrame, period: Period = ALL_DATES, region: Region = EXPORT_REGION) -> DataFrame:
     """The observations of a period inside a region, each with its grid cell. Repeats are still in."""
-    return observations.where(period.contains() & region.contains()).withColumns(region.cell())
+    return with_cells(observations.where(period.contains() & region.contains()), region)
 
 
 def mask_and_scale(observations: DataFrame, period: Period) -> DataFrame:
@@ -56,7 +56,7 @@ def snap_to_grid(observations: DataFrame, region: Region = EXPORT_REGION) -> Dat
     def nearest(samples: DataFrame, groups: Groups) -> DataFrame:
         return groups.distinct(samples).groupBy(groups.keys).agg(*named(figures))
 
-    on_grid = observations.where(EARTH.contains()).withColumns(region.cell())
+    on_grid = with_cells(observations.where(EARTH.contains()), region)
     snapped = per_cell(on_grid.select("scene_id", *CELL, *values, distance.alias("distance")), nearest, by=["scene_id"])
     return snapped.select("scene_id", *CELL, "n_samples", "chosen.*").drop("distance")
 

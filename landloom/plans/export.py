@@ -18,6 +18,7 @@ from landloom.functions.bands import BANDS, bands_where, float_bands, is_clear
 from landloom.functions.dates import trailing_year
 from landloom.functions.geometry import CELL, EXPORT_REGION, Region
 from landloom.operators.areas import area_boxes, join_areas
+from landloom.operators.cells import with_cells
 from landloom.operators.composites import band_medians, clear_composite
 from landloom.operators.observations import select_samples
 from landloom.operators.patches import dense_list, pack_patches
@@ -110,7 +111,7 @@ def export_imagery(
 
 def region_patches(observations: DataFrame, run_date: date, layout: ExportLayout) -> DataFrame:
     """All patches of the region's composite in the order of writing, unpadded, after two shuffles."""
-    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region), grid=layout.region)
+    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region))
     cells = _with_patch_no(composite.withColumns(float_bands()), F.lit(layout.patches_per_row), layout)
     every_patch = observations.sparkSession.range(layout.total_patches).toDF("patch_no")
     return _gather_patches(cells.unionByName(every_patch, allowMissingColumns=True), [], BANDS, layout)
@@ -130,7 +131,7 @@ def export_areas(
     append_report(boxes.where(~fits).select("area_id", F.lit("too_large").alias("reason")), output, "refused_areas")
 
     clear = observations.where(trailing_year(run_date).contains() & is_clear())
-    samples = join_areas(clear, areas.join(boxes.where(fits), "area_id", "semi")).withColumns(grid.cell())
+    samples = with_cells(join_areas(clear, areas.join(boxes.where(fits), "area_id", "semi")), grid)
     composite = materialize(clear_composite(samples, by=["area_id"]).withColumns(float_bands()))
     per_row = F.ceil(F.col("width") / side)
     counts = {"per_row": per_row, "n_patches": per_row * F.ceil(F.col("height") / side)}
@@ -166,7 +167,7 @@ def export_areas(
 def composite_tiles(samples: DataFrame, layout: ExportLayout) -> DataFrame:
     """The observed patches in the order of writing: lists of the occupied positions, their ``n_clear`` and bands."""
     clear = is_clear()
-    composite = band_medians(samples, {"n_clear": clear}, bands_where(clear), grid=layout.region)
+    composite = band_medians(samples, {"n_clear": clear}, bands_where(clear))
     cells = _with_patch_no(composite.withColumns(float_bands()), F.lit(layout.patches_per_row), layout)
     return _gather_patches(cells, [], ("n_clear", *BANDS), layout, per_patch=TILE)
 
@@ -250,7 +251,7 @@ def describe_export(index: DataFrame) -> DataFrame:
 def export_patch_table(observations: DataFrame, run_date: date, output: str, layout: ExportLayout) -> DataFrame:
     """Store the composite's padded patches as ``output/run_date=DATE``, with the grid in ``_layout.json``."""
     output = qualified(observations.sparkSession, output)
-    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region), grid=layout.region)
+    composite = clear_composite(select_samples(observations, trailing_year(run_date), layout.region))
     patches = write_table(pack_patches(composite, layout.patch_side), output, f"run_date={run_date}")
     write_json(f"{output}/run_date={run_date}/_layout.json", layout.sidecar())
     return patches

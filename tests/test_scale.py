@@ -7,14 +7,13 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import EXPORT_REGION
-from landloom.operators import areas, scoring, skew
+from landloom.operators import areas, cells, scoring, skew
 from landloom.operators.composites import median_composite
 from landloom.operators.maps import overview_pyramid
 from landloom.operators.observations import select_samples
 from landloom.operators.skew import per_group, skew_join
 from landloom.plans import export, score
-from landloom.queries import composites, imagery, maps, patches, scores
+from landloom.queries import composites, imagery, maps, models, patches, scores
 from landloom.queries.inputs import RUN_DATE, deployed_model
 from landloom.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -27,6 +26,12 @@ def plan_of(rows, mode="simple"):
     return output.getvalue()
 
 
+def pushed_boxes(rows):
+    """For each scan, how many boxes of longitudes reach it."""
+    pushed = re.findall("PushedFilters: (.*)", plan_of(rows, "formatted"))
+    return [filters.count("GreaterThanOrEqual(lon,") for filters in pushed]
+
+
 @pytest.fixture
 def lopsided(spark):
     """3000 rows, of which a third have key 0 and the others a key of their own."""
@@ -139,12 +144,36 @@ def test_a_crowded_strip_of_a_shuffled_area_join_is_shared_among_tasks(spark):
 @pytest.mark.usefixtures("hot_groups")
 def test_the_scan_for_hot_cells_is_narrowed_to_their_box(spark, sample_dir):
     samples = select_samples(read_table(spark, sample_dir, "observations"))
-    whole, narrowed = median_composite(samples), median_composite(samples, EXPORT_REGION)
-    pushed = re.findall("PushedFilters: (.*)", plan_of(narrowed, "formatted"))
-    assert [filters.count("GreaterThanOrEqual(lon,") for filters in pushed] == [1, 2]
+    whole, narrowed = median_composite(samples.withMetadata("grid_col", {})), median_composite(samples)
+    (ordinary, hot), unnarrowed = pushed_boxes(narrowed), pushed_boxes(whole)
+    assert ordinary == 1 < hot and unnarrowed == [1, 1]
     assert_same_rows(narrowed, whole)
 
 
+@pytest.mark.usefixtures("hot_groups")
+@pytest.mark.parametrize(
+    "query",
+    [
+        composites.gap_filled_composite,
+        composites.monthly_ndvi_series,
+        composites.fit_ndvi_seasons,
+        imagery.find_missed_clouds,
+        models.sample_composite_at_points,
+    ],
+)
+def test_other_work_on_hot_cells_is_narrowed_too(spark, sample_dir, query):
+    assert max(pushed_boxes(query(spark, sample_dir))) > 1
+
+
+def test_hot_sites_far_apart_get_boxes_of_their_own(spark):
+    hot = [(site + col, row - site) for site in (-5000, 0, 9000) for col in range(-3, 4) for row in range(-3, 4)]
+    packed = cells.pack_cell(spark.createDataFrame(hot, "grid_col bigint, grid_row bigint"))
+    boxes = list(cells._boxes_around(packed, west=0.0, north=0.0, step=1.0))
+    assert 3 <= len(boxes) <= 16 and all(box.east - box.west <= 8 and box.north - box.south <= 8 for box in boxes)
+    for col, row in hot:
+        assert any(box.west < col < box.east - 1 and box.south + 1 < -row < box.north for box in boxes)
+
+
 @pytest.mark.usefixtures("hot_groups")
 def test_a_hot_group_is_shared_among_tasks(lopsided):
     def tasks(rows, groups):
