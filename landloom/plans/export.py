@@ -224,14 +224,19 @@ def _open_export(folder: str) -> None:
 
 
 def _close_export(folder: str, sidecar: dict[str, Any] | None, shards: Container[int]) -> None:
-    """Withdraw the other shards of earlier exports, finished or not, and then mark this one as complete."""
+    """The sidecar comes last and marks the export as complete."""
+    withdraw_other_shards(folder, shards)
+    if sidecar:
+        write_json(f"{folder}/{SIDECAR_NAME}", sidecar)
+
+
+def withdraw_other_shards(folder: str, shards: Container[int]) -> None:
+    """Withdraw the numbered input shards that earlier jobs, finished or not, left in a folder beside these."""
     for entry in children(folder):
         key = entry.base_name.removeprefix(paths.INPUT_PREFIX).removesuffix(paths.INPUT_SUFFIX)
         is_shard = key.isdecimal() and entry.base_name == f"{paths.INPUT_PREFIX}{key}{paths.INPUT_SUFFIX}"
         if is_shard and entry.size and int(key) not in shards:
             withdraw(f"{folder}/{entry.base_name}")
-    if sidecar:
-        write_json(f"{folder}/{SIDECAR_NAME}", sidecar)
 
 
 def describe_export(index: DataFrame) -> DataFrame:

@@ -7,19 +7,21 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landloom.batches import Record
+from landloom.batches import Record, map_records
 from landloom.functions import paths
 from landloom.operators.patches import PATCH_KEY, PATCH_KEY_SCHEMA, distinct_patches, keep_sound, rejected_patches
 from landloom.operators.pixel_scores import assemble_patches, key_piece
 from landloom.operators.resharding import assign_shards
 from landloom.operators.scoring import PREDICTED
 from landloom.operators.skew import Groups, broadcast_if_few, per_group
+from landloom.plans.export import withdraw_other_shards
 from landloom.sources.examples import BAND_FEATURES, PREDICTION_FEATURES, decode_patch
 from landloom.sources.files import location_under
 from landloom.sources.record_files import describe_payload, read_indexed
 from landloom.sources.record_writer import write_examples, write_examples_in_parts
-from landloom.sources.storage import materialize
+from landloom.sources.storage import materialize, withdraw
 from landloom.sources.tables import write_table
 
 # By these weights a file counts as hot from a few thousand full-size patches on, which is some gigabytes.
@@ -27,8 +29,11 @@ _PATCH_COST, _PIXEL_COST = 100, 0.001
 
 
 def write_patch_records(patches: DataFrame, output: str) -> DataFrame:
-    """Write the sound patches of each path as one gzip file below ``output``, and the others to its quarantine."""
-    write_table(rejected_patches(patches), output, "quarantine")
+    """Write the sound patches of each path as one gzip file below ``output``, and the others to its quarantine.
+
+    The earlier file of a path that has no sound patch any more is withdrawn.
+    """
+    rejected = write_table(rejected_patches(patches), output, "quarantine")
     location = location_under(patches.sparkSession, output, gzip=True)
 
     def write(rows: DataFrame, groups: Groups) -> DataFrame:
@@ -36,7 +41,14 @@ def write_patch_records(patches: DataFrame, output: str) -> DataFrame:
         located = keep_sound(distinct_patches(rows)).drop("n_copies").withColumn("location", location)
         return writer(located, BAND_FEATURES, ["end_offset"], compress=True)
 
-    return per_group(patches, ["path"], write, _PATCH_COST)
+    def withdraw_file(file: Record) -> Iterator[Record]:
+        withdraw(file["location"])
+        yield file
+
+    index = per_group(patches, ["path"], write, _PATCH_COST)
+    spoilt = rejected.select("path").distinct().join(index.where(F.col("record_no") == 0), "path", "anti")
+    map_records(spoilt.select(location.alias("location")), withdraw_file, "location string").count()
+    return index
 
 
 def describe_patch_records(index: DataFrame) -> DataFrame:
@@ -47,7 +59,15 @@ def describe_patch_records(index: DataFrame) -> DataFrame:
 
 
 def reshard(patches: DataFrame, limit_bytes: int, output: str) -> DataFrame:
-    """Write each run's patches, in their old order, as new input shards of at most ``limit_bytes`` of pixels."""
+    """Write each run's patches, in their old order, as new input shards of at most ``limit_bytes`` of pixels.
+
+    Further shards that an earlier division of a run left below ``output`` are withdrawn.
+    """
+
+    def close_run(run: Record) -> Iterator[Record]:
+        withdraw_other_shards(run["location"].rpartition("/")[0], range(run["n_shards"]))
+        yield run
+
     located = (
         distinct_patches(patches)
         .drop("n_copies")
@@ -55,7 +75,11 @@ def reshard(patches: DataFrame, limit_bytes: int, output: str) -> DataFrame:
         .withColumn("new_path", paths.input_shard_path("new_shard"))
         .withColumn("location", location_under(patches.sparkSession, output, "new_path"))
     )
-    return write_examples(located, BAND_FEATURES, ["patch_no"], compress=True)
+    index = write_examples(located, BAND_FEATURES, ["patch_no"], compress=True)
+    n_shards = F.count_if(F.col("record_no") == 0).alias("n_shards")
+    runs = index.groupBy("run_folder").agg(F.min("location").alias("location"), n_shards)
+    map_records(runs, close_run, "run_folder string").count()
+    return index
 
 
 def write_prediction_shards(scores: DataFrame, output: str) -> DataFrame:

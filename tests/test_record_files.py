@@ -194,6 +194,19 @@ def test_resharded_files_hold_the_patches_in_their_old_order(spark, uneven_patch
     assert [parse_example(payload)["B2"] for payload in written] == [blue[row[:2]] for row in expected]
 
 
+def test_resharding_into_fewer_files_leaves_no_patch_twice(spark, uneven_patches, tmp_path):
+    for limit in (240, 10**6):
+        index = rewrite.reshard(table(spark, "band_patches", uneven_patches), limit, str(tmp_path))
+        assert sum(len(list(read_payloads(file))) for file in tmp_path.rglob("*.gz")) == index.count()
+
+
+def test_a_path_without_sound_patches_keeps_no_earlier_records(spark, tmp_path):
+    patch = {"path": "store://b/2024-01-01/download/image_0.tfrecord.gz", "end_offset": 1} | PATCH
+    for version, n_records in (patch, 1), (patch | {"b2": None}, 0):
+        rewrite.write_patch_records(table(spark, "band_patches", [version]), str(tmp_path))
+        assert [len(list(read_payloads(file))) for file in tmp_path.rglob("*.gz")] == [n_records]
+
+
 def test_prediction_files_order_patches_and_pixels_as_numbers(spark, tmp_path):
     values = {"3,11557,0": (1, 0, 0), "3,9906,10": (0, 0, 1), "3,9906,2": (0, 1, 0), "3,9906,0": (NAN, 0, 0)}
     values["3,garbled"] = None
