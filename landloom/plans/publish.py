@@ -139,6 +139,7 @@ def upload_run_folders(spark: SparkSession, run_folders: str, folder: str) -> Da
     """Store the image of each run folder that matches a pattern, merge it into the maps and register it.
 
     Predictions that are older than their exported shard would land on the wrong ground, so their run is refused.
+    A run that is uploaded again leaves none of its earlier pixels on the map.
     Returns each run's ``status``, which is ``published`` or the reason why it was not.
     """
     objects, images = run_objects(list_runs(spark, run_folders)), ImageCollection(spark, folder)
@@ -149,11 +150,18 @@ def upload_run_folders(spark: SparkSession, run_folders: str, folder: str) -> Da
     refused = images.upload_files(prediction_files, objects, barred=materialize(outdated))
 
     passed = materialize(skew_join(objects, refused, ["run_folder"], "anti"))
-    dates = [row.run_date for row in passed.select("run_date").distinct().collect()]
-    map_collection(spark, folder).upsert(as_map_rows(winning_pixels(images.read(dates))), PIXEL)
+    _put_on_maps(images, materialize(passed.select("run_folder", "run_date").distinct()), map_collection(spark, folder))
     return publish_runs(passed, folder).select("run_folder", "status").union(refused)
 
 
+def _put_on_maps(images: ImageCollection, runs: DataFrame, maps: VersionedTable) -> None:
+    """Take the runs' earlier pixels off the maps of their dates, and lay the current images over the rest."""
+    dates = [row.run_date for row in runs.select("run_date").distinct().collect()]
+    current = materialize(as_map_rows(winning_pixels(images.read(dates))))
+    others = maps.read(map(str, dates)).join(broadcast_if_few(runs), "run_folder", "anti")
+    maps.replace(others.join(current, list(PIXEL), "anti").unionByName(current), map(str, dates))
+
+
 def map_collection(spark: SparkSession, folder: str) -> VersionedTable:
     """The one collection to which yearly runs, backfills, uploads and merges publish, by ``time_start``.
 
@@ -164,6 +172,8 @@ def map_collection(spark: SparkSession, folder: str) -> VersionedTable:
 
 def as_map_rows(pixels: DataFrame, region: Region = EXPORT_REGION) -> DataFrame:
     """Dated cells of a region's grid as rows of the collection: on its grid, with all its columns, without NaN."""
+    if region.cell_size != EXPORT_REGION.cell_size:
+        raise ValueError(f"the collection has cells of {EXPORT_REGION.cell_size} degrees, not {region.cell_size}")
     derived = {
         "prediction": F.coalesce(map_class(), F.lit(BARE)).cast("bigint"),
         "confidence": F.when(is_classed(), F.greatest(*PROBABILITIES)).cast("double"),

@@ -24,7 +24,7 @@ from landloom.plans.publish import Catalog, as_map_rows, map_collection
 from landloom.plans.score import REPORT_SCHEMA, ScoringReport, score_shards
 from landloom.sources.examples import PREDICTION_FEATURES, decode_patch
 from landloom.sources.record_files import PREDICTION_LISTS, read_indexed
-from landloom.sources.storage import materialize, qualified, read_json, write_json
+from landloom.sources.storage import files_stamp, materialize, qualified, read_json, write_json
 from landloom.sources.tables import read_parquet, write_table
 
 logger = logging.getLogger(__name__)
@@ -42,28 +42,29 @@ def run_year(
     """Export, score and publish the layout's region for the year before ``run_date``, and return the map.
 
     The map takes the place of any other of its date in the folder's collection, and lies on the collection's grid.
-    A stage that fails raises and so stops the later ones. Finished stages are recorded with their
-    settings: a restart skips them, and changed settings redo a stage and all that follow it.
+    A stage that fails raises and so stops the later ones. Finished stages are recorded with their settings and
+    their output, and a restart skips them. If the settings have changed, or another job has replaced that output,
+    the stage and all that follow it are done again.
     """
     spark = observations.sparkSession
     run = YearlyRun(spark, run_date, qualified(spark, output), layout)
     stages = [
-        ("export", repr(layout), lambda: run.export(observations)),
-        ("score", fingerprint(model), lambda: run.score(model)),
-        ("publish", "", run.publish),
+        ("export", repr(layout), lambda: run.export(observations), run.current_export),
+        ("score", fingerprint(model), lambda: run.score(model), run.current_predictions),
+        ("publish", "", run.publish, run.current_map),
     ]
     progress = f"{run.folder}/_stages.json"
     finished = read_json(progress) or []
-    for place, (name, settings, perform) in enumerate(stages):
+    for place, (name, settings, perform, current_output) in enumerate(stages):
         entry = {"stage": name, "settings": settings}
-        if entry in finished:
+        if entry | {"output": current_output()} in finished:
             logger.info("%s: %s is already finished", run.folder, name)
             continue
         logger.info("%s: starting %s", run.folder, name)
         finished = finished[:place]
         write_json(progress, finished)
         perform()
-        finished.append(entry)
+        finished.append(entry | {"output": current_output()})
         write_json(progress, finished)
     land_cover = map_collection(spark, output).read([run_date.isoformat()])
     return land_cover.select(*CELL, "time_start", "n_clear", "valid", *PREDICTED)
@@ -88,6 +89,18 @@ class YearlyRun:
         """The location of the run's sidecar."""
         return f"{self.folder}/{paths.INPUT_STAGE}/{SIDECAR_NAME}"
 
+    def current_export(self) -> str:
+        """Names the export that lies in the run folder by its sidecar, which every export writes anew."""
+        return files_stamp(f"{self.folder}/{paths.INPUT_STAGE}", SIDECAR_NAME)
+
+    def current_predictions(self) -> str:
+        """Names the prediction files that lie in the run folder."""
+        return files_stamp(f"{self.folder}/{paths.OUTPUT_STAGE}", paths.OUTPUT_SUFFIX)
+
+    def current_map(self) -> str | None:
+        """Names the map that the collection holds for the run date."""
+        return map_collection(self.spark, self.output).versions().get(self.run_date.isoformat())
+
     def export(self, observations: DataFrame) -> None:
         """Write the input shards, the sidecar and the coverage of each patch."""
         samples = select_samples(observations, trailing_year(self.run_date), self.layout.region)

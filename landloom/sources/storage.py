@@ -1,6 +1,7 @@
 """Shared storage: the cluster's working folder, and whole-or-nothing access to single files."""
 
 import atexit
+import hashlib
 import json
 import os
 import re
@@ -106,6 +107,12 @@ def children(folder: str) -> list[fs.FileInfo]:
         return []
 
 
+def files_stamp(folder: str, suffix: str) -> str:
+    """A text that changes whenever a file of the folder whose name ends in ``suffix`` is added, replaced or lost."""
+    files = sorted((entry.base_name, entry.size, entry.mtime_ns) for entry in children(folder))
+    return hashlib.sha256(repr([file for file in files if file[0].endswith(suffix)]).encode()).hexdigest()
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading its stored bytes."""
     system, path = resolve(location)

@@ -1,6 +1,7 @@
 """What the jobs that start from observations leave on storage, and how they behave when run again."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,8 +10,8 @@ from landloom.functions.geometry import EXPORT_REGION, Region
 from landloom.model import DenseModel
 from landloom.operators.composites import clear_composite
 from landloom.operators.maps import class_transitions
-from landloom.plans import backfill, export, ingest, yearly
-from landloom.plans.publish import Catalog, map_collection, store_maps
+from landloom.plans import backfill, export, ingest, score, yearly
+from landloom.plans.publish import Catalog, map_collection, store_maps, upload_run_folders
 from landloom.plans.refresh import StoredComposite
 from landloom.queries.imagery import ingest_observations
 from landloom.queries.inputs import RUN_DATE, RUN_YEAR, samples
@@ -142,6 +143,13 @@ def test_a_backfill_redoes_a_date_for_another_model_or_region(spark, tmp_path):
     assert confidences(OTHER_MODEL, corner_layout(4, 4).region) == second[:1]
 
 
+def test_cells_of_another_size_do_not_enter_the_collection(spark, tmp_path):
+    coarse = replace(EXPORT_REGION, cell_size=0.01)
+    with pytest.raises(ValueError, match="degrees"):
+        backfill.backfill(at_cells(spark, (0, 0)), [RUN_DATE], MODEL, str(tmp_path), coarse)
+    assert not map_collection(spark, str(tmp_path)).versions()
+
+
 def test_a_patch_table_is_replaced_by_run_date(spark, tmp_path):
     export.export_patch_table(at_cells(spark, (0, 0)), date(2024, 12, 1), str(tmp_path), SMALL_FILES)
     export.export_patch_table(at_cells(spark, (4, 0), (8, 0)), RUN_DATE, str(tmp_path), SMALL_FILES)
@@ -179,6 +187,33 @@ def test_a_failed_stage_stops_the_run_and_a_restart_redoes_only_what_is_needed(s
     assert_same_rows(assets, [("bucket/image_predict_2025-01-01", RUN_DATE, 2)])
 
 
+def test_a_yearly_run_does_not_build_on_what_another_job_replaced(spark, tmp_path):
+    bucket, layout, observations = f"{tmp_path}/bucket", corner_layout(8, 4), at_cells(spark, (5, 1))
+
+    def run(model):
+        return as_tuples(yearly.run_year(observations, RUN_DATE, model, bucket, layout))
+
+    (first,) = run(MODEL)
+    # A full export puts an unseen patch in front of the one that the run wrote.
+    export.export_imagery(observations, RUN_DATE, bucket, layout)
+    (second,) = run(OTHER_MODEL)
+    assert second[:5] == first[:5] and None not in second
+
+    store_maps(table(spark, "map_pixels", [map_pixel(7, 7, 0, RUN_DATE.year)]), bucket)
+    score.score_record_files(spark, f"{bucket}/*/download/*.gz", str(tmp_path), MODEL)
+    assert run(OTHER_MODEL) == [second]
+
+
+def test_a_second_upload_of_a_run_takes_its_earlier_pixels_off_the_map(spark, tmp_path):
+    bucket, published = f"{tmp_path}/bucket", f"{tmp_path}/published"
+    store_maps(table(spark, "map_pixels", [map_pixel(7, 7, 0, RUN_DATE.year)]), published)
+    for cell in (0, 0), (5, 1):
+        export.export_imagery(at_cells(spark, cell), RUN_DATE, bucket, corner_layout(8, 4))
+        score.score_record_files(spark, f"{bucket}/*/download/*.gz", str(tmp_path), MODEL)
+        upload_run_folders(spark, f"{bucket}/{RUN_DATE}", published)
+        assert_same_rows(map_collection(spark, published).read().select("grid_col", "grid_row"), [cell, (7, 7)])
+
+
 def test_a_backfill_skips_finished_dates_and_gives_each_the_rows_of_a_run_alone(spark, observations, tmp_path):
     dates = [date(2019, 1, 1), date(2024, 2, 29), RUN_DATE]
     alone = as_tuples(backfill.backfill(observations, dates[:2], MODEL, f"{tmp_path}/a", dates_per_pass=1))
