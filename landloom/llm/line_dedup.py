@@ -9,18 +9,26 @@ are later copies, and overlapping ones merge into the maximal repeated runs that
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landloom.llm.expressions import NON_SPACE, bind, boxed, unboxed
+from landloom.llm.expressions import NON_SPACE, SPACE, bind, boxed, unboxed
 from landloom.llm.scans import with_prefix_sums
 from landloom.llm.suffix_array import SUFFIX_ORDER, suffix_array, with_stretches
 from landloom.llm.tables import Store, scratch_tables, stored
 
+# A line does not repeat by chance if it has so many words, or if its later copies add up to so many characters.
+DISTINCTIVE_WORDS = 5
+BOILERPLATE_CHARS = 200
+
 
 def deduplicate_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 200) -> DataFrame:
     """Delete from documents ``(doc_id, text)`` every line that lies in a long run that also occurs earlier.
 
-    A run of consecutive lines is long if it has ``min_lines`` lines or ``min_chars`` characters. Earlier means in a
-    document with a smaller id, or further up in the same one, so the first occurrence of every line stays. Lines
-    must be equal to the character. Blank lines neither count nor break a run, and go with the line before them.
+    A run of consecutive lines is long if it has ``min_lines`` lines, ``min_chars`` characters, or a line that does not
+    repeat by chance: one of five words or more, or one whose later copies in the corpus add up to 200 characters. So
+    a one-line footer goes, and a lone repeated line stays only if it is both short and rare.
+
+    Earlier means in a document with a smaller id, or further up in the same one, so the first occurrence of every line
+    stays. Lines must be equal to the character. Blank lines neither count nor break a run, and go with the line before
+    them.
 
     The result has a row for each input row: ``doc_id``, the remaining ``text``, ``n_removed`` (lines with a word that
     were deleted) and ``longest_repeat`` (the lines of its longest long run that occurs anywhere else, or 0).
@@ -47,15 +55,17 @@ def _has_word(line: Column) -> Column:
     return line.rlike(NON_SPACE)
 
 
+def _hashed_line(line: Column) -> Column:
+    distinctive = line.rlike(f"^{SPACE}*+(?:{NON_SPACE}++{SPACE}++){{{DISTINCTIVE_WORDS - 1}}}{NON_SPACE}")
+    return F.struct(F.xxhash64(line).alias("symbol"), F.length(line).alias("chars"), distinctive.alias("distinctive"))
+
+
 def _with_deletions(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The boxed documents with the places of their ``deleted`` lines among the lines that have a word."""
     if min_lines < 1:
         raise ValueError("a run has one line or more")
     fingerprint = F.xxhash64("text").alias("fingerprint")
-    lines = F.transform(
-        F.filter(F.split("text", "\n"), _has_word),
-        lambda line: F.struct(F.xxhash64(line).alias("symbol"), F.length(line).alias("chars")),
-    )
+    lines = F.transform(F.filter(F.split("text", "\n"), _has_word), _hashed_line)
     with scratch_tables(docs.sparkSession) as store:
         texts = docs.select("doc_id", "text").dropna()
         hashed = texts.select("doc_id", F.struct(fingerprint, lines.alias("lines")).alias("hashed"))
@@ -72,8 +82,11 @@ def _with_deletions(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
 
 def _repeated_stretches(symbols: DataFrame, min_lines: int, min_chars: int, store: Store) -> DataFrame:
     """The suffixes of the long stretches of repeated lines, with the lines that a run from there ``needs``."""
-    repeated = store(symbols.groupBy("symbol").count().where(F.col("count") > 1).select("symbol"))
-    suffixes = with_stretches(symbols.join(repeated, "symbol", "semi"))
+    repeated = store(symbols.groupBy("symbol").count().where(F.col("count") > 1))
+    no_chance = F.col("distinctive") | (F.col("chars") * (F.col("count") - 1) >= BOILERPLATE_CHARS)
+    # Such a line weighs as much as a long run, so it needs no neighbour.
+    weight = F.when(no_chance, min_chars).otherwise(F.col("chars")).alias("chars")
+    suffixes = with_stretches(symbols.join(repeated, "symbol").select("symbol", "doc_id", "pos", weight))
     stretch = Window.partitionBy("doc_id", "stretch")
     is_long = (F.col("span") >= min_lines) | (F.sum("chars").over(stretch) >= min_chars)
     ahead = (F.sum("chars").over(stretch.orderBy("pos").rowsBetween(0, more)) for more in range(min_lines - 1))

@@ -139,7 +139,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two lines, or of 200 characters, that occur earlier in the corpus."""
+    """Each document without the lines and runs that occur earlier in the corpus, but for short, rare, lone lines."""
     return deduplicate_lines(corpus_table(spark, data_dir, "documents"))
 
 

@@ -18,10 +18,16 @@ pytestmark = pytest.mark.usefixtures("no_python_tasks")
 
 
 def search_all_runs(texts: dict, min_lines: int, min_chars: int) -> list[tuple]:
+    occurrences = Counter(line for text in texts.values() for line in (text or "").split("\n"))
+
+    def is_long(run: tuple) -> bool:
+        no_chance = (len(words_of(line)) >= 5 or len(line) * (occurrences[line] - 1) >= 200 for line in run)
+        return len(run) >= min_lines or sum(map(len, run)) >= min_chars or any(no_chance)
+
     def long_runs(text: str | None):
         lines = tuple(filter(words_of, (text or "").split("\n")))
         spans = itertools.combinations(range(len(lines) + 1), 2)
-        return [(a, lines[a:b]) for a, b in spans if b - a >= min_lines or sum(map(len, lines[a:b])) >= min_chars]
+        return [(a, lines[a:b]) for a, b in spans if is_long(lines[a:b])]
 
     counts, seen, rows = Counter(run for text in texts.values() for _, run in long_runs(text)), set(), []
     for doc_id, text in sorted(texts.items()):
@@ -63,6 +69,22 @@ def test_exactly_the_later_copies_go(spark, min_lines, min_chars):
     assert_same_rows(found, search_all_runs(texts, min_lines, min_chars))
 
 
+def test_a_single_line_between_unique_ones_goes_unless_it_may_repeat_by_chance(spark):
+    # The footers are made up for the test.
+    going = {"Sign up for our weekly letter": 30, "All rights reserved.": 11, "Share": 41, " so\tit has  five words": 2}
+    staying = {"Reply": 40, " it has four words ": 2, "Yes.": 3}
+    lines = list(Counter(going | staying).elements())
+    docs = documents(spark, [(n, f"above {n}\n{line}\nbelow {n}") for n, line in enumerate(lines)])
+    expected = [
+        (n, f"above {n}\nbelow {n}", 1, 1)
+        if line in going and n > lines.index(line)
+        else (n, f"above {n}\n{line}\nbelow {n}", 0, int(line in going))
+        for n, line in enumerate(lines)
+    ]
+    assert_same_rows(deduplicate_lines(docs), expected)
+    assert_same_rows(drop_repeated_lines(docs), documents(spark, [row[:2] for row in expected]))
+
+
 def test_the_sample_matches_the_search(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
     assert_same_rows(deduplicated_lines(spark, sample_dir), search_all_runs(texts, 2, 200))
