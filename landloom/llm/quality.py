@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landloom.batches import typed
 from landloom.llm.probability import chi_squared_quantile
 from landloom.llm.robust import RobustEstimator
-from landloom.llm.tables import scratch_tables, stored
+from landloom.llm.tables import Store, scratch_tables, stored
 from landloom.llm.tasks import Columns, map_texts, places_within
 from landloom.llm.words import WHITE_SPACE, Words, mix, spelling, utf8, window_hashes
 
@@ -56,10 +56,13 @@ def judge_quality(
     The result has a row for each input row: ``doc_id``, ``lang``, ``source``, the :func:`text_statistics`,
     ``base_failed`` (under 20 words, or over 30% of them repeated), ``distance`` and ``kept``.
 
-    All documents that pass the base rules go into a robust estimate for their language and source. Sources with fewer
-    than ``min_group`` of them are pooled within their language. ``distance`` is a document's Mahalanobis distance
-    from the estimate, null if it failed before. It is kept if a normal vector would lie further out with a
-    probability of at least ``tail``.
+    All documents that pass the base rules go into a robust estimate for their language and source. ``distance`` is a
+    document's Mahalanobis distance from the estimate, null if it failed before. It is kept if a normal vector would
+    lie further out with a probability of at least ``tail``.
+
+    A source with fewer than ``min_group`` passing documents is judged against an estimate over all passing documents
+    of its language. A large source of an unusual kind can widen that estimate, so in a language with large sources,
+    what it accepts from the small ones is also pooled for a second estimate, and the greater distance counts.
 
     Null and empty texts fail the base rules. A null language or source is one of its own. Rows with a null or
     repeated id are documents like any other. An empty table gives no rows.
@@ -67,23 +70,37 @@ def judge_quality(
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     measured = text_statistics(docs.select("doc_id", "lang", "source", "text")).withColumn("base_failed", failed)
-    described = stored(measured.withColumns({"origin": _key("lang", "source"), "features": _features()}))
+    keys = {"origin": _key("lang", "source"), "language": _key("lang")}
+    described = stored(measured.withColumns({**keys, "features": _features()}))
     passed = described.where(~F.col("base_failed"))
-    with scratch_tables(docs.sparkSession) as store:
-        origins = passed.groupBy("origin", "lang").count()
-        group = F.when(F.col("count") >= min_group, F.col("origin")).otherwise(_key("lang"))
-        origins = origins.select("origin", "count", group.alias("group"))
-        origins = store(origins.join(origins.groupBy("group").agg(F.sum("count").alias("n_rows")), "group"))
-        points = passed.join(origins, "origin").withColumn("draw", F.xxhash64("doc_id", "features"))
-        estimates = estimator.fit(points.select("group", "n_rows", "draw", "features"), store)
-        estimates = stored(origins.join(estimates, "group").select("origin", "centre", "precision"))
-
     distance = F.when(~F.col("base_failed"), F.sqrt(F.abs(estimator.squared_distance())))
-    judged = described.join(estimates, "origin", "left").select(*measured.columns, distance.alias("distance"))
     limit = chi_squared_quantile(1 - tail, len(estimator.floors)) ** 0.5
+    with scratch_tables(docs.sparkSession) as store:
+        is_small = F.col("count") < min_group
+        group = F.when(is_small, F.col("language")).otherwise(F.col("origin"))
+        origins = store(passed.groupBy(*keys).count().withColumn("group", group))
+        small, large = origins.where(is_small), origins.where(~is_small)
+        by_source = passed.join(large.select("origin", "group"), "origin")
+        by_language = passed.join(small, "language", "semi").withColumn("group", F.col("language"))
+        estimates = _estimates(origins, by_source.unionByName(by_language), estimator, store)
+        judged = described.join(estimates, "origin", "left").select(*described.columns, distance.alias("distance"))
+
+        pooled = small.join(large, "language", "semi").select("origin", "group")
+        pools = _estimates(pooled, judged.join(pooled, "origin").where(F.col("distance") <= limit), estimator, store)
+
+    greater = F.greatest("distance", distance).alias("distance")
+    judged = judged.join(pools, "origin", "left").select(*measured.columns, greater)
     return judged.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
 
 
+def _estimates(origins: DataFrame, members: DataFrame, estimator: RobustEstimator, store: Store) -> DataFrame:
+    """For each origin, the estimate over the documents that are ``members`` of its ``group``."""
+    sizes = store(members.groupBy("group").agg(F.count("*").alias("n_rows")))
+    points = members.join(sizes, "group").withColumn("draw", F.xxhash64("doc_id", "features"))
+    estimates = estimator.fit(points.select("group", "n_rows", "draw", "features"), store)
+    return stored(origins.join(estimates, "group").select("origin", "centre", "precision"))
+
+
 def _key(*columns: str) -> Column:
     return F.xxhash64(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 

@@ -50,6 +50,15 @@ def test_a_text_is_judged_within_its_language_and_source(spark):
     assert {row.doc_id for row in judged.where("NOT kept").collect()} == {*range(80, 95), len(rows) - 1}
 
 
+def test_a_small_source_is_judged_against_its_whole_language(spark):
+    rng = random.Random(3)
+    # The junk is made up for the test. It is alone among the small sources in English, and most of them in German.
+    junk = [(prose(rng, 80).replace(" ", " ### "), lang, "spam") for lang in ["en", *["de"] * 5]]
+    good = [(prose(rng, 80), lang, "news") for lang in ["en", "de"] * 60] + [(prose(rng, 80), "de", "blog")]
+    judged = judge_quality(documents(spark, [(n, *row) for n, row in enumerate(junk + good)]))
+    assert sorted(judged.select("doc_id", "kept").collect()) == [(n, n >= len(junk)) for n in range(len(junk + good))]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_steps_over_many_shards_reach_the_estimate_of_the_whole_group(spark):
     rng, covariance = np.random.default_rng(2), np.array([[4.0, 1.5], [1.5, 1.0]])
