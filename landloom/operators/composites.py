@@ -46,7 +46,7 @@ def band_medians(
     """
 
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
-        wanted = rows if only is None else groups.join(rows, pack_cell(only), "semi")
+        wanted = rows if only is None else groups.join(rows, groups.together(pack_cell(only)), "semi")
         return groups.medians(groups.together(wanted), list(bands), flags=list(counts))
 
     needed = samples.select(*CELL, *by, *SAMPLE_KEY, *named(counts), *named(bands))

@@ -50,7 +50,7 @@ def composite_at_points(points: DataFrame, samples: DataFrame) -> DataFrame:
     def medians(rows: DataFrame, groups: Groups) -> DataFrame:
         if groups.hot:
             return _sliding_medians(groups.distinct(rows), visits)
-        visited = groups.join(groups.together(rows), visits)
+        visited = groups.join(groups.together(rows), groups.together(visits))
         used = visited.select(*rows.columns, F.explode("days").alias("surveyed_on")).where(in_year_before)
         return groups.medians(used.drop("acquired"), BANDS, by=["surveyed_on"])
 

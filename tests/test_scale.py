@@ -3,21 +3,23 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from landloom.operators import areas, cells, scoring, skew
-from landloom.operators.composites import median_composite
+from landloom.functions.geometry import CELL
+from landloom.operators import areas, cells, scoring, skew, surveys
+from landloom.operators.composites import band_medians, median_composite
 from landloom.operators.maps import overview_pyramid
-from landloom.operators.observations import select_samples
+from landloom.operators.observations import missed_clouds, select_samples
 from landloom.operators.skew import per_group, skew_join
 from landloom.plans import export, score
 from landloom.queries import composites, imagery, maps, models, patches, scores
 from landloom.queries.inputs import RUN_DATE, deployed_model
 from landloom.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.rows import table
+from tests.rows import observation, position, table
 
 
 def plan_of(rows, mode="simple"):
@@ -38,6 +40,29 @@ def lopsided(spark):
     return spark.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Makes 100 rows fill a task and no table count as small enough for a broadcast."""
+    settings = {"spark.landloom.taskRows": "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def stacks(spark, n_cells):
+    """Ten made-up samples in each cell: eight dark ones, and a bright one of scene 0 with its repeat."""
+    blues = [(0, 3000), (0, 3000), *((scene, 300 + scene) for scene in range(1, 9))]
+    rows = [observation(scene, col, b2=blue) for col in range(n_cells) for scene, blue in blues]
+    return select_samples(table(spark, "observations", rows))
+
+
+def tasks_by_cell(rows):
+    """The number of tasks after each shuffle by cell."""
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(cell#\w+, (\d+)\)", plan_of(rows))]
+
+
 def test_the_composite_reads_only_its_dates_region_and_columns(spark, sample_dir):
     plan = plan_of(composites.median_composite(spark, sample_dir), "formatted")
     pushed, columns = (re.search(f"{label}: (.*)", plan)[1] for label in ("PushedFilters", "ReadSchema"))
@@ -114,6 +139,42 @@ def test_a_hot_group_is_found_however_few_bytes_it_takes(spark, tmp_path):
     assert marked.distinct().collect() == [(0, True)]
 
 
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("n_cells", [60, 360])
+def test_a_task_gets_no_more_cells_as_the_table_grows(spark, n_cells):
+    clouds = missed_clouds(stacks(spark, n_cells))
+    expected = [(0, position(col, 0)["lon"], 3000, 305.0, 2.0) for col in range(n_cells)]
+    assert_same_rows(clouds.select("scene_id", "lon", "b2", "median_b2", "mad_b2"), expected)
+    assert max(row["count"] for row in clouds.groupBy(F.spark_partition_id()).count().collect()) <= 20
+
+
+@pytest.mark.usefixtures("small_tasks", "hot_groups")
+def test_only_the_rows_of_ordinary_groups_count_for_their_tasks(lopsided):
+    def tasks(rows, groups):
+        return groups.together(rows).withColumn("task", F.spark_partition_id())
+
+    placed = per_group(lopsided, ["key"], tasks).collect()
+    assert len(placed) == 3000 and len({row.task for row in placed if row.key}) == 20
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_selecting_cells_shares_the_tasks_of_their_medians(spark):
+    samples = stacks(spark, 100)
+    wanted = samples.where(F.col("grid_col") < 50).select(*CELL).distinct()
+    medians = band_medians(samples, {}, {"b2": F.col("b2")}, only=wanted)
+    assert tasks_by_cell(medians) == [10, 10]
+    assert_same_rows(medians, [(col, 0, 9, 0.0305) for col in range(50)])
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_joining_visits_does_not_gather_samples_in_fewer_tasks(spark):
+    point = {"point_id": 1, "surveyed_on": date(2024, 7, 1), "land_class": 1} | position(3, 0)
+    points = surveys.labelled_points(table(spark, "field_points", [point]))
+    features = surveys.composite_at_points(points, stacks(spark, 100))
+    assert tasks_by_cell(features)[:2] == [10, 10]
+    assert_same_rows(features.select("point_id", "n_clear", "b2"), [(1, 9, 0.0305)])
+
+
 def test_all_levels_of_a_pyramid_share_one_shuffle(spark, sample_dir):
     assert plan_of(overview_pyramid(read_table(spark, sample_dir, "map_pixels"))).count("Exchange") == 1
 
