stream_monthly_composite: stop rereading each batch

Symptom: Every batch was read from its source six times and joined twice with its own keys before any median was taken.
Evidence: 4,447,668 observations cost 37,247,277 rows read, 11 exchanges and 2 sort-merge joins; the scan for the batch's keys and the join each ran twice.
Fix: Take the batch's samples from the ledger it has just written, and join only other batches' entries, once, in the months and blocks they share.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1703 -> 938 s, shuffle 5.42 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.73 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 504 -> 436 MB; at 6 GB of input CPU 7301 -> 4546 s, shuffle 32.47 -> 18.93 GB, spill 4.41 -> 5.42 GB, read 24.00 -> 10.41 GB, longest task 59 -> 80 s, peak JVM execution memory of a task 1544 -> 1409 MB; with hot keys, at 1 GB of input CPU 1458 -> 1006 s, shuffle 5.42 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.73 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 504 -> 436 MB.

@@ -131,7 +131,7 @@ class MonthlyComposites:
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
         self._seen.append(rows, batch_id)
-        history, late = self._seen.history(rows, self._KEYS), F.col("late")
+        history, late = self._seen.batch_history(batch_id, self._KEYS), F.col("late")
         medians = band_medians(history, {"n_used": ~late, "n_late": late}, bands_where(~late), by=["month_start"])
         self.composites.append(clustered(medians, "month_start"), batch_id)
         self.late.append(rows.where(late), batch_id)

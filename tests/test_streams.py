@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from landloom.model import DenseModel
 from landloom.queries import streams
@@ -87,6 +88,43 @@ def test_monthly_composites(spark, odd_dir, tmp_path, feed):
     assert job.late.read().count() == job.composites.read().groupBy().sum("n_late").first()[0] > 0
 
 
+def test_monthly_composites_read_a_batch_only_to_store_it_and_its_late_rows(spark, tmp_path):
+    job = MonthlyComposites(spark, f"{tmp_path}/job")
+    for scene in (1, 2):
+        inbox = write_tables(tmp_path / "inbox", observations=[observation(scene, col) for col in range(10)])
+        stream = job.start(stream_table(spark, inbox, "observations"))
+        stream.awaitTermination()
+        assert sum(progress.numInputRows for progress in stream.recentProgress) == 2 * 10
+        assert [row.n_used for row in job.composites.read().collect()] == [scene] * 10
+
+
+def test_monthly_composites_of_repeated_undated_and_cloudy_deliveries(spark, tmp_path):
+    job, may = MonthlyComposites(spark, f"{tmp_path}/job"), date(2024, 5, 1)
+
+    def deliver(*rows):
+        inbox = write_tables(tmp_path / "inbox", observations=rows)
+        job.start(stream_table(spark, inbox, "observations")).awaitTermination()
+        return job.composites.read().select("grid_col", "month_start", "n_used", "b2")
+
+    first, undated, cloudy = observation(1, b2=100), observation(2, acquired=None), observation(3, pixel_qa=32)
+    june = first["acquired"]
+    assert_same_rows(deliver(cloudy), [])
+    assert_same_rows(deliver(first, first, undated, observation(None, 1)), [(0, june, 1, 0.01), (1, june, 1, 0.03)])
+    revised = [(0, june, 2, 0.02), (1, june, 1, 0.03), (0, may, 1, 0.03)]
+    assert_same_rows(deliver(first, first | {"b2": 300}, undated, observation(4, acquired=may)), revised)
+    assert_same_rows(deliver(cloudy), revised)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_the_history_of_a_stored_batch_is_that_of_its_rows(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/ledger", "key int", F.floor(F.col("key") / 10))
+    batches = ([1] * 40 + [2, 3, 25, None], [1, 1, 3, 4, 15, None])
+    for batch_id, keys in enumerate(batches):
+        rows = spark.createDataFrame([(key,) for key in keys], "key int")
+        ledger.append(rows, batch_id)
+        assert_same_rows(ledger.batch_history(batch_id, ["key"]), ledger.history(rows, ["key"]))
+
+
 def test_vegetation_loss_alerts(spark, odd_dir, tmp_path, feed):
     job, map_pixels = VegetationLossAlerts(spark, f"{tmp_path}/job"), read_table(spark, odd_dir, "map_pixels")
     feed("observations", lambda rows: job.start(rows, map_pixels, MAP_DATE), "alerts")
