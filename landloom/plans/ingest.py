ingest_observations: drop repeats in the shuffle by date

Symptom: Whole rows were shuffled twice, first to drop repeats and then to bring each date together for writing.
Evidence: 54 MB of input wrote and read 426 MB of shuffle: 206 MB for the repeats, 170 MB for the dates and 47 MB for the counts.
Fix: Shuffle once by date and drop repeats in the sort that the write needs anyway; the report's counts split large dates and set the number of tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 764 s, shuffle 5.41 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 3835 -> 2959 s, shuffle 33.00 -> 14.42 GB, spill 9.60 -> 0.00 GB, read 9.69 -> 9.65 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 826 -> 759 s, shuffle 5.41 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 638 -> 436 MB.

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from landloom.functions.bands import BANDS
 from landloom.functions.geometry import EARTH
 from landloom.operators.observations import REQUIRED_COLUMNS, SAMPLE_KEY
-from landloom.sources.storage import exists, qualified
-from landloom.sources.tables import SCHEMAS, clustered, read_parquet, require_columns
+from landloom.operators.skew import clustered_distinct
+from landloom.sources.storage import exists, materialize, qualified
+from landloom.sources.tables import SCHEMAS, read_parquet, require_columns
 
 _ROW_KEY = ["acquired", *SAMPLE_KEY]
 
@@ -22,22 +23,24 @@ def ingest(observations: DataFrame, folder: str) -> DataFrame:
     spark = observations.sparkSession
     folder = qualified(spark, folder)
     judged = observations.withColumn("reason", _unusable())
-    same_days = _on_days_of(observations) if exists(f"{folder}/collection") else F.lit(True)
+    days = materialize(_arrivals_by_date(judged))
+    same_days = _on_days_of(days) if exists(f"{folder}/collection") else F.lit(True)
 
     def not_yet_in(name: str, rows: DataFrame) -> DataFrame:
         if not exists(f"{folder}/{name}"):
-            return rows.distinct()
+            return rows
         stored = read_parquet(spark, rows.schema, f"{folder}/{name}").where(same_days)
-        return rows.distinct().join(stored, _ROW_KEY, "anti").select(rows.columns)
+        return rows if stored.isEmpty() else rows.join(stored, _ROW_KEY, "anti").select(rows.columns)
 
     usable = not_yet_in("collection", judged.where(F.isnull("reason")).drop("reason"))
     # A folder per month above those per date lets a reader list a month in one task.
-    by_date = clustered(usable, "acquired").withColumn("month", F.trunc("acquired", "month"))
+    month = {"month": F.trunc("acquired", "month")}
+    by_date = clustered_distinct(usable.withColumns(month), ["month", "acquired"], days.withColumns(month))
     in_order = by_date.sortWithinPartitions("month", "acquired", "scene_id")
     in_order.write.mode("append").partitionBy("month", "acquired").parquet(f"{folder}/collection")
-    unusable = not_yet_in("quarantine", judged.where(F.isnotnull("reason")))
+    unusable = not_yet_in("quarantine", judged.where(F.isnotnull("reason")).distinct())
     unusable.write.mode("append").parquet(f"{folder}/quarantine")
-    return _counts_by_date(judged, read_collection(spark, folder).where(same_days))
+    return _counts_by_date(days, read_collection(spark, folder).where(same_days))
 
 
 def read_collection(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,13 +61,18 @@ def _on_days_of(observations: DataFrame) -> Column:
     return F.col("acquired").isin([row.acquired for row in observations.select("acquired").distinct().collect()])
 
 
-def _counts_by_date(judged: DataFrame, collection: DataFrame) -> DataFrame:
+def _arrivals_by_date(judged: DataFrame) -> DataFrame:
     distinct_rows = judged.groupBy(*_ROW_KEY, F.isnotnull("reason").alias("is_unusable")).count()
-    read = distinct_rows.groupBy("acquired").agg(
-        F.sum("count").alias("n_read"),
+    return distinct_rows.groupBy("acquired").agg(
+        F.sum("count").alias("n_rows"),
+        F.max("count").alias("most_copies"),
         (F.sum("count") - F.count("*")).alias("n_repeats"),
         F.count_if("is_unusable").alias("n_quarantined"),
     )
+
+
+def _counts_by_date(days: DataFrame, collection: DataFrame) -> DataFrame:
+    read = days.select("acquired", F.col("n_rows").alias("n_read"), "n_repeats", "n_quarantined")
     stored = collection.groupBy("acquired").agg(
         F.count("*").alias("n_stored"), F.count_distinct("scene_id").alias("n_scenes")
     )

@@ -104,9 +104,12 @@ def _write(rows: DataFrame, location: str, partition_by: Sequence[str], overwrit
     return read_parquet(rows.sparkSession, rows.schema, location)
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring rows of one partition together, so that it gets few files; Spark splits a large one again."""
-    return rows.hint("rebalance", *columns)
+def clustered(rows: DataFrame, *columns: str, n_tasks: int | None = None) -> DataFrame:
+    """Bring rows of one partition together, so that it gets few files; Spark splits a large one again.
+
+    Spark starts from ``n_tasks`` tasks, or else from the session's number, and merges the small ones.
+    """
+    return rows.hint("rebalance", n_tasks, *columns) if n_tasks else rows.hint("rebalance", *columns)
 
 
 class Screened(NamedTuple):

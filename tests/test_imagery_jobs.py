@@ -18,7 +18,7 @@ from landloom.queries.inputs import RUN_DATE, RUN_YEAR, samples
 from landloom.sources.tables import read_table
 from tests.compare import as_tuples, assert_same_rows
 from tests.plain_records import parse_example, read_payloads
-from tests.rows import SPECTRA, file_stamps, map_pixel, model_weights, observation, position, table, utc
+from tests.rows import NAN, SPECTRA, file_stamps, map_pixel, model_weights, observation, position, table, utc
 
 MODEL, OTHER_MODEL = DenseModel(model_weights()), DenseModel(model_weights("other"))
 SMALL_FILES = export.ExportLayout(patch_side=4, max_file_bytes=1200)
@@ -57,6 +57,17 @@ def test_loading_overlapping_rows_again_stores_each_once(spark, odd, observation
     assert (tmp_path / "collection/month=2024-06-01/acquired=2024-06-01").is_dir()
 
 
+def test_ingest_drops_only_exact_copies_among_rows_with_null_and_shared_keys(spark, tmp_path):
+    first, unnamed, undated = observation(1, b3=None), observation(None), observation(2, acquired=None)
+    nowhere, on_meridian = observation(3, lon=NAN), observation(4, lon=-0.0)
+    rows = [first, unnamed, undated, nowhere, on_meridian] * 2 + [first | {"b2": 1}, on_meridian | {"lon": 0.0}]
+    report = ingest.ingest(table(spark, "observations", rows), str(tmp_path))
+    assert_same_rows(report, [(first["acquired"], 10, 6, 1, 4, 2), (None, 2, 1, 0, 0, 0)])
+    stored = ingest.read_collection(spark, str(tmp_path))
+    assert_same_rows(stored, table(spark, "observations", [first, first | {"b2": 1}, unnamed, undated, on_meridian]))
+    assert str(stored.where("scene_id = 4").first().lon) == "0.0"
+
+
 def test_ingest_fails_on_a_table_without_a_band(spark, observations, tmp_path):
     observations.drop("b5").write.parquet(f"{tmp_path}/observations.parquet")
     with pytest.raises(ValueError, match="lacks the columns b5"):
