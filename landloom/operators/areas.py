clip_to_areas: drop repeats in the shuffle by area

Symptom: Clipped rows were shuffled twice, first to drop repeats and then to bring each area together for writing.
Evidence: 54 MB of input wrote and read 307 MB of shuffle: 164 MB for the repeats and 141 MB for the areas.
Fix: Shuffle once by area and drop repeats in the writer's sort; a size estimate from the key columns splits large areas, over enough tasks that few shares collide.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 614 -> 541 s, shuffle 3.24 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.68 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 506 -> 336 MB; at 6 GB of input CPU 2158 -> 1861 s, shuffle 17.31 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 4.03 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 674 -> 640 MB; with hot keys, at 1 GB of input CPU 643 -> 562 s, shuffle 3.24 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.68 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 506 -> 336 MB.

@@ -6,29 +6,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.arithmetic import is_finite
+from landloom.functions.arithmetic import is_finite, named
 from landloom.functions.bands import is_clear, ndvi
 from landloom.functions.classes import CLASS_COUNTS, CLASS_NAMES, count_by_class, map_class, total_count
 from landloom.functions.dates import month_start
 from landloom.functions.geometry import CELL, EARTH, EXPORT_REGION, Region, crosses, encloses, hectares, ring_edges
 from landloom.operators.cells import per_cell
 from landloom.operators.observations import SAMPLE_KEY
-from landloom.operators.skew import Groups, per_group
+from landloom.operators.skew import Groups, clustered_distinct, per_group, rows_per_share, sizing_fraction
+from landloom.sources.storage import materialize
 
 # The index has at most _STRIPS_PER_EDGE + 2 entries per edge, so this many edges stay under 100 MB.
 MAX_BROADCAST_EDGES = 100_000
 _STRIPS_PER_EDGE = 8
 _MIN_STRIP_DEGREES = 1e-9
 _UNROLLED_EDGES = 4
+# The rows of a scene sort and compress best together. With fewer scenes to a share, the shares would be uneven.
+_MIN_SCENES_PER_SHARE = 4
 
 
-def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
+def join_areas(
+    positions: DataFrame, areas: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES, fraction: float = 1
+) -> DataFrame:
     """Each row with ``lon`` and ``lat``, once for every area that contains it, with that ``area_id``.
 
     The outlines are cut into strips of latitude. A position meets only its own strip in an equi-join
     and is tested against the few edges there, however many vertices its polygon has. The index is
     broadcast if the counted edges allow it, and shuffled otherwise, with a crowded strip spread over many tasks.
-    The bounds of all areas reach the scan.
+    The bounds of all areas reach the scan, also when an estimate asks for just a random ``fraction`` of the positions.
     """
     edges = _area_edges(areas)
     low, high = _on_earth("edge.low_lat"), _on_earth("edge.high_lat")
@@ -36,6 +41,8 @@ def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int
     bounds = (F.array(west, east), F.array(F.min("edge.low_lat"), F.max("edge.high_lat")))
     n_edges, mean_rise, lons, lats = edges.agg(F.count("*"), F.avg(high - low), *bounds).first()
     positions = positions.where(F.col("lon").between(*lons) & F.col("lat").between(*lats))
+    if fraction < 1:
+        positions = positions.sample(fraction, seed=0)
     height = max((mean_rise or 0) / _STRIPS_PER_EDGE, _MIN_STRIP_DEGREES)
     index = (
         edges.withColumn("strip", F.explode(F.sequence(F.floor(low / height), F.floor(high / height))))
@@ -51,6 +58,16 @@ def join_areas(positions: DataFrame, areas: DataFrame, max_broadcast_edges: int
     return met.where(inside).drop("strip", "west", "east", "edges")
 
 
+def clip_observations(observations: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each distinct observation, once for every area that contains it, clustered for a write by ``area_id``.
+
+    A large area is spread over several tasks: in whole scenes if those are small, and row by row otherwise.
+    """
+    clipped, sizes = join_areas(observations, areas), materialize(_clipped_sizes(observations, areas))
+    small_scenes = sizes.where(F.col("largest_scene") > rows_per_share(clipped) / _MIN_SCENES_PER_SHARE).isEmpty()
+    return clustered_distinct(clipped, ["area_id"], sizes, deal_by=["scene_id"] if small_scenes else SAMPLE_KEY)
+
+
 def area_boxes(areas: DataFrame, grid: Region = EXPORT_REGION) -> DataFrame:
     """The smallest rectangle of cells around each area: ``origin_col``, ``origin_row``, ``width`` and ``height``.
 
@@ -62,6 +79,16 @@ def area_boxes(areas: DataFrame, grid: Region = EXPORT_REGION) -> DataFrame:
     return cells.groupBy("area_id").agg(*origin, *sizes)
 
 
+def _clipped_sizes(observations: DataFrame, areas: DataFrame) -> DataFrame:
+    """About how many observations each area, its largest scene and its most repeated row have, from a thin sample."""
+    fraction = sizing_fraction(observations)
+    sample = join_areas(observations.select(*SAMPLE_KEY), areas, fraction=fraction)
+    copies = sample.groupBy("area_id", *SAMPLE_KEY).agg((F.count("*") / fraction).alias("copies"))
+    scenes = copies.groupBy("area_id", "scene_id").agg(F.sum("copies").alias("n"), F.max("copies").alias("copies"))
+    sizes = {"n_rows": F.sum("n"), "largest_scene": F.max("n"), "most_copies": F.max("copies")}
+    return scenes.groupBy("area_id").agg(*named(sizes))
+
+
 def _inside_strip_edges() -> Column:
     """Most strips of an area have few edges. Spelled out, their test runs as compiled code, unlike a loop."""
     edges = F.col("edges")

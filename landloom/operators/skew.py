@@ -168,31 +168,46 @@ def skew_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str
     return per_group(rows, keys, lambda part, groups: groups.join(part, per_key, how))
 
 
-def clustered_distinct(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
+def clustered_distinct(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame, deal_by: Sequence[str] = ()
+) -> DataFrame:
     """The distinct rows, clustered for a write that is partitioned by ``keys``, in one shuffle.
 
     The sort that such a write needs anyway puts repeats side by side, so no hash table is built. Spark cannot split
-    a task that drops repeats, so a large group is dealt out in shares beforehand. Only if the copies of a single row
-    would overfill a share are the repeats dropped in a shuffle of their own.
+    a task that drops repeats, so a large group is dealt out in shares beforehand, by ``deal_by`` or else row by row.
+    Only if the copies of a single row would overfill a share are the repeats dropped in a shuffle of their own.
 
     The stored table ``sizes`` has one row per group: the keys, about how many rows it holds (``n_rows``), and how
     often its most repeated row comes (``most_copies``). It only picks the plan.
     """
-    share_rows, group = _share_rows(rows), F.struct(*keys)
+    share_rows, group = rows_per_share(rows), F.struct(*keys)
     n_rows, most_copies = sizes.agg(F.sum("n_rows"), F.max("most_copies")).fillna(0).first()
     if most_copies > share_rows:
         return clustered(rows.distinct(), *keys)
     large = sizes.where(F.col("n_rows") > share_rows).orderBy(F.desc("n_rows")).limit(MAX_HOT_GROUPS)
     shares = large.select(group.alias("large_group"), F.ceil(F.col("n_rows") / share_rows).alias("n_shares"))
-    share = F.pmod(F.hash(*rows.columns), "n_shares").alias("share")
+    share = F.pmod(F.hash(*(deal_by or rows.columns)), "n_shares").alias("share")
     dealt = rows.join(F.broadcast(shares), group == F.col("large_group"), "left").select(*rows.columns, share)
-    together = clustered(dealt, *keys, "share", n_tasks=max(math.ceil(n_rows / share_rows), _shuffle_partitions(rows)))
+    together = clustered(dealt, *keys, "share", n_tasks=_n_share_tasks(rows, n_rows))
     copies = Window.partitionBy(*keys, *dealt.drop(*keys).columns).orderBy("share")
     firsts = together.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1).select(rows.columns)
     # Adding 0 turns -0.0 into 0.0, as distinct() does, so that it does not matter which copy came first.
     return firsts.withColumns({name: F.col(name) + 0 for name, kind in rows.dtypes if kind == "double"})
 
 
+def rows_per_share(rows: DataFrame) -> int:
+    """How many rows, at eight bytes a column, fill a shuffle partition of the size that the session aims for."""
+    spark = rows.sparkSession
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+    return max(n_bytes // (8 * len(rows.columns)), _MIN_SHARE_ROWS)
+
+
+def sizing_fraction(rows: DataFrame) -> float:
+    """How thin a sample of the rows may be to estimate the ``sizes`` of :func:`clustered_distinct`."""
+    return _EXPECTED_HITS / rows_per_share(rows)
+
+
 def is_few(stored_rows: DataFrame) -> bool:
     """Whether narrow rows, which are counted for this, are few enough to be broadcast."""
     return stored_rows.count() <= MAX_BROADCAST_ROWS
@@ -221,20 +236,24 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _share_rows(rows: DataFrame) -> int:
-    """How many rows, at eight bytes a column, fill a shuffle partition of the size that the session aims for."""
-    spark = rows.sparkSession
-    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
-    return max(n_bytes // (8 * len(rows.columns)), _MIN_SHARE_ROWS)
-
-
 def _n_tasks(rows: DataFrame, n_rows: float) -> int | None:
     """How many tasks so many rows need, and no fewer than the session asks for; None if they fit in one."""
     needed = math.ceil(n_rows / _task_rows(rows))
     return max(needed, _shuffle_partitions(rows)) if needed > 1 else None
 
 
+def _n_share_tasks(rows: DataFrame, n_rows: float) -> int:
+    """Twice as many tasks as shares, so that few shares are hashed to the same one.
+
+    Above Spark's bypass threshold each sending task buffers its output, so that is passed only if the rows need it.
+    """
+    unbuffered = int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    wanted = math.ceil(2 * n_rows / rows_per_share(rows))
+    if n_rows <= unbuffered * _task_rows(rows):
+        wanted = min(wanted, unbuffered)
+    return max(wanted, _shuffle_partitions(rows))
+
+
 def _size_up(rows: DataFrame, keys: Sequence[str], row_cost: float) -> tuple[float, DataFrame | None]:
     """About how many rows the ordinary groups hold, and the keys of the hot groups, if there are any.
 

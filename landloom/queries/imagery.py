@@ -10,7 +10,7 @@ from landloom.plans import ingest
 from landloom.queries import sql_terms as t
 from landloom.queries.inputs import samples
 from landloom.sources.storage import new_folder
-from landloom.sources.tables import clustered, read_table, write_table
+from landloom.sources.tables import read_table, write_table
 
 
 def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ FROM observations WHERE acquired >= '2023-02-28' AND acquired < '2024-02-29'"""
 def clip_to_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations of each polygon of interest, and summarise them by polygon and scene."""
     observations, polygons = read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "export_areas")
-    clipped = areas.join_areas(observations, polygons).distinct()
-    stored = write_table(clustered(clipped, "area_id"), new_folder(spark, "clip"), "observations", ["area_id"])
+    clipped = areas.clip_observations(observations, polygons)
+    stored = write_table(clipped, new_folder(spark, "clip"), "observations", ["area_id"])
     return areas.clipped_scenes(stored)
 
 

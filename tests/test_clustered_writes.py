@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from landloom.operators import areas
 from landloom.plans import ingest
-from tests.rows import observation, table
-from tests.test_scale import plan_of
+from landloom.queries.imagery import clip_to_areas
+from tests.compare import assert_same_rows
+from tests.rows import NAN, observation, position, table, write_tables
+from tests.test_scale import plan_of, pushed_boxes
 
 
 @pytest.fixture
@@ -43,8 +46,12 @@ def large_scene(spark, n_rows, step, **changes):
     return rows.withColumn("lon", F.col("lon") + F.col("id") * step).drop("id")
 
 
-def assert_one_shuffle_and_one_sort(rows):
-    plan = plan_of(rows)
+def square(area_id, side):
+    corners = [(-1, -1), (side, -1), (side, side), (-1, side)]
+    return {"area_id": area_id, "rings": [[position(*corner) for corner in corners]]}
+
+
+def assert_one_shuffle_and_one_sort(plan):
     assert (plan.count("- Exchange"), plan.count("- Sort "), plan.count("Aggregate")) == (1, 1, 0)
 
 
@@ -52,7 +59,7 @@ def test_loading_a_new_day_shuffles_its_rows_once(spark, tmp_path, written):
     for day in (date(2024, 6, 1), date(2024, 6, 2)):
         rows = table(spark, "observations", [observation(day.day, col % 10, acquired=day) for col in range(20)])
         assert ingest.ingest(rows, str(tmp_path)).collect() == [(day, 20, 10, 0, 10, 1)]
-        assert_one_shuffle_and_one_sort(written["collection"])
+        assert_one_shuffle_and_one_sort(plan_of(written["collection"]))
     assert len(list(tmp_path.glob("collection/*/*/*.parquet"))) == 2
 
 
@@ -69,3 +76,39 @@ def test_very_many_copies_of_a_row_are_dropped_before_they_meet_in_a_task(spark,
     report = ingest.ingest(large_scene(spark, 30_000, 0), str(tmp_path))
     assert report.drop("acquired").collect() == [(30_000, 29_999, 0, 1, 1)]
     assert "HashAggregate" in plan_of(written["collection"]).rpartition("- Exchange")[2]
+
+
+def test_clipping_shuffles_the_observations_once(spark, tmp_path, written):
+    rows = [observation(1, col % 10) for col in range(20)]
+    data = write_tables(tmp_path, observations=rows, export_areas=[square(1, 2.5), square(2, 4.5)])
+    assert_same_rows(clip_to_areas(spark, data).select("area_id", "n_observations"), [(1, 3), (2, 5)])
+    without_area_index = plan_of(written["observations"]).partition("BroadcastExchange")[0]
+    assert_one_shuffle_and_one_sort(without_area_index)
+
+
+def test_clipping_drops_only_exact_copies_among_rows_with_null_and_shared_keys(spark, tmp_path):
+    first, nowhere = observation(1, b3=None), [observation(2, lon=NAN), observation(2, lat=None)]
+    rows = [first, observation(None), *nowhere] * 2 + [first | {"pixel_qa": None}]
+    data = write_tables(tmp_path, observations=rows, export_areas=[square(1, 2), square(None, 2), {"area_id": 3}])
+    expected = [(area, *scene) for area in (1, None) for scene in ((1, 2, 1), (None, 1, 1))]
+    assert_same_rows(clip_to_areas(spark, data).select("area_id", "scene_id", "n_observations", "n_clear"), expected)
+
+
+def test_a_large_area_is_spread_over_tasks_and_a_small_one_stays_in_one(spark):
+    scene, polygons = large_scene(spark, 120_000, 1e-6), table(spark, "export_areas", [square(1, 500), square(2, 2)])
+    by_task = areas.clip_observations(scene.union(scene), polygons).groupBy("area_id", F.spark_partition_id()).count()
+    large, small = ([task["count"] for task in by_task.collect() if task.area_id == area] for area in (1, 2))
+    assert sum(large) == 120_000 and max(large) < 50_000 and len(small) == 1
+
+
+def test_the_small_scenes_of_a_large_area_stay_whole(spark):
+    rows = large_scene(spark, 120_000, 1e-6).withColumn("scene_id", F.pmod(F.xxhash64("lon"), F.lit(400)))
+    clipped = areas.clip_observations(rows.union(rows), table(spark, "export_areas", [square(1, 500)]))
+    tasks = clipped.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("scene_id"))
+    _, n_rows, n_scenes = zip(*tasks.collect())
+    assert sum(n_rows) == 120_000 and max(n_rows) < 50_000 and sum(n_scenes) == 400
+
+
+def test_the_bounds_of_the_areas_reach_the_scan_for_an_estimate(spark, tmp_path):
+    rows = spark.read.parquet(f"{write_tables(tmp_path, observations=[observation(1)])}/observations.parquet")
+    assert pushed_boxes(areas.join_areas(rows, table(spark, "export_areas", [square(1, 2)]), fraction=0.5)) == [1]
